@@ -1,0 +1,55 @@
+"""Deploying a trained boosting model: from its bundle to the tables that scoring and explanation read."""
+
+import json
+from collections.abc import Iterator
+
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.sql import Row, SparkSession
+
+from tabrisk.errors import ModelError
+from tabrisk.models.bundle import CLASSIFIER_FOLDER, Bundle
+from tabrisk.models.ensemble import MAX_NODES, ModelInput
+from tabrisk.runtime import collect_bounded, local_frame
+from tabrisk.sources.storage import child, current, publishing
+from tabrisk.sources.tables import table_path
+
+MODEL_SCHEMA = (
+    "model_name string, threshold double, base_margin double, classes array<int>,"
+    " features array<struct<feature:string, fill_value:string>>, metadata_json string"
+)
+NODE_SCHEMA = (
+    "tree_id bigint, node_no bigint, is_leaf boolean, feature string, code string, cut double,"
+    " leaf_value double, cover bigint"
+)
+
+
+def export_ensemble(spark: SparkSession, bundle_path: str, destination: str) -> None:
+    """Publish a gradient-boosting bundle as ``saved_model`` and ``tree_nodes``, replacing both in one step."""
+    folder = current(spark, bundle_path, "The model")
+    bundle = Bundle.load(spark, folder)
+    boosted, preprocessor = getattr(bundle.model, "model", None), bundle.model.preprocessor
+    if not isinstance(boosted, GBTClassificationModel) or preprocessor != preprocessor.unscaled():
+        raise ModelError(f"Only boosted trees on unscaled measures can be explained, not {bundle.name}")
+
+    inputs = [ModelInput(measure.name, "") for measure in preprocessor.measures]
+    inputs += [ModelInput(field.name, code) for field in preprocessor.coded for code in field.codes]
+    stored = spark.read.parquet(child(folder, CLASSIFIER_FOLDER, "stages", f"0_{boosted.uid}", "data"))
+    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in collect_bounded(stored, MAX_NODES, "The tree table")}
+
+    def rows(tree: int, weight: float, node: Row, number: int) -> Iterator[tuple]:
+        if node.leftChild < 0:
+            # Spark's boosted trees sum to half the log-odds.
+            yield tree + 1, number, True, "", "", 0.0, 2 * weight * node.prediction, node.rawCount
+            return
+        (cut,) = node.split.leftCategoriesOrThreshold
+        yield tree + 1, number, False, *inputs[node.split.featureIndex], cut, 0.0, node.rawCount
+        yield from rows(tree, weight, nodes[tree, node.leftChild], 2 * number)
+        yield from rows(tree, weight, nodes[tree, node.rightChild], 2 * number + 1)
+
+    table = [row for tree, weight in enumerate(boosted.treeWeights) for row in rows(tree, weight, nodes[tree, 0], 1)]
+    fills = [(measure.name, repr(measure.fill).removesuffix(".0")) for measure in preprocessor.measures]
+    fills += [(field.name, field.fill) for field in preprocessor.coded]
+    model = (bundle.name, bundle.threshold, 0.0, [0, 1], fills, json.dumps(dict(bundle.details)))
+    with publishing(spark, destination) as version:
+        local_frame(spark, table, NODE_SCHEMA).write.parquet(table_path(version, "tree_nodes"))
+        local_frame(spark, [model], MODEL_SCHEMA).write.parquet(table_path(version, "saved_model"))
