@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tabrisk.functions.literals import constant
 
 _MAX_FRACTION_TERMS = 500
+_NORMAL_FROM = 1e7
 _SERIES_FROM = 30
 
 _erfc = np.vectorize(math.erfc, otypes=[float])
@@ -48,7 +49,9 @@ def _student_tail(t: np.ndarray, freedom: np.ndarray) -> np.ndarray:
     far = odds * (a + 1) > 1.5
     first, second = np.where(far, a, 0.5), np.where(far, 0.5, a)
     part = front / (first * _beta_fraction(first, second, np.where(far, 1, odds) / (1 + odds)))
-    return np.where(far, part, 1 - part)
+    # With very many degrees of freedom x is too close to 1 for a double, but a transformed t is as good as normal.
+    nearly_normal = _erfc(np.sqrt((a - 0.25) * np.log1p(odds)))
+    return np.where(freedom > _NORMAL_FROM, nearly_normal, np.where(far, part, 1 - part))
 
 
 def _beta_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:

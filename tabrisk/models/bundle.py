@@ -1,51 +1,43 @@
-"""A trained model as it is stored: with its preprocessing, threshold and feature list, and with metadata beside it."""
+"""Stored models. Training publishes a *bundle*; a model may also be deployed as the tables ``saved_model`` and
+``tree_nodes``. Both load as a :class:`Bundle`, and both are refused if incomplete, unsafe or at odds with their metadata.
+"""
 
+import json
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tabrisk.credit import BAD, GOOD, refuse_leaked, require_columns
-from tabrisk.errors import ModelError
+from tabrisk.errors import InputError, ModelError
 from tabrisk.models.classifiers import LinearModel, RiskModel, SparkModel
+from tabrisk.models.ensemble import Node, TreeEnsemble
 from tabrisk.models.preprocessing import Preprocessor
+from tabrisk.runtime import collect_bounded
 from tabrisk.sources.storage import child, current, exists, publishing, read_document, write_document
+from tabrisk.sources.tables import read_table
 
 BUNDLE_FILE = "bundle.json"
 METADATA_FILE = "metadata.json"
 CLASSIFIER_FOLDER = "classifier"
+MAX_NODES = 200_000
 
 TARGET_MAPPING = {"good": {"credit_risk": GOOD, "class": 0}, "bad": {"credit_risk": BAD, "class": 1}}
 
-_REQUIRED = ("model", "preprocessor", "model_name", "threshold", "features")
-
-
-def check_model(features: Iterable[str], classes: Iterable[int]) -> None:
-    """Refuse a model that uses a forbidden predictor or cannot predict bad risk."""
-    refuse_leaked(features)
-    if 1 not in classes:
-        raise ModelError("The model lacks the bad class")
-
-
-def check_metadata(metadata: Mapping, name: str, threshold: float) -> None:
-    """Refuse metadata that describes another model."""
-    for entry, actual in (("final_model_name", name), ("selected_threshold", threshold)):
-        if metadata.get(entry) != actual:
-            raise ModelError(f"The metadata disagrees with the model: {entry} is {metadata.get(entry)!r}, not {actual!r}")
+_REQUIRED = ("model", "model_name", "threshold", "features")
 
 
 @dataclass(frozen=True)
 class Bundle:
-    """A model with everything needed to apply it. ``details`` are further entries for its metadata."""
+    """A model, which includes its preprocessing, with everything else needed to apply it."""
 
     model: RiskModel
     name: str
     threshold: float
     features: list[str]
-    input_checksum: str | None = None
-    details: Mapping[str, object] = field(default_factory=dict)
+    metadata: Mapping[str, object] = field(default_factory=dict)
 
     def score(self, frame: DataFrame) -> DataFrame:
         """Add the probability of bad risk. Predictors are found by name, and nothing is fitted."""
@@ -54,36 +46,91 @@ class Bundle:
 
     def save(self, spark: SparkSession, destination: str) -> None:
         """Replace the model at ``destination``, together with its metadata, in one step."""
-        shared = {"features": self.features, "target_mapping": TARGET_MAPPING, "input_checksum": self.input_checksum}
+        shared = {"features": self.features, "target_mapping": TARGET_MAPPING}
+        shared["input_checksum"] = self.metadata.get("input_checksum")
+        bundle = {"model_name": self.name, "threshold": self.threshold, "classes": [0, 1], **shared}
+        metadata = {"trained_at_utc": datetime.now(UTC).isoformat(timespec="seconds"), **self.metadata}
+        metadata |= {"final_model_name": self.name, "selected_threshold": self.threshold, **shared}
         with publishing(spark, destination) as folder:
-            if isinstance(self.model, LinearModel):
-                model = {"intercept": self.model.intercept, "weights": self.model.weights}
-            else:
-                PipelineModel([self.model.model]).save(child(folder, CLASSIFIER_FOLDER))
-                model = {"spark_ml": type(self.model.model).__name__}
-            bundle = {"model_name": self.name, "threshold": self.threshold, "classes": [0, 1], **shared}
-            bundle |= {"model": model, "preprocessor": self.model.preprocessor.as_document()}
-            metadata = {"trained_at_utc": datetime.now(UTC).isoformat(timespec="seconds"), **self.details}
-            metadata |= {"final_model_name": self.name, "selected_threshold": self.threshold, **shared}
-            write_document(spark, child(folder, BUNDLE_FILE), bundle)
+            write_document(spark, child(folder, BUNDLE_FILE), {**bundle, "model": _store(self.model, folder)})
             write_document(spark, child(folder, METADATA_FILE), metadata)
 
-    @classmethod
-    def load(cls, spark: SparkSession, location: str) -> "Bundle":
-        """Read a model from its files alone, refusing one that is incomplete, unsafe or at odds with its metadata."""
-        folder = current(spark, location, "The model")
-        stored = read_document(spark, child(folder, BUNDLE_FILE), "The model bundle")
-        absent = [entry for entry in _REQUIRED if stored.get(entry) in (None, "", [], {})]
-        if absent:
-            raise ModelError(f"The model bundle lacks: {', '.join(absent)}")
-        preprocessor = Preprocessor.from_document(stored["preprocessor"])
-        check_model([*stored["features"], *preprocessor.columns], stored.get("classes", []))
-        metadata = read_document(spark, child(folder, METADATA_FILE), "The model metadata")
-        check_metadata(metadata, stored["model_name"], stored["threshold"])
-        if "weights" in stored["model"]:
-            model = LinearModel(preprocessor, **stored["model"])
-        elif exists(spark, child(folder, CLASSIFIER_FOLDER)):
-            model = SparkModel(preprocessor, PipelineModel.load(child(folder, CLASSIFIER_FOLDER)).stages[0])
-        else:
-            raise ModelError("The model bundle lacks: model")
-        return cls(model, stored["model_name"], stored["threshold"], stored["features"], stored.get("input_checksum"), metadata)
+
+def load_model(spark: SparkSession, location: str) -> Bundle:
+    """The model at ``location``, from its files alone."""
+    folder = current(spark, location, "The model")
+    read = _read_bundle if exists(spark, child(folder, BUNDLE_FILE)) else _read_tables
+    return _checked(*read(spark, folder))
+
+
+def load_metadata(spark: SparkSession, location: str) -> dict:
+    """Only the metadata of the model at ``location``."""
+    folder = current(spark, location, "The model")
+    if exists(spark, child(folder, BUNDLE_FILE)):
+        return read_document(spark, child(folder, METADATA_FILE), "The model metadata")
+    return _read_model_row(spark, folder)[1]
+
+
+def _checked(bundle: Bundle, classes: Iterable[int]) -> Bundle:
+    refuse_leaked([*bundle.features, *bundle.model.columns])
+    if 1 not in classes:
+        raise ModelError("The model lacks the bad class")
+    for entry, actual in (("final_model_name", bundle.name), ("selected_threshold", bundle.threshold)):
+        stated = bundle.metadata.get(entry)
+        if stated != actual:
+            raise ModelError(f"The metadata disagrees with the model: {entry} is {stated!r}, not {actual!r}")
+    return bundle
+
+
+def _store(model: RiskModel, folder: str) -> dict:
+    """The model as a document. A Spark ML model goes into a folder of its own, in Spark's format."""
+    if isinstance(model, TreeEnsemble):
+        return {"kind": "trees", **asdict(model)}
+    preprocessor = model.preprocessor.as_document()
+    if isinstance(model, LinearModel):
+        return {"kind": "linear", "intercept": model.intercept, "weights": model.weights, "preprocessor": preprocessor}
+    PipelineModel([model.fitted]).save(child(folder, CLASSIFIER_FOLDER))
+    return {"kind": "spark_ml", "preprocessor": preprocessor}
+
+
+def _restore(spark: SparkSession, document: dict, folder: str) -> RiskModel:
+    if document["kind"] == "trees":
+        nodes = [Node(*node) for node in document["nodes"]]
+        return TreeEnsemble(document["base_margin"], document["fill_values"], nodes, document["importances"])
+    preprocessor = Preprocessor.from_document(document["preprocessor"])
+    if document["kind"] == "linear":
+        return LinearModel(preprocessor, document["intercept"], document["weights"])
+    if not exists(spark, child(folder, CLASSIFIER_FOLDER)):
+        raise ModelError(f"The model bundle lacks: {CLASSIFIER_FOLDER}")
+    return SparkModel(preprocessor, PipelineModel.load(child(folder, CLASSIFIER_FOLDER)).stages[0])
+
+
+def _read_bundle(spark: SparkSession, folder: str) -> tuple[Bundle, list[int]]:
+    stored = read_document(spark, child(folder, BUNDLE_FILE), "The model bundle")
+    absent = [entry for entry in _REQUIRED if stored.get(entry) in (None, "", [], {})]
+    if absent:
+        raise ModelError(f"The model bundle lacks: {', '.join(absent)}")
+    try:
+        model = _restore(spark, stored["model"], folder)
+    except KeyError as error:
+        raise ModelError(f"The model bundle lacks: {error.args[0]}") from error
+    bundle = Bundle(model, stored["model_name"], stored["threshold"], stored["features"], load_metadata(spark, folder))
+    return bundle, stored.get("classes", [])
+
+
+def _read_model_row(spark: SparkSession, folder: str) -> tuple[Row, dict]:
+    rows = collect_bounded(read_table(spark, folder, "saved_model"), 1, "The saved model")
+    try:
+        return rows[0], dict(json.loads(rows[0].metadata_json))
+    except (IndexError, TypeError, ValueError) as error:
+        raise InputError(f"The model metadata in {folder} is missing or malformed") from error
+
+
+def _read_tables(spark: SparkSession, folder: str) -> tuple[Bundle, list[int]]:
+    saved, metadata = _read_model_row(spark, folder)
+    nodes = [
+        Node(row.tree_id, row.node_no, row.cover, None if row.is_leaf else row.feature, row.code or None, row.cut, row.leaf_value)
+        for row in collect_bounded(read_table(spark, folder, "tree_nodes"), MAX_NODES, "The tree table")
+    ]
+    trees = TreeEnsemble(saved.base_margin, dict(saved.features), nodes)
+    return Bundle(trees, saved.model_name, saved.threshold, trees.columns, metadata), saved.classes

@@ -1,63 +1,70 @@
-"""The classifier families, fitted with Spark ML, and the fitted models that score raw applicant rows."""
+"""The learners that are fitted with Spark ML, and their models, which score raw applicant rows."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from statistics import fmean
+from typing import Protocol
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, ProbabilisticClassificationModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression, ProbabilisticClassificationModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabrisk.credit import LABEL, PROBABILITY, class_sizes
+from tabrisk.credit import LABEL, PROBABILITY
 from tabrisk.functions.literals import lookup, sql_double
-from tabrisk.models.preprocessing import CREDIT_PREDICTORS, Predictors, Preprocessor
+from tabrisk.models.preprocessing import Preprocessor
+from tabrisk.models.training_set import BALANCING_WEIGHT, FEATURES, TrainingSet, vectorised
 from tabrisk.operators.sampling import SEED
-from tabrisk.runtime import stable_layout
 
 # Spark ML grows no deeper trees than this.
 MAX_DEPTH = 30
 
-_FEATURES = "_features"
-_WEIGHT = "_balancing_weight"
 
+class RiskModel(Protocol):
+    """A fitted model: the predictor ``columns`` it reads, and how much it relies on each encoded feature."""
 
-def _vectorised(frame: DataFrame, preprocessor: Preprocessor) -> DataFrame:
-    size = {"ml_attr": {"num_attrs": len(preprocessor.feature_names)}}
-    encoded = preprocessor.transform(frame, _FEATURES)
-    return encoded.withColumn(_FEATURES, array_to_vector(F.col(_FEATURES))).withMetadata(_FEATURES, size)
+    columns: list[str]
+    importances: Mapping[str, float]
+    importance_type: str
 
+    def score(self, frame: DataFrame) -> DataFrame:
+        """Add the probability of bad risk."""
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Encoded training rows, stored once for any number of fits."""
 
-    rows: DataFrame
-    size: int
+class Learner(Protocol):
+    """A family of models with one choice of its settings."""
+
+    name: str
+    settings: Mapping[str, object]
+
+    def fit(self, training: TrainingSet) -> RiskModel:
+        """The model of these rows."""
+
+
+@dataclass(frozen=True)
+class _EncodedModel:
     preprocessor: Preprocessor
 
-    @classmethod
-    def encode(cls, examples: DataFrame, keys: Sequence[str], preprocessor: Preprocessor) -> "TrainingSet":
-        sizes = class_sizes(examples)
-        size = sum(sizes.values())
-        weight = F.when(F.col(LABEL) == 1, size / (2 * sizes[1])).otherwise(size / (2 * sizes[0]))
-        label = F.col(LABEL).cast("double").alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-        encoded = _vectorised(examples, preprocessor).select(*keys, _FEATURES, label, weight.alias(_WEIGHT))
-        return cls(stable_layout(encoded, keys, size), size, preprocessor)
+    @property
+    def columns(self) -> list[str]:
+        return self.preprocessor.columns
 
 
 @dataclass(frozen=True)
-class LinearModel:
+class LinearModel(_EncodedModel):
     """A logistic model. It scores with a plain column expression, without building feature vectors."""
 
-    preprocessor: Preprocessor
     intercept: float
     weights: dict[str, float]
 
     importance_type = "absolute_coefficient"
 
+    @property
+    def importances(self) -> dict[str, float]:
+        return {name: abs(weight) for name, weight in self.weights.items()}
+
     def score(self, frame: DataFrame) -> DataFrame:
         """Add the probability of bad risk."""
         terms = [f"{sql_double(self.weights[each.name])} * {each.sql}" for each in self.preprocessor.measures]
@@ -67,22 +74,23 @@ class LinearModel:
             margin += F.coalesce(lookup(weights, coded.filled, "double"), F.lit(0.0))
         return self.preprocessor.inputs(frame).withColumn(PROBABILITY, 1 / (1 + F.exp(-margin)))
 
-    def importances(self) -> dict[str, float]:
-        return {name: abs(weight) for name, weight in self.weights.items()}
-
 
 @dataclass(frozen=True)
-class SparkModel:
+class SparkModel(_EncodedModel):
     """Any fitted Spark ML model that gives a probability of class 1, or predicts that probability directly."""
 
-    preprocessor: Preprocessor
-    model: Model
+    fitted: Model
 
     importance_type = "impurity_importance"
 
+    @property
+    def importances(self) -> dict[str, float]:
+        shares = getattr(self.fitted, "featureImportances", None)
+        return {} if shares is None else dict(zip(self.preprocessor.feature_names, shares.toArray().tolist(), strict=True))
+
     def score(self, frame: DataFrame, leaf_column: str = "") -> DataFrame:
         """Add the probability of bad risk and, for a tree if asked, the number of the row's leaf."""
-        if isinstance(self.model, ProbabilisticClassificationModel):
+        if isinstance(self.fitted, ProbabilisticClassificationModel):
             outputs = {"predictionCol": "", "rawPredictionCol": "", "probabilityCol": "_output"}
             probability = vector_to_array(F.col("_output"))[1]
         else:
@@ -90,21 +98,14 @@ class SparkModel:
             probability = F.expr("least(greatest(_output, 0), 1)")
         if leaf_column:
             outputs["leafCol"] = leaf_column
-        parameters = {self.model.getParam(name): column for name, column in outputs.items()}
-        scored = self.model.transform(_vectorised(frame, self.preprocessor), parameters)
-        return scored.withColumn(PROBABILITY, probability).drop(_FEATURES, "_output")
-
-    def importances(self) -> dict[str, float]:
-        shares = getattr(self.model, "featureImportances", None)
-        return {} if shares is None else dict(zip(self.preprocessor.feature_names, shares.toArray().tolist(), strict=True))
-
-
-RiskModel = LinearModel | SparkModel
+        parameters = {self.fitted.getParam(name): column for name, column in outputs.items()}
+        scored = self.fitted.transform(vectorised(frame, self.preprocessor), parameters)
+        return scored.withColumn(PROBABILITY, probability).drop(FEATURES, "_output")
 
 
-@dataclass(frozen=True)
-class Learner:
-    """A recipe for a model. ``estimator`` builds the Spark ML estimator for a number of training rows."""
+@dataclass(frozen=True, eq=False)
+class SparkLearner:
+    """A learner whose ``estimator`` builds the Spark ML estimator for a number of training rows."""
 
     name: str
     estimator: Callable[[int], Estimator]
@@ -112,25 +113,21 @@ class Learner:
     scaled: bool = False
     finish: Callable[[Preprocessor, Model], RiskModel] = SparkModel
 
-    def fit(self, examples: DataFrame, keys: Sequence[str], predictors: Predictors = CREDIT_PREDICTORS) -> RiskModel:
-        """Fit preprocessing and model on labelled rows; fails unless both classes occur."""
-        preprocessor = Preprocessor.fit(examples, predictors)
-        return self.fit_encoded(TrainingSet.encode(examples, keys, preprocessor if self.scaled else preprocessor.unscaled()))
-
-    def fit_encoded(self, training: TrainingSet) -> RiskModel:
-        estimator = self.estimator(training.size).setFeaturesCol(_FEATURES).setLabelCol(LABEL)
+    def fit(self, training: TrainingSet) -> RiskModel:
+        estimator = self.estimator(training.size).setFeaturesCol(FEATURES).setLabelCol(LABEL)
         if self.settings.get("class_weight") == "balanced":
-            estimator.setWeightCol(_WEIGHT)
-        return self.finish(training.preprocessor, estimator.fit(training.rows))
+            estimator.setWeightCol(BALANCING_WEIGHT)
+        vectors, preprocessor = training.vectors(self.scaled)
+        return self.finish(preprocessor, estimator.fit(vectors))
 
 
-def logistic_regression(C: float = 1.0, class_weight: str = "none", tolerance: float = 1e-12) -> Learner:
+def logistic_regression(C: float = 1.0, class_weight: str = "none", tolerance: float = 1e-13) -> Learner:
     """Minimises half the squared weights plus ``C`` times the summed log loss, on standardised measures."""
 
     def estimator(rows: int) -> Estimator:
         return LogisticRegression(regParam=1 / (C * rows), standardization=False, tol=tolerance, maxIter=2000)
 
-    return Learner("logistic_regression", estimator, {"C": C, "class_weight": class_weight}, True, _linear_model)
+    return SparkLearner("logistic_regression", estimator, {"C": C, "class_weight": class_weight}, True, _linear_model)
 
 
 def _linear_model(preprocessor: Preprocessor, fitted: Model) -> LinearModel:
@@ -156,7 +153,7 @@ def _linear_model(preprocessor: Preprocessor, fitted: Model) -> LinearModel:
 
 def decision_tree(depth: int = 5) -> Learner:
     """One tree, split by Gini impurity."""
-    return Learner("decision_tree", lambda rows: DecisionTreeRegressor(maxDepth=depth, seed=SEED), {"depth": depth})
+    return SparkLearner("decision_tree", lambda rows: DecisionTreeRegressor(maxDepth=depth, seed=SEED), {"depth": depth})
 
 
 def random_forest(
@@ -176,33 +173,22 @@ def random_forest(
             minInstancesPerNode=min_leaf,
             featureSubsetStrategy=str(features),
             cacheNodeIds=levels > 5,
+            checkpointInterval=2,
             seed=SEED,
         )
 
     settings = {"trees": trees, "depth": depth, "min_leaf": min_leaf, "features": features, "class_weight": class_weight}
-    return Learner("random_forest", estimator, settings)
-
-
-def gradient_boosting(trees: int = 100, rate: float = 0.1, depth: int = 3, min_leaf: int = 1, subsample: float = 1) -> Learner:
-    """Trees boosted under log loss, each on the share ``subsample`` of the rows."""
-
-    def estimator(rows: int) -> Estimator:
-        return GBTClassifier(
-            maxIter=trees, stepSize=rate, maxDepth=depth, minInstancesPerNode=min_leaf, subsamplingRate=subsample, seed=SEED
-        )
-
-    settings = {"trees": trees, "rate": rate, "depth": depth, "min_leaf": min_leaf, "subsample": subsample}
-    return Learner("gradient_boosting", estimator, settings)
+    return SparkLearner("random_forest", estimator, settings)
 
 
 def spark_classifier(classifier: Estimator, scaled: bool = True) -> Learner:
     """Any other Spark ML classifier that gives probabilities."""
-    return Learner(type(classifier).__name__, lambda rows: classifier.copy(), scaled=scaled)
+    return SparkLearner(type(classifier).__name__, lambda rows: classifier.copy(), scaled=scaled)
 
 
 def top_features(model: RiskModel, count: int = 20) -> list[dict]:
     """The features that a model relies on most, by importance at six decimals and then by name."""
-    ranked = sorted((-round(importance, 6), name) for name, importance in model.importances().items())
+    ranked = sorted((-round(importance, 6), name) for name, importance in model.importances.items())
     return [
         {"place": place, "feature": name, "importance": abs(negated), "importance_type": model.importance_type}
         for place, (negated, name) in enumerate(ranked[:count], 1)

@@ -1,29 +1,26 @@
-"""The deployed model: boosted trees stored as the tables ``saved_model`` and ``tree_nodes``.
+"""Boosted trees as a model that scores and explains.
 
-The trees are read once, behind a size check, and broadcast as lookup tables. Scoring and explaining are then column
-expressions without any shuffle, so they work on streams too.
+The trees are broadcast as lookup tables, behind a size check. Scoring and explaining are then column expressions without
+any shuffle, so they work on streams too.
 """
 
-import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.credit import PROBABILITY, require_columns
-from tabrisk.errors import InputError, ModelError, SizeLimitError
+from tabrisk.errors import ModelError, SizeLimitError
 from tabrisk.functions.literals import sql_double, sql_name, sql_text
 from tabrisk.functions.vectors import as_lists, as_matrix
-from tabrisk.models.bundle import check_metadata, check_model
 from tabrisk.models.shapley import Leaf, LeafTables, Step, Test, sigmoid, table_entries
-from tabrisk.runtime import broadcast_object, collect_bounded
-from tabrisk.sources.storage import current
-from tabrisk.sources.tables import read_table
+from tabrisk.runtime import broadcast_object
 
-MAX_NODES = 200_000
 MAX_TABLE_ENTRIES = 100_000_000
 
 # Contributions no further from 0 than this are not reported as factors.
@@ -36,133 +33,147 @@ class ModelInput(NamedTuple):
     """A measure's value or, with a ``code``, the indicator that a coded field has that code."""
 
     feature: str
-    code: str
+    code: str | None = None
 
     @property
     def name(self) -> str:
-        return f"{self.feature}_{self.code}" if self.code else self.feature
+        return self.feature if self.code is None else f"{self.feature}_{self.code}"
 
 
-def read_model_row(spark: SparkSession, data_dir: str) -> tuple[Row, dict]:
-    """The one row of ``saved_model``, and its metadata."""
-    rows = collect_bounded(read_table(spark, data_dir, "saved_model"), 1, "The saved model")
-    try:
-        return rows[0], dict(json.loads(rows[0].metadata_json))
-    except (IndexError, TypeError, ValueError) as error:
-        raise InputError(f"The model metadata in {data_dir} is missing or malformed") from error
+class Node(NamedTuple):
+    """A leaf, or a node that tests ``feature`` and ``code``: a row goes to 2n + 1 if the input exceeds ``cut``, else 2n.
 
+    The root is node 1, and ``cover`` counts the training rows that reached the node.
+    """
 
+    tree_id: int
+    node_no: int
+    cover: int
+    feature: str | None = None
+    code: str | None = None
+    cut: float = 0.0
+    leaf_value: float = 0.0
+
+
+@dataclass(frozen=True)
 class TreeEnsemble:
-    """Additive trees over named inputs, with a decision threshold and a stand-in for each missing predictor."""
+    """Trees whose leaf values add up to log-odds, with a stand-in for each missing predictor."""
+
+    base_margin: float
+    fill_values: Mapping[str, str]
+    nodes: Sequence[Node]
+    importances: Mapping[str, float] = field(default_factory=dict)
 
-    def __init__(self, spark: SparkSession, model: Row, nodes: Sequence[Row]):
-        self.name, self.threshold = model.model_name, model.threshold
-        self.fill_values = {entry.feature: entry.fill_value for entry in model.features}
-        self.inputs = sorted({ModelInput(n.feature, n.code) for n in nodes if not n.is_leaf}, key=lambda each: each.name)
-        check_model([*self.fill_values, *(each.feature for each in self.inputs)], model.classes)
+    importance_type = "impurity_importance"
+
+    def __post_init__(self):
         unlisted = sorted({each.feature for each in self.inputs} - set(self.fill_values))
         if unlisted:
             raise ModelError(f"The trees test predictors that the model does not list: {', '.join(unlisted)}")
-        leaves = list(_leaves(nodes, self.inputs))
-        if table_entries(leaves) > MAX_TABLE_ENTRIES:
-            raise SizeLimitError("The trees are too many or too deep to be tabulated")
-        tables = LeafTables(leaves, model.base_margin)
-        self.base_value = tables.base_value
-        self._tables = broadcast_object(spark, tables)
-
-    @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "TreeEnsemble":
-        """Load the model of a data folder, refusing one that is unsafe or at odds with its metadata."""
-        folder = current(spark, data_dir, "The model")
-        model, metadata = read_model_row(spark, folder)
-        check_metadata(metadata, model.model_name, model.threshold)
-        return cls(spark, model, collect_bounded(read_table(spark, folder, "tree_nodes"), MAX_NODES, "The tree table"))
+
+    @property
+    def columns(self) -> list[str]:
+        return list(self.fill_values)
+
+    @cached_property
+    def inputs(self) -> list[ModelInput]:
+        """The inputs that some node tests, by name."""
+        tested = {ModelInput(node.feature, node.code) for node in self.nodes if node.feature is not None}
+        return sorted(tested, key=lambda each: each.name)
+
+    @property
+    def base_value(self) -> float:
+        """The log-odds of an applicant about whom nothing is known."""
+        return self._tables.base_value
 
     def score(self, frame: DataFrame) -> DataFrame:
         """Add the probability of bad risk."""
-        tables, (encoded, decode) = self._tables, self._encoding(frame)
 
-        @F.arrow_udf("double")
-        def probability(rows: pa.Array) -> pa.Array:
-            return pa.array(sigmoid(tables.value.margins(decode(rows))))
+        def probability(tables: LeafTables, inputs: np.ndarray) -> pa.Array:
+            return pa.array(sigmoid(tables.margins(inputs)))
 
-        return frame.withColumn(PROBABILITY, probability(encoded))
+        return frame.withColumn(PROBABILITY, self._per_batch(frame, probability, "double"))
 
     def with_contributions(self, frame: DataFrame) -> DataFrame:
         """Add ``contributions``: the exact Shapley value, in log-odds, of each of :attr:`inputs`."""
-        tables, (encoded, decode) = self._tables, self._encoding(frame)
 
-        @F.arrow_udf("array<double>")
-        def contributions(rows: pa.Array) -> pa.Array:
-            _, values = tables.value.explain(decode(rows))
-            return as_lists(values.T.ravel(), np.full(len(rows), len(values)))
+        def contributions(tables: LeafTables, inputs: np.ndarray) -> pa.Array:
+            _, values = tables.explain(inputs)
+            return as_lists(values.T.ravel(), np.full(values.shape[1], len(values)))
 
-        return frame.withColumn("contributions", contributions(encoded))
+        return frame.withColumn("contributions", self._per_batch(frame, contributions, "array<double>"))
 
     def with_factors(self, frame: DataFrame, count: int) -> DataFrame:
         """Add the probability and the ``count`` inputs that raise it most and that lower it most, ties by name.
 
         A factor has the index of its ``input``, its ``contribution`` and whether the input ``is_set``, that is, not 0.
         """
-        tables, (encoded, decode) = self._tables, self._encoding(frame)
         names = [PROBABILITY, "risk_factors", "protective_factors"]
 
-        @F.arrow_udf(f"{names[0]} double, {names[1]} {_FACTORS}, {names[2]} {_FACTORS}")
-        def explanation(rows: pa.Array) -> pa.Array:
-            inputs = decode(rows)
-            margins, values = tables.value.explain(inputs)
+        def explanation(tables: LeafTables, inputs: np.ndarray) -> pa.Array:
+            margins, values = tables.explain(inputs)
             factors = [_strongest(values.T, inputs.T, sign, count) for sign in (1, -1)]
             return pa.StructArray.from_arrays([sigmoid(margins), *factors], names)
 
-        explained = frame.withColumn("_explanation", explanation(encoded))
+        schema = f"{names[0]} double, {names[1]} {_FACTORS}, {names[2]} {_FACTORS}"
+        explained = frame.withColumn("_explanation", self._per_batch(frame, explanation, schema))
         return explained.withColumns({name: F.col("_explanation")[name] for name in names}).drop("_explanation")
 
-    def _encoding(self, frame: DataFrame):
-        """A column with one number per predictor, and the function that turns a batch of it into model inputs.
+    def _per_batch(self, frame: DataFrame, work: Callable[[LeafTables, np.ndarray], pa.Array], result_type: str) -> Column:
+        """``work`` applied to the model inputs of each Arrow batch.
 
         A code travels as its position among the tested codes, which is far less to transfer than text or indicators.
         """
-        require_columns(frame, self.fill_values)
-        features = list(self.fill_values)
-        codes = {name: [each.code for each in self.inputs if each.feature == name] for name in features}
-        cells = []
-        for name, fill in self.fill_values.items():
-            if codes[name] == [""]:
-                cells.append(f"coalesce(nanvl(double({sql_name(name)}), NULL), {sql_double(float(fill))})")
-            else:
-                known = ", ".join(["string(NULL)", *map(sql_text, codes[name])])
-                cells.append(f"double(array_position(array({known}), coalesce(string({sql_name(name)}), {sql_text(fill)})))")
-        sources = [features.index(each.feature) for each in self.inputs]
-        positions = np.array([codes[each.feature].index(each.code) + 2 if each.code else 0 for each in self.inputs])[:, None]
-
-        def decode(rows: pa.Array) -> np.ndarray:
+        require_columns(frame, self.columns)
+        codes = {name: [each.code for each in self.inputs if each.feature == name] for name in self.columns}
+        sources = [self.columns.index(each.feature) for each in self.inputs]
+        positions = np.array([0 if each.code is None else codes[each.feature].index(each.code) + 1 for each in self.inputs])
+        tables = broadcast_object(frame.sparkSession, self._tables)
+
+        @F.arrow_udf(result_type)
+        def apply_trees(rows: pa.Array) -> pa.Array:
             values = np.ascontiguousarray(as_matrix(rows).T)[sources]
-            return np.where(positions > 0, values == positions, values)
-
-        return F.expr(f"array({', '.join(cells)})"), decode
-
+            return work(tables.value, np.where(positions[:, None] > 0, values == positions[:, None], values))
 
-def _leaves(nodes: Sequence[Row], inputs: Sequence[ModelInput]) -> Iterator[Leaf]:
-    """Every leaf with its path, tree by tree. Node n has the children 2n and 2n + 1."""
-    by_number = {(node.tree_id, node.node_no): node for node in nodes}
-    indexes = {each: index for index, each in enumerate(inputs)}
+        numbers = [_as_number(name, fill, codes[name]) for name, fill in self.fill_values.items()]
+        return apply_trees(F.expr(f"array({', '.join(numbers)})"))
 
-    def node_at(tree: int, number: int) -> Row:
-        if (tree, number) not in by_number:
-            raise ModelError(f"Tree {tree} lacks node {number}")
-        return by_number[tree, number]
-
-    def descend(node: Row, path: tuple[Step, ...]) -> Iterator[Leaf]:
-        if node.is_leaf:
-            yield Leaf(node.leaf_value, path)
-            return
-        test = Test(indexes[node.feature, node.code], node.cut)
-        for exceeds in (False, True):
-            below = node_at(node.tree_id, 2 * node.node_no + exceeds)
-            yield from descend(below, (*path, Step(test, exceeds, below.cover / node.cover)))
-
-    for tree in sorted({node.tree_id for node in nodes}):
-        yield from descend(node_at(tree, 1), ())
+    @cached_property
+    def _tables(self) -> LeafTables:
+        leaves = list(self._leaves())
+        if table_entries(leaves) > MAX_TABLE_ENTRIES:
+            raise SizeLimitError("The trees are too many or too deep to be tabulated")
+        return LeafTables(leaves, self.base_margin)
+
+    def _leaves(self) -> Iterator[Leaf]:
+        by_number = {(node.tree_id, node.node_no): node for node in self.nodes}
+        indexes = {each: index for index, each in enumerate(self.inputs)}
+
+        def node_at(tree: int, number: int) -> Node:
+            if (tree, number) not in by_number:
+                raise ModelError(f"Tree {tree} lacks node {number}")
+            return by_number[tree, number]
+
+        def descend(node: Node, path: tuple[Step, ...]) -> Iterator[Leaf]:
+            if node.feature is None:
+                yield Leaf(node.leaf_value, path)
+                return
+            test = Test(indexes[node.feature, node.code], node.cut)
+            for exceeds in (False, True):
+                below = node_at(node.tree_id, 2 * node.node_no + exceeds)
+                yield from descend(below, (*path, Step(test, exceeds, below.cover / node.cover)))
+
+        for tree in sorted({node.tree_id for node in self.nodes}):
+            yield from descend(node_at(tree, 1), ())
+
+
+def _as_number(name: str, fill: str, tested: Sequence[str | None]) -> str:
+    """SQL for a filled predictor: a measure's value, or a code's position among the ``tested`` ones, else 0."""
+    if not tested:
+        return "0D"
+    if tested == [None]:
+        return f"coalesce(nanvl(double({sql_name(name)}), NULL), {sql_double(float(fill))})"
+    return f"double(array_position(array({', '.join(map(sql_text, tested))}), coalesce({sql_name(name)}, {sql_text(fill)})))"
 
 
 def _strongest(contributions: np.ndarray, inputs: np.ndarray, sign: int, count: int) -> pa.ListArray:

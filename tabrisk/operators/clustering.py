@@ -44,7 +44,7 @@ def _centres(points: DataFrame, key: str, count: int, iterations: int, restarts:
         distinct = points.select("point").distinct().take(count + 1)
         if len(distinct) <= count:
             return sorted(row.point for row in distinct)
-    training = stable_layout(points.select(key, array_to_vector(F.col("point")).alias("features")), [key], rows)
+    training = materialize(stable_layout(points, [key], rows).select(array_to_vector(F.col("point")).alias("features")))
     runs = [KMeans(k=count, maxIter=iterations, tol=1e-3, seed=seed + run) for run in range(restarts)]
     models = concurrently(points.sparkSession, [partial(run.fit, training) for run in runs])
     best = min(models, key=lambda model: round(model.summary.trainingCost / rows, 9))

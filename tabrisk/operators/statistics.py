@@ -106,6 +106,14 @@ def midpoint_outliers(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return for_every(outliers, "feature", columns, zero=["n", "low_outliers", "high_outliers"])
 
 
+def bin_edges(frame: DataFrame, columns: Sequence[str], bins: int, by: Sequence[str] = ()) -> DataFrame:
+    """Per column and group, the rising ``edges`` that close all but the last of at most ``bins`` equally full bins."""
+    keys = ["feature", *by]
+    ranked = running_totals(number_counts(frame, columns, by), ["value"], ["n"], keys)
+    closing = ranked.where(f"n_through < n_total AND {bins} * n_through div n_total > {bins} * (n_through - n) div n_total")
+    return closing.groupBy(*keys).agg(F.sort_array(F.collect_list("value")).alias("edges"))
+
+
 def distribution_shape(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Bias-corrected skewness and excess kurtosis of each column; both are 0 for a constant one."""
     moments = {

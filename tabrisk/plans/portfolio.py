@@ -6,7 +6,7 @@ from pyspark.sql.types import NumericType
 
 from tabrisk.credit import ANALYTICS_SCHEMA, BAD, CODED_FIELDS, KEY, LABEL, TARGET, analytics_columns, labelled
 from tabrisk.errors import InputError
-from tabrisk.models.ensemble import read_model_row
+from tabrisk.models.bundle import load_metadata
 from tabrisk.operators.ordering import number_rows, top_rows
 from tabrisk.operators.portfolio import bad_rates, bad_rates_per_value, decode, rank_by_rate
 from tabrisk.operators.profiling import value_shares
@@ -15,7 +15,6 @@ from tabrisk.runtime import run_folder
 from tabrisk.sources.catalog import check_registration, register_csv_table
 from tabrisk.sources.codebook import read_codebook
 from tabrisk.sources.delimited import publish_csv, read_csv
-from tabrisk.sources.storage import current
 from tabrisk.sources.tables import read_table
 
 # The columns without which the dashboard cannot use an analytics table.
@@ -50,7 +49,7 @@ def standard_answers(analytics: DataFrame) -> DataFrame:
 def front_page(spark: SparkSession, analytics_csv: str, model_dir: str) -> DataFrame:
     """Portfolio size and class counts from the analytics CSV, beside the saved model's title and holdout quality."""
     analytics = read_csv(spark, analytics_csv, required=DASHBOARD_COLUMNS)
-    _, metadata = read_model_row(spark, current(spark, model_dir, "The model"))
+    metadata = load_metadata(spark, model_dir)
     try:
         title = metadata["final_model_name"].replace("_", " ").title()
         quality = {name: float(metadata["holdout_metrics"][name]) for name in ("roc_auc", "recall")}

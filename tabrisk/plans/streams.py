@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabrisk.credit import BAD, TARGET
 from tabrisk.errors import InputError
-from tabrisk.models.ensemble import TreeEnsemble
+from tabrisk.models.bundle import load_model
 from tabrisk.operators.forms import FormRules
 from tabrisk.runtime import run_folder
 from tabrisk.sources.codebook import read_codebook
@@ -41,7 +41,7 @@ def watch_forms(
     """Run the job answers, sessions or daily-bands on the forms that arrive in ``inbox``."""
     if job not in _FORM_JOBS:
         raise InputError(f"The job must be one of: {', '.join(_FORM_JOBS)}")
-    rules, model = FormRules.read(spark, data_dir), TreeEnsemble.read(spark, model_dir)
+    rules, model = FormRules.read(spark, data_dir), load_model(spark, model_dir)
     return _finished(spark, _FORM_JOBS[job](read_arrivals(spark, inbox, SUBMISSION_SCHEMA), rules, model, output_dir, every))[0]
 
 
@@ -60,7 +60,7 @@ def ingest_totals(credit: DataFrame, quarantine: DataFrame) -> DataFrame:
 
 
 def _replay_forms(spark: SparkSession, data_dir: str, job: Callable[..., list[Output]]) -> DataFrame:
-    rules, model = FormRules.read(spark, data_dir), TreeEnsemble.read(spark, data_dir)
+    rules, model = FormRules.read(spark, data_dir), load_model(spark, data_dir)
     forms = _replayed(spark, data_dir, "submissions", SUBMISSION_SCHEMA)
     return _finished(spark, job(forms, rules, model, run_folder(spark, "stream")))[0]
 

@@ -116,10 +116,10 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]], w
 
 
 def stable_layout(frame: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
-    """Store ``frame``, which has ``rows`` rows, in partitions and an order that depend on its unique ``keys`` alone.
+    """Put ``frame``, which has ``rows`` rows, into partitions and an order that depend on its unique ``keys`` alone.
 
     Spark ML seeds its random draws per partition, so this makes a fit repeatable however the input was stored, also
     when tasks are retried. Iterative fits pay for every task many times over, so small tables get few partitions.
     """
     partitions = max(1, math.isqrt(rows // 2_600), rows // 2_000_000)
-    return materialize(frame.repartition(partitions, *keys).sortWithinPartitions(*keys))
+    return frame.repartition(partitions, *keys).sortWithinPartitions(*keys)

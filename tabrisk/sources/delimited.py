@@ -10,7 +10,9 @@ from tabrisk.errors import InputError
 from tabrisk.sources.storage import current, publishing
 
 _DIALECT = {"header": "true", "encoding": "UTF-8", "lineSep": "\n", "quote": '"', "escape": '"'}
-READ_OPTIONS = {**_DIALECT, "multiLine": "true"}
+
+# An empty field is always read as null. Naming another marker for null lets a quoted empty text stay what it is.
+READ_OPTIONS = {**_DIALECT, "multiLine": "true", "nullValue": "\uffff"}
 
 # A file that may hold line breaks inside values is read by a single task, so files are kept moderately sized.
 ROWS_PER_FILE = 2_000_000

@@ -8,7 +8,7 @@ from tabrisk.errors import InputError
 from tabrisk.functions.literals import constant
 from tabrisk.sources.storage import current, publishing
 
-_DAMAGED = "_corrupt_record"
+_DAMAGED = "_damaged"
 
 
 def write_json(frame: DataFrame, folder: str) -> None:
@@ -26,7 +26,8 @@ def read_json(spark: SparkSession, location: str, schema: str, what: str = "The
     """A JSON table; fails clearly if it is absent, or if a record is damaged, mistyped or lacks a field."""
     names = StructType.fromDDL(schema).names
     lines = spark.read.text(current(spark, location, what)).where("trim(value) != ''")
-    records = lines.withColumn("record", F.from_json("value", f"{schema}, {_DAMAGED} string"))
+    record = F.from_json("value", f"{schema}, {_DAMAGED} string", {"columnNameOfCorruptRecord": _DAMAGED})
+    records = lines.withColumn("record", record)
     absent = F.array_except(constant(names, "array<string>"), F.json_object_keys("value"))
     intact = F.col(f"record.{_DAMAGED}").isNull() & (F.size(absent) == 0)
     damaged = records.where(~intact.eqNullSafe(True)).select("value").first()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabrisk.credit import LABEL, PROBABILITY, with_outcome
 from tabrisk.functions.numbers import percent
 from tabrisk.models.assessment import with_band, with_verdict
-from tabrisk.models.ensemble import TreeEnsemble
+from tabrisk.models.bundle import Bundle
 from tabrisk.operators.forms import FormRules, first_deliveries
 from tabrisk.sources import raw_text
 from tabrisk.sources.codebook import Codebook
@@ -26,7 +26,7 @@ def ingest_lines(lines: DataFrame, codebook: Codebook, output_dir: str, every: s
     ]
 
 
-def _scored_forms(submissions: DataFrame, rules: FormRules, model: TreeEnsemble) -> DataFrame:
+def _scored_forms(submissions: DataFrame, rules: FormRules, model: Bundle) -> DataFrame:
     """Every delivery with whether it is ``accepted`` and, if so, its probability.
 
     Scoring comes before any stateful step, so that only these few columns are shuffled.
@@ -37,7 +37,7 @@ def _scored_forms(submissions: DataFrame, rules: FormRules, model: TreeEnsemble)
 
 
 def answer_forms(
-    submissions: DataFrame, rules: FormRules, model: TreeEnsemble, output_dir: str, every: str | None = None
+    submissions: DataFrame, rules: FormRules, model: Bundle, output_dir: str, every: str | None = None
 ) -> list[Output]:
     """Append one row per submission to ``answers``, and each invalid form with its messages to ``quarantine``."""
     verdicts = with_verdict(first_deliveries(_scored_forms(submissions, rules, model)), model.threshold)
@@ -49,7 +49,7 @@ def answer_forms(
 
 
 def track_sessions(
-    submissions: DataFrame, rules: FormRules, model: TreeEnsemble, output_dir: str, every: str | None = None
+    submissions: DataFrame, rules: FormRules, model: Bundle, output_dir: str, every: str | None = None
 ) -> list[Output]:
     """Keep ``last_assessments`` at each session's latest valid form. A maximum ignores repeats and arrival order."""
     forms = model.score(rules.accepted(submissions.where("session_id IS NOT NULL")))
@@ -60,7 +60,7 @@ def track_sessions(
 
 
 def count_daily_bands(
-    submissions: DataFrame, rules: FormRules, model: TreeEnsemble, output_dir: str, every: str | None = None
+    submissions: DataFrame, rules: FormRules, model: Bundle, output_dir: str, every: str | None = None
 ) -> list[Output]:
     """Keep ``daily_bands`` at the number of forms per day that were rejected or fell into each band."""
     outcomes = with_band(first_deliveries(_scored_forms(submissions, rules, model))).selectExpr(
