@@ -11,7 +11,7 @@ _STRING_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
 
 def constant(value: Sequence | Mapping, data_type: str) -> Column:
     """A list or dict as one literal of ``data_type``, so that the plan stays small however many entries it has."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return F.expr(sql_constant(value, data_type))
 
 
 def lookup(mapping: Mapping[str, object], key: Column, value_type: str = "string") -> Column:
@@ -29,6 +29,11 @@ def sql_text(value: str) -> str:
     return "'" + value.translate(_STRING_ESCAPES) + "'"
 
 
+def sql_constant(value: Sequence | Mapping, data_type: str) -> str:
+    """SQL for :func:`constant`; Spark folds it into a literal while planning."""
+    return f"from_json({sql_text(json.dumps(value))}, {sql_text(data_type)})"
+
+
 def sql_double(value: float) -> str:
     """A double literal that keeps every bit of ``value``."""
     return f"double('{float(value)!r}')"

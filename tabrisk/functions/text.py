@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 
 from tabrisk.functions.literals import constant
 
-# The characters with the Unicode property White_Space.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
-)
+# Patterns for one character of Unicode white space, no-break spaces included, and for any other character.
+WHITE_SPACE = r"\p{IsWhite_Space}"
+VISIBLE = r"\P{IsWhite_Space}"
 
 # The English words that are dropped from token lists unless the caller names others.
 STOP_WORDS = tuple("a an and are as at be by for from in is it its of on or that the this to was with".split())
@@ -23,7 +21,7 @@ _CASE_TESTS = ("islower", "isupper")
 
 def trim_white_space(text: Column) -> Column:
     """``text`` without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, f"(?s){VISIBLE}(.*{VISIBLE})?", 0)
 
 
 def letter_cases(text: Column) -> Column:
@@ -81,7 +79,7 @@ def _matches(text: Column, pattern: str) -> Column:
 
 def words(text: Column) -> Column:
     """The runs of characters between white space, unchanged; null has none."""
-    return _matches(text, r"\P{IsWhite_Space}+")
+    return _matches(text, f"{VISIBLE}+")
 
 
 def content_words(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from tabrisk.credit import BAD, GOOD, refuse_leaked, require_columns
 from tabrisk.errors import InputError, ModelError
-from tabrisk.models.classifiers import LinearModel, RiskModel, SparkModel
+from tabrisk.models.classifiers import RiskModel, SparkModel
 from tabrisk.models.ensemble import Node, TreeEnsemble
+from tabrisk.models.logistic import LinearModel
 from tabrisk.models.preprocessing import Preprocessor
 from tabrisk.runtime import collect_bounded
 from tabrisk.sources.storage import child, current, exists, publishing, read_document, write_document

@@ -1,19 +1,17 @@
-"""The learners that are fitted with Spark ML, and their models, which score raw applicant rows."""
+"""What learners and models have in common, and the learners that are plain Spark ML estimators."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from statistics import fmean
 from typing import Protocol
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression, ProbabilisticClassificationModel
+from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.credit import LABEL, PROBABILITY
-from tabrisk.functions.literals import lookup, sql_double
 from tabrisk.models.preprocessing import Preprocessor
 from tabrisk.models.training_set import BALANCING_WEIGHT, FEATURES, TrainingSet, vectorised
 from tabrisk.operators.sampling import SEED
@@ -44,45 +42,18 @@ class Learner(Protocol):
 
 
 @dataclass(frozen=True)
-class _EncodedModel:
-    preprocessor: Preprocessor
-
-    @property
-    def columns(self) -> list[str]:
-        return self.preprocessor.columns
-
-
-@dataclass(frozen=True)
-class LinearModel(_EncodedModel):
-    """A logistic model. It scores with a plain column expression, without building feature vectors."""
-
-    intercept: float
-    weights: dict[str, float]
-
-    importance_type = "absolute_coefficient"
-
-    @property
-    def importances(self) -> dict[str, float]:
-        return {name: abs(weight) for name, weight in self.weights.items()}
-
-    def score(self, frame: DataFrame) -> DataFrame:
-        """Add the probability of bad risk."""
-        terms = [f"{sql_double(self.weights[each.name])} * {each.sql}" for each in self.preprocessor.measures]
-        margin = F.expr(" + ".join([sql_double(self.intercept), *terms]))
-        for coded in self.preprocessor.coded:
-            weights = {code: self.weights[f"{coded.name}_{code}"] for code in coded.codes}
-            margin += F.coalesce(lookup(weights, coded.filled, "double"), F.lit(0.0))
-        return self.preprocessor.inputs(frame).withColumn(PROBABILITY, 1 / (1 + F.exp(-margin)))
-
-
-@dataclass(frozen=True)
-class SparkModel(_EncodedModel):
+class SparkModel:
     """Any fitted Spark ML model that gives a probability of class 1, or predicts that probability directly."""
 
+    preprocessor: Preprocessor
     fitted: Model
 
     importance_type = "impurity_importance"
 
+    @property
+    def columns(self) -> list[str]:
+        return self.preprocessor.columns
+
     @property
     def importances(self) -> dict[str, float]:
         shares = getattr(self.fitted, "featureImportances", None)
@@ -111,39 +82,13 @@ class SparkLearner:
     estimator: Callable[[int], Estimator]
     settings: Mapping[str, object] = field(default_factory=dict)
     scaled: bool = False
-    finish: Callable[[Preprocessor, Model], RiskModel] = SparkModel
 
     def fit(self, training: TrainingSet) -> RiskModel:
         estimator = self.estimator(training.size).setFeaturesCol(FEATURES).setLabelCol(LABEL)
         if self.settings.get("class_weight") == "balanced":
             estimator.setWeightCol(BALANCING_WEIGHT)
-        vectors, preprocessor = training.vectors(self.scaled)
-        return self.finish(preprocessor, estimator.fit(vectors))
-
-
-def logistic_regression(C: float = 1.0, class_weight: str = "none", tolerance: float = 1e-13) -> Learner:
-    """Minimises half the squared weights plus ``C`` times the summed log loss, on standardised measures."""
-
-    def estimator(rows: int) -> Estimator:
-        return LogisticRegression(regParam=1 / (C * rows), standardization=False, tol=tolerance, maxIter=2000)
-
-    return SparkLearner("logistic_regression", estimator, {"C": C, "class_weight": class_weight}, True, _linear_model)
-
-
-def _linear_model(preprocessor: Preprocessor, fitted: Model) -> LinearModel:
-    """Move the mean weight of each coded field into the intercept.
-
-    A field's indicators sum to 1 on every training row, so the loss stays the same while the penalty reaches its
-    minimum. On large tables the penalty is too faint for the optimiser to settle these directions itself.
-    """
-    weights = dict(zip(preprocessor.feature_names, fitted.coefficients.toArray().tolist(), strict=True))
-    intercept = fitted.intercept
-    for coded in preprocessor.coded:
-        names = [f"{coded.name}_{code}" for code in coded.codes]
-        mean = fmean(weights[name] for name in names)
-        weights |= {name: weights[name] - mean for name in names}
-        intercept += mean
-    return LinearModel(preprocessor, intercept, weights)
+        preprocessor = training.preprocessor if self.scaled else training.preprocessor.unscaled()
+        return SparkModel(preprocessor, estimator.fit(training.vectors(self.scaled)))
 
 
 # Trees and forests are grown as regressions of the 0/1 outcome. Its variance is half the Gini impurity, so the splits

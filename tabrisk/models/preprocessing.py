@@ -6,14 +6,14 @@ kept per fold, the same pass serves all folds of a cross-validation.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabrisk.credit import CODED_FIELDS, MEASURES, refuse_leaked, require_columns
-from tabrisk.functions.literals import sql_double, sql_name
+from tabrisk.functions.literals import sql_double, sql_name, sql_text
 from tabrisk.operators.profiling import cell_counts
 from tabrisk.operators.reshape import missing_as_null
 from tabrisk.operators.scaling import MAX_VOCABULARY, Scale, indicator_array
@@ -56,13 +56,31 @@ class Measure:
 
 @dataclass(frozen=True)
 class CodedField:
+    """A coded predictor and its training codes, from the commonest down; the commonest stands in for null."""
+
     name: str
-    fill: str
-    codes: list[str]
+    by_frequency: list[str]
+
+    @property
+    def fill(self) -> str:
+        return self.by_frequency[0]
+
+    @property
+    def codes(self) -> list[str]:
+        return sorted(self.by_frequency)
 
     @property
-    def filled(self) -> Column:
-        return F.coalesce(sql_name(self.name), F.lit(self.fill))
+    def sql(self) -> str:
+        """The filled code."""
+        return f"coalesce({sql_name(self.name)}, {sql_text(self.fill)})"
+
+    def indicators(self) -> Column:
+        """One 0 or 1 for each of :attr:`codes`."""
+        return indicator_array(self.sql, self.codes, "double")
+
+
+# Turns a coded field into an array of numbers.
+Coding = Callable[[CodedField], Column]
 
 
 @dataclass(frozen=True)
@@ -113,11 +131,10 @@ class Preprocessor:
         require_columns(frame, self.columns)
         return missing_as_null(frame)
 
-    def transform(self, frame: DataFrame, name: str = "features") -> DataFrame:
+    def transform(self, frame: DataFrame, name: str = "features", coding: Coding = CodedField.indicators) -> DataFrame:
         """Add the features as an array of doubles."""
         measures = F.expr(f"array({', '.join(measure.sql for measure in self.measures)})")
-        indicators = [indicator_array(field.filled, field.codes) for field in self.coded]
-        return self.inputs(frame).withColumn(name, F.concat(measures, *indicators).cast("array<double>"))
+        return self.inputs(frame).withColumn(name, F.concat(measures, *map(coding, self.coded)))
 
 
 def _from_counts(counts: DataFrame, predictors: Predictors, fits: Sequence[int]) -> dict[int, Preprocessor]:
@@ -149,5 +166,4 @@ def _measure(seen: Row, gaps: int) -> Measure:
 
 
 def _coded_field(name: str, counts: dict[str, int]) -> CodedField:
-    codes = sorted(counts)
-    return CodedField(name, max(codes, key=counts.get), codes)
+    return CodedField(name, sorted(counts, key=lambda code: (-counts[code], code)))

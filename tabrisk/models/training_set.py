@@ -8,18 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.credit import LABEL, class_sizes
-from tabrisk.models.preprocessing import CREDIT_PREDICTORS, Predictors, Preprocessor
+from tabrisk.models.preprocessing import CREDIT_PREDICTORS, CodedField, Coding, Predictors, Preprocessor
 from tabrisk.runtime import materialize, stable_layout
 
 FEATURES = "_features"
 BALANCING_WEIGHT = "_balancing_weight"
 
 
-def vectorised(frame: DataFrame, preprocessor: Preprocessor) -> DataFrame:
+def vectorised(frame: DataFrame, preprocessor: Preprocessor, coding: Coding = CodedField.indicators) -> DataFrame:
     """Add the features as the vector that Spark ML expects."""
-    size = {"ml_attr": {"num_attrs": len(preprocessor.feature_names)}}
-    encoded = preprocessor.transform(frame, FEATURES)
-    return encoded.withColumn(FEATURES, array_to_vector(F.col(FEATURES))).withMetadata(FEATURES, size)
+    return preprocessor.transform(frame, FEATURES, coding).withColumn(FEATURES, array_to_vector(F.col(FEATURES)))
 
 
 class TrainingSet:
@@ -29,7 +27,7 @@ class TrainingSet:
         self.examples, self.keys, self.preprocessor = examples, list(keys), preprocessor
         self.class_sizes = class_sizes(examples)
         self.size = sum(self.class_sizes.values())
-        self._vectors: dict[bool, DataFrame] = {}
+        self._vectors: dict[tuple[bool, Coding], DataFrame] = {}
         self._lock = threading.Lock()
 
     @classmethod
@@ -37,16 +35,13 @@ class TrainingSet:
         """``examples`` with preprocessing fitted on all of them."""
         return cls(examples, keys, Preprocessor.fit(examples, predictors))
 
-    def vectors(self, scaled: bool) -> tuple[DataFrame, Preprocessor]:
-        """The rows as Spark ML input, stored on first use, and the preprocessing that made them."""
-        preprocessor = self.preprocessor if scaled else self.preprocessor.unscaled()
+    def vectors(self, scaled: bool, coding: Coding = CodedField.indicators) -> DataFrame:
+        """The rows as Spark ML input, stored on first use."""
         with self._lock:
-            if scaled not in self._vectors:
+            if (scaled, coding) not in self._vectors:
+                preprocessor = self.preprocessor if scaled else self.preprocessor.unscaled()
                 good, bad = (self.size / (2 * self.class_sizes[label]) for label in (0, 1))
-                encoded = vectorised(stable_layout(self.examples, self.keys, self.size), preprocessor).select(
-                    FEATURES,
-                    F.when(F.col(LABEL) == 1, bad).otherwise(good).alias(BALANCING_WEIGHT),
-                    F.col(LABEL).cast("double"),
-                )
-                self._vectors[scaled] = materialize(encoded)
-        return self._vectors[scaled], preprocessor
+                encoded = vectorised(stable_layout(self.examples, self.keys, self.size), preprocessor, coding)
+                weight = F.when(F.col(LABEL) == 1, bad).otherwise(good).alias(BALANCING_WEIGHT)
+                self._vectors[scaled, coding] = materialize(encoded.select(FEATURES, LABEL, weight))
+        return self._vectors[scaled, coding]

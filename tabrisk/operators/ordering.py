@@ -3,8 +3,10 @@
 A window over a whole table, or over one large group, runs in a single task. Here the order is cut into slices of
 similar size instead. A small aggregate tells each slice what came before it, that summary enters the slice as a leading
 marker row, and the windows run per slice. No join or broadcast is needed, and null group keys need no special care.
+Only groups that were counted and together fit into one slice take a plain window each.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tabrisk.runtime import materialize, parallelism
 
+SLICE_ROWS = 100_000
 MAX_SLICES = 20_000
 BLOCK_ROWS = 65_536
 
@@ -20,15 +23,24 @@ _SLICE = "_slice"
 _IS_DATA = "_is_data"
 
 
-def _with_slice(frame: DataFrame, order: str) -> DataFrame:
+def _with_slice(frame: DataFrame, order: str, rows: int) -> DataFrame:
     """Add a slice number that rises with the non-null numeric column ``order``; equal values share a slice."""
-    slices = min(4 * parallelism(frame.sparkSession), MAX_SLICES)
+    slices = min(max(rows // SLICE_ROWS, 4 * parallelism(frame.sparkSession)), MAX_SLICES)
     located = frame.withColumn("_at", F.col(order).cast("double") + 0.0)
-    cuts = located.approxQuantile("_at", [index / slices for index in range(1, slices)], 0.5 / slices)
-    splits = sorted({float("-inf"), 0.0, *cuts, float("inf")})
+    cuts = located.approxQuantile("_at", [index / slices for index in range(1, slices)], 0.25 / slices)
+    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
     return Bucketizer(splits=splits, inputCol="_at", outputCol=_SLICE).transform(located).drop("_at")
 
 
+def _within(keys: Sequence[str]) -> WindowSpec:
+    """The window over each group; without keys, over a table that is known to be small."""
+    return Window.partitionBy(*keys or [F.lit(0)])
+
+
+def _running(keys: Sequence[str], order: Sequence[Column | str], until: int = 0) -> WindowSpec:
+    return _within(keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, until)
+
+
 def _behind_markers(
     rows: DataFrame, markers: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> tuple[DataFrame, WindowSpec]:
@@ -36,24 +48,26 @@ def _behind_markers(
     combined = rows.withColumn(_IS_DATA, F.lit(True)).unionByName(
         markers.withColumn(_IS_DATA, F.lit(False)), allowMissingColumns=True
     )
-    return combined, Window.partitionBy(*keys).orderBy(_IS_DATA, *order).rowsBetween(Window.unboundedPreceding, 0)
+    return combined, _running(keys, [_IS_DATA, *order])
 
 
 def running_totals(frame: DataFrame, order: Sequence[str], weights: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """For each weight add ``<weight>_through``, its sum up to and including the row, and ``<weight>_total``.
 
     Both are taken within the groups ``by``. ``order`` must be unique within a group and start with a non-null numeric
-    column. ``frame`` is read three times, so it should be stored or cheap.
+    column. ``frame`` is read several times, so it should be stored or cheap.
     """
-    sliced = _with_slice(frame, order[0])
-    group = Window.partitionBy(*by or [F.lit(0)])
-    earlier = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    rows = frame.count()
+    if by and rows <= SLICE_ROWS:
+        totals = {f"{name}_total": F.sum(name).over(_within(by)) for name in weights}
+        return frame.withColumns(totals | {f"{name}_through": F.sum(name).over(_running(by, order)) for name in weights})
+    sliced = _with_slice(frame, order[0], rows)
     sums = sliced.groupBy(*by, _SLICE).agg(*[F.sum(name).alias(name) for name in weights])
     markers = sums.select(
         *by,
         _SLICE,
-        *[F.sum(name).over(group).alias(f"{name}_total") for name in weights],
-        *[F.sum(name).over(earlier).alias(name) for name in weights],
+        *[F.sum(name).over(_within(by)).alias(f"{name}_total") for name in weights],
+        *[F.sum(name).over(_running(by, [_SLICE], until=-1)).alias(name) for name in weights],
     )
     combined, running = _behind_markers(sliced, markers, [*by, _SLICE], order)
     totals = {f"{name}_through": F.sum(name).over(running) for name in weights}
@@ -83,20 +97,21 @@ def number_nested_rows(frame: DataFrame, outer: str, inner: str, name: str) -> D
 def carry_values(frame: DataFrame, order: str, columns: Sequence[str], backward: bool = False) -> DataFrame:
     """Give each null the nearest earlier value of its column along the unique numeric ``order``, or the nearest later."""
     direction, outermost = (F.desc, F.min_by) if backward else (F.asc, F.max_by)
-    sliced = _with_slice(frame, order)
+
+    def carried(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return rows.withColumns({name: F.last(name, ignorenulls=True).over(window) for name in columns})
+
+    sliced = _with_slice(frame, order, frame.count())
     edges = sliced.groupBy(_SLICE).agg(
         *[outermost(name, F.when(F.col(name).isNotNull(), F.col(order))).alias(name) for name in columns]
     )
-    earlier = Window.partitionBy(F.lit(0)).orderBy(direction(_SLICE)).rowsBetween(Window.unboundedPreceding, -1)
-    markers = edges.withColumns({name: F.last(name, ignorenulls=True).over(earlier) for name in columns})
-    combined, running = _behind_markers(sliced, markers, [_SLICE], [direction(order)])
-    filled = combined.withColumns({name: F.last(name, ignorenulls=True).over(running) for name in columns})
-    return filled.where(_IS_DATA).drop(_SLICE, _IS_DATA)
+    markers = carried(edges, _running([], [direction(_SLICE)], until=-1))
+    return carried(*_behind_markers(sliced, markers, [_SLICE], [direction(order)])).where(_IS_DATA).drop(_SLICE, _IS_DATA)
 
 
 def top_rows(frame: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows in ``order``, with their ``place``. Only those rows reach the numbering window."""
-    place = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order))
+    place = F.row_number().over(_within([]).orderBy(*order))
     return frame.orderBy(*order).limit(count).select(place.alias("place"), "*")
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabrisk.functions.literals import constant, sql_double, sql_name
+from tabrisk.functions.literals import constant, sql_constant, sql_double, sql_name
 from tabrisk.operators.reshape import aggregate_each, missing_as_null, stack_columns
 from tabrisk.runtime import collect_bounded
 
@@ -51,12 +51,12 @@ def apply_scales(frame: DataFrame, scales: dict[str, Scale]) -> DataFrame:
     return missing_as_null(frame).withColumns({name: F.expr(scale.sql(sql_name(name))) for name, scale in scales.items()})
 
 
-def indicator_array(value: Column, known: Sequence[str]) -> Column:
+def indicator_array(value_sql: str, known: Sequence[str], element_type: str = "int") -> Column:
     """One 0 or 1 per ``known`` value; all zeros for null or any other value."""
-    place = F.coalesce(F.array_position(constant(list(known), "array<string>"), value).cast("int"), F.lit(0))
+    place = f"int(coalesce(array_position({sql_constant(list(known), 'array<string>')}, {value_sql}), 0))"
     # Sliding a window over zeros with a single 1 in the middle puts the 1 anywhere, or just outside.
-    strip = constant([0] * len(known) + [1] + [0] * len(known), "array<int>")
-    return F.slice(strip, len(known) + 2 - place, len(known))
+    strip = sql_constant([0] * len(known) + [1] + [0] * (len(known) + 1), f"array<{element_type}>")
+    return F.expr(f"slice({strip}, {len(known) + 2} - {place}, {len(known)})")
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,7 @@ class Vocabulary:
 
     def indicators(self) -> Column:
         """An array with one 0 or 1 for each of :attr:`names`."""
-        return F.concat(*[indicator_array(F.col(column), values) for column, values in self.values.items()])
+        return F.concat(*[indicator_array(sql_name(column), values) for column, values in self.values.items()])
 
     def active_names(self) -> Column:
         """The names of a row's indicators that are 1."""

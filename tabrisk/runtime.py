@@ -24,6 +24,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles larger methods than this, so wide rows run faster without whole-stage code generation.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -121,5 +123,5 @@ def stable_layout(frame: DataFrame, keys: Sequence[str], rows: int) -> DataFrame
     Spark ML seeds its random draws per partition, so this makes a fit repeatable however the input was stored, also
     when tasks are retried. Iterative fits pay for every task many times over, so small tables get few partitions.
     """
-    partitions = max(1, math.isqrt(rows // 2_600), rows // 2_000_000)
+    partitions = max(1, min(rows // 10_000, math.isqrt(rows // 1_200)), rows // 2_000_000)
     return frame.repartition(partitions, *keys).sortWithinPartitions(*keys)

@@ -40,9 +40,9 @@ def test_results_are_whole_with_salting_and_without_broadcasts(spark, data_with,
     assert_same_rows(query(spark, data_dir), duck(data_dir).sql(statement))
 
 
-@pytest.mark.parametrize("partitions", [1, 40])
-def test_running_totals_cross_slices_within_groups(spark, setting, partitions):
-    setting("spark.sql.shuffle.partitions", partitions)
+@pytest.mark.parametrize("slice_rows", [5, 1000])
+def test_running_totals_cross_slices_within_groups(spark, monkeypatch, slice_rows):
+    monkeypatch.setattr(ordering, "SLICE_ROWS", slice_rows)
     rows = spark.range(900).selectExpr("nullif(id % 3, 0) AS g", "4611686018427387904 + id * id AS at", "id % 7 AS w")
     found = ordering.running_totals(rows, ["at"], ["w"], ["g"]).orderBy("at").collect()
     for group in (None, 1, 2):
