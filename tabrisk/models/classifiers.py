@@ -118,7 +118,6 @@ def random_forest(
             minInstancesPerNode=min_leaf,
             featureSubsetStrategy=str(features),
             cacheNodeIds=levels > 5,
-            checkpointInterval=2,
             seed=SEED,
         )
 

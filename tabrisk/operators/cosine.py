@@ -3,6 +3,9 @@
 Terms are ordered from rare to common, and each carries ``rest``, the length of its text's vector from that term on. By
 Cauchy-Schwarz, whatever two texts share from a term on adds at most the product of their rests. So texts meet at a term
 only if that product still matters, which keeps common words out of the join without ever dropping them from a result.
+
+A tighter test then runs inside the join, before any pair is shuffled. The terms after the meeting point are dealt into a
+few lanes, each summed up by its length and a bit mask of its terms; a lane counts only if the two masks overlap.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -19,24 +22,22 @@ from tabrisk.runtime import materialize, parallelism
 DIGITS = 9
 _SLACK = 1e-8
 
-# Texts meet while the product of their rests is this share of the similarity they need. A lower share makes more of
-# them meet, but leaves fewer pairs in doubt that have to be compared in full.
-_MEETING_SHARE = 0.6
+# More lanes leave fewer pairs to compare in full, but make every posting wider.
+_LANES = 8
 
 # Postings of terms in more than _COMMON_DF texts are joined by level of rest, so hopeless ones are not even looked at.
 _COMMON_DF = 64
 _LEVELS = 10
 
 # A first estimate of a text's best matches comes from this many of the heaviest postings of each of its terms.
-_SEEDS_PER_TERM = 8
+_SEEDS_PER_TERM = 5
 
 
 def cosine_pairs(frame: DataFrame, key: str, text: str, threshold: float) -> DataFrame:
     """All pairs ``id_a`` < ``id_b`` whose ``similarity`` is at least the positive ``threshold``."""
     profiles, vectors, postings = _index(frame, key, text)
     candidates = _candidates(postings.withColumn("needed", F.lit(threshold - _SLACK)), postings, "profile < other")
-    with_itself = profiles.distinct.where("copies > 1").selectExpr("profile", "profile AS other")
-    pairs = _similarities(candidates.select("profile", "other").union(with_itself), vectors)
+    pairs = _similarities(candidates.union(profiles.self_pairs()), vectors)
     return profiles.text_pairs(pairs.where(F.round("similarity", DIGITS) >= threshold))
 
 
@@ -48,11 +49,7 @@ def most_similar(frame: DataFrame, key: str, text: str, count: int) -> DataFrame
     profiles, vectors, postings = _index(frame, key, text)
     probes = postings.join(_lower_bounds(postings, count), "profile", "left").fillna(0.0, ["needed"])
     candidates = _candidates(materialize(probes), postings, "profile != other")
-    leading = Window.partitionBy("profile").orderBy(F.desc("low")).rowsBetween(Window.unboundedPreceding, 0)
-    bar = F.coalesce(F.nth_value("low", count).over(leading), F.lit(0.0)) - _SLACK
-    contenders = candidates.withColumn("bar", bar).where("high >= bar").select("profile", "other")
-    with_itself = profiles.distinct.where("copies > 1").selectExpr("profile", "profile AS other")
-    pairs = _similarities(contenders.union(with_itself), vectors)
+    pairs = _similarities(candidates.union(profiles.self_pairs()), vectors)
     return _lists_per_text(frame.select(F.col(key).alias("id")), profiles, pairs, count)
 
 
@@ -67,11 +64,22 @@ def _index(frame: DataFrame, key: str, text: str) -> tuple[Profiles, DataFrame,
 
     terms = vectors.selectExpr("profile", "length", "inline(arrays_zip(entries, raw))")
     weights = terms.selectExpr("profile", "entries.df", "entries.term_id", "raw / length AS weight")
-    commoner = Window.partitionBy("profile").orderBy(F.desc("df"), F.desc("term_id"))
-    later = F.coalesce(F.sum(F.col("weight") ** 2).over(commoner.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    postings = weights.withColumn("after", F.sqrt(later)).withColumn("rest", F.hypot("weight", "after"))
     units = vectors.selectExpr("profile", "entries.term_id AS terms", "raw", "length")
-    return profiles, materialize(units), materialize(postings)
+    return profiles, materialize(units), materialize(_with_remainders(weights))
+
+
+def _with_remainders(weights: DataFrame) -> DataFrame:
+    """Add to each posting its ``rest`` and, for the terms after it, each lane's ``length`` and ``mask``."""
+    placed = weights.selectExpr(
+        "*", f"pmod(hash(term_id), {_LANES}) AS lane", "shiftleft(1L, int(pmod(xxhash64(term_id), 64))) AS bit"
+    )
+    commoner = "OVER (PARTITION BY profile ORDER BY df DESC, term_id DESC ROWS BETWEEN UNBOUNDED PRECEDING AND {})"
+    remainders = [f"sqrt(sum(weight * weight) {commoner.format('CURRENT ROW')}) AS rest"]
+    for lane in range(_LANES):
+        later = commoner.format("1 PRECEDING")
+        remainders.append(f"sqrt(sum(IF(lane = {lane}, weight * weight, 0)) {later}) AS length{lane}")
+        remainders.append(f"bit_or(IF(lane = {lane}, bit, 0)) {later} AS mask{lane}")
+    return placed.selectExpr(*weights.columns, *remainders)
 
 
 def _lower_bounds(postings: DataFrame, count: int) -> DataFrame:
@@ -85,27 +93,24 @@ def _lower_bounds(postings: DataFrame, count: int) -> DataFrame:
 
 
 def _candidates(probes: DataFrame, postings: DataFrame, wanted: str) -> DataFrame:
-    """The pairs that may reach the similarity ``needed`` by the probing profile, with bounds ``low`` and ``high``."""
+    """The pairs that may reach the similarity ``needed`` by the probing profile, judged at their rarest shared term."""
 
     def level(rest: str) -> str:
         return f"IF(df > {_COMMON_DF}, least(int({rest} * {_LEVELS}), {_LEVELS - 1}), 0)"
 
-    hopeful = probes.selectExpr("*", f"needed * {_MEETING_SHARE}D AS floor").where("rest >= floor")
-    seeking = hopeful.selectExpr("*", f"explode(sequence({level('floor / rest')}, {level('1')})) AS level")
+    levels = f"explode(sequence({level('needed / rest')}, {level('1')})) AS level"
+    seeking = probes.where("rest >= needed").selectExpr("*", levels)
     offered = as_other(postings.selectExpr("*", f"{level('rest')} AS level"), "term_id", "level")
+    lanes = [f"IF((mask{lane} & other_mask{lane}) != 0, length{lane} * other_length{lane}, 0)" for lane in range(_LANES)]
     met = pairing_join(seeking, offered, ["term_id", "level"], spread_by="profile")
-    bounds = (
-        met.where(f"{wanted} AND rest * other_rest >= floor")
-        .groupBy("profile", "other", "needed")
-        .agg(F.expr("sum(weight * other_weight) AS low"), F.expr("min(least(after * other_after, floor)) AS unseen"))
-    )
-    return bounds.where("low + unseen >= needed").selectExpr("profile", "other", "low", "low + unseen AS high")
+    promising = met.where(f"{wanted} AND weight * other_weight + {' + '.join(lanes)} >= needed")
+    return promising.select("profile", "other").repartition(parallelism(probes.sparkSession), "profile").distinct()
 
 
 def _similarities(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """The exact cosine of each pair. Two texts of one profile share all their terms but the private ones."""
-    products = "map_zip_with(map_from_arrays(terms, raw), map_from_arrays(other_terms, other_raw), (term, a, b) -> a * b)"
-    dot = f"aggregate(map_values({products}), 0D, (total, product) -> total + coalesce(product, 0))"
+    product = "raw[array_position(terms, term) - 1] * other_raw[array_position(other_terms, term) - 1]"
+    dot = f"aggregate(array_intersect(terms, other_terms), 0D, (total, term) -> total + {product})"
     cosine = f"least({dot} / (length * other_length), 1) AS similarity"
     return materialize(with_both_sides(pairs, vectors).selectExpr("profile", "other", cosine))
 

@@ -19,8 +19,8 @@ MAX_HOT_KEYS = 100_000
 
 def salt_hot_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str, piece_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """Add :data:`SALT` to both sides so that matching on it as well changes no result.
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and the columns to match them on: ``keys``, and :data:`SALT` if a key is hot. No result changes.
 
     A key with more than ``piece_rows`` rows on the left is cut into pieces of that size by the hash of ``spread_by``,
     and its rows on the right are repeated for each piece. ``left`` is read twice, so it should be stored or cheap.
@@ -29,30 +29,31 @@ def salt_hot_keys(
     sizes = left.groupBy(fingerprint).agg(F.ceil(F.count("*") / piece_rows).alias("_pieces"))
     hot = sizes.where("_pieces > 1").orderBy(F.desc("_pieces"), "_key").take(MAX_HOT_KEYS)
     if not hot:
-        return left.withColumn(SALT, F.lit(0)), right.withColumn(SALT, F.lit(0))
+        return left, right, list(keys)
     pieces = F.broadcast(local_frame(left.sparkSession, hot, "_key bigint, _pieces int"))
     count = F.coalesce("_pieces", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.select("*", fingerprint).join(pieces, "_key", "left").withColumn(SALT, salt).drop("_key", "_pieces")
 
-    return salted(left, F.pmod(F.hash(spread_by), count)), salted(right, F.explode(F.sequence(F.lit(0), count - 1)))
+    one_piece, every_piece = F.pmod(F.hash(spread_by), count), F.explode(F.sequence(F.lit(0), count - 1))
+    return salted(left, one_piece), salted(right, every_piece), [*keys, SALT]
 
 
 def lookup_join(facts: DataFrame, details: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Inner or left join of ``facts``, where a key may be very frequent, with ``details``, which has few rows a key."""
-    left, right = salt_hot_keys(facts, details, [key], spread_by, LOOKUP_ROWS)
-    return left.join(right, [key, SALT], how).drop(SALT)
+    left, right, on = salt_hot_keys(facts, details, [key], spread_by, LOOKUP_ROWS)
+    return left.join(right, on, how).drop(SALT)
 
 
 def pairing_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Inner join whose output may be far larger than its inputs.
 
-    The partition count is explicit, because adaptive execution would size the tasks by their small input.
+    The partition count is explicit, because adaptive execution would size the tasks by their small input. Neither
+    side is broadcast, because size estimates do not see how much an exploded side has grown.
     """
-    left, right = salt_hot_keys(left, right, keys, spread_by, PAIRING_ROWS)
-    on = [*keys, SALT]
-    return left.repartition(parallelism(left.sparkSession), *on).join(right, on).drop(SALT)
+    left, right, on = salt_hot_keys(left, right, keys, spread_by, PAIRING_ROWS)
+    return left.repartition(parallelism(left.sparkSession), *on).join(right.hint("merge"), on).drop(SALT)
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -43,17 +43,16 @@ def jaccard_pairs(frame: DataFrame, key: str, text: str, threshold: Fraction) ->
     one they share (Xiao et al., 2008). So texts meet through their rarest words only, and are then compared in full.
     """
     profiles = Profiles.of(frame, key, F.array_distinct(words(F.col(text))))
-    sets = profiles.distinct.selectExpr("profile", "copies", "entries.term_id AS terms", "size(entries) + private AS size")
+    sets = profiles.distinct.selectExpr("profile", "entries.term_id AS terms", "size(entries) + private AS size")
     top, bottom = threshold.numerator, threshold.denominator
 
     postings = sets.selectExpr("profile", "size", "size(terms) AS listed", "posexplode(terms) AS (at, term_id)")
     rarest = postings.selectExpr("profile", "size", "term_id", "listed - at AS rest").where(f"rest * {bottom} >= size * {top}")
     met = pairing_join(rarest, as_other(rarest, "term_id"), ["term_id"], spread_by="profile")
     possible = met.where(f"profile < other AND least(rest, other_rest) * {top + bottom} >= (size + other_size) * {top}")
-    with_itself = sets.where("copies > 1").selectExpr("profile", "profile AS other")
-    candidates = possible.select("profile", "other").union(with_itself).distinct()
+    candidates = possible.select("profile", "other").union(profiles.self_pairs()).distinct()
 
-    overlaps = with_both_sides(candidates, sets.drop("copies")).selectExpr(
+    overlaps = with_both_sides(candidates, sets).selectExpr(
         "profile", "other", "size(array_intersect(terms, other_terms)) AS shared_tokens", "size + other_size AS both"
     )
     pairs = overlaps.selectExpr("profile", "other", "shared_tokens", "int(both - shared_tokens) AS all_tokens")

@@ -61,6 +61,10 @@ class Profiles(NamedTuple):
         members = lookup_join(texts.select("id", "digest"), distinct.select("digest", "profile"), "digest", "id")
         return cls(distinct.drop("digest"), materialize(members.select("id", "profile")))
 
+    def self_pairs(self) -> DataFrame:
+        """Each profile that has several members, as both ``profile`` and ``other``."""
+        return self.distinct.where("copies > 1").selectExpr("profile", "profile AS other")
+
     def text_pairs(self, pairs: DataFrame) -> DataFrame:
         """Turn unordered pairs of ``profile`` and ``other``, which may be equal, into all pairs ``id_a`` < ``id_b``."""
         halves = materialize(pairing_join(self.members, pairs, ["profile"], spread_by="id"))
@@ -72,7 +76,7 @@ class Profiles(NamedTuple):
 
 def with_both_sides(pairs: DataFrame, details: DataFrame) -> DataFrame:
     """Add the ``details`` of ``profile`` to each pair, and those of ``other`` under names that start with ``other_``."""
-    return pairs.join(details, "profile").join(as_other(details), "other")
+    return pairs.join(as_other(details), "other").join(details, "profile")
 
 
 def as_other(frame: DataFrame, *shared: str) -> DataFrame:

@@ -49,9 +49,9 @@ def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_features(spark, table_path(data_dir, "applicants"), run_folder(spark, "features"))
 
 
-def features_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predictors beside a binary outcome; fails unless both classes occur."""
-    examples = read_examples(spark, data_dir)
+def features_target(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The predictors beside a binary outcome. Both classes must occur and, with ``strict``, nothing else may."""
+    examples = training_examples(read_table(spark, data_dir, "applicants"), strict=strict)
     class_sizes(examples)
     return examples
 

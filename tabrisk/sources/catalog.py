@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabrisk.errors import DestinationError
 from tabrisk.functions.literals import sql_text
-from tabrisk.runtime import shared_folder
 from tabrisk.sources.delimited import READ_OPTIONS
 from tabrisk.sources.storage import child, current, qualified
 
@@ -30,7 +29,7 @@ def register_csv_table(spark: SparkSession, database: str, table: str, location:
     check_registration(database, table, location)
     name = f"`{database}`.`{table}`"
     files = sql_text(qualified(spark, current(spark, location, "The CSV data")))
-    home = sql_text(qualified(spark, child(shared_folder(spark), f"{database}.db")))
+    home = sql_text(qualified(spark, child(location, "_database")))
     options = ", ".join(f"{option} {sql_text(value)}" for option, value in READ_OPTIONS.items())
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {home}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING csv OPTIONS ({options}) LOCATION {files}")

@@ -11,7 +11,7 @@ from tabrisk.credit import CODED_FIELDS, CREDIT_COLUMNS
 from tabrisk.errors import DestinationError, InputError, ValidationError
 from tabrisk.operators.validation import check_table
 from tabrisk.plans import ingest, reports
-from tabrisk.sources import raw_text
+from tabrisk.sources import deliveries, raw_text
 from tabrisk.sources.storage import current, read_parquet
 from tests.awkward_rows import ODD_LINES
 from tests.support import SOUND_LINE, by_key, line, record
@@ -49,7 +49,8 @@ def acquire(spark, raw_folder, data_with, tmp_path):
     return lambda **options: by_key(ingest.acquire_files(spark, delivered, data, str(tmp_path / "out"), **options), "file_id")
 
 
-def test_only_verified_files_are_published_and_a_rerun_keeps_them(spark, acquire, setting, tmp_path):
+def test_only_verified_files_are_published_and_a_rerun_keeps_them(spark, acquire, setting, monkeypatch, tmp_path):
+    monkeypatch.setattr(deliveries, "CHUNK_LINES", 4)
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
     first, second = acquire(), acquire()
     assert [first[key].status for key in (1, 2, 3, 4)] == ["verified", "mismatch", "unlisted", "missing"]

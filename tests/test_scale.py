@@ -16,7 +16,7 @@ from tests.support import assert_same_rows, duck, plan_of
 
 def test_a_hot_key_is_cut_into_even_pieces(spark):
     facts = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
-    left, right = joins.salt_hot_keys(facts, spark.range(5).toDF("key"), ["key"], "id", piece_rows=100)
+    left, right, _ = joins.salt_hot_keys(facts, spark.range(5).toDF("key"), ["key"], "id", piece_rows=100)
     assert max(Counter(row[joins.SALT] for row in left.where("key = 0").collect()).values()) < 150
     assert Counter(row.key for row in right.collect()) == {0: 10, 1: 1, 2: 1, 3: 1, 4: 1}
 
