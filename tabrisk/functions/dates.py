@@ -24,7 +24,9 @@ COMMON_FORMATS = (ISO, DOTTED, DAY_FIRST, MONTH_NAME)
 def parse_date(text: Column, formats: Sequence[DateFormat] = COMMON_FORMATS) -> Column:
     """The date under the first of ``formats`` that fits the trimmed text; null if none does or the day never was."""
     trimmed = F.trim(text)
-    return F.coalesce(*[F.try_to_date(F.when(trimmed.rlike(rf"\A(?:{f.shape})\z"), trimmed), f.pattern) for f in formats])
+    return F.coalesce(
+        *[F.try_to_date(F.when(trimmed.rlike(rf"\A(?:{f.shape})\z"), trimmed), f.pattern) for f in formats]
+    )
 
 
 def iso_date(text: Column, formats: Sequence[DateFormat] = COMMON_FORMATS) -> Column:

@@ -1,5 +1,7 @@
-"""Stored models. Training publishes a *bundle*; a model may also be deployed as the tables ``saved_model`` and
-``tree_nodes``. Both load as a :class:`Bundle`, and both are refused if incomplete, unsafe or at odds with their metadata.
+"""Stored models.
+
+Training publishes a *bundle*; a model may also be deployed as the tables ``saved_model`` and ``tree_nodes``. Both load
+as a :class:`Bundle`, and both are refused if incomplete, unsafe or at odds with their metadata.
 """
 
 import json
@@ -130,7 +132,15 @@ def _read_model_row(spark: SparkSession, folder: str) -> tuple[Row, dict]:
 def _read_tables(spark: SparkSession, folder: str) -> tuple[Bundle, list[int]]:
     saved, metadata = _read_model_row(spark, folder)
     nodes = [
-        Node(row.tree_id, row.node_no, row.cover, None if row.is_leaf else row.feature, row.code or None, row.cut, row.leaf_value)
+        Node(
+            row.tree_id,
+            row.node_no,
+            row.cover,
+            None if row.is_leaf else row.feature,
+            row.code or None,
+            row.cut,
+            row.leaf_value,
+        )
         for row in collect_bounded(read_table(spark, folder, "tree_nodes"), MAX_NODES, "The tree table")
     ]
     trees = TreeEnsemble(saved.base_margin, dict(saved.features), nodes)

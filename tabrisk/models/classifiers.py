@@ -57,7 +57,9 @@ class SparkModel:
     @property
     def importances(self) -> dict[str, float]:
         shares = getattr(self.fitted, "featureImportances", None)
-        return {} if shares is None else dict(zip(self.preprocessor.feature_names, shares.toArray().tolist(), strict=True))
+        return {} if shares is None else dict(
+            zip(self.preprocessor.feature_names, shares.toArray().tolist(), strict=True)
+        )
 
     def score(self, frame: DataFrame, leaf_column: str = "") -> DataFrame:
         """Add the probability of bad risk and, for a tree if asked, the number of the row's leaf."""
@@ -98,7 +100,9 @@ class SparkLearner:
 
 def decision_tree(depth: int = 5) -> Learner:
     """One tree, split by Gini impurity."""
-    return SparkLearner("decision_tree", lambda rows: DecisionTreeRegressor(maxDepth=depth, seed=SEED), {"depth": depth})
+    return SparkLearner(
+        "decision_tree", lambda rows: DecisionTreeRegressor(maxDepth=depth, seed=SEED), {"depth": depth}
+    )
 
 
 def random_forest(
@@ -121,7 +125,13 @@ def random_forest(
             seed=SEED,
         )
 
-    settings = {"trees": trees, "depth": depth, "min_leaf": min_leaf, "features": features, "class_weight": class_weight}
+    settings = {
+        "trees": trees,
+        "depth": depth,
+        "min_leaf": min_leaf,
+        "features": features,
+        "class_weight": class_weight,
+    }
     return SparkLearner("random_forest", estimator, settings)
 
 

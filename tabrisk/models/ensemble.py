@@ -1,7 +1,7 @@
 """Boosted trees as a model that scores and explains.
 
-The trees are broadcast as lookup tables, behind a size check. Scoring and explaining are then column expressions without
-any shuffle, so they work on streams too.
+The trees are broadcast as lookup tables, behind a size check. Scoring and explaining are then column expressions
+without any shuffle, so they work on streams too.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -41,9 +41,10 @@ class ModelInput(NamedTuple):
 
 
 class Node(NamedTuple):
-    """A leaf, or a node that tests ``feature`` and ``code``: a row goes to 2n + 1 if the input exceeds ``cut``, else 2n.
+    """A leaf, or a node that tests the input ``feature`` and ``code``.
 
-    The root is node 1, and ``cover`` counts the training rows that reached the node.
+    The root is node 1. From node n a row goes to 2n + 1 if the input exceeds ``cut``, else to 2n.
+    ``cover`` counts the training rows that reached the node.
     """
 
     tree_id: int
@@ -119,7 +120,9 @@ class TreeEnsemble:
         explained = frame.withColumn("_explanation", self._per_batch(frame, explanation, schema))
         return explained.withColumns({name: F.col("_explanation")[name] for name in names}).drop("_explanation")
 
-    def _per_batch(self, frame: DataFrame, work: Callable[[LeafTables, np.ndarray], pa.Array], result_type: str) -> Column:
+    def _per_batch(
+        self, frame: DataFrame, work: Callable[[LeafTables, np.ndarray], pa.Array], result_type: str
+    ) -> Column:
         """``work`` applied to the model inputs of each Arrow batch.
 
         A code travels as its position among the tested codes, which is far less to transfer than text or indicators.
@@ -127,7 +130,9 @@ class TreeEnsemble:
         require_columns(frame, self.columns)
         codes = {name: [each.code for each in self.inputs if each.feature == name] for name in self.columns}
         sources = [self.columns.index(each.feature) for each in self.inputs]
-        positions = np.array([0 if each.code is None else codes[each.feature].index(each.code) + 1 for each in self.inputs])
+        positions = np.array(
+            [0 if each.code is None else codes[each.feature].index(each.code) + 1 for each in self.inputs]
+        )
         tables = broadcast_object(frame.sparkSession, self._tables)
 
         @F.arrow_udf(result_type)
@@ -173,7 +178,8 @@ def _as_number(name: str, fill: str, tested: Sequence[str | None]) -> str:
         return "0D"
     if tested == [None]:
         return f"coalesce(nanvl(double({sql_name(name)}), NULL), {sql_double(float(fill))})"
-    return f"double(array_position(array({', '.join(map(sql_text, tested))}), coalesce({sql_name(name)}, {sql_text(fill)})))"
+    filled = f"coalesce({sql_name(name)}, {sql_text(fill)})"
+    return f"double(array_position(array({', '.join(map(sql_text, tested))}), {filled}))"
 
 
 def _strongest(contributions: np.ndarray, inputs: np.ndarray, sign: int, count: int) -> pa.ListArray:

@@ -1,8 +1,9 @@
 """Penalised logistic regression on standardised measures and code indicators, fitted with Spark ML.
 
-A field's indicators sum to 1 on every row, so only the penalty tells their common level from the intercept. That direction
-grows flatter with every row and costs the optimiser hundreds of passes. At the optimum each field's weights sum to 0, so
-the fit runs on orthonormal (Helmert) contrasts, which span just those weights and leave the penalty unchanged.
+A field's indicators sum to 1 on every row, so only the penalty tells their common level from the intercept. That
+direction grows flatter with every row and costs the optimiser hundreds of passes. At the optimum each field's weights
+sum to 0, so the fit runs on orthonormal (Helmert) contrasts, which span just those weights and leave the penalty
+unchanged.
 """
 
 from dataclasses import asdict, dataclass

@@ -96,7 +96,9 @@ class Preprocessor:
         return _from_counts(counts.withColumn("held_out", F.lit(ALL_ROWS)), predictors, [ALL_ROWS])[ALL_ROWS]
 
     @classmethod
-    def fit_folds(cls, rows: DataFrame, folds: int, predictors: Predictors = CREDIT_PREDICTORS) -> dict[int, "Preprocessor"]:
+    def fit_folds(
+        cls, rows: DataFrame, folds: int, predictors: Predictors = CREDIT_PREDICTORS
+    ) -> dict[int, "Preprocessor"]:
         """For each ``fold``, preprocessing fitted on all the others; under :data:`ALL_ROWS`, on every row."""
         counts = cell_counts(rows, predictors.coded, predictors.measures, by=["fold"])
         uses = counts.selectExpr("*", f"explode(sequence({ALL_ROWS}, {folds})) AS held_out").where("held_out != fold")
@@ -140,7 +142,9 @@ class Preprocessor:
 def _from_counts(counts: DataFrame, predictors: Predictors, fits: Sequence[int]) -> dict[int, Preprocessor]:
     """One preprocessor for each value of ``held_out`` in stored value counts."""
     keys = ["held_out", "feature"]
-    numbers = summarize(counts.where("value IS NOT NULL").drop("code"), keys).select(*keys, "n", "mean", "median", "variance")
+    numbers = summarize(
+        counts.where("value IS NOT NULL").drop("code"), keys
+    ).select(*keys, "n", "mean", "median", "variance")
     summaries = {(row.held_out, row.feature): row for row in numbers.collect()}
     gaps, codes = {}, {}
     for row in collect_bounded(counts.where("value IS NULL"), MAX_VOCABULARY * len(fits), "The vocabulary"):

@@ -1,7 +1,7 @@
 """Margins and exact Shapley values of shallow additive trees, as table lookups over a batch of rows.
 
-What a leaf adds to a row's margin and to each input's contribution depends only on how the row fares in the tests on the
-leaf's path. So both are worked out once for every combination of test outcomes, and a row merely looks them up.
+What a leaf adds to a row's margin and to each input's contribution depends only on how the row fares in the tests on
+the leaf's path. So both are worked out once for every combination of test outcomes, and a row merely looks them up.
 """
 
 from collections.abc import Iterator, Sequence
@@ -54,7 +54,9 @@ class LeafTables:
         self.cuts = np.array([test.cut for test in tests], dtype=float)
         self.tables = [_tabulate(group, numbers) for group in _group_leaves(leaves)]
         self.base_margin = base_margin
-        self.base_value = base_margin + float(sum(leaf.value * np.prod([s.share for s in leaf.path]) for leaf in leaves))
+        self.base_value = base_margin + float(
+            sum(leaf.value * np.prod([s.share for s in leaf.path]) for leaf in leaves)
+        )
 
     def margins(self, inputs: np.ndarray) -> np.ndarray:
         """The log-odds of each applicant."""

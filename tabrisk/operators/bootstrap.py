@@ -24,7 +24,9 @@ def bootstrap_means(
     frame: DataFrame, column: str, by: str, resamples: int = 1000, level: float = 0.95, seed: int = 42
 ) -> DataFrame:
     """Per non-null group: ``n``, the exact ``mean`` and the percentile interval ``ci_low`` to ``ci_high``."""
-    rows = complete_rows(frame, [by, column]).select(F.col(by).alias("key"), F.col(column).cast("double").alias("value"))
+    rows = complete_rows(frame, [by, column]).select(
+        F.col(by).alias("key"), F.col(column).cast("double").alias("value")
+    )
     counts = materialize(rows.groupBy("key", "value").count())
     groups = counts.groupBy("key").agg(
         F.expr("sum(count) AS n"),
@@ -37,7 +39,9 @@ def bootstrap_means(
     sums = _resampled_sums(sharded, resamples, seed).select("key", F.posexplode("sums").alias("resample", "part"))
     totals = sums.groupBy("key", "resample").agg(F.sum("part").alias("total"))
     ends = totals.groupBy("key").agg(F.percentile("total", [(1 - level) / 2, (1 + level) / 2]).alias("ends"))
-    interval = [f"least(greatest(ends[{at}] / n, low), high) AS {name}" for at, name in enumerate(["ci_low", "ci_high"])]
+    interval = [
+        f"least(greatest(ends[{at}] / n, low), high) AS {name}" for at, name in enumerate(["ci_low", "ci_high"])
+    ]
     return groups.join(ends, "key").selectExpr("key", "n", "mean", *interval).withColumnRenamed("key", by)
 
 

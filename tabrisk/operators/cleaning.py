@@ -11,7 +11,9 @@ from tabrisk.operators.reshape import missing_as_null, stack_columns
 from tabrisk.operators.statistics import commonest, locate, number_counts
 
 
-def impute(frame: DataFrame, mean: Sequence[str] = (), median: Sequence[str] = (), mode: Sequence[str] = ()) -> DataFrame:
+def impute(
+    frame: DataFrame, mean: Sequence[str] = (), median: Sequence[str] = (), mode: Sequence[str] = ()
+) -> DataFrame:
     """Fill the gaps of the named columns with their mean, exact median or commonest value (the smallest on ties).
 
     Filled numeric columns become doubles. A column without any value stays null.

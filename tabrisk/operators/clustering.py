@@ -64,7 +64,13 @@ def _nearest_centre(centres: list[list[float]]) -> Column:
 
 
 def kmeans_segments(
-    frame: DataFrame, key: str, columns: Sequence[str], segments: int, number_by: str, restarts: int = 4, seed: int = SEED
+    frame: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    segments: int,
+    number_by: str,
+    restarts: int = 4,
+    seed: int = SEED,
 ) -> DataFrame:
     """For each complete row its ``segment``, that segment's ``centre`` in original units and the ``distance`` to it.
 
@@ -107,7 +113,7 @@ def ward_segments(
 
 
 def ward_merges(means: Sequence[Sequence[float]], sizes: Sequence[int]) -> list[Merge]:
-    """Merge groups two at a time, always those with the lowest sqrt(2ab / (a + b)) times the distance of their means."""
+    """Keep merging the two groups with the lowest sqrt(2ab / (a + b)) times the distance of their means."""
     centres, weights = np.array(means, dtype=float), np.array(sizes, dtype=float)
     nodes, merges = list(range(len(sizes))), []
     while len(nodes) > 1:
@@ -115,7 +121,9 @@ def ward_merges(means: Sequence[Sequence[float]], sizes: Sequence[int]) -> list[
         squares[np.tril_indices(len(nodes))] = np.inf
         kept, gone = np.unravel_index(squares.argmin(), squares.shape)
         size = weights[kept] + weights[gone]
-        merges.append(Merge(len(sizes) + len(merges), nodes[kept], nodes[gone], float(np.sqrt(squares.min())), int(size)))
+        merges.append(
+            Merge(len(sizes) + len(merges), nodes[kept], nodes[gone], float(np.sqrt(squares.min())), int(size))
+        )
         centres[kept] = (weights[kept] * centres[kept] + weights[gone] * centres[gone]) / size
         weights[kept], nodes[kept] = size, merges[-1].node_no
         centres, weights = np.delete(centres, gone, axis=0), np.delete(weights, gone)

@@ -4,11 +4,11 @@ Terms are ordered from rare to common, and each carries ``rest``, the length of
 Cauchy-Schwarz, whatever two texts share from a term on adds at most the product of their rests. So texts meet at a term
 only if that product still matters, which keeps common words out of the join without ever dropping them from a result.
 
-A tighter test then runs inside the join, before any pair is shuffled. The terms after the meeting point are dealt into a
-few lanes, each summed up by its length and a bit mask of its terms; a lane counts only if the two masks overlap.
+A tighter test then runs inside the join, before any pair is shuffled. The terms after the meeting point are dealt into
+a few lanes, each summed up by its length and a bit mask of its terms; a lane counts only if the two masks overlap.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.functions.literals import constant
@@ -88,7 +88,9 @@ def _lower_bounds(postings: DataFrame, count: int) -> DataFrame:
     seeds = heaviest.selectExpr("term_id", "profile AS other", "weight AS other_weight")
     met = lookup_join(postings, seeds, "term_id", spread_by="profile").where("profile != other")
     partial = met.repartition(parallelism(postings.sparkSession), "profile").groupBy("profile", "other")
-    ranked = top_per_group(partial.agg(F.expr("sum(weight * other_weight) AS low")), ["profile"], [F.desc("low")], count)
+    ranked = top_per_group(
+        partial.agg(F.expr("sum(weight * other_weight) AS low")), ["profile"], [F.desc("low")], count
+    )
     return ranked.where(F.col("place") == count).select("profile", (F.col("low") - _SLACK).alias("needed"))
 
 
@@ -101,7 +103,9 @@ def _candidates(probes: DataFrame, postings: DataFrame, wanted: str) -> DataFram
     levels = f"explode(sequence({level('needed / rest')}, {level('1')})) AS level"
     seeking = probes.where("rest >= needed").selectExpr("*", levels)
     offered = as_other(postings.selectExpr("*", f"{level('rest')} AS level"), "term_id", "level")
-    lanes = [f"IF((mask{lane} & other_mask{lane}) != 0, length{lane} * other_length{lane}, 0)" for lane in range(_LANES)]
+    lanes = [
+        f"IF((mask{lane} & other_mask{lane}) != 0, length{lane} * other_length{lane}, 0)" for lane in range(_LANES)
+    ]
     met = pairing_join(seeking, offered, ["term_id", "level"], spread_by="profile")
     promising = met.where(f"{wanted} AND weight * other_weight + {' + '.join(lanes)} >= needed")
     return promising.select("profile", "other").repartition(parallelism(probes.sparkSession), "profile").distinct()
@@ -118,7 +122,9 @@ def _similarities(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
 def _lists_per_text(texts: DataFrame, profiles: Profiles, pairs: DataFrame, count: int) -> DataFrame:
     """From similar profiles to each text's list. A profile's shortlist has one spare entry, as it may name the text."""
     spare = count + 1
-    firsts = top_per_group(profiles.members, ["profile"], ["id"], spare).selectExpr("profile AS other", "id AS match_id")
+    firsts = top_per_group(
+        profiles.members, ["profile"], ["id"], spare
+    ).selectExpr("profile AS other", "id AS match_id")
     ranked = pairs.withColumn("rank", -F.round("similarity", DIGITS)).where("rank < 0").join(firsts, "other")
     shortlists = (
         top_per_group(ranked, ["profile"], ["rank", "match_id"], spare)
@@ -129,7 +135,9 @@ def _lists_per_text(texts: DataFrame, profiles: Profiles, pairs: DataFrame, coun
     lowest = [{"rank": 0.0, "match_id": row.id, "similarity": 0.0} for row in texts.orderBy("id").take(spare)]
     listed = texts.join(lookup_join(profiles.members, shortlists, "profile", spread_by="id"), "id", "left")
     similar = F.coalesce("shortlist", constant([], entry_list))
-    fillers = F.filter(constant(lowest, entry_list), lambda entry: ~F.array_contains(similar["match_id"], entry.match_id))
+    fillers = F.filter(
+        constant(lowest, entry_list), lambda entry: ~F.array_contains(similar["match_id"], entry.match_id)
+    )
     others = F.filter(F.concat(similar, fillers), lambda entry: entry.match_id != F.col("id"))
     entries = listed.select("id", F.posexplode(F.slice(others, 1, count)).alias("at", "entry"))
     return entries.selectExpr("id", "at + 1 AS place", "entry.match_id", "entry.similarity")

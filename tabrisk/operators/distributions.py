@@ -72,7 +72,12 @@ def pair_bins(frame: DataFrame, columns: Sequence[str], bins: int, by: Sequence[
 
 def density_curve(frame: DataFrame, column: str, points: int = 200, margin: float = 3.0) -> DataFrame:
     """Gaussian kernel density at ``points`` positions, reaching ``margin`` bandwidths beyond the data."""
-    figures = [F.count("*").alias("n"), F.min(column).alias("min"), F.max(column).alias("max"), F.std(column).alias("std")]
+    figures = [
+        F.count("*").alias("n"),
+        F.min(column).alias("min"),
+        F.max(column).alias("max"),
+        F.std(column).alias("std"),
+    ]
     summary = complete_rows(frame, [column]).groupBy(F.lit(column).alias("feature")).agg(*figures)
     curve = _densities(number_counts(frame, [column]), summary, ["feature"], points, margin)
     return curve.select("point_no", "x", "density")
@@ -89,12 +94,16 @@ def _densities(counts: DataFrame, summary: DataFrame, by: Sequence[str], points:
     """Exact densities with Scott's bandwidth for the groups that vary. Each value adds to the points it can reach."""
     grids = summary.where("min < max").selectExpr("*", "std * pow(n, -0.2D) AS width")
     grids = materialize(
-        grids.selectExpr("*", f"min - {margin} * width AS start", f"(max - min + {2 * margin} * width) / {points - 1} AS step")
+        grids.selectExpr(
+            "*", f"min - {margin} * width AS start", f"(max - min + {2 * margin} * width) / {points - 1} AS step"
+        )
     )
     values = counts.withColumnRenamed("n", "weight").repartition(parallelism(counts.sparkSession))
     first = f"greatest(floor((value - start - {_VANISHES_AT} * width) / step), 0)"
     last = f"least(ceil((value - start + {_VANISHES_AT} * width) / step), {points - 1})"
-    reached = join_groups(values, grids, by).selectExpr("*", f"explode(sequence(int({first}), int({last}))) AS point_no")
+    reached = join_groups(values, grids, by).selectExpr(
+        "*", f"explode(sequence(int({first}), int({last}))) AS point_no"
+    )
     kernel = "weight * exp(-0.5D * pow((start + point_no * step - value) / width, 2))"
     masses = reached.groupBy(*by, "point_no").agg(F.expr(f"sum({kernel}) AS mass"))
     grid_points = grids.selectExpr("*", f"explode(sequence(0, {points - 1})) AS point_no")
@@ -167,4 +176,6 @@ class _Axis:
     def around(self, centre: Column, reach: float) -> Column:
         """One row for each grid index within ``reach`` of a scaled ``centre``."""
         ends = [F.floor((centre - reach) / self.step), F.ceil((centre + reach) / self.step)]
-        return F.explode(F.sequence(*[F.least(F.greatest(end, F.lit(0)), F.lit(self.points - 1)).cast("int") for end in ends]))
+        return F.explode(
+            F.sequence(*[F.least(F.greatest(end, F.lit(0)), F.lit(self.points - 1)).cast("int") for end in ends])
+        )

@@ -3,7 +3,6 @@
 A window over a whole table, or over one large group, runs in a single task. Here the order is cut into slices of
 similar size instead. A small aggregate tells each slice what came before it, that summary enters the slice as a leading
 marker row, and the windows run per slice. No join or broadcast is needed, and null group keys need no special care.
-Only groups that were counted and together fit into one slice take a plain window each.
 """
 
 import math
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tabrisk.runtime import materialize, parallelism
 
-SLICE_ROWS = 100_000
 MAX_SLICES = 20_000
 BLOCK_ROWS = 65_536
 
@@ -23,9 +21,9 @@ _SLICE = "_slice"
 _IS_DATA = "_is_data"
 
 
-def _with_slice(frame: DataFrame, order: str, rows: int) -> DataFrame:
+def _with_slice(frame: DataFrame, order: str) -> DataFrame:
     """Add a slice number that rises with the non-null numeric column ``order``; equal values share a slice."""
-    slices = min(max(rows // SLICE_ROWS, 4 * parallelism(frame.sparkSession)), MAX_SLICES)
+    slices = min(4 * parallelism(frame.sparkSession), MAX_SLICES)
     located = frame.withColumn("_at", F.col(order).cast("double") + 0.0)
     cuts = located.approxQuantile("_at", [index / slices for index in range(1, slices)], 0.25 / slices)
     splits = sorted({-math.inf, 0.0, *cuts, math.inf})
@@ -55,13 +53,9 @@ def running_totals(frame: DataFrame, order: Sequence[str], weights: Sequence[str
     """For each weight add ``<weight>_through``, its sum up to and including the row, and ``<weight>_total``.
 
     Both are taken within the groups ``by``. ``order`` must be unique within a group and start with a non-null numeric
-    column. ``frame`` is read several times, so it should be stored or cheap.
+    column. ``frame`` is read three times, so it should be stored or cheap.
     """
-    rows = frame.count()
-    if by and rows <= SLICE_ROWS:
-        totals = {f"{name}_total": F.sum(name).over(_within(by)) for name in weights}
-        return frame.withColumns(totals | {f"{name}_through": F.sum(name).over(_running(by, order)) for name in weights})
-    sliced = _with_slice(frame, order[0], rows)
+    sliced = _with_slice(frame, order[0])
     sums = sliced.groupBy(*by, _SLICE).agg(*[F.sum(name).alias(name) for name in weights])
     markers = sums.select(
         *by,
@@ -82,7 +76,7 @@ def number_rows(frame: DataFrame, order: str, name: str) -> DataFrame:
 
 
 def number_nested_rows(frame: DataFrame, outer: str, inner: str, name: str) -> DataFrame:
-    """Like :func:`number_rows`, along ``outer`` and then a whole number that is unique within it, such as a line number.
+    """Like :func:`number_rows`, along ``outer`` and then a whole number unique within it, such as a line number.
 
     Rows are counted in blocks of ``inner``, so one huge ``outer`` value still spreads over many tasks.
     """
@@ -95,18 +89,20 @@ def number_nested_rows(frame: DataFrame, outer: str, inner: str, name: str) -> D
 
 
 def carry_values(frame: DataFrame, order: str, columns: Sequence[str], backward: bool = False) -> DataFrame:
-    """Give each null the nearest earlier value of its column along the unique numeric ``order``, or the nearest later."""
+    """Give each null the nearest earlier value along the unique numeric ``order``, or the nearest later."""
     direction, outermost = (F.desc, F.min_by) if backward else (F.asc, F.max_by)
 
     def carried(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumns({name: F.last(name, ignorenulls=True).over(window) for name in columns})
 
-    sliced = _with_slice(frame, order, frame.count())
+    sliced = _with_slice(frame, order)
     edges = sliced.groupBy(_SLICE).agg(
         *[outermost(name, F.when(F.col(name).isNotNull(), F.col(order))).alias(name) for name in columns]
     )
     markers = carried(edges, _running([], [direction(_SLICE)], until=-1))
-    return carried(*_behind_markers(sliced, markers, [_SLICE], [direction(order)])).where(_IS_DATA).drop(_SLICE, _IS_DATA)
+    return carried(
+        *_behind_markers(sliced, markers, [_SLICE], [direction(order)])
+    ).where(_IS_DATA).drop(_SLICE, _IS_DATA)
 
 
 def top_rows(frame: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:

@@ -15,7 +15,7 @@ from tabrisk.sources.codebook import Codebook
 
 
 def decode(frame: DataFrame, codebook: Codebook, columns: Sequence[str], keep_unknown: bool = True) -> DataFrame:
-    """Replace codes by their meanings. An undocumented code stays as it is, or becomes null without ``keep_unknown``."""
+    """Replace codes by their meanings. An undocumented code stays, or becomes null without ``keep_unknown``."""
 
     def meaning(name: str) -> Column:
         known = lookup(codebook.of(name), F.col(name))

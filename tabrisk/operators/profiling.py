@@ -102,7 +102,9 @@ def value_shares(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count and percentage of every non-null value of each categorical column."""
     counts = _text_counts(frame, columns).where("value IS NOT NULL")
     totals = counts.groupBy("feature").agg(F.sum("n").alias("total"))
-    return counts.join(totals, "feature").select("feature", "value", "n", percent(F.col("n"), F.col("total")).alias("percent"))
+    return counts.join(totals, "feature").select(
+        "feature", "value", "n", percent(F.col("n"), F.col("total")).alias("percent")
+    )
 
 
 def crosstab(frame: DataFrame, rows: str, columns: str) -> DataFrame:

@@ -46,7 +46,9 @@ def stack_columns(frame: DataFrame, columns: Sequence[str], value_type: str, kee
 def stack_pairs(frame: DataFrame, pairs: Sequence[tuple[str, str]], keep: Sequence[str] = ()) -> DataFrame:
     """One row per row and pair of numeric columns in which both are filled: the ``pair``'s index, ``x`` and ``y``."""
     cells = ", ".join(
-        f"({index} AS pair, double({sql_name(x)}) AS x, double({sql_name(y)}) AS y)" for index, (x, y) in enumerate(pairs)
+        f"({index} AS pair, double({sql_name(x)}) AS x, double({sql_name(y)}) AS y)" for index, (x, y) in enumerate(
+            pairs
+        )
     )
     return frame.selectExpr(*map(sql_name, keep), f"inline(array({cells}))").where("x IS NOT NULL AND y IS NOT NULL")
 

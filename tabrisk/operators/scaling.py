@@ -48,7 +48,9 @@ def range_scales(frame: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
 
 def apply_scales(frame: DataFrame, scales: dict[str, Scale]) -> DataFrame:
     """Replace columns by their scaled values; missing values give null."""
-    return missing_as_null(frame).withColumns({name: F.expr(scale.sql(sql_name(name))) for name, scale in scales.items()})
+    return missing_as_null(frame).withColumns(
+        {name: F.expr(scale.sql(sql_name(name))) for name, scale in scales.items()}
+    )
 
 
 def indicator_array(value_sql: str, known: Sequence[str], element_type: str = "int") -> Column:
@@ -67,7 +69,9 @@ class Vocabulary:
 
     @classmethod
     def fit(cls, frame: DataFrame, columns: Sequence[str]) -> "Vocabulary":
-        seen = collect_bounded(stack_columns(frame, columns, "string").dropna().distinct(), MAX_VOCABULARY, "The vocabulary")
+        seen = collect_bounded(
+            stack_columns(frame, columns, "string").dropna().distinct(), MAX_VOCABULARY, "The vocabulary"
+        )
         return cls({name: sorted(row.value for row in seen if row.feature == name) for name in columns})
 
     @property

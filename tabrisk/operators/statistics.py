@@ -56,11 +56,13 @@ def locate(counts: DataFrame, by: Sequence[str] = ("feature",), midpoint: bool =
             F.max("value").alias("max"),
         )
     )
-    return summary.selectExpr("*", f"q1 - {FENCE} * (q3 - q1) AS lower_fence", f"q3 + {FENCE} * (q3 - q1) AS upper_fence")
+    return summary.selectExpr(
+        "*", f"q1 - {FENCE} * (q3 - q1) AS lower_fence", f"q3 + {FENCE} * (q3 - q1) AS upper_fence"
+    )
 
 
 def _against(counts: DataFrame, summary: DataFrame, by: Sequence[str], **figures: str) -> DataFrame:
-    """``summary`` with further figures, aggregated over each ``value`` and its ``weight`` beside the summary columns."""
+    """``summary`` with further figures, aggregated over each ``value`` and its ``weight`` beside that summary."""
     values = counts.select(*by, "value", F.col("n").alias("weight"))
     aggregates = [F.expr(sql).alias(name) for name, sql in figures.items()]
     return join_groups(values, summary, by).groupBy(*summary.columns).agg(*aggregates)
@@ -110,7 +112,9 @@ def bin_edges(frame: DataFrame, columns: Sequence[str], bins: int, by: Sequence[
     """Per column and group, the rising ``edges`` that close all but the last of at most ``bins`` equally full bins."""
     keys = ["feature", *by]
     ranked = running_totals(number_counts(frame, columns, by), ["value"], ["n"], keys)
-    closing = ranked.where(f"n_through < n_total AND {bins} * n_through div n_total > {bins} * (n_through - n) div n_total")
+    closing = ranked.where(
+        f"n_through < n_total AND {bins} * n_through div n_total > {bins} * (n_through - n) div n_total"
+    )
     return closing.groupBy(*keys).agg(F.sort_array(F.collect_list("value")).alias("edges"))
 
 

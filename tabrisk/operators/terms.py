@@ -56,7 +56,9 @@ class Profiles(NamedTuple):
         )
         texts = materialize(texts.selectExpr("*", "unhex(sha2(string((entries, private)), 256)) AS digest"))
         distinct = materialize(
-            texts.groupBy("digest", "entries", "private").agg(F.min("id").alias("profile"), F.count("*").alias("copies"))
+            texts.groupBy("digest", "entries", "private").agg(
+                F.min("id").alias("profile"), F.count("*").alias("copies")
+            )
         )
         members = lookup_join(texts.select("id", "digest"), distinct.select("digest", "profile"), "digest", "id")
         return cls(distinct.drop("digest"), materialize(members.select("id", "profile")))
@@ -75,11 +77,11 @@ class Profiles(NamedTuple):
 
 
 def with_both_sides(pairs: DataFrame, details: DataFrame) -> DataFrame:
-    """Add the ``details`` of ``profile`` to each pair, and those of ``other`` under names that start with ``other_``."""
+    """Add the ``details`` of ``profile`` to each pair, and those of ``other`` under the prefix ``other_``."""
     return pairs.join(as_other(details), "other").join(details, "profile")
 
 
 def as_other(frame: DataFrame, *shared: str) -> DataFrame:
-    """The second side of a self-join: ``profile`` becomes ``other``, and all but the ``shared`` columns get a prefix."""
+    """The second side of a self-join: ``profile`` becomes ``other``, and columns not ``shared`` get a prefix."""
     names = {name: f"other_{name}" for name in frame.columns if name not in shared}
     return frame.withColumnsRenamed(names | {"profile": "other"})

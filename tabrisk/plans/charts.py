@@ -20,7 +20,9 @@ def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plots of age, amount and term for good and bad risks."""
     boxes = describe(labelled(read_table(spark, data_dir, "applicants")), COMPARED_MEASURES, _BY_CLASS)
-    return boxes.selectExpr("feature", *_BY_CLASS, "n", "q1", "median AS q2", "q3", "whisker_low", "whisker_high", "outliers")
+    return boxes.selectExpr(
+        "feature", *_BY_CLASS, "n", "q1", "median AS q2", "q3", "whisker_low", "whisker_high", "outliers"
+    )
 
 
 def pair_bins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ FROM (SELECT *, unnest(range(35)) AS bin FROM binned) GROUP BY ALL
 
 BOX_STATS = f"""
 WITH {LABELLED},
-numbers AS (SELECT * FROM ({stacked("labelled", _SHOWN, "{0}::DOUBLE", keep="credit_risk_label")}) WHERE value IS NOT NULL),
+numbers AS (SELECT * FROM ({stacked("labelled", _SHOWN, "{0}::DOUBLE", keep="credit_risk_label")})
+    WHERE value IS NOT NULL),
 boxes AS (
     SELECT feature, credit_risk_label, count(*) AS n, quantile_cont(value, 0.25) AS q1, median(value) AS q2,
            quantile_cont(value, 0.75) AS q3, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high
@@ -46,7 +47,8 @@ WITH {FINITE_BILLS},
 shape AS (
     SELECT min(total_bill) AS lo, max(total_bill) AS hi, stddev_samp(total_bill) * pow(count(total_bill), -0.2) AS h
     FROM finite_bills HAVING lo < hi),
-grid AS (SELECT *, lo - 3 * h + point * (hi - lo + 6 * h) / 199 AS x FROM (SELECT *, unnest(range(200)) AS point FROM shape))
+grid AS (SELECT *, lo - 3 * h + point * (hi - lo + 6 * h) / 199 AS x
+    FROM (SELECT *, unnest(range(200)) AS point FROM shape))
 SELECT point::INT AS point_no, x, {_DENSITY} FROM grid, finite_bills GROUP BY point, x, h
 """
 

@@ -21,7 +21,9 @@ def publish_clean_bills(spark: SparkSession, source: str, destination: str) -> D
     """Drop unusable bills and repeated payments, standardise the text, fill the gaps and publish the result."""
     refuse_inside(spark, destination, source)
     bills = read_parquet(spark, source).select(ORDER, "payment_id", "payer_name", "smoker", "total_bill", "tip")
-    payments = cleaning.first_per_key(cleaning.complete_rows(bills, ["payment_id", "total_bill"]), ["payment_id"], ORDER)
+    payments = cleaning.first_per_key(
+        cleaning.complete_rows(bills, ["payment_id", "total_bill"]), ["payment_id"], ORDER
+    )
     plain = {name: F.nullif(F.lower(F.trim(name)), F.lit("")) for name in ("payer_name", "smoker")}
     standardised = materialize(payments.withColumns({**plain, "tip_filled": F.col("tip").isNull()}))
     return publish_table(cleaning.impute(standardised, mean=["tip"], mode=["smoker"]), destination)

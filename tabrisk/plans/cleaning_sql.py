@@ -10,7 +10,8 @@ _MODE = "coalesce({0}, (SELECT {0} FROM {1} WHERE {0} IS NOT NULL GROUP BY 1 ORD
 CLEAN_BILLS = f"""
 WITH {FINITE_BILLS},
 kept AS (
-    SELECT * REPLACE (nullif(lower(trim(payer_name, ' ')), '') AS payer_name, nullif(lower(trim(smoker, ' ')), '') AS smoker)
+    SELECT * REPLACE (nullif(lower(trim(payer_name, ' ')), '') AS payer_name,
+           nullif(lower(trim(smoker, ' ')), '') AS smoker)
     FROM finite_bills WHERE payment_id IS NOT NULL AND total_bill IS NOT NULL
     QUALIFY row_id = min(row_id) OVER (PARTITION BY payment_id))
 SELECT row_id, payment_id, payer_name, {_MODE.format("smoker", "kept")}, total_bill, {_MEAN.format("tip", "kept")},
@@ -45,14 +46,16 @@ FROM finite_bills
 
 MEDIAN_FILLED = f"""
 WITH {FINITE_BILLS}
-SELECT row_id, coalesce(total_bill, median(total_bill) OVER ()) AS total_bill, coalesce(tip, median(tip) OVER ()) AS tip,
+SELECT row_id, coalesce(total_bill, median(total_bill) OVER ()) AS total_bill,
+       coalesce(tip, median(tip) OVER ()) AS tip,
        coalesce(guests, median(guests) OVER ()) AS guests
 FROM finite_bills
 """
 
 _CARRIED = f"""
 WITH {FINITE_BILLS}
-SELECT row_id, last_value(total_bill IGNORE NULLS) OVER passed AS total_bill, last_value(tip IGNORE NULLS) OVER passed AS tip,
+SELECT row_id, last_value(total_bill IGNORE NULLS) OVER passed AS total_bill,
+       last_value(tip IGNORE NULLS) OVER passed AS tip,
        last_value(smoker IGNORE NULLS) OVER passed AS smoker
 FROM finite_bills"""
 

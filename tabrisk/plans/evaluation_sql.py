@@ -20,16 +20,20 @@ def _ratio(numerator: str, denominator: str) -> str:
 def _auc(by: str, folds: str) -> str:
     """The AUC of each group, from the mean rank of its bad scores."""
     return f"""
-    SELECT {by}, (avg(mid_rank) FILTER (bad) - (count(*) FILTER (bad) + 1) / 2) / nullif(count(*) FILTER (NOT bad), 0) AS roc_auc
-    FROM (SELECT *, rank() OVER (PARTITION BY {by} ORDER BY p) + (count(*) OVER (PARTITION BY {by}, p) - 1) / 2 AS mid_rank
+    SELECT {by}, (avg(mid_rank) FILTER (bad) - (count(*) FILTER (bad) + 1) / 2) / nullif(count(*) FILTER (NOT bad),
+           0) AS roc_auc
+    FROM (SELECT *, rank() OVER (PARTITION BY {by}
+        ORDER BY p) + (count(*) OVER (PARTITION BY {by}, p) - 1) / 2 AS mid_rank
           FROM scores WHERE {folds})
     GROUP BY {by}"""
 
 
 _CURVE = f"""curve AS (
-    SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY total_cost, recall_bad DESC, f1 DESC, threshold_percent) = 1 AS chosen
+    SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY total_cost, recall_bad DESC, f1 DESC,
+           threshold_percent) = 1 AS chosen
     FROM (SELECT model_name, step::INT AS threshold_percent, {_confusion("p >= step / 100")}, 5 * fn + fp AS total_cost,
-                 {rounded_ratio("tp", "tp + fn", 4)} AS recall_bad, {rounded_ratio("2 * tp", "2 * tp + fp + fn", 4)} AS f1
+                 {rounded_ratio("tp", "tp + fn", 4)} AS recall_bad,
+                 {rounded_ratio("2 * tp", "2 * tp + fp + fn", 4)} AS f1
           FROM (SELECT *, unnest(range(10, 91)) AS step FROM scores WHERE fold != 0) GROUP BY model_name, step))"""
 
 COST_CURVE = f"WITH {_SCORES}, {_CURVE} SELECT * FROM curve"
@@ -74,13 +78,15 @@ FROM folds WINDOW across AS (PARTITION BY model_name, metric)
 MODEL_RANKING = f"""
 WITH {_SCORES}, {_CURVE},
 evidence AS (
-    SELECT model_name, threshold_percent / 100 AS threshold, {rounded_ratio("total_cost", "tn + fp + fn + tp", 4)} AS oof_cost,
+    SELECT model_name, threshold_percent / 100 AS threshold,
+           {rounded_ratio("total_cost", "tn + fp + fn + tp", 4)} AS oof_cost,
            recall_bad AS oof_recall, f1 AS oof_f1, cv_auc, cv_auc_std
     FROM curve
     JOIN (SELECT model_name, round(avg(roc_auc), 4) AS cv_auc, round(stddev_pop(roc_auc), 4) AS cv_auc_std
           FROM ({_auc("model_name, fold", "fold != 0")}) GROUP BY model_name) USING (model_name)
     WHERE chosen)
-SELECT *, row_number() OVER (ORDER BY oof_cost, cv_auc DESC, oof_recall DESC, oof_f1 DESC, cv_auc_std, model_name)::INT AS place,
+SELECT *, row_number() OVER (ORDER BY oof_cost, cv_auc DESC, oof_recall DESC, oof_f1 DESC, cv_auc_std,
+       model_name)::INT AS place,
        place = 1 AS selected
 FROM evidence
 """

@@ -27,9 +27,15 @@ def read_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_features(
-    spark: SparkSession, source: str, destination: str, *, test_share: float = TEST_SHARE, seed: int = SEED, scale: bool = True
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    *,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+    scale: bool = True,
 ) -> DataFrame:
-    """Split the labelled applicants and publish their feature matrix, with the preprocessing fitted on training rows."""
+    """Split the labelled applicants and publish their feature matrix, with preprocessing fitted on training rows."""
     split = sampling.stratified_split(training_examples(read_parquet(spark, source)), [KEY], test_share, seed)
     fitted = Preprocessor.fit(split.where("data_split = 'train'"))
     preprocessor = fitted if scale else fitted.unscaled()
@@ -85,12 +91,16 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     bills = read_table(spark, data_dir, "bills")
     vocabulary = Vocabulary.fit(bills, BILL_CATEGORIES)
     write_document(spark, child(run_folder(spark, "one-hot"), "vocabulary.json"), vocabulary.values)
-    return bills.select(ORDER, vocabulary.indicators().alias("indicators"), vocabulary.active_names().alias("active_names"))
+    return bills.select(
+        ORDER, vocabulary.indicators().alias("indicators"), vocabulary.active_names().alias("active_names")
+    )
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete bills on their two principal components."""
-    return principal_components(read_table(spark, data_dir, "bills"), BILL_NUMBERS).select(ORDER, "pc1", "pc2", *_RATIOS)
+    return principal_components(
+        read_table(spark, data_dir, "bills"), BILL_NUMBERS
+    ).select(ORDER, "pc1", "pc2", *_RATIOS)
 
 
 def lda_projection(spark: SparkSession, data_dir: str) -> DataFrame:

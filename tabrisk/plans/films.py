@@ -42,4 +42,6 @@ def recommend_films(spark: SparkSession, data_dir: str) -> DataFrame:
     films = read_table(spark, data_dir, "films")
     matches = materialize(cosine.most_similar(films, "film_id", "description", 3))
     titled = lookup_join(matches, films.selectExpr("film_id AS match_id", "title"), "match_id", spread_by="id")
-    return titled.selectExpr("id AS film_id", "place", "match_id AS recommended_id", "title AS recommended_title", "similarity")
+    return titled.selectExpr(
+        "id AS film_id", "place", "match_id AS recommended_id", "title AS recommended_title", "similarity"
+    )

@@ -18,7 +18,8 @@ cosines AS (
 
 CLEAN_TOKENS = f"""
 SELECT film_id, [word FOR word IN words IF word NOT IN {listed(STOP_WORDS)}] AS tokens, len(tokens)::INT AS token_count
-FROM (SELECT film_id, regexp_extract_all(regexp_replace(lower(coalesce(description, '')), '[[:punct:]]', '', 'g'), {_WORD}) AS words
+FROM (SELECT film_id, regexp_extract_all(regexp_replace(lower(coalesce(description, '')), '[[:punct:]]', '', 'g'),
+    {_WORD}) AS words
       FROM films)
 """
 
@@ -29,7 +30,8 @@ COSINE_PAIRS = f"WITH {_WEIGHTS} SELECT * FROM cosines WHERE film_a < film_b AND
 RECOMMENDATIONS = f"""
 WITH {_WEIGHTS}
 SELECT a.film_id,
-       row_number() OVER (PARTITION BY a.film_id ORDER BY round(coalesce(cosines.similarity, 0), 9) DESC, b.film_id)::INT AS place,
+       row_number() OVER (PARTITION BY a.film_id ORDER BY round(coalesce(cosines.similarity, 0), 9) DESC,
+           b.film_id)::INT AS place,
        b.film_id AS recommended_id, b.title AS recommended_title, coalesce(cosines.similarity, 0) AS similarity
 FROM films a JOIN films b ON a.film_id != b.film_id LEFT JOIN cosines ON film_a = a.film_id AND film_b = b.film_id
 QUALIFY place <= 3

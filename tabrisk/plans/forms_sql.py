@@ -17,9 +17,11 @@ FORM_VERDICTS = f"WITH {FORMS} SELECT id AS submission_id, errors IS NULL AS acc
 CONVERTED_AMOUNTS = rf"""
 WITH amounts AS (
     SELECT DISTINCT submission_id, {trimmed("credit_amount")} AS written,
-           if(regexp_full_match(written, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?'), try_cast(written AS DOUBLE), NULL) AS number
+           if(regexp_full_match(written, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?'), try_cast(written AS DOUBLE),
+               NULL) AS number
     FROM submissions)
-SELECT submission_id, CASE WHEN isfinite(number) THEN 'ok' WHEN written != '' THEN 'failed' ELSE 'missing' END AS status,
+SELECT submission_id, CASE WHEN isfinite(number) THEN 'ok' WHEN written != '' THEN 'failed'
+ELSE 'missing' END AS status,
        if(isfinite(number), number, NULL) AS as_double, try_cast(trunc(as_double) AS BIGINT) AS as_whole,
        as_whole::VARCHAR AS as_text
 FROM amounts
@@ -27,7 +29,8 @@ FROM amounts
 
 ASSESSMENTS = f"""
 WITH {FORMS}, {VALID_FORM_CELLS}, {SCORES}, {CONTRIBUTIONS}
-SELECT id AS submission_id, if(p >= threshold, 'bad', 'good') AS predicted_class, (p >= threshold)::INT AS predicted_bad_risk,
+SELECT id AS submission_id, if(p >= threshold, 'bad', 'good') AS predicted_class,
+       (p >= threshold)::INT AS predicted_bad_risk,
        p AS bad_risk_probability, threshold AS decision_threshold, 100 * p AS risk_score, {band("p")} AS risk_band,
        {ACTION} AS suggested_action, risk[:5] AS top_risk_factors, protective[:5] AS top_protective_factors
 FROM scores JOIN factors USING (id)
@@ -51,7 +54,8 @@ outcomes AS MATERIALIZED (
                 ELSE 'ok' END AS status
     FROM scenarios LEFT JOIN verdicts ON id = submission_id),
 cells AS (
-    SELECT -number AS id, feature, value FROM outcomes JOIN form_cells ON form_cells.id = submission_id WHERE status = 'ok'
+    SELECT -number AS id, feature, value
+    FROM outcomes JOIN form_cells ON form_cells.id = submission_id WHERE status = 'ok'
     UNION ALL SELECT number, feature, value FROM outcomes JOIN updated_cells ON id = scenario_id WHERE status = 'ok'),
 {SCORES}, {CONTRIBUTIONS},
 assessed AS (SELECT * FROM scores JOIN factors USING (id))

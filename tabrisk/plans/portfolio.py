@@ -37,10 +37,16 @@ def register_analytics(
 def standard_answers(analytics: DataFrame) -> DataFrame:
     """The size of each class beside the whole table's size, mean amount and mean term, from a single scan."""
     averaged = ("credit_amount", "duration_months")
-    parts = [F.struct(F.sum(F.col(name).cast("double")).alias("sum"), F.count(name).alias("n")).alias(name) for name in averaged]
+    parts = [
+        F.struct(F.sum(F.col(name).cast("double")).alias("sum"), F.count(name).alias("n")).alias(name)
+        for name in averaged
+    ]
     classes = analytics.groupBy(TARGET, "credit_risk_label").agg(F.count("*").alias("applicants"), *parts)
     both = Window.partitionBy(F.lit(0))
-    means = [F.try_divide(F.sum(f"{name}.sum").over(both), F.sum(f"{name}.n").over(both)).alias(f"average_{name}") for name in averaged]
+    means = [
+        F.try_divide(F.sum(f"{name}.sum").over(both), F.sum(f"{name}.n").over(both)).alias(f"average_{name}")
+        for name in averaged
+    ]
     return classes.select(
         TARGET, "credit_risk_label", "applicants", F.sum("applicants").over(both).alias("applicant_count"), *means
     ).orderBy(TARGET)

@@ -51,7 +51,9 @@ FROM ({stacked("labelled", CODED_FIELDS, keep="is_bad_risk")}) WHERE value IS NO
 
 APPLICANT_COUNT = f"WITH {LABELLED} SELECT count(*) AS applicant_count FROM labelled"
 
-RISK_COUNTS = f"WITH {LABELLED} SELECT credit_risk, credit_risk_label, count(*) AS applicants FROM labelled GROUP BY ALL"
+RISK_COUNTS = f"""
+WITH {LABELLED} SELECT credit_risk, credit_risk_label, count(*) AS applicants FROM labelled GROUP BY ALL
+"""
 
 AVERAGE_CREDIT_AMOUNT = f"WITH {LABELLED} SELECT avg(credit_amount) AS average_credit_amount FROM labelled"
 

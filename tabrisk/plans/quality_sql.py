@@ -13,7 +13,8 @@ _APPLICANT_COLUMNS = ("applicant_id", "branch_id", "applied_at", *CREDIT_COLUMNS
 DATA_DICTIONARY = f"""
 WITH {_OBSERVED}
 SELECT feature, code, field_no, coalesce(observed.observed_rows, 0) AS observed_rows,
-       CASE WHEN meaning IS NULL THEN 'undocumented' WHEN observed.code IS NULL THEN 'unused' ELSE 'observed' END AS status,
+       CASE WHEN meaning IS NULL THEN 'undocumented' WHEN observed.code IS NULL THEN 'unused'
+           ELSE 'observed' END AS status,
        meaning, upper(coalesce(plain_wording, meaning)[1]) || coalesce(plain_wording, meaning)[2:] AS display_label
 FROM observed FULL JOIN codebook USING (feature, code) LEFT JOIN field_specs USING (feature)
 """
@@ -37,7 +38,8 @@ RULE_FINDINGS = f"""
 SELECT * FROM (
     SELECT 'missing_value' AS rule, feature AS column_name, 'error' AS severity, count(*) - count(value) AS violations
     FROM ({stacked("applicants", CREDIT_COLUMNS, "{0}::VARCHAR")}) GROUP BY feature
-    UNION ALL SELECT 'undocumented_code', feature, 'error', sum(observed_rows)::BIGINT FROM ({UNKNOWN_CODES}) GROUP BY feature
+    UNION ALL SELECT 'undocumented_code', feature, 'error', sum(observed_rows)::BIGINT
+        FROM ({UNKNOWN_CODES}) GROUP BY feature
     UNION ALL SELECT 'not_positive_whole', feature, 'error', count(*) FILTER (value <= 0)
               FROM ({stacked("applicants", MEASURES)}) GROUP BY feature
     UNION ALL SELECT 'unknown_outcome', 'credit_risk', 'error', count(*) FROM applicants WHERE credit_risk NOT IN (1, 2)

@@ -27,5 +27,8 @@ def least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients that best give the loan amount from the six other measures."""
     others = [name for name in MEASURES if name != "credit_amount"]
     fit = regression.least_squares(read_table(spark, data_dir, "applicants"), "credit_amount", others)
-    rows = [(term, value, fit.equations, fit.residual_norm) for term, value in {"intercept": fit.intercept, **fit.weights}.items()]
+    rows = [
+        (term, value, fit.equations, fit.residual_norm)
+        for term, value in {"intercept": fit.intercept, **fit.weights}.items()
+    ]
     return local_frame(spark, rows, "term string, coefficient double, equations bigint, residual_norm double")

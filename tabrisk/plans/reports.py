@@ -57,18 +57,29 @@ def quality_figures(records: DataFrame, unsound_rows: int) -> DataFrame:
     items |= {name: name for name in ("missing_cells", "completeness_percent", "duplicate_rows")}
 
     is_gap = "code IS NULL AND value IS NULL"
-    columns = counts.groupBy("feature").agg(F.expr(f"{_total(is_gap)} AS gaps"), F.expr(f"count_if(NOT ({is_gap})) AS seen"))
+    columns = counts.groupBy("feature").agg(
+        F.expr(f"{_total(is_gap)} AS gaps"), F.expr(f"count_if(NOT ({is_gap})) AS seen")
+    )
     outcomes = counts.where(F.col("feature") == TARGET).selectExpr(
-        f"'{TARGET}' AS feature", "sum(n) AS n", *[f"{_total(f'value = {code}')} AS {name}" for name, code in _CLASSES.items()]
+        f"'{TARGET}' AS feature", "sum(n) AS n", *[
+            f"{_total(f'value = {code}')} AS {name}" for name, code in _CLASSES.items()
+        ]
     )
-    balance = {f"{name}_count": name for name in _CLASSES} | {f"{name}_percent": f"100D * {name} / n" for name in _CLASSES}
+    balance = {f"{name}_count": name for name in _CLASSES} | {
+        f"{name}_percent": f"100D * {name} / n" for name in _CLASSES
+    }
     ranges = locate(counts.where(F.col("feature").isin(*MEASURES) & F.col("value").isNotNull()))
     sections = [
         _figures(whole, overview=items),
-        _figures(for_every(columns, "feature", CREDIT_COLUMNS, ["gaps", "seen"]), column={"missing": "gaps", "distinct": "seen"}),
+        _figures(
+            for_every(columns, "feature", CREDIT_COLUMNS, ["gaps", "seen"]),
+            column={"missing": "gaps", "distinct": "seen"},
+        ),
         _code_figures(counts, code="n"),
         _figures(outcomes, target=balance),
-        _figures(for_every(ranges, "feature", MEASURES), numeric={name: name for name in ("min", "mean", "median", "max")}),
+        _figures(
+            for_every(ranges, "feature", MEASURES), numeric={name: name for name in ("min", "mean", "median", "max")}
+        ),
     ]
     return reduce(DataFrame.union, sections)
 
@@ -77,16 +88,24 @@ def exploratory_figures(records: DataFrame) -> DataFrame:
     """Class balance, summaries, outliers, correlations with bad risk and bad rates per code of sound records."""
     counts = cell_counts(records, CODED_FIELDS, MEASURES, by=[TARGET])
     is_bad = f"{TARGET} = {BAD}"
-    pooled = materialize(counts.groupBy("feature", "code", "value").agg(F.sum("n").alias("n"), F.expr(f"{_total(is_bad)} AS bad")))
+    pooled = materialize(
+        counts.groupBy("feature", "code", "value").agg(F.sum("n").alias("n"), F.expr(f"{_total(is_bad)} AS bad"))
+    )
     numbers = pooled.where("value IS NOT NULL")
-    among_bad = numbers.groupBy("feature").agg(F.sum("bad").alias("bad"), F.expr("try_divide(sum(bad * value), sum(bad)) AS bad_mean"))
-    measures = for_every(summarize(numbers.drop("bad")).join(among_bad, "feature"), "feature", MEASURES, ["n", "outliers"])
+    among_bad = numbers.groupBy("feature").agg(
+        F.sum("bad").alias("bad"), F.expr("try_divide(sum(bad * value), sum(bad)) AS bad_mean")
+    )
+    measures = for_every(
+        summarize(numbers.drop("bad")).join(among_bad, "feature"), "feature", MEASURES, ["n", "outliers"]
+    )
     per_measure = _figures(
         measures,
         numeric={"count": "n", **{name: name for name in ("mean", "std", "min", "q1", "median", "q3", "max")}},
         outlier={"lower_fence": "lower_fence", "upper_fence": "upper_fence", "count": "outliers"},
         # Against a 0/1 outcome, Pearson's r reduces to the gap between the bad mean and the overall mean.
-        correlation={"pearson": "try_divide(bad_mean - mean, std) * sqrt(try_divide(bad, n - bad) * try_divide(n, n - 1))"},
+        correlation={
+            "pearson": "try_divide(bad_mean - mean, std) * sqrt(try_divide(bad, n - bad) * try_divide(n, n - 1))"
+        },
     )
     per_code = _code_figures(pooled, code_count="n", code_bad_percent="100D * bad / n")
     return _class_figures(counts).union(per_measure).union(per_code)
@@ -108,12 +127,16 @@ def _class_figures(counts: DataFrame) -> DataFrame:
 def _publish_report(figures: DataFrame, digits: Column, verdict: Verdict, destination: str) -> None:
     spark = figures.sparkSession
     with publishing(spark, destination) as folder:
-        rounded = figures.withColumn("figure", digits).hint("rebalance").sortWithinPartitions("section", "feature", "item")
+        rounded = figures.withColumn("figure", digits).hint("rebalance").sortWithinPartitions(
+            "section", "feature", "item"
+        )
         write_json(rounded, child(folder, "figures"))
         write_document(spark, child(folder, "validation.json"), verdict.as_document())
 
 
-def report_quality(spark: SparkSession, raw_path: str, data_dir: str, output_dir: str, *, strict: bool = False) -> DataFrame:
+def report_quality(
+    spark: SparkSession, raw_path: str, data_dir: str, output_dir: str, *, strict: bool = False
+) -> DataFrame:
     """Profile all parsed lines and publish ``quality_report``; with ``strict``, stop first if a line is not sound."""
     refuse_inside(spark, output_dir, raw_path)
     lines = raw_text.read_raw_lines(spark, raw_path)
@@ -130,7 +153,9 @@ def report_quality(spark: SparkSession, raw_path: str, data_dir: str, output_dir
     return figures
 
 
-def report_exploration(spark: SparkSession, raw_path: str, data_dir: str, output_dir: str, *, strict: bool = False) -> DataFrame:
+def report_exploration(
+    spark: SparkSession, raw_path: str, data_dir: str, output_dir: str, *, strict: bool = False
+) -> DataFrame:
     """Explore all sound lines and publish ``eda_report``; with ``strict``, stop first if a line is not sound."""
     records, rejected = admit_sound_records(spark, raw_path, read_codebook(spark, data_dir), output_dir, strict)
     figures = materialize(exploratory_figures(records))

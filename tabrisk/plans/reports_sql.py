@@ -18,9 +18,11 @@ SELECT 'all' AS feature, count(*) AS "rows",
        count(*) - count(DISTINCT ({", ".join(CREDIT_COLUMNS)})) AS duplicate_rows,
        count(*) - (SELECT count(*) FROM sound) AS unsound_rows
 FROM parsed"""
-_COLUMNS = 'SELECT feature, count(*) - count(value) AS missing, count(DISTINCT value) AS "distinct" FROM {} GROUP BY feature'
+_COLUMNS = """
+SELECT feature, count(*) - count(value) AS missing, count(DISTINCT value) AS "distinct" FROM {} GROUP BY feature"""
 _TARGET = """
-SELECT 'credit_risk' AS feature, count(*) FILTER (credit_risk = 1) AS good_count, count(*) FILTER (credit_risk = 2) AS bad_count,
+SELECT 'credit_risk' AS feature, count(*) FILTER (credit_risk = 1) AS good_count,
+       count(*) FILTER (credit_risk = 2) AS bad_count,
        100 * good_count / nullif(count(*), 0) AS good_percent, 100 * bad_count / nullif(count(*), 0) AS bad_percent
 FROM parsed"""
 _RANGES = """
@@ -40,7 +42,8 @@ UNION ALL {_section("numeric", _RANGES)}
 """
 
 _CLASSES = """
-SELECT if(credit_risk = 2, 'bad', 'good') AS feature, count(*) AS count, 100 * count(*) / sum(count(*)) OVER () AS percent,
+SELECT if(credit_risk = 2, 'bad', 'good') AS feature, count(*) AS count,
+       100 * count(*) / sum(count(*)) OVER () AS percent,
        avg(age_years) AS mean_age_years, avg(credit_amount) AS mean_credit_amount,
        avg(duration_months) AS mean_duration_months
 FROM sound GROUP BY credit_risk"""
@@ -56,7 +59,8 @@ codes AS ({stacked("sound", CODED_FIELDS, keep="credit_risk")}),
 numbers AS ({stacked("sound", MEASURES, keep="credit_risk")}),
 summaries AS (
     SELECT feature, count(*) AS count, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
-           quantile_cont(value, 0.25) AS q1, median(value) AS median, quantile_cont(value, 0.75) AS q3, max(value) AS max
+           quantile_cont(value, 0.25) AS q1, median(value) AS median, quantile_cont(value, 0.75) AS q3,
+           max(value) AS max
     FROM numbers GROUP BY feature)
 {_section("class", _CLASSES)}
 UNION ALL {_section("numeric", "FROM summaries")}

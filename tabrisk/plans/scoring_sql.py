@@ -30,7 +30,8 @@ QUALIFY row_number() OVER (PARTITION BY risk_band ORDER BY round(gap, 12), id) =
 SHAPLEY_VALUES = f"""
 WITH {APPLICANT_CELLS}, {SCORES}, {CONTRIBUTIONS}
 SELECT id AS applicant_id, input_name, contribution,
-       (FROM constant_margin) + (SELECT sum(leaf_value * list_product([step.z FOR step IN path])) FROM leaves) AS base_value
+       (FROM constant_margin) + (SELECT sum(leaf_value * list_product([step.z FOR step IN path]))
+           FROM leaves) AS base_value
 FROM contributions
 """
 
@@ -60,8 +61,10 @@ SELECT row_number() OVER (ORDER BY importance DESC, feature)::INT AS place, * FR
 BAND_OUTCOMES = f"""
 WITH {APPLICANT_CELLS}, {SCORES}
 SELECT {band("p")} AS risk_band, count(*) AS applicants, avg(p) AS mean_probability,
-       coalesce(sum(credit_amount), 0)::BIGINT AS total_amount, count(*) FILTER (credit_risk IN (1, 2)) AS labelled_count,
+       coalesce(sum(credit_amount), 0)::BIGINT AS total_amount,
+       count(*) FILTER (credit_risk IN (1, 2)) AS labelled_count,
        count(*) FILTER (credit_risk = 2) AS bad_count, bad_count / nullif(labelled_count, 0) AS bad_rate,
-       5 * count(*) FILTER (credit_risk = 2 AND p < threshold) + count(*) FILTER (credit_risk = 1 AND p >= threshold) AS total_cost
+       5 * count(*) FILTER (credit_risk = 2 AND p < threshold)
+           + count(*) FILTER (credit_risk = 1 AND p >= threshold) AS total_cost
 FROM scores JOIN applicants ON applicant_id = id GROUP BY risk_band
 """

@@ -12,7 +12,7 @@ LOAN_SHAPE = ("duration_months", "credit_amount", "age_years")
 
 
 def publish_hierarchy(spark: SparkSession, source: str, destination: str) -> DataFrame:
-    """Publish each applicant's place in Ward's hierarchy as ``segments``, and the hierarchy itself as ``merge_tree``."""
+    """Publish each applicant's place in Ward's hierarchy as ``segments``, and its merges as ``merge_tree``."""
     segments, merges = clustering.ward_segments(read_parquet(spark, source), KEY, LOAN_SHAPE, levels=[8, 3])
     with publishing(spark, destination) as folder:
         write_table(merges.coalesce(1), child(folder, "merge_tree"))
@@ -23,7 +23,12 @@ def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three segments, numbered by rising amount, with each applicant's distance to their centre."""
     applicants = read_table(spark, data_dir, "applicants")
     return clustering.kmeans_segments(applicants, KEY, LOAN_SHAPE, 3, number_by="credit_amount").selectExpr(
-        KEY, "segment", "centre[0] AS centre_duration", "centre[1] AS centre_amount", "centre[2] AS centre_age", "distance"
+        KEY,
+        "segment",
+        "centre[0] AS centre_duration",
+        "centre[1] AS centre_amount",
+        "centre[2] AS centre_age",
+        "distance",
     )
 
 

@@ -11,7 +11,8 @@ def listed(names) -> str:
 def stacked(table: str, columns, value: str = "{0}", keep: str = "") -> str:
     """A query with one row per cell of ``columns``: the columns to ``keep``, ``feature`` and ``value``."""
     values = ", ".join(value.format(name) for name in columns)
-    return f"SELECT {keep and keep + ','} unnest({listed(columns)}) AS feature, unnest([{values}]) AS value FROM {table}"
+    cells = f"unnest({listed(columns)}) AS feature, unnest([{values}]) AS value"
+    return f"SELECT {keep and keep + ','} {cells} FROM {table}"
 
 
 def trimmed(text: str) -> str:
@@ -21,7 +22,8 @@ def trimmed(text: str) -> str:
 
 def rounded_ratio(numerator: str, denominator: str, digits: int) -> str:
     """A ratio of counts rounded half up, 0 on a zero denominator."""
-    return f"coalesce(({2 * 10**digits} * ({numerator}) + ({denominator})) // nullif(2 * ({denominator}), 0) / 1e{digits}, 0)"
+    units = f"({2 * 10**digits} * ({numerator}) + ({denominator})) // nullif(2 * ({denominator}), 0)"
+    return f"coalesce({units} / 1e{digits}, 0)"
 
 
 def band(probability: str) -> str:
@@ -52,7 +54,8 @@ _SOUNDNESS = " AND ".join(
     + [f"{name} > 0 AND {name} = floor({name})" for name in MEASURES]
 )
 
-RAW_RECORDS = rf"""split_lines AS (SELECT file_id, line_no, regexp_extract_all(line, '[^ \t\r]+') AS fields FROM raw_lines),
+RAW_RECORDS = rf"""split_lines AS (SELECT file_id, line_no, regexp_extract_all(line, '[^ \t\r]+') AS fields
+    FROM raw_lines),
 parsed AS MATERIALIZED (
     SELECT file_id, line_no, {_CELLS} FROM split_lines
     WHERE len(fields) = 21
@@ -81,7 +84,8 @@ sent_cells AS ({stacked("forms", PREDICTORS, keep="id")}),
 {checked_cells("form_cells", "sent_cells")},
 verdicts AS MATERIALIZED (
     SELECT id, session_id, submitted_at,
-           if(list_has_any(extra_fields, {FORBIDDEN}), 'Identifier and target-derived fields are not accepted', messages) AS errors
+           if(list_has_any(extra_fields, {FORBIDDEN}), 'Identifier and target-derived fields are not accepted',
+               messages) AS errors
     FROM forms
     JOIN (SELECT id, string_agg(message, '; ' ORDER BY field_no) AS messages FROM form_cells GROUP BY id) USING (id))"""
 
@@ -91,7 +95,8 @@ APPLICANT_CELLS = f"cells AS ({stacked('applicants', PREDICTORS, '{0}::VARCHAR',
 # From cells (id, feature, value) to model inputs and probabilities. A leaf's path is read off its node number.
 SCORES = """inputs AS MATERIALIZED (
     SELECT id, feature, code, if(code = '', feature, feature || '_' || code) AS input_name,
-           coalesce(value, fill_value) AS filled, if(code = '', try_cast(filled AS DOUBLE), (filled = code)::DOUBLE) AS x
+           coalesce(value, fill_value) AS filled,
+           if(code = '', try_cast(filled AS DOUBLE), (filled = code)::DOUBLE) AS x
     FROM cells
     JOIN (SELECT unnest(features, recursive := true) FROM saved_model) USING (feature)
     JOIN (SELECT DISTINCT feature, code FROM tree_nodes WHERE NOT is_leaf) USING (feature)),
@@ -110,7 +115,8 @@ leaves AS MATERIALIZED (
     FROM (SELECT *, dense_rank() OVER (ORDER BY input_name) AS at_no FROM paths) GROUP BY tree_id, node_no, leaf_value),
 vectors AS MATERIALIZED (SELECT id, list(x ORDER BY input_name) AS xs FROM inputs GROUP BY id),
 visits AS NOT MATERIALIZED (
-    SELECT id, leaf_value, a.at AS at1, b.at AS at2, c.at AS at3, a.z AS z1, coalesce(b.z, 1) AS z2, coalesce(c.z, 1) AS z3,
+    SELECT id, leaf_value, a.at AS at1, b.at AS at2, c.at AS at3, a.z AS z1, coalesce(b.z, 1) AS z2,
+           coalesce(c.z, 1) AS z3,
            (xs[a.at] > a.above AND xs[a.at] <= a.at_most)::DOUBLE AS o1,
            coalesce(xs[b.at] > b.above AND xs[b.at] <= b.at_most, true)::DOUBLE AS o2,
            coalesce(xs[c.at] > c.above AND xs[c.at] <= c.at_most, true)::DOUBLE AS o3
@@ -132,7 +138,8 @@ def _shapley_term(own: int, second: int, third: int) -> str:
 CONTRIBUTIONS = f"""contributions AS MATERIALIZED (
     SELECT id, input_name, contribution
     FROM (SELECT id, at_no, sum(part) AS contribution
-          FROM ({_shapley_term(1, 2, 3)} UNION ALL {_shapley_term(2, 1, 3)} UNION ALL {_shapley_term(3, 1, 2)}) GROUP BY ALL)
+          FROM ({_shapley_term(1, 2, 3)} UNION ALL {_shapley_term(2, 1, 3)} UNION ALL {_shapley_term(3, 1, 2)})
+              GROUP BY ALL)
     JOIN (SELECT DISTINCT input_name, dense_rank() OVER (ORDER BY input_name) AS at_no FROM paths) USING (at_no)),
 factors AS (
     SELECT id,

@@ -7,9 +7,11 @@ WITH points AS (
     FROM applicants WHERE x + y + z IS NOT NULL),
 nearest AS (
     SELECT a.applicant_id,
-           min({'square': pow(a.x - b.x, 2) + pow(a.y - b.y, 2) + pow(a.z - b.z, 2), 'id': b.applicant_id, 'bad': b.is_bad_risk}, 3) AS best
+           min({'square': pow(a.x - b.x, 2) + pow(a.y - b.y, 2) + pow(a.z - b.z, 2),
+                'id': b.applicant_id, 'bad': b.is_bad_risk}, 3) AS best
     FROM points a JOIN points b ON a.applicant_id != b.applicant_id AND b.is_bad_risk IS NOT NULL GROUP BY ALL)
-SELECT applicant_id, coalesce([each.id FOR each IN best], []) AS neighbor_ids, sqrt(best[-1].square) AS farthest_distance,
+SELECT applicant_id, coalesce([each.id FOR each IN best], []) AS neighbor_ids,
+       sqrt(best[-1].square) AS farthest_distance,
        (2 * list_sum([each.bad FOR each IN best]) > len(best))::INT AS predicted_bad_risk, is_bad_risk
 FROM points LEFT JOIN nearest USING (applicant_id)
 """
@@ -19,7 +21,8 @@ WITH cells AS (
     SELECT vec_id, label, unnest(embedding)::DOUBLE AS value, unnest(range(64)) AS axis FROM embeddings
     WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64),
 means AS (SELECT label, axis, avg(value) AS centre FROM cells WHERE label IS NOT NULL GROUP BY ALL),
-gaps AS (SELECT means.label, vec_id, abs(value - centre) AS gap, unnest([1, 2, 3]) AS p FROM means JOIN cells USING (axis)),
+gaps AS (SELECT means.label, vec_id, abs(value - centre) AS gap, unnest([1, 2, 3]) AS p
+    FROM means JOIN cells USING (axis)),
 distances AS (SELECT label, vec_id, p, pow(sum(pow(gap, p)), 1 / p) AS distance FROM gaps GROUP BY label, vec_id, p)
 SELECT label, ['manhattan', 'euclidean', 'minkowski3'][p] AS metric,
        row_number() OVER (PARTITION BY label, p ORDER BY round(distance, 9), vec_id)::INT AS place,

@@ -71,7 +71,9 @@ def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures, ranked by the strength of their correlation with bad risk."""
-    pairs = correlation.pearson(labelled(read_table(spark, data_dir, "applicants")), [(name, LABEL) for name in MEASURES])
+    pairs = correlation.pearson(
+        labelled(read_table(spark, data_dir, "applicants")), [(name, LABEL) for name in MEASURES]
+    )
     figures = pairs.selectExpr("feature_a AS feature", "n", "pearson_r")
     return top_rows(figures, [F.abs("pearson_r").desc(), "feature"], len(MEASURES))
 
@@ -79,7 +81,9 @@ def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean age, amount and term of good and of bad risks."""
     classes = labelled(read_table(spark, data_dir, "applicants")).groupBy("credit_risk_label")
-    return classes.agg(F.count("*").alias("applicants"), *[F.avg(name).alias(f"mean_{name}") for name in COMPARED_MEASURES])
+    return classes.agg(
+        F.count("*").alias("applicants"), *[F.avg(name).alias(f"mean_{name}") for name in COMPARED_MEASURES]
+    )
 
 
 def group_means_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +100,9 @@ def approx_branch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def branch_z_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each branch's mean amount differs from the planned one."""
-    tests = significance.z_test(read_table(spark, data_dir, "applicants"), "credit_amount", PLANNED_AMOUNT, ["branch_id"])
+    tests = significance.z_test(
+        read_table(spark, data_dir, "applicants"), "credit_amount", PLANNED_AMOUNT, ["branch_id"]
+    )
     return tests.withColumnRenamed("mean", "mean_amount")
 
 

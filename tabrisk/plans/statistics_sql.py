@@ -3,7 +3,8 @@
 from tabrisk.credit import MEASURES
 from tabrisk.plans.shared_sql import FINITE_BILLS, LABELLED, stacked
 
-_BILL_NUMBERS = f"{FINITE_BILLS}, numbers AS ({stacked('finite_bills', ['total_bill', 'tip', 'guests'], '{0}::DOUBLE')})"
+_BILL_NUMBERS = f"""{FINITE_BILLS},
+numbers AS ({stacked("finite_bills", ["total_bill", "tip", "guests"], "{0}::DOUBLE")})"""
 _MEASURES = f"numbers AS ({stacked('applicants', MEASURES, '{0}::DOUBLE', keep='applicant_id, credit_risk')})"
 
 CENTRAL_TENDENCY = f"""
@@ -45,7 +46,8 @@ _FENCES = "q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fe
 
 STRICT_OUTLIERS = f"""
 WITH {_MEASURES}
-SELECT feature, q1, q3, lower_fence, upper_fence, count(*) FILTER (value < lower_fence OR value > upper_fence) AS outliers
+SELECT feature, q1, q3, lower_fence, upper_fence,
+       count(*) FILTER (value < lower_fence OR value > upper_fence) AS outliers
 FROM (SELECT *, {_FENCES} FROM ({MEASURE_SUMMARIES})) JOIN numbers USING (feature) GROUP BY ALL
 """
 
@@ -56,7 +58,8 @@ WITH {_MEASURES},
 fences AS (
     SELECT feature, n, {_MIDPOINT.format(0.25)} AS q1, {_MIDPOINT.format(0.75)} AS q3, {_FENCES}
     FROM (SELECT feature, count(value) AS n, list(value ORDER BY value) AS sorted FROM numbers GROUP BY feature))
-SELECT fences.*, count(*) FILTER (value <= lower_fence) AS low_outliers, count(*) FILTER (value >= upper_fence) AS high_outliers
+SELECT fences.*, count(*) FILTER (value <= lower_fence) AS low_outliers,
+       count(*) FILTER (value >= upper_fence) AS high_outliers
 FROM fences JOIN numbers USING (feature) GROUP BY ALL
 """
 
@@ -84,7 +87,8 @@ FROM labelled GROUP BY credit_risk_label
 BRANCH_LIKELIHOODS = f"""
 WITH {LABELLED},
 branches AS (
-    SELECT branch_id, count(*) AS n, sum(is_bad_risk)::BIGINT AS bad_count, (SELECT avg(is_bad_risk) FROM labelled) AS rate
+    SELECT branch_id, count(*) AS n, sum(is_bad_risk)::BIGINT AS bad_count,
+           (SELECT avg(is_bad_risk) FROM labelled) AS rate
     FROM labelled GROUP BY branch_id)
 SELECT branch_id, n, bad_count, rate AS overall_rate, exp(log_mass) AS probability, log_mass AS log_probability
 FROM (SELECT *, if(rate IN (0, 1), 0, lgamma(n + 1) - lgamma(bad_count + 1) - lgamma(n - bad_count + 1)

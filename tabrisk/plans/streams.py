@@ -36,13 +36,22 @@ def watch_lines(spark: SparkSession, inbox: str, data_dir: str, output_dir: str,
 
 
 def watch_forms(
-    spark: SparkSession, inbox: str, data_dir: str, model_dir: str, output_dir: str, *, job: str = "answers", every: str = ""
+    spark: SparkSession,
+    inbox: str,
+    data_dir: str,
+    model_dir: str,
+    output_dir: str,
+    *,
+    job: str = "answers",
+    every: str = "",
 ) -> DataFrame:
     """Run the job answers, sessions or daily-bands on the forms that arrive in ``inbox``."""
     if job not in _FORM_JOBS:
         raise InputError(f"The job must be one of: {', '.join(_FORM_JOBS)}")
     rules, model = FormRules.read(spark, data_dir), load_model(spark, model_dir)
-    return _finished(spark, _FORM_JOBS[job](read_arrivals(spark, inbox, SUBMISSION_SCHEMA), rules, model, output_dir, every))[0]
+    return _finished(
+        spark, _FORM_JOBS[job](read_arrivals(spark, inbox, SUBMISSION_SCHEMA), rules, model, output_dir, every)
+    )[0]
 
 
 def watch_applications(spark: SparkSession, inbox: str, output_dir: str, *, every: str = "") -> DataFrame:
@@ -53,7 +62,11 @@ def watch_applications(spark: SparkSession, inbox: str, output_dir: str, *, ever
 def ingest_totals(credit: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Per file: the lines that were loaded and quarantined, and the bad risks and total amount of those loaded."""
     loaded = credit.selectExpr(
-        "file_id", "1 AS loaded_rows", "0 AS quarantined_rows", f"int({TARGET} = {BAD}) AS bad_risk_rows", "credit_amount AS total_amount"
+        "file_id",
+        "1 AS loaded_rows",
+        "0 AS quarantined_rows",
+        f"int({TARGET} = {BAD}) AS bad_risk_rows",
+        "credit_amount AS total_amount",
     )
     lines = loaded.union(quarantine.selectExpr("file_id", "0", "1", "0", "0"))
     return lines.groupBy("file_id").agg(*[F.sum(name).alias(name) for name in loaded.columns[1:]])

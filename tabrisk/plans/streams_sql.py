@@ -7,7 +7,8 @@ _SCORED_FORMS = f"{FORMS}, {VALID_FORM_CELLS}, {SCORES}"
 INGEST_TOTALS = f"""
 WITH {RAW_RECORDS}
 SELECT file_id, count(credit_risk) AS loaded_rows, count(*) - count(credit_risk) AS quarantined_rows,
-       count(*) FILTER (credit_risk = 2) AS bad_risk_rows, coalesce(sum(credit_amount::BIGINT), 0)::BIGINT AS total_amount
+       count(*) FILTER (credit_risk = 2) AS bad_risk_rows,
+       coalesce(sum(credit_amount::BIGINT), 0)::BIGINT AS total_amount
 FROM split_lines LEFT JOIN sound USING (file_id, line_no) WHERE len(fields) > 0 GROUP BY file_id
 """
 

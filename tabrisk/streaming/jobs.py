@@ -53,7 +53,9 @@ def track_sessions(
 ) -> list[Output]:
     """Keep ``last_assessments`` at each session's latest valid form. A maximum ignores repeats and arrival order."""
     forms = model.score(rules.accepted(submissions.where("session_id IS NOT NULL")))
-    latest = forms.groupBy("session_id").agg(F.max(F.struct("submitted_at", "submission_id", PROBABILITY)).alias("form"))
+    latest = forms.groupBy("session_id").agg(
+        F.max(F.struct("submitted_at", "submission_id", PROBABILITY)).alias("form")
+    )
     assessments = with_band(latest.select("session_id", "form.*"))
     shown = assessments.select("session_id", "submission_id", "submitted_at", PROBABILITY, "risk_band")
     return [upsert_into(shown, child(output_dir, "last_assessments"), ["session_id"], every)]

@@ -25,8 +25,36 @@ ODD_LINES = [
     *[line(purpose=code) for code in ("NA", "A999", "a43", "A11", "A4", 'é,"x"')],
     *[line(credit_risk=outcome) for outcome in ("NA", 0, 3, 1.5, 12)],
 ]
-ODD_CODES = [None, "", " ", "A43 ", "a43", "A11", 'car, "new"', "two\nlines", "cr\rlf\r\n", "\\", "${x}'", "not declared"]
-ODD_AMOUNTS = [None, "", "\xa0", "-7.9", "+12", " 12　", "1e3", "1e999", "1e19", "9" * 30, "0" * 30 + "5", "1 2", "٣", "NaN"]
+ODD_CODES = [
+    None,
+    "",
+    " ",
+    "A43 ",
+    "a43",
+    "A11",
+    'car, "new"',
+    "two\nlines",
+    "cr\rlf\r\n",
+    "\\",
+    "${x}'",
+    "not declared",
+]
+ODD_AMOUNTS = [
+    None,
+    "",
+    "\xa0",
+    "-7.9",
+    "+12",
+    " 12　",
+    "1e3",
+    "1e999",
+    "1e19",
+    "9" * 30,
+    "0" * 30 + "5",
+    "1 2",
+    "٣",
+    "NaN",
+]
 ODD_NAMES = [None, "", "  ", "A", "ANNA-lena o'Neil 3rd", " Große ", "😀A😀 b", "x" * 70, 'say "hi", twice\n']
 ODD_DATES = [None, "", " 2024-02-29 ", "2023-02-29", "2024-1-5", "0999-01-01", "1582-10-10", "13/25/2024", "jAN 5,2024"]
 
@@ -37,13 +65,27 @@ def _shared(name: str) -> list[dict]:
 
 def _scatter(rows: list[dict], chance: random.Random, **choices: list) -> list[dict]:
     """Overwrite each named column in about a third of the rows."""
-    return [row | {name: chance.choice(values) for name, values in choices.items() if chance.random() < 1 / 3} for row in rows]
+    return [
+        row | {name: chance.choice(values) for name, values in choices.items() if chance.random() < 1 / 3}
+        for row in rows
+    ]
 
 
 def _deliveries() -> dict[str, list[dict]]:
-    files = {1: ODD_LINES, 2: ["", " "], 3: [SOUND_LINE, line(credit_risk=2), SOUND_LINE], -4: [line(credit_risk=2)] * 200}
-    lines = [{"file_id": key, "line_no": at, "line": text} for key, texts in files.items() for at, text in enumerate(texts, 1)]
-    pins = {key: hashlib.sha256("".join(f"{text}\n" for text in texts).encode()).hexdigest() for key, texts in files.items()}
+    files = {
+        1: ODD_LINES,
+        2: ["", " "],
+        3: [SOUND_LINE, line(credit_risk=2), SOUND_LINE],
+        -4: [line(credit_risk=2)] * 200,
+    }
+    lines = [
+        {"file_id": key, "line_no": at, "line": text}
+        for key, texts in files.items()
+        for at, text in enumerate(texts, 1)
+    ]
+    pins = {
+        key: hashlib.sha256("".join(f"{text}\n" for text in texts).encode()).hexdigest() for key, texts in files.items()
+    }
     declared = [
         {"file_id": 1, "pinned_sha256": pins[1], "expected_rows": 3},
         {"file_id": 2, "pinned_sha256": pins[2].upper(), "expected_rows": 0},
@@ -82,9 +124,22 @@ def _films(chance: random.Random) -> list[dict]:
     frequencies = [1 / rank for rank in range(1, len(vocabulary) + 1)]
     texts = [" ".join(chance.choices(vocabulary, frequencies, k=chance.randint(1, 14))) for _ in range(300)]
     texts += ["the same old story"] * 40 + [f"the same old story part{number}" for number in range(40)]
-    texts += [None, None, "", "a b c", "It's THE end\xa0of\tthe_line…", "solitary", "Éclair éclair 42 ½½", "w0", "w0 w0"]
+    texts += [
+        None,
+        None,
+        "",
+        "a b c",
+        "It's THE end\xa0of\tthe_line…",
+        "solitary",
+        "Éclair éclair 42 ½½",
+        "w0",
+        "w0 w0",
+    ]
     chance.shuffle(texts)
-    return [{"film_id": 3 * at, "title": f"Film {at % 50}" if at % 7 else None, "description": text} for at, text in enumerate(texts)]
+    return [
+        {"film_id": 3 * at, "title": f"Film {at % 50}" if at % 7 else None, "description": text}
+        for at, text in enumerate(texts)
+    ]
 
 
 def awkward_tables() -> dict[str, list[dict]]:
@@ -100,7 +155,9 @@ def awkward_tables() -> dict[str, list[dict]]:
         dependents=[None],
     )
     applicants += [applicants[1] | {"applicant_id": -key, "credit_amount": 700} for key in range(1, 200)]
-    log = _scatter(_shared("score_log"), chance, probability=[None, NAN, -0.1, 1.1, -0.0, 0.0, 0.29, 0.5, 0.57, 0.58, 1.0])
+    log = _scatter(
+        _shared("score_log"), chance, probability=[None, NAN, -0.1, 1.1, -0.0, 0.0, 0.29, 0.5, 0.57, 0.58, 1.0]
+    )
     lone = next(row["applicant_id"] for row in applicants if row["credit_risk"] == 1)
     log += [{"applicant_id": lone, "model_name": f"only_{fold}", "fold": fold, "probability": 0.2} for fold in (0, 1)]
     bills = _scatter(

@@ -29,7 +29,9 @@ def logistic_weights(features: pd.DataFrame, labels: pd.Series, C: float, balanc
     for _ in range(30):
         probability = 1 / (1 + np.exp(-design @ weights))
         gradient = design.T @ (row_weights * (probability - outcome)) + penalty @ weights
-        weights -= np.linalg.solve(design.T * (row_weights * probability * (1 - probability)) @ design + penalty, gradient)
+        weights -= np.linalg.solve(
+            design.T * (row_weights * probability * (1 - probability)) @ design + penalty, gradient
+        )
     return pd.Series(weights, ["intercept", *features.columns])
 
 

@@ -33,7 +33,9 @@ def test_test_rows_are_shared_by_largest_remainder(spark, good, bad, expected):
 
 def test_the_split_depends_on_the_seed_alone(spark, setting):
     def drawn(rows, seed):
-        return {row.id for row in sampling.stratified_split(rows, ["id"], seed=seed).where("data_split = 'test'").collect()}
+        return {
+            row.id for row in sampling.stratified_split(rows, ["id"], seed=seed).where("data_split = 'test'").collect()
+        }
 
     rows = _classes(spark, 1400, 600)
     first = drawn(rows, 42)
@@ -46,7 +48,9 @@ def test_the_split_depends_on_the_seed_alone(spark, setting):
 def test_folds_are_balanced_within_classes_and_overall(spark, good, bad):
     rows = sampling.stratified_folds(_classes(spark, good, bad), ["id"]).collect()
     for labels in ([0], [1], [0, 1]):
-        assert np.ptp([sum(row.fold == fold and row.is_bad_risk in labels for row in rows) for fold in range(1, 6)]) <= 1
+        assert np.ptp(
+            [sum(row.fold == fold and row.is_bad_risk in labels for row in rows) for fold in range(1, 6)]
+        ) <= 1
 
 
 def test_training_data_is_guarded(spark, small):
@@ -87,7 +91,9 @@ def test_empty_and_constant_predictors_and_unseen_codes(table):
 
 def test_a_vocabulary_gives_zeros_for_unseen_values(table):
     vocabulary = scaling.Vocabulary.fit(table([("b", None), ("B", None)], "x string, y string"), ["x", "y"])
-    encoded = table([("b", "new"), ("c", None)], "x string, y string").select(vocabulary.indicators(), vocabulary.active_names())
+    encoded = table([("b", "new"), ("c", None)], "x string, y string").select(
+        vocabulary.indicators(), vocabulary.active_names()
+    )
     assert (vocabulary.names, encoded.collect()) == (["x_B", "x_b"], [([0, 1], ["x_b"]), ([0, 0], [])])
 
 
@@ -130,7 +136,9 @@ def test_discriminants_solve_fishers_eigenproblem(spark, small):
 
 
 def test_degenerate_projections_have_no_rows(spark):
-    rows = spark.range(30).selectExpr("id AS a", "id * id AS b", "2 * id AS twice", "0.1D AS flat", "id % 3 AS c3", "id % 2 AS c2")
+    rows = spark.range(30).selectExpr(
+        "id AS a", "id * id AS b", "2 * id AS twice", "0.1D AS flat", "id % 3 AS c3", "id % 2 AS c2"
+    )
     assert projection.principal_components(rows.selectExpr("flat", "flat AS also"), ["flat", "also"]).isEmpty()
     assert projection.discriminants(rows, ["a", "b"], "c2").isEmpty()
     assert projection.discriminants(rows, ["a", "twice"], "c3").isEmpty()
@@ -147,8 +155,12 @@ def test_least_squares_matches_numpy(spark, small):
 
 def test_least_squares_on_square_correlated_and_singular_systems(spark, table):
     square = table([(1, 1, 0, 4), (1, 0, 1, 5), (0, 1, 1, 6)], "a int, b int, c int, y int")
-    assert regression.least_squares(square, "y", "abc", intercept=False).weights == pytest.approx({"a": 1.5, "b": 2.5, "c": 3.5})
-    rows = spark.range(5000).selectExpr("1000000000 + 1000 * id AS a", "a + id % 2 AS b", "a + b AS c", "3 * a - 2 * b AS y")
+    assert regression.least_squares(
+        square, "y", "abc", intercept=False
+    ).weights == pytest.approx({"a": 1.5, "b": 2.5, "c": 3.5})
+    rows = spark.range(5000).selectExpr(
+        "1000000000 + 1000 * id AS a", "a + id % 2 AS b", "a + b AS c", "3 * a - 2 * b AS y"
+    )
     assert regression.least_squares(rows, "y", "ab").weights == pytest.approx({"a": 3, "b": -2}, rel=1e-7)
     assert regression.least_squares(rows, "y", "abc") == regression.LinearFit(5000, dict.fromkeys("abc"))
     assert regression.straight_line(rows.withColumn("a", F.lit(0.1)), "y", "a").intercept is None

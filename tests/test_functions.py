@@ -35,7 +35,9 @@ def test_letter_cases_use_full_unicode_mappings(apply):
 
 @pytest.mark.parametrize("start, stop", [(0, 5), (2, 5), (-10, -4), (3, -1), (5, 2)])
 def test_slices_follow_python(apply, start, stop):
-    assert apply(lambda name: text.text_slice(name, start, stop), NAMES, "name string") == [n[start:stop] for n in NAMES]
+    assert apply(
+        lambda name: text.text_slice(name, start, stop), NAMES, "name string"
+    ) == [n[start:stop] for n in NAMES]
 
 
 def test_padding_never_shortens(apply):
@@ -85,9 +87,13 @@ def _student_tail_by_integration(t: float, freedom: int) -> float:
 
 
 def test_student_tail_is_accurate_from_one_to_a_trillion_degrees_of_freedom(apply):
-    rows = [(t, freedom) for t in (0.0, 1e-3, -0.7, 1.7, 1.8, 5.0, 30.0) for freedom in (1, 2, 8, 999, 10**5, 10**8, 10**12)]
+    rows = [
+        (t, freedom) for t in (0.0, 1e-3, -0.7, 1.7, 1.8, 5.0, 30.0) for freedom in (1, 2, 8, 999, 10**5, 10**8, 10**12)
+    ]
     expected = [_student_tail_by_integration(*row) for row in rows]
-    assert apply(probability.student_two_sided, rows, "t double, freedom bigint") == pytest.approx(expected, rel=1e-8, abs=0)
+    assert apply(
+        probability.student_two_sided, rows, "t double, freedom bigint"
+    ) == pytest.approx(expected, rel=1e-8, abs=0)
     assert apply(probability.student_two_sided, [(None, 3), (1.0, 0)], "t double, freedom bigint") == [None, None]
 
 
@@ -113,7 +119,9 @@ def test_band_edges(apply):
     assert bands == ["LOW", "LOW", "MODERATE", "MODERATE", "HIGH", "HIGH", None]
 
 
-@pytest.mark.parametrize("function, value", [(risk.risk_score, 1.01), (risk.risk_score, math.nan), (risk.risk_band, -0.01)])
+@pytest.mark.parametrize(
+    "function, value", [(risk.risk_score, 1.01), (risk.risk_score, math.nan), (risk.risk_band, -0.01)]
+)
 def test_impossible_probabilities_and_scores_fail(apply, function, value):
     with pytest.raises(SparkRuntimeException, match="not within"):
         apply(function, [value], "value double")

@@ -46,7 +46,9 @@ def acquire(spark, raw_folder, data_with, tmp_path):
     delivered = raw_folder({1: ODD_LINES, 2: BOTH_CLASSES, 3: BOTH_CLASSES})
     pin = hashlib.sha256(_content(ODD_LINES)).hexdigest()
     data = data_with(raw_files=[{"file_id": key, "pinned_sha256": pin, "source_url": "sender"} for key in (1, 2, 4)])
-    return lambda **options: by_key(ingest.acquire_files(spark, delivered, data, str(tmp_path / "out"), **options), "file_id")
+    return lambda **options: by_key(
+        ingest.acquire_files(spark, delivered, data, str(tmp_path / "out"), **options), "file_id"
+    )
 
 
 def test_only_verified_files_are_published_and_a_rerun_keeps_them(spark, acquire, setting, monkeypatch, tmp_path):
@@ -59,7 +61,11 @@ def test_only_verified_files_are_published_and_a_rerun_keeps_them(spark, acquire
     assert {path.name for path in (tmp_path / "out").iterdir()} == {"1.data", "_audit"}
     assert (tmp_path / "out" / "1.data").read_bytes() == _content(ODD_LINES)
     (entry,) = _json_rows(f"{current(spark, str(tmp_path / 'out' / '_audit'))}/manifest")
-    assert (entry["source_url"], entry["sha256"], entry["byte_count"]) == ("sender", first[1].sha256, first[1].byte_count)
+    assert (
+        entry["source_url"],
+        entry["sha256"],
+        entry["byte_count"],
+    ) == ("sender", first[1].sha256, first[1].byte_count)
 
 
 def test_a_corrupted_copy_is_reported_and_force_repairs_it(acquire, tmp_path):

@@ -27,7 +27,9 @@ def test_neighbors_are_exact_with_ties_a_hot_location_and_remote_queries(table,
     chance = np.random.default_rng(1)
     points = np.vstack([chance.integers(0, 12, (1300, 3)), np.full((700, 3), 5), chance.integers(900, 999, (100, 3))])
     points = chance.permutation(points).astype(float)
-    rows = table([(key, point, key % 2) for key, point in enumerate(points.tolist())], "id bigint, point array<double>, tag int")
+    rows = table(
+        [(key, point, key % 2) for key, point in enumerate(points.tolist())], "id bigint, point array<double>, tag int"
+    )
     found = neighbors.nearest_neighbors(rows, rows.where("point[0] < 100"), 3).orderBy("id", "place").toPandas()
     distances = _distances(points, points)
     distances[:, points[:, 0] >= 100] = np.inf
@@ -86,7 +88,9 @@ def _ward_groups(points: np.ndarray, remaining: int) -> set[frozenset]:
 
     groups = {frozenset([row]) for row in range(len(points))}
     while len(groups) > remaining:
-        a, b = min(combinations(groups, 2), key=lambda pair: squares(pair[0] | pair[1]) - squares(pair[0]) - squares(pair[1]))
+        a, b = min(
+            combinations(groups, 2), key=lambda pair: squares(pair[0] | pair[1]) - squares(pair[0]) - squares(pair[1])
+        )
         groups = groups - {a, b} | {a | b}
     return groups
 

@@ -8,7 +8,18 @@ import pytest
 from tabrisk.models.assessment import assess
 from tabrisk.models.bundle import load_model
 from tabrisk.operators import joins, ordering
-from tabrisk.plans import cleaning, evaluation, features, films, films_sql, forms, forms_sql, portfolio, similarity, similarity_sql
+from tabrisk.plans import (
+    cleaning,
+    evaluation,
+    features,
+    films,
+    films_sql,
+    forms,
+    forms_sql,
+    portfolio,
+    similarity,
+    similarity_sql,
+)
 from tabrisk.sources.tables import read_table
 from tests.awkward_rows import awkward_tables
 from tests.support import assert_same_rows, duck, plan_of
@@ -32,7 +43,9 @@ def test_a_hot_key_is_cut_into_even_pieces(spark):
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
-def test_results_are_whole_with_salting_and_without_broadcasts(spark, data_with, setting, monkeypatch, query, statement):
+def test_results_are_whole_with_salting_and_without_broadcasts(
+    spark, data_with, setting, monkeypatch, query, statement
+):
     monkeypatch.setattr(joins, "LOOKUP_ROWS", 3)
     monkeypatch.setattr(joins, "PAIRING_ROWS", 3)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -40,9 +53,9 @@ def test_results_are_whole_with_salting_and_without_broadcasts(spark, data_with,
     assert_same_rows(query(spark, data_dir), duck(data_dir).sql(statement))
 
 
-@pytest.mark.parametrize("slice_rows", [5, 1000])
-def test_running_totals_cross_slices_within_groups(spark, monkeypatch, slice_rows):
-    monkeypatch.setattr(ordering, "SLICE_ROWS", slice_rows)
+@pytest.mark.parametrize("partitions", [1, 40])
+def test_running_totals_cross_slices_within_groups(spark, setting, partitions):
+    setting("spark.sql.shuffle.partitions", partitions)
     rows = spark.range(900).selectExpr("nullif(id % 3, 0) AS g", "4611686018427387904 + id * id AS at", "id % 7 AS w")
     found = ordering.running_totals(rows, ["at"], ["w"], ["g"]).orderBy("at").collect()
     for group in (None, 1, 2):
@@ -53,7 +66,9 @@ def test_running_totals_cross_slices_within_groups(spark, monkeypatch, slice_row
 
 def test_values_are_carried_across_many_empty_slices(spark):
     rows = spark.range(2000).selectExpr("id", "IF(id IN (10, 1900), id, NULL) AS v").repartition(6)
-    forward, backward = (Counter(row.v for row in ordering.carry_values(rows, "id", ["v"], back).collect()) for back in (False, True))
+    forward, backward = (
+        Counter(row.v for row in ordering.carry_values(rows, "id", ["v"], back).collect()) for back in (False, True)
+    )
     assert (forward, backward) == ({None: 10, 10: 1890, 1900: 100}, {10: 11, 1900: 1890, None: 99})
 
 

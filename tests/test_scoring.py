@@ -27,7 +27,9 @@ def _random_tree(chance, tree_id, number=1, cover=10_000) -> list[Node]:
     if number >= 64 or cover < 2 or (number > 3 and chance.random() < 0.25):
         return [Node(tree_id, number, cover, leaf_value=chance.normal())]
     left = int(chance.integers(1, cover))
-    below = _random_tree(chance, tree_id, 2 * number, left) + _random_tree(chance, tree_id, 2 * number + 1, cover - left)
+    below = _random_tree(chance, tree_id, 2 * number, left) + _random_tree(
+        chance, tree_id, 2 * number + 1, cover - left
+    )
     return [Node(tree_id, number, cover, str(chance.choice(list(INPUTS))), cut=float(chance.integers(3))), *below]
 
 
@@ -37,7 +39,9 @@ def _worth(nodes: dict, tree: int, row: dict, known: set, number: int = 1) -> fl
         return node.leaf_value
     if node.feature in known:
         return _worth(nodes, tree, row, known, 2 * number + (row[node.feature] > node.cut))
-    return sum(nodes[tree, at].cover / node.cover * _worth(nodes, tree, row, known, at) for at in (2 * number, 2 * number + 1))
+    return sum(
+        nodes[tree, at].cover / node.cover * _worth(nodes, tree, row, known, at) for at in (2 * number, 2 * number + 1)
+    )
 
 
 def test_contributions_equal_the_shapley_definition_on_deep_ragged_trees(table):
@@ -48,7 +52,9 @@ def test_contributions_equal_the_shapley_definition_on_deep_ragged_trees(table):
     for row in model.score(model.with_contributions(rows)).collect():
         gains = dict.fromkeys(INPUTS, 0.0)
         for order in permutations(INPUTS):
-            worths = [sum(_worth(by_number, tree, row, set(order[:size])) for tree in range(3)) - 0.5 for size in range(6)]
+            worths = [
+                sum(_worth(by_number, tree, row, set(order[:size])) for tree in range(3)) - 0.5 for size in range(6)
+            ]
             for name, gain in zip(order, np.diff(worths), strict=True):
                 gains[name] += gain / math.factorial(5)
         assert row.contributions == pytest.approx(list(gains.values()), abs=1e-12)
@@ -70,13 +76,22 @@ def blank_applicant(table):
 
 def test_reasons_are_worded_from_filled_values_and_ties_go_by_name(blank_applicant, codebook):
     row = assessment.assess(blank_applicant, _stumps(1.0), codebook).first()
-    assert [factor.reason for factor in row.risk_factors] == ["age years = 30", f"job = {codebook.of('job')['A171']} (A171)"]
-    assert [factor.reason for factor in row.protective_factors] == [f"housing is not {codebook.of('housing')['A151']} (A151)"]
+    assert [factor.reason for factor in row.risk_factors] == [
+        "age years = 30",
+        f"job = {codebook.of('job')['A171']} (A171)",
+    ]
+    assert [factor.reason for factor in row.protective_factors] == [
+        f"housing is not {codebook.of('housing')['A151']} (A151)"
+    ]
     assert assessment.assess(blank_applicant, _stumps(1e-9), codebook).first().risk_factors == []
 
 
 def test_untested_predictors_rank_last_and_an_empty_portfolio_fails(blank_applicant):
-    assert assessment.predictor_ranking(blank_applicant, _stumps(1.0))[-1] == {"place": 4, "feature": "unused", "importance": 0}
+    assert assessment.predictor_ranking(blank_applicant, _stumps(1.0))[-1] == {
+        "place": 4,
+        "feature": "unused",
+        "importance": 0,
+    }
     with pytest.raises(ValidationError, match="no applicants"):
         assessment.predictor_ranking(blank_applicant.limit(0), _stumps(1.0))
 
@@ -95,7 +110,12 @@ def test_an_empty_band_fails_the_report(blank_applicant):
 
 @pytest.mark.parametrize(
     "damage, message",
-    [({"classes": [0]}, "bad class"), ({"threshold": 0.99}, "disagrees"), ({"model_name": "x"}, "disagrees"), ({}, "Forbidden")],
+    [
+        ({"classes": [0]}, "bad class"),
+        ({"threshold": 0.99}, "disagrees"),
+        ({"model_name": "x"}, "disagrees"),
+        ({}, "Forbidden"),
+    ],
 )
 def test_unsafe_deployed_models_are_refused(spark, small, data_with, damage, message):
     (saved,) = pq.read_table(f"{small}/saved_model.parquet").to_pylist()
@@ -113,7 +133,9 @@ def test_the_explanation_report_is_written_and_replaced(spark, small, tmp_path):
     for _ in range(2):
         examples = scoring.report_explanations(spark, f"{small}/raw_lines.parquet", small, small, str(tmp_path))
     report = json.loads((tmp_path / scoring.EXPLANATION_FILE).read_text())
-    assert len(report["predictor_ranking"]) == 15 and [band["name"] for band in report["bands"]] == ["LOW", "MODERATE", "HIGH"]
+    assert len(report["predictor_ranking"]) == 15 and [
+        band["name"] for band in report["bands"]
+    ] == ["LOW", "MODERATE", "HIGH"]
     for example in report["examples"]:
         names = [factor["input_name"] for factor in example["risk_factors"]]
         assert names == by_key(examples, "risk_band")[example["risk_band"]].top_risk_factors
@@ -121,7 +143,10 @@ def test_the_explanation_report_is_written_and_replaced(spark, small, tmp_path):
 
 @pytest.fixture
 def two_forms(data_with):
-    submissions = [{"submission_id": 1, **form(age_years="\t+40 ")}, {"submission_id": 2, **form(age_years=" 17", job="")}]
+    submissions = [
+        {"submission_id": 1, **form(age_years="\t+40 ")},
+        {"submission_id": 2, **form(age_years=" 17", job="")},
+    ]
     edits = [[], [("duration_months", "60")], [("duration_months", "600")]]
     scenarios = [{"scenario_id": key, "submission_id": 1, "changes": changes} for key, changes in enumerate(edits)]
     return data_with(submissions=submissions * 2, scenarios=scenarios)

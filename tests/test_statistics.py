@@ -45,7 +45,14 @@ def test_gaps_stay_where_there_is_nothing_to_fill_them_with(degenerate):
 def test_midpoint_and_interpolated_quartiles_differ(table):
     values = table([(value,) for value in (10, 12, 15, 18, 20, 22, 25, 28, 30, 100)], "v bigint")
     box, midpoint = statistics.describe(values, ["v"]).first(), statistics.midpoint_outliers(values, ["v"]).first()
-    assert (box.q1, box.median, box.q3, box.whisker_low, box.whisker_high, box.outliers) == (15.75, 21, 27.25, 10, 30, 1)
+    assert (
+        box.q1,
+        box.median,
+        box.q3,
+        box.whisker_low,
+        box.whisker_high,
+        box.outliers,
+    ) == (15.75, 21, 27.25, 10, 30, 1)
     assert (midpoint.q1, midpoint.q3, midpoint.low_outliers, midpoint.high_outliers) == (16.5, 26.5, 0, 1)
 
 
@@ -54,8 +61,16 @@ def test_correlations_are_null_without_variation(degenerate):
     assert len(pearson) == 16
     assert [pearson["varied", name] for name in degenerate.columns] == [(4, 1), (4, None), (0, None), (1, None)]
     wider = degenerate.withColumn("falling", -F.exp("varied"))
-    spearman = {row.feature_a: row[2:] for row in correlation.spearman_matrix(wider, wider.columns).where("feature_b = 'varied'").collect()}
-    assert spearman == {"falling": (4, -1, 0), "constant": (4, None, None), "empty": (0, None, None), "single": (1, None, None)}
+    spearman = {
+        row.feature_a: row[2:]
+        for row in correlation.spearman_matrix(wider, wider.columns).where("feature_b = 'varied'").collect()
+    }
+    assert spearman == {
+        "falling": (4, -1, 0),
+        "constant": (4, None, None),
+        "empty": (0, None, None),
+        "single": (1, None, None),
+    }
 
 
 def test_spearman_ranks_within_the_rows_of_each_pair(spark, small):
@@ -85,19 +100,25 @@ def test_t_test_on_known_and_degenerate_groups(table):
         "no spread": ([1, 1], [2, 2]),
     }
     rows = [(name, side == 0, value) for name, samples in groups.items() for side in (0, 1) for value in samples[side]]
-    tests = by_key(significance.t_test(table(rows, "g string, first boolean, v bigint"), "v", F.col("first"), ["g"]), "g")
+    tests = by_key(
+        significance.t_test(table(rows, "g string, first boolean, v bigint"), "v", F.col("first"), ["g"]), "g"
+    )
     assert tests["known"][3:] == (pytest.approx(5.1406, abs=1e-4), pytest.approx(0.000885, abs=1e-6), True)
     assert tests["lone first"][3:] == (pytest.approx(math.sqrt(3)), pytest.approx(1 / 3), False)
     assert {tests[name][3:] for name in ("one sample", "two rows", "no spread")} == {(None, None, None)}
 
 
 def test_branch_tests_match_numpy(spark, small):
-    z_tests, t_tests = (by_key(query(spark, small), "branch_id") for query in (queries.branch_z_test, queries.branch_t_test))
+    z_tests, t_tests = (
+        by_key(query(spark, small), "branch_id") for query in (queries.branch_z_test, queries.branch_t_test)
+    )
     for branch, loans in load(small, "applicants").dropna(subset="credit_amount").groupby("branch_id"):
         bad, good = (loans.credit_amount[loans.credit_risk == outcome] for outcome in (2, 1))
         if min(len(bad), len(good)) > 1:
             pooled = (bad.var() * (len(bad) - 1) + good.var() * (len(good) - 1)) / (len(bad) + len(good) - 2)
-            assert t_tests[branch].t == pytest.approx((bad.mean() - good.mean()) / math.sqrt(pooled / len(bad) + pooled / len(good)))
+            assert t_tests[branch].t == pytest.approx(
+                (bad.mean() - good.mean()) / math.sqrt(pooled / len(bad) + pooled / len(good))
+            )
             assert z_tests[branch].z == pytest.approx((loans.credit_amount.mean() - 3300) / loans.credit_amount.sem())
 
 
@@ -132,7 +153,10 @@ def test_a_sharded_bootstrap_is_right_and_ignores_the_layout(spark):
     rows = spark.range(10_001).selectExpr("IF(id = 0, 'lone', 'large') AS g", "1e6 + id AS v")
     found = by_key(bootstrap_means(rows, "v", "g"), "g")
     assert found["lone"][1:] == (1, 1e6, 1e6, 1e6)
-    assert [found["large"].ci_low, found["large"].ci_high] == pytest.approx(1_005_000.5 + np.array([-56.6, 56.6]), abs=10)
+    assert [
+        found["large"].ci_low,
+        found["large"].ci_high,
+    ] == pytest.approx(1_005_000.5 + np.array([-56.6, 56.6]), abs=10)
     assert by_key(bootstrap_means(rows.repartition(5), "v", "g"), "g") == found
 
 
@@ -152,7 +176,9 @@ def test_the_joint_density_is_close_to_the_exact_one(spark, small):
     points = points[np.isfinite(points).all(axis=1)]
     kernel = np.cov(points.T) * len(points) ** (-1 / 3)
     gaps = grid[["x", "y"]].to_numpy()[:, None] - points
-    exact = np.exp(-(gaps @ np.linalg.inv(kernel) * gaps).sum(axis=2) / 2).mean(axis=1) / (math.tau * np.linalg.det(kernel) ** 0.5)
+    exact = np.exp(
+        -(gaps @ np.linalg.inv(kernel) * gaps).sum(axis=2) / 2
+    ).mean(axis=1) / (math.tau * np.linalg.det(kernel) ** 0.5)
     assert len(grid) == 200 * 200 and grid.density.min() >= 0
     assert np.abs(grid.density - exact).max() <= 0.001 * exact.max()
     assert grid[["x", "y"]].max().to_numpy() == pytest.approx(points.max(axis=0) + 3 * np.sqrt(np.diag(kernel)))

@@ -63,8 +63,15 @@ def test_missing_or_malformed_json_fails_clearly(spark, tmp_path, content):
 def test_unknown_csv_is_typed_by_all_its_rows_and_counted_by_value(spark, tmp_path):
     (tmp_path / "data.csv").write_text("whole,a fraction,mixed.text,void\n+07,1.0,1,\n7,1e0,01,\n-0,2,x,\n0,,x ,\n")
     typed, profile = quality.open_unknown_csv(spark, str(tmp_path))
-    found = {name: (row.kind, row.filled_rows, row.distinct_values) for name, row in by_key(profile, "column_name").items()}
-    assert found == {"whole": ("integer", 4, 2), "a fraction": ("float", 3, 2), "mixed.text": ("text", 4, 4), "void": (None, 0, 0)}
+    found = {
+        name: (row.kind, row.filled_rows, row.distinct_values) for name, row in by_key(profile, "column_name").items()
+    }
+    assert found == {
+        "whole": ("integer", 4, 2),
+        "a fraction": ("float", 3, 2),
+        "mixed.text": ("text", 4, 4),
+        "void": (None, 0, 0),
+    }
     assert tuple(typed.first()) == (7, 1.0, "1", None)
 
 
@@ -76,7 +83,14 @@ def test_registering_again_shows_the_latest_data(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "names", [("Db", "t", "/x"), ("db", "t;", "/x"), ("db", "t\n", "/x"), ("db", "t", "/x'"), ("db", "t", "/a b"), ("db", "t", "/;")]
+    "names", [
+        ("Db", "t", "/x"),
+        ("db", "t;", "/x"),
+        ("db", "t\n", "/x"),
+        ("db", "t", "/x'"),
+        ("db", "t", "/a b"),
+        ("db", "t", "/;"),
+    ]
 )
 def test_unsafe_names_and_locations_are_refused(names):
     with pytest.raises(DestinationError):

@@ -26,7 +26,9 @@ def _sent(key: int, day: int, **changes) -> dict:
 
 def test_ingest_resumes_without_losing_or_doubling_lines(spark, small, deliver, tmp_path):
     for first, texts in ((1, [SOUND_LINE, ""]), (3, [line(credit_risk=2), "cut off"])):
-        inbox = deliver("raw_lines", [{"file_id": 1, "line_no": at, "line": text} for at, text in enumerate(texts, first)])
+        inbox = deliver(
+            "raw_lines", [{"file_id": 1, "line_no": at, "line": text} for at, text in enumerate(texts, first)]
+        )
         totals = streams.watch_lines(spark, inbox, small, str(tmp_path / "out"))
     assert totals.collect() == [(1, 2, 1, 1, 2400)]
 
@@ -36,7 +38,11 @@ def test_ingest_resumes_without_losing_or_doubling_lines(spark, small, deliver,
     [
         ("answers", ["submission_id", "accepted"], [(1, True), (5, True), (6, False)]),
         ("sessions", ["session_id", "submission_id"], [(1, 5)]),
-        ("daily-bands", ["day(submitted_on)", "outcome = 'REJECTED'", "forms"], [(1, False, 1), (30, False, 1), (31, True, 1)]),
+        (
+            "daily-bands",
+            ["day(submitted_on)", "outcome = 'REJECTED'", "forms"],
+            [(1, False, 1), (30, False, 1), (31, True, 1)],
+        ),
     ],
 )
 def test_forms_count_once_across_restarts_however_late(spark, small, deliver, tmp_path, job, columns, expected):
