@@ -34,6 +34,11 @@ def sql_constant(value: Sequence | Mapping, data_type: str) -> str:
     return f"from_json({sql_text(json.dumps(value))}, {sql_text(data_type)})"
 
 
+def sql_let(name: str, value: str, body: str) -> str:
+    """SQL for ``body`` with ``value`` bound to ``name``, so that it is computed once however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def sql_double(value: float) -> str:
     """A double literal that keeps every bit of ``value``."""
     return f"double('{float(value)!r}')"

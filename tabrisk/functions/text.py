@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tabrisk.functions.literals import constant
 
-# Patterns for one character of Unicode white space, no-break spaces included, and for any other character.
-WHITE_SPACE = r"\p{IsWhite_Space}"
+# Any character but Unicode white space, which includes no-break spaces; and a text from the first of them to the last.
 VISIBLE = r"\P{IsWhite_Space}"
+UNPADDED = f"(?s){VISIBLE}(?:.*{VISIBLE})?"
 
 # The English words that are dropped from token lists unless the caller names others.
 STOP_WORDS = tuple("a an and are as at be by for from in is it its of on or that the this to was with".split())
@@ -21,7 +21,7 @@ _CASE_TESTS = ("islower", "isupper")
 
 def trim_white_space(text: Column) -> Column:
     """``text`` without Unicode white space at either end."""
-    return F.regexp_extract(text, f"(?s){VISIBLE}(.*{VISIBLE})?", 0)
+    return F.regexp_extract(text, UNPADDED, 0)
 
 
 def letter_cases(text: Column) -> Column:

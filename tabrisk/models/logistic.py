@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.credit import LABEL, PROBABILITY
-from tabrisk.functions.literals import sql_constant, sql_double
+from tabrisk.functions.literals import sql_constant, sql_double, sql_let
 from tabrisk.models.preprocessing import CodedField, Preprocessor
 from tabrisk.models.training_set import BALANCING_WEIGHT, FEATURES, TrainingSet
 
@@ -81,11 +81,10 @@ def _contrast_units(count: int) -> np.ndarray:
 
 
 def _contrasts(field: CodedField) -> Column:
-    count = len(field.by_frequency) - 1
-    units = sql_constant([0.0, *_contrast_units(count)], "array<double>")
-    rank = f"int(array_position({sql_constant(field.by_frequency, 'array<string>')}, {field.sql}) - 1)"
-    padded = f"concat(array_repeat(0D, {rank}), array(-{rank} * {units}[{rank}]), slice({units}, {rank} + 2, {count}))"
-    return F.expr(f"slice({padded}, 2, {count})")
+    units = sql_constant(_contrast_units(len(field.by_frequency) - 1).tolist(), "array<double>")
+    rank = f"array_position({sql_constant(field.by_frequency, 'array<string>')}, {field.sql}) - 1"
+    multiple = "CASE WHEN rank <= at THEN 1 WHEN rank = at + 1 THEN -rank ELSE 0 END"
+    return F.expr(sql_let("rank", rank, f"transform({units}, (unit, at) -> unit * {multiple})"))
 
 
 def _code_weights(contrast_weights: np.ndarray) -> np.ndarray:

@@ -98,10 +98,11 @@ def _densities(counts: DataFrame, summary: DataFrame, by: Sequence[str], points:
             "*", f"min - {margin} * width AS start", f"(max - min + {2 * margin} * width) / {points - 1} AS step"
         )
     )
-    values = counts.withColumnRenamed("n", "weight").repartition(parallelism(counts.sparkSession))
+    kernels = grids.select(*by, "start", "step", "width")
+    values = join_groups(counts.withColumnRenamed("n", "weight"), kernels, by)
     first = f"greatest(floor((value - start - {_VANISHES_AT} * width) / step), 0)"
     last = f"least(ceil((value - start + {_VANISHES_AT} * width) / step), {points - 1})"
-    reached = join_groups(values, grids, by).selectExpr(
+    reached = values.repartition(parallelism(counts.sparkSession)).selectExpr(
         "*", f"explode(sequence(int({first}), int({last}))) AS point_no"
     )
     kernel = "weight * exp(-0.5D * pow((start + point_no * step - value) / width, 2))"

@@ -55,10 +55,8 @@ def apply_scales(frame: DataFrame, scales: dict[str, Scale]) -> DataFrame:
 
 def indicator_array(value_sql: str, known: Sequence[str], element_type: str = "int") -> Column:
     """One 0 or 1 per ``known`` value; all zeros for null or any other value."""
-    place = f"int(coalesce(array_position({sql_constant(list(known), 'array<string>')}, {value_sql}), 0))"
-    # Sliding a window over zeros with a single 1 in the middle puts the 1 anywhere, or just outside.
-    strip = sql_constant([0] * len(known) + [1] + [0] * (len(known) + 1), f"array<{element_type}>")
-    return F.expr(f"slice({strip}, {len(known) + 2} - {place}, {len(known)})")
+    entries = sql_constant(list(known), "array<string>")
+    return F.expr(f"transform({entries}, _entry -> {element_type}(_entry <=> {value_sql}))")
 
 
 @dataclass(frozen=True)

@@ -30,6 +30,7 @@ def replay(spark: SparkSession, table: str, schema: str, scratch: str, batches:
     stored = spark.read.schema(schema).parquet(location)
     files = len(stored.inputFiles())
     if files < batches:
-        stored.repartition(batches).write.parquet(scratch)
-        return read_arrivals(spark, scratch, schema, files_per_batch=1)
+        splits = max(stored.rdd.getNumPartitions(), 1)
+        stored.repartition(batches * splits).write.parquet(scratch)
+        return read_arrivals(spark, scratch, schema, files_per_batch=splits)
     return read_arrivals(spark, location, schema, min(files // batches, FILES_PER_BATCH))

@@ -94,6 +94,7 @@ def _deliveries() -> dict[str, list[dict]]:
         {"file_id": 5, "pinned_sha256": hashlib.sha256(b"").hexdigest()},
     ]
     gappy = [{"file_id": 6, "line_no": at, "line": SOUND_LINE} for at in (7, 70_000, 10**12)]
+    gappy.append({"file_id": 6, "line_no": 8, "line": line(job="two\nlines", housing="%0A%25")})
     return {"raw_lines": (lines + gappy + _shared("raw_lines"))[::-1], "raw_files": declared + _shared("raw_files")}
 
 
