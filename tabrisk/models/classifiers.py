@@ -1,7 +1,8 @@
 """What learners and models have in common, and the learners that are plain Spark ML estimators."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+import math
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, replace
 from typing import Protocol
 
 from pyspark.ml import Estimator, Model
@@ -18,6 +19,7 @@ from tabrisk.operators.sampling import SEED
 
 # Spark ML grows no deeper trees than this.
 MAX_DEPTH = 30
+MAX_GROVE_NODES = 1_600_000
 
 
 class RiskModel(Protocol):
@@ -76,21 +78,9 @@ class SparkModel:
         return scored.withColumn(PROBABILITY, probability).drop(FEATURES, "_output")
 
 
-@dataclass(frozen=True, eq=False)
-class SparkLearner:
-    """A learner whose ``estimator`` builds the Spark ML estimator for a number of training rows."""
-
-    name: str
-    estimator: Callable[[int], Estimator]
-    settings: Mapping[str, object] = field(default_factory=dict)
-    scaled: bool = False
-
-    def fit(self, training: TrainingSet) -> RiskModel:
-        estimator = self.estimator(training.size).setFeaturesCol(FEATURES).setLabelCol(LABEL)
-        if self.settings.get("class_weight") == "balanced":
-            estimator.setWeightCol(BALANCING_WEIGHT)
-        preprocessor = training.preprocessor if self.scaled else training.preprocessor.unscaled()
-        return SparkModel(preprocessor, estimator.fit(training.vectors(self.scaled)))
+def _fit(estimator: Estimator, training: TrainingSet, scaled: bool = False) -> SparkModel:
+    fitted = estimator.setFeaturesCol(FEATURES).setLabelCol(LABEL).fit(training.vectors(scaled))
+    return SparkModel(training.preprocessor if scaled else training.preprocessor.unscaled(), fitted)
 
 
 # Trees and forests are grown as regressions of the 0/1 outcome. Its variance is half the Gini impurity, so the splits
@@ -98,46 +88,86 @@ class SparkLearner:
 # class, which throws away most of the ranking among good risks.
 
 
-def decision_tree(depth: int = 5) -> Learner:
-    """One tree, split by Gini impurity."""
-    return SparkLearner(
-        "decision_tree", lambda rows: DecisionTreeRegressor(maxDepth=depth, seed=SEED), {"depth": depth}
-    )
-
-
-def random_forest(
-    trees: int = 300,
-    depth: int | str = "unlimited",
-    min_leaf: int = 1,
-    features: float | str = "sqrt",
-    class_weight: str = "none",
-) -> Learner:
-    """Gini trees on resampled rows; ``features`` is how many are tried per node: a share, or 'sqrt'."""
-    levels = MAX_DEPTH if depth == "unlimited" else depth
-
-    def estimator(rows: int) -> Estimator:
-        return RandomForestRegressor(
-            numTrees=trees,
-            maxDepth=levels,
-            minInstancesPerNode=min_leaf,
-            featureSubsetStrategy=str(features),
-            cacheNodeIds=levels > 5,
-            seed=SEED,
+@dataclass(frozen=True)
+class Tree:
+    """The learner for one tree, split by Gini impurity."""
+
+    depth: int = 5
+
+    name = "decision_tree"
+
+    @property
+    def settings(self) -> dict:
+        return asdict(self)
+
+    def fit(self, training: TrainingSet) -> SparkModel:
+        return _fit(DecisionTreeRegressor(maxDepth=self.depth, seed=SEED), training)
+
+
+@dataclass(frozen=True)
+class Forest:
+    """The learner for Gini trees on resampled rows; ``features`` is how many are tried per node: a share, or 'sqrt'."""
+
+    trees: int = 300
+    depth: int | str = "unlimited"
+    min_leaf: int = 1
+    features: float | str = "sqrt"
+    class_weight: str = "none"
+    seed: int = SEED
+
+    name = "random_forest"
+
+    @property
+    def settings(self) -> dict:
+        return {name: value for name, value in asdict(self).items() if name != "seed"}
+
+    @property
+    def _levels(self) -> int:
+        return MAX_DEPTH if self.depth == "unlimited" else self.depth
+
+    def fit(self, training: TrainingSet) -> SparkModel:
+        estimator = RandomForestRegressor(
+            numTrees=self.trees,
+            maxDepth=self._levels,
+            minInstancesPerNode=self.min_leaf,
+            featureSubsetStrategy=str(self.features),
+            cacheNodeIds=self._levels > 5,
+            seed=self.seed,
         )
+        if self.class_weight == "balanced":
+            estimator.setWeightCol(BALANCING_WEIGHT)
+        return _fit(estimator, training)
+
+    def groves(self, rows: int) -> list["Forest"]:
+        """Independent smaller forests that together make this one, each with a bounded number of nodes if possible.
 
-    settings = {
-        "trees": trees,
-        "depth": depth,
-        "min_leaf": min_leaf,
-        "features": features,
-        "class_weight": class_weight,
-    }
-    return SparkLearner("random_forest", estimator, settings)
+        Spark ML holds a forest on one machine, and deep trees grow with the table.
+        """
+        nodes_per_tree = 2 * min(2**self._levels, math.ceil(rows / self.min_leaf))
+        step = max(MAX_GROVE_NODES // nodes_per_tree, 1)
+        return [
+            replace(self, trees=min(step, self.trees - at), seed=self.seed + (at << 32))
+            for at in range(0, self.trees, step)
+        ]
 
 
-def spark_classifier(classifier: Estimator, scaled: bool = True) -> Learner:
-    """Any other Spark ML classifier that gives probabilities."""
-    return SparkLearner(type(classifier).__name__, lambda rows: classifier.copy(), scaled=scaled)
+@dataclass(frozen=True)
+class SparkClassifier:
+    """The learner for any other Spark ML classifier that gives probabilities."""
+
+    estimator: Estimator
+    scaled: bool = True
+
+    @property
+    def name(self) -> str:
+        return type(self.estimator).__name__
+
+    @property
+    def settings(self) -> dict:
+        return {parameter.name: value for parameter, value in self.estimator.extractParamMap().items()}
+
+    def fit(self, training: TrainingSet) -> SparkModel:
+        return _fit(self.estimator.copy(), training, self.scaled)
 
 
 def top_features(model: RiskModel, count: int = 20) -> list[dict]:

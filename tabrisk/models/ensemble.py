@@ -18,7 +18,7 @@ from tabrisk.credit import PROBABILITY, require_columns
 from tabrisk.errors import ModelError, SizeLimitError
 from tabrisk.functions.literals import sql_double, sql_name, sql_text
 from tabrisk.functions.vectors import as_lists, as_matrix
-from tabrisk.models.shapley import Leaf, LeafTables, Step, Test, sigmoid, table_entries
+from tabrisk.models.shapley import Leaf, LeafTables, Step, Test, expected_value, sigmoid, table_entries
 from tabrisk.runtime import broadcast_object
 
 MAX_TABLE_ENTRIES = 100_000_000
@@ -85,7 +85,7 @@ class TreeEnsemble:
     @property
     def base_value(self) -> float:
         """The log-odds of an applicant about whom nothing is known."""
-        return self._tables.base_value
+        return self.base_margin + expected_value(list(self._leaves()))
 
     def score(self, frame: DataFrame) -> DataFrame:
         """Add the probability of bad risk."""
@@ -93,7 +93,7 @@ class TreeEnsemble:
         def probability(tables: LeafTables, inputs: np.ndarray) -> pa.Array:
             return pa.array(sigmoid(tables.margins(inputs)))
 
-        return frame.withColumn(PROBABILITY, self._per_batch(frame, probability, "double"))
+        return frame.withColumn(PROBABILITY, self._per_batch(frame, probability, "double", explaining=False))
 
     def with_contributions(self, frame: DataFrame) -> DataFrame:
         """Add ``contributions``: the exact Shapley value, in log-odds, of each of :attr:`inputs`."""
@@ -121,7 +121,11 @@ class TreeEnsemble:
         return explained.withColumns({name: F.col("_explanation")[name] for name in names}).drop("_explanation")
 
     def _per_batch(
-        self, frame: DataFrame, work: Callable[[LeafTables, np.ndarray], pa.Array], result_type: str
+        self,
+        frame: DataFrame,
+        work: Callable[[LeafTables, np.ndarray], pa.Array],
+        result_type: str,
+        explaining: bool = True,
     ) -> Column:
         """``work`` applied to the model inputs of each Arrow batch.
 
@@ -133,7 +137,7 @@ class TreeEnsemble:
         positions = np.array(
             [0 if each.code is None else codes[each.feature].index(each.code) + 1 for each in self.inputs]
         )
-        tables = broadcast_object(frame.sparkSession, self._tables)
+        tables = broadcast_object(frame.sparkSession, self._tables(explaining))
 
         @F.arrow_udf(result_type)
         def apply_trees(rows: pa.Array) -> pa.Array:
@@ -143,12 +147,11 @@ class TreeEnsemble:
         numbers = [_as_number(name, fill, codes[name]) for name, fill in self.fill_values.items()]
         return apply_trees(F.expr(f"array({', '.join(numbers)})"))
 
-    @cached_property
-    def _tables(self) -> LeafTables:
+    def _tables(self, explaining: bool) -> LeafTables:
         leaves = list(self._leaves())
         if table_entries(leaves) > MAX_TABLE_ENTRIES:
             raise SizeLimitError("The trees are too many or too deep to be tabulated")
-        return LeafTables(leaves, self.base_margin)
+        return LeafTables(leaves, self.base_margin, explaining)
 
     def _leaves(self) -> Iterator[Leaf]:
         by_number = {(node.tree_id, node.node_no): node for node in self.nodes}

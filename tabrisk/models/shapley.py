@@ -4,6 +4,7 @@ What a leaf adds to a row's margin and to each input's contribution depends only
 the leaf's path. So both are worked out once for every combination of test outcomes, and a row merely looks them up.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -12,6 +13,9 @@ import numpy as np
 # Neighbouring leaves share one table while they involve at most this many tests; a tree of depth 3 needs 7.
 _TESTS_PER_TABLE = 8
 
+# Gauss-Legendre nodes and weights on the unit interval, as columns, for one point, two points and so on.
+_QUADRATURES = [((x[:, None] + 1) / 2, w[:, None] / 2) for x, w in map(np.polynomial.legendre.leggauss, range(1, 17))]
+
 
 class Test(NamedTuple):
     """Whether the model input with this index exceeds ``cut``."""
@@ -44,19 +48,25 @@ def table_entries(leaves: Sequence[Leaf]) -> int:
     return sum((len(leaf.path) + 1) << max(len(leaf.path), _TESTS_PER_TABLE) for leaf in leaves)
 
 
+def expected_value(leaves: Sequence[Leaf]) -> float:
+    """What the leaves add to the margin on average over the training rows."""
+    return sum(leaf.value * math.prod(step.share for step in leaf.path) for leaf in leaves)
+
+
 class LeafTables:
-    """The lookup tables of an ensemble. Batches have one row per model input and one column per applicant."""
+    """The lookup tables of an ensemble. Batches have one row per model input and one column per applicant.
 
-    def __init__(self, leaves: Sequence[Leaf], base_margin: float):
+    Without ``explaining`` only the margins are tabulated.
+    """
+
+    def __init__(self, leaves: Sequence[Leaf], base_margin: float, explaining: bool):
         tests = sorted({step.test for leaf in leaves for step in leaf.path})
         numbers = {test: number for number, test in enumerate(tests)}
         self.tested = np.array([test.input for test in tests], dtype=int)
         self.cuts = np.array([test.cut for test in tests], dtype=float)
-        self.tables = [_tabulate(group, numbers) for group in _group_leaves(leaves)]
+        self.tables = [_tabulate(group, numbers, explaining) for group in _group_leaves(leaves)]
         self.base_margin = base_margin
-        self.base_value = base_margin + float(
-            sum(leaf.value * np.prod([s.share for s in leaf.path]) for leaf in leaves)
-        )
+        self.base_value = base_margin + expected_value(leaves)
 
     def margins(self, inputs: np.ndarray) -> np.ndarray:
         """The log-odds of each applicant."""
@@ -105,29 +115,32 @@ def _group_leaves(leaves: Sequence[Leaf]) -> list[list[Leaf]]:
     return groups
 
 
-def _tabulate(leaves: Sequence[Leaf], numbers: dict[Test, int]) -> _Table:
-    """Tabulate some leaves over all outcomes of their tests.
-
-    For a set of known inputs, a leaf is worth its value times a factor per input on its path: whether the row follows
-    the path there if the input is known, else the training share that did. The Shapley value of such a product is an
-    integral of a polynomial (Owen, 1972), which Gauss-Legendre quadrature gives exactly.
-    """
+def _tabulate(leaves: Sequence[Leaf], numbers: dict[Test, int], explaining: bool) -> _Table:
+    """Tabulate some leaves over all outcomes of their tests."""
     tests = sorted({step.test for leaf in leaves for step in leaf.path})
     cases = np.arange(1 << len(tests))
     outcome = {test: (cases >> bit & 1).astype(bool) for bit, test in enumerate(tests)}
-    nodes, weights = np.polynomial.legendre.leggauss(max(len(leaf.path) for leaf in leaves) // 2 + 1)
-    known = (nodes[:, None] + 1) / 2
     margins, contributions = np.zeros(len(cases)), {}
     for leaf in leaves:
         follows, share = {}, {}
         for step in leaf.path:
             index = step.test.input
-            follows[index] = follows.get(index, 1.0) * (outcome[step.test] == step.exceeds)
+            follows[index] = follows.get(index, True) & (outcome[step.test] == step.exceeds)
             share[index] = share.get(index, 1.0) * step.share
-        margins += leaf.value * np.prod(list(follows.values()), axis=0)
-        blends = {index: known * follows[index] + (1 - known) * share[index] for index in share}
-        product = np.prod(list(blends.values()), axis=0)
-        for index, blend in blends.items():
-            gain = leaf.value * (follows[index] - share[index]) * (weights[:, None] / 2 * product / blend).sum(axis=0)
-            contributions[index] = contributions.get(index, 0.0) + gain
+        margins += leaf.value * math.prod(follows.values())
+        if explaining:
+            for index, part in _shapley_of_product(follows, share):
+                contributions[index] = contributions.get(index, 0.0) + leaf.value * part
     return _Table([numbers[test] for test in tests], margins, contributions)
+
+
+def _shapley_of_product(known: dict[int, np.ndarray], unknown: dict[int, float]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each input's Shapley value in a product that has one factor per input, which depends on whether it is known.
+
+    That value is the integral of a polynomial (Owen, 1972), which Gauss-Legendre quadrature gives exactly.
+    """
+    nodes, weights = _QUADRATURES[len(known) // 2]
+    blends = {index: nodes * known[index] + (1 - nodes) * unknown[index] for index in known}
+    product = weights * math.prod(blends.values())
+    for index, blend in blends.items():
+        yield index, (known[index] - unknown[index]) * (product / blend).sum(axis=0)

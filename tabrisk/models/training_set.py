@@ -1,5 +1,6 @@
 """Labelled rows together with the preprocessing that was fitted on them."""
 
+import math
 import threading
 from collections.abc import Sequence
 
@@ -27,6 +28,7 @@ class TrainingSet:
         self.examples, self.keys, self.preprocessor = examples, list(keys), preprocessor
         self.class_sizes = class_sizes(examples)
         self.size = sum(self.class_sizes.values())
+        self.log_odds = math.log(self.class_sizes[1] / self.class_sizes[0])
         self._vectors: dict[tuple[bool, Coding], DataFrame] = {}
         self._lock = threading.Lock()
 

@@ -5,7 +5,7 @@ import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from typing import TypeVar
 
 import pyarrow as pa
@@ -27,6 +27,7 @@ SESSION_DEFAULTS = {
     # The JVM never compiles larger methods than this, so wide rows run faster without whole-stage code generation.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -108,10 +109,12 @@ def use_all_cores(frame: DataFrame) -> DataFrame:
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]], workers: int = 8) -> list[Result]:
-    """Run independent Spark actions side by side and return their results in order."""
+    """Run independent Spark actions side by side and return their results in order; a failure starts no more."""
     with ThreadPoolExecutor(workers) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         try:
+            for future in as_completed(futures):
+                future.result()
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
