@@ -108,7 +108,8 @@ def _candidates(probes: DataFrame, postings: DataFrame, wanted: str) -> DataFram
     ]
     met = pairing_join(seeking, offered, ["term_id", "level"], spread_by="profile")
     promising = met.where(f"{wanted} AND weight * other_weight + {' + '.join(lanes)} >= needed")
-    return promising.select("profile", "other").repartition(parallelism(probes.sparkSession), "profile").distinct()
+    pair = ["profile", "other"]
+    return promising.select(*pair).repartition(parallelism(probes.sparkSession), *pair).distinct()
 
 
 def _similarities(pairs: DataFrame, vectors: DataFrame) -> DataFrame:

@@ -57,7 +57,11 @@ def pairing_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join on grouping ``keys``, where null is a value like any other."""
+    """Inner or left join on grouping ``keys``, where null is a value like any other.
+
+    It is meant for aggregated rows that meet one row per group. Adaptive execution measures the right side and
+    broadcasts it if it is small, and otherwise splits the skewed partitions of the left.
+    """
     renamed = {key: f"_right_{index}" for index, key in enumerate(keys)}
     same = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())

@@ -103,8 +103,11 @@ def publishing(spark: SparkSession, destination: str) -> Iterator[str]:
 
 def current(spark: SparkSession, location: str, what: str = "The input") -> str:
     """The folder that ``location`` publishes at present, or ``location`` itself if it holds plain files."""
-    pointer = child(require_input(spark, location, what), _POINTER)
-    return child(location, read_document(spark, pointer)["version"]) if exists(spark, pointer) else location
+    system, path = _locate(spark, require_input(spark, location, what))
+    pointer = child(location, _POINTER)
+    if system.getFileStatus(path).isDirectory() and exists(spark, pointer):
+        return child(location, read_document(spark, pointer)["version"])
+    return location
 
 
 def write_table(frame: DataFrame, folder: str) -> DataFrame:
