@@ -2,10 +2,12 @@
 
 from tabrisk.plans.shared_sql import LABELLED, rounded_ratio
 
+# Parquet statistics ignore NaN, and DuckDB skips a range test that they seem to settle, so NaN needs its own test.
 _SCORES = f"""{LABELLED},
 scores AS (
     SELECT model_name, fold, branch_id, probability AS p, is_bad_risk = 1 AS bad
-    FROM (SELECT DISTINCT * FROM score_log WHERE probability BETWEEN 0 AND 1) JOIN labelled USING (applicant_id))"""
+    FROM (SELECT DISTINCT * FROM score_log WHERE probability BETWEEN 0 AND 1 AND NOT isnan(probability))
+    JOIN labelled USING (applicant_id))"""
 
 
 def _confusion(flagged: str) -> str:

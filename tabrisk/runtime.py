@@ -27,7 +27,6 @@ SESSION_DEFAULTS = {
     # The JVM never compiles larger methods than this, so wide rows run faster without whole-stage code generation.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

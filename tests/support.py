@@ -1,6 +1,9 @@
 """Helpers for comparing results and for building small tables. All rows built here are made up for the tests."""
 
 import os
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -8,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tabrisk.credit import CREDIT_COLUMNS, MEASURES, PREDICTORS
 
@@ -32,9 +35,18 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_same_rows(frame: DataFrame, expected: duckdb.DuckDBPyRelation, tolerance: float = 1e-9) -> None:
+@contextmanager
+def running(request, spark: SparkSession, data_dir: str) -> Iterator[dict[Callable, Future]]:
+    """Start every selected ``query`` of a test module; small jobs mostly wait, so they are far quicker side by side."""
+    tests = [item for item in request.session.items if item.module is request.module and "query" in item.fixturenames]
+    queries = dict.fromkeys(item.callspec.params["query"] for item in tests)
+    with ThreadPoolExecutor(6) as pool:
+        yield {query: pool.submit(lambda each: each(spark, data_dir).toArrow(), query) for query in queries}
+
+
+def assert_same_rows(found: pa.Table, expected: duckdb.DuckDBPyRelation, tolerance: float = 1e-9) -> None:
     """Both have the same columns, types and rows in any order; doubles may differ by ``tolerance``."""
-    left, right = frame.toArrow(), expected.to_arrow_table()
+    left, right = found, expected.to_arrow_table()
     assert left.column_names == right.column_names
     assert left.num_rows == right.num_rows, f"{left.num_rows} rows, expected {right.num_rows}"
     scalars = [field for field in left.schema if not pa.types.is_nested(field.type)]

@@ -50,7 +50,7 @@ def test_results_are_whole_with_salting_and_without_broadcasts(
     monkeypatch.setattr(joins, "PAIRING_ROWS", 3)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     data_dir = data_with(**awkward_tables())
-    assert_same_rows(query(spark, data_dir), duck(data_dir).sql(statement))
+    assert_same_rows(query(spark, data_dir).toArrow(), duck(data_dir).sql(statement))
 
 
 @pytest.mark.parametrize("partitions", [1, 40])
