@@ -59,9 +59,9 @@ class SparkModel:
     @property
     def importances(self) -> dict[str, float]:
         shares = getattr(self.fitted, "featureImportances", None)
-        return {} if shares is None else dict(
-            zip(self.preprocessor.feature_names, shares.toArray().tolist(), strict=True)
-        )
+        if shares is None:
+            return {}
+        return dict(zip(self.preprocessor.feature_names, shares.toArray().tolist(), strict=True))
 
     def score(self, frame: DataFrame, leaf_column: str = "") -> DataFrame:
         """Add the probability of bad risk and, for a tree if asked, the number of the row's leaf."""

@@ -142,9 +142,7 @@ class Preprocessor:
 def _from_counts(counts: DataFrame, predictors: Predictors, fits: Sequence[int]) -> dict[int, Preprocessor]:
     """One preprocessor for each value of ``held_out`` in stored value counts."""
     keys = ["held_out", "feature"]
-    numbers = summarize(
-        counts.where("value IS NOT NULL").drop("code"), keys
-    ).select(*keys, "n", "mean", "median", "variance")
+    numbers = summarize(counts.where("value IS NOT NULL"), keys).select(*keys, "n", "mean", "median", "variance")
     summaries = {(row.held_out, row.feature): row for row in numbers.collect()}
     gaps, codes = {}, {}
     for row in collect_bounded(counts.where("value IS NULL"), MAX_VOCABULARY * len(fits), "The vocabulary"):

@@ -123,9 +123,8 @@ def _similarities(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
 def _lists_per_text(texts: DataFrame, profiles: Profiles, pairs: DataFrame, count: int) -> DataFrame:
     """From similar profiles to each text's list. A profile's shortlist has one spare entry, as it may name the text."""
     spare = count + 1
-    firsts = top_per_group(
-        profiles.members, ["profile"], ["id"], spare
-    ).selectExpr("profile AS other", "id AS match_id")
+    members = profiles.members.selectExpr("profile AS other", "id AS match_id")
+    firsts = top_per_group(members, ["other"], ["match_id"], spare).drop("place")
     ranked = pairs.withColumn("rank", -F.round("similarity", DIGITS)).where("rank < 0").join(firsts, "other")
     shortlists = (
         top_per_group(ranked, ["profile"], ["rank", "match_id"], spare)

@@ -100,9 +100,8 @@ def carry_values(frame: DataFrame, order: str, columns: Sequence[str], backward:
         *[outermost(name, F.when(F.col(name).isNotNull(), F.col(order))).alias(name) for name in columns]
     )
     markers = carried(edges, _running([], [direction(_SLICE)], until=-1))
-    return carried(
-        *_behind_markers(sliced, markers, [_SLICE], [direction(order)])
-    ).where(_IS_DATA).drop(_SLICE, _IS_DATA)
+    combined, running = _behind_markers(sliced, markers, [_SLICE], [direction(order)])
+    return carried(combined, running).where(_IS_DATA).drop(_SLICE, _IS_DATA)
 
 
 def top_rows(frame: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:

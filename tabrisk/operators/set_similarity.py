@@ -28,9 +28,8 @@ def hamming_pairs(frame: DataFrame, column: str, max_distance: int, matching_str
     signed = values.selectExpr("*", "split(value, '') AS letters").selectExpr("value", "rows", *dealt)
     signed = materialize(signed.selectExpr("value", "rows", f"array({signatures}) AS signatures"))
     left, right = (
-        signed.selectExpr(
-            f"value AS value_{side}", f"rows AS rows_{side}", "explode(signatures) AS signature"
-        ) for side in "ab"
+        signed.selectExpr(f"value AS value_{side}", f"rows AS rows_{side}", "explode(signatures) AS signature")
+        for side in "ab"
     )
     met = pairing_join(left, right, ["signature"], spread_by="value_a").where("value_a < value_b")
     distance = "size(array_remove(zip_with(split(value_a, ''), split(value_b, ''), (a, b) -> a = b), true))"
@@ -49,9 +48,8 @@ def jaccard_pairs(frame: DataFrame, key: str, text: str, threshold: Fraction) ->
     top, bottom = threshold.numerator, threshold.denominator
 
     postings = sets.selectExpr("profile", "size", "size(terms) AS listed", "posexplode(terms) AS (at, term_id)")
-    rarest = postings.selectExpr(
-        "profile", "size", "term_id", "listed - at AS rest"
-    ).where(f"rest * {bottom} >= size * {top}")
+    remaining = postings.selectExpr("profile", "size", "term_id", "listed - at AS rest")
+    rarest = remaining.where(f"rest * {bottom} >= size * {top}")
     met = pairing_join(rarest, as_other(rarest, "term_id"), ["term_id"], spread_by="profile")
     possible = met.where(f"profile < other AND least(rest, other_rest) * {top + bottom} >= (size + other_size) * {top}")
     candidates = possible.select("profile", "other").union(profiles.self_pairs()).distinct()

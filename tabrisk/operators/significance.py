@@ -58,7 +58,8 @@ def binomial_likelihood(frame: DataFrame, event: Column, by: Sequence[str], rate
     counts = frame.groupBy(*by).agg(F.count("*").alias("n"), F.count_if(event).alias("events"))
     logged = counts.withColumn("log_probability", binomial_log_mass(F.col("events"), F.col("n"), rate))
     return logged.select(
-        *counts.columns, F.lit(float(rate)).alias("rate"), F.exp(
-            "log_probability"
-        ).alias("probability"), "log_probability"
+        *counts.columns,
+        F.lit(float(rate)).alias("rate"),
+        F.exp("log_probability").alias("probability"),
+        "log_probability",
     )

@@ -98,9 +98,8 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete bills on their two principal components."""
-    return principal_components(
-        read_table(spark, data_dir, "bills"), BILL_NUMBERS
-    ).select(ORDER, "pc1", "pc2", *_RATIOS)
+    bills = read_table(spark, data_dir, "bills")
+    return principal_components(bills, BILL_NUMBERS).select(ORDER, "pc1", "pc2", *_RATIOS)
 
 
 def lda_projection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,7 +144,7 @@ def report_quality(
     errors = lines_verdict(unsound)
     if strict:
         errors.enforce()
-    quarantine(unsound.where(~raw_text.is_parsed()), output_dir, strict=False)
+    quarantine(unsound.where(~raw_text.is_parsed()), output_dir, "quality")
     records = raw_text.parsed_records(use_all_cores(lines))
     figures = materialize(quality_figures(records, unsound.where(raw_text.is_parsed()).count()))
     duplicates = int(figures.where("section = 'overview' AND item = 'duplicate_rows'").first().figure)
@@ -157,7 +157,8 @@ def report_exploration(
     spark: SparkSession, raw_path: str, data_dir: str, output_dir: str, *, strict: bool = False
 ) -> DataFrame:
     """Explore all sound lines and publish ``eda_report``; with ``strict``, stop first if a line is not sound."""
-    records, rejected = admit_sound_records(spark, raw_path, read_codebook(spark, data_dir), output_dir, strict)
+    codebook = read_codebook(spark, data_dir)
+    records, rejected = admit_sound_records(spark, raw_path, codebook, output_dir, "eda", strict)
     figures = materialize(exploratory_figures(records))
     rounded = F.expr("IF(section = 'correlation', round(figure, 4), round(figure, 2))")
     _publish_report(figures, rounded, lines_verdict(rejected), child(output_dir, "eda_report"))

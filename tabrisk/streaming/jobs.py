@@ -4,6 +4,10 @@ Rows count however late they come, so no job sets a watermark. State is one entr
 Spark's RocksDB state store.
 """
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +30,16 @@ def ingest_lines(lines: DataFrame, codebook: Codebook, output_dir: str, every: s
     ]
 
 
+def _once_each(deliveries: DataFrame) -> DataFrame:
+    """Each submission once. A stream shuffles before it deduplicates, so a flood of copies is thinned first."""
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["submission_id"], return_index=True)[1])
+
+    return first_deliveries(deliveries.mapInArrow(thin, deliveries.schema))
+
+
 def _scored_forms(submissions: DataFrame, rules: FormRules, model: Bundle) -> DataFrame:
     """Every delivery with whether it is ``accepted`` and, if so, its probability.
 
@@ -40,11 +54,11 @@ def answer_forms(
     submissions: DataFrame, rules: FormRules, model: Bundle, output_dir: str, every: str | None = None
 ) -> list[Output]:
     """Append one row per submission to ``answers``, and each invalid form with its messages to ``quarantine``."""
-    verdicts = with_verdict(first_deliveries(_scored_forms(submissions, rules, model)), model.threshold)
+    verdicts = with_verdict(_once_each(_scored_forms(submissions, rules, model)), model.threshold)
     answers = verdicts.select("submission_id", "accepted", PROBABILITY, "predicted_class", "risk_score", "risk_band")
     return [
         append_to(answers, child(output_dir, "answers"), every),
-        append_to(first_deliveries(rules.rejected(submissions)), child(output_dir, "quarantine"), every),
+        append_to(_once_each(rules.rejected(submissions)), child(output_dir, "quarantine"), every),
     ]
 
 
@@ -65,7 +79,7 @@ def count_daily_bands(
     submissions: DataFrame, rules: FormRules, model: Bundle, output_dir: str, every: str | None = None
 ) -> list[Output]:
     """Keep ``daily_bands`` at the number of forms per day that were rejected or fell into each band."""
-    outcomes = with_band(first_deliveries(_scored_forms(submissions, rules, model))).selectExpr(
+    outcomes = with_band(_once_each(_scored_forms(submissions, rules, model))).selectExpr(
         "date(submitted_at) AS submitted_on", "IF(accepted, risk_band, 'REJECTED') AS outcome", PROBABILITY
     )
     keys = ["submitted_on", "outcome"]

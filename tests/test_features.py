@@ -48,9 +48,8 @@ def test_the_split_depends_on_the_seed_alone(spark, setting):
 def test_folds_are_balanced_within_classes_and_overall(spark, good, bad):
     rows = sampling.stratified_folds(_classes(spark, good, bad), ["id"]).collect()
     for labels in ([0], [1], [0, 1]):
-        assert np.ptp(
-            [sum(row.fold == fold and row.is_bad_risk in labels for row in rows) for fold in range(1, 6)]
-        ) <= 1
+        sizes = [sum(row.fold == fold and row.is_bad_risk in labels for row in rows) for fold in range(1, 6)]
+        assert max(sizes) - min(sizes) <= 1
 
 
 def test_training_data_is_guarded(spark, small):
@@ -155,9 +154,8 @@ def test_least_squares_matches_numpy(spark, small):
 
 def test_least_squares_on_square_correlated_and_singular_systems(spark, table):
     square = table([(1, 1, 0, 4), (1, 0, 1, 5), (0, 1, 1, 6)], "a int, b int, c int, y int")
-    assert regression.least_squares(
-        square, "y", "abc", intercept=False
-    ).weights == pytest.approx({"a": 1.5, "b": 2.5, "c": 3.5})
+    solved = regression.least_squares(square, "y", "abc", intercept=False)
+    assert solved.weights == pytest.approx({"a": 1.5, "b": 2.5, "c": 3.5})
     rows = spark.range(5000).selectExpr(
         "1000000000 + 1000 * id AS a", "a + id % 2 AS b", "a + b AS c", "3 * a - 2 * b AS y"
     )

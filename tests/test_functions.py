@@ -35,9 +35,8 @@ def test_letter_cases_use_full_unicode_mappings(apply):
 
 @pytest.mark.parametrize("start, stop", [(0, 5), (2, 5), (-10, -4), (3, -1), (5, 2)])
 def test_slices_follow_python(apply, start, stop):
-    assert apply(
-        lambda name: text.text_slice(name, start, stop), NAMES, "name string"
-    ) == [n[start:stop] for n in NAMES]
+    slices = apply(lambda name: text.text_slice(name, start, stop), NAMES, "name string")
+    assert slices == [name[start:stop] for name in NAMES]
 
 
 def test_padding_never_shortens(apply):
@@ -91,9 +90,8 @@ def test_student_tail_is_accurate_from_one_to_a_trillion_degrees_of_freedom(appl
         (t, freedom) for t in (0.0, 1e-3, -0.7, 1.7, 1.8, 5.0, 30.0) for freedom in (1, 2, 8, 999, 10**5, 10**8, 10**12)
     ]
     expected = [_student_tail_by_integration(*row) for row in rows]
-    assert apply(
-        probability.student_two_sided, rows, "t double, freedom bigint"
-    ) == pytest.approx(expected, rel=1e-8, abs=0)
+    tails = apply(probability.student_two_sided, rows, "t double, freedom bigint")
+    assert tails == pytest.approx(expected, rel=1e-8, abs=0)
     assert apply(probability.student_two_sided, [(None, 3), (1.0, 0)], "t double, freedom bigint") == [None, None]
 
 

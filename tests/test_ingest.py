@@ -61,11 +61,8 @@ def test_only_verified_files_are_published_and_a_rerun_keeps_them(spark, acquire
     assert {path.name for path in (tmp_path / "out").iterdir()} == {"1.data", "_audit"}
     assert (tmp_path / "out" / "1.data").read_bytes() == _content(ODD_LINES)
     (entry,) = _json_rows(f"{current(spark, str(tmp_path / 'out' / '_audit'))}/manifest")
-    assert (
-        entry["source_url"],
-        entry["sha256"],
-        entry["byte_count"],
-    ) == ("sender", first[1].sha256, first[1].byte_count)
+    assert entry["source_url"] == "sender"
+    assert (entry["sha256"], entry["byte_count"]) == (first[1].sha256, first[1].byte_count)
 
 
 def test_a_corrupted_copy_is_reported_and_force_repairs_it(acquire, tmp_path):
@@ -86,7 +83,8 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, raw_folde
 
 def test_loaded_quarantined_and_blank_lines_add_up(spark, raw_folder, tmp_path):
     loaded = ingest.load_credit_files(spark, raw_folder({1: ODD_LINES}), str(tmp_path / "out"))
-    reasons = {row.line: row.reason for row in read_parquet(spark, str(tmp_path / "out" / "quarantine")).collect()}
+    quarantined = read_parquet(spark, str(tmp_path / "out" / "quarantine" / "load"))
+    reasons = {row.line: row.reason for row in quarantined.collect()}
     assert loaded.count() + len(reasons) + 2 == len(ODD_LINES)
     assert reasons["A11 6 A34"] == "expected 21 fields, found 3"
     assert reasons[line(age_years="na")] == "a numeric field is not a number"

@@ -133,9 +133,8 @@ def test_the_explanation_report_is_written_and_replaced(spark, small, tmp_path):
     for _ in range(2):
         examples = scoring.report_explanations(spark, f"{small}/raw_lines.parquet", small, small, str(tmp_path))
     report = json.loads((tmp_path / scoring.EXPLANATION_FILE).read_text())
-    assert len(report["predictor_ranking"]) == 15 and [
-        band["name"] for band in report["bands"]
-    ] == ["LOW", "MODERATE", "HIGH"]
+    assert len(report["predictor_ranking"]) == 15
+    assert [band["name"] for band in report["bands"]] == ["LOW", "MODERATE", "HIGH"]
     for example in report["examples"]:
         names = [factor["input_name"] for factor in example["risk_factors"]]
         assert names == by_key(examples, "risk_band")[example["risk_band"]].top_risk_factors

@@ -45,14 +45,8 @@ def test_gaps_stay_where_there_is_nothing_to_fill_them_with(degenerate):
 def test_midpoint_and_interpolated_quartiles_differ(table):
     values = table([(value,) for value in (10, 12, 15, 18, 20, 22, 25, 28, 30, 100)], "v bigint")
     box, midpoint = statistics.describe(values, ["v"]).first(), statistics.midpoint_outliers(values, ["v"]).first()
-    assert (
-        box.q1,
-        box.median,
-        box.q3,
-        box.whisker_low,
-        box.whisker_high,
-        box.outliers,
-    ) == (15.75, 21, 27.25, 10, 30, 1)
+    assert (box.q1, box.median, box.q3) == (15.75, 21, 27.25)
+    assert (box.whisker_low, box.whisker_high, box.outliers) == (10, 30, 1)
     assert (midpoint.q1, midpoint.q3, midpoint.low_outliers, midpoint.high_outliers) == (16.5, 26.5, 0, 1)
 
 
@@ -153,10 +147,8 @@ def test_a_sharded_bootstrap_is_right_and_ignores_the_layout(spark):
     rows = spark.range(10_001).selectExpr("IF(id = 0, 'lone', 'large') AS g", "1e6 + id AS v")
     found = by_key(bootstrap_means(rows, "v", "g"), "g")
     assert found["lone"][1:] == (1, 1e6, 1e6, 1e6)
-    assert [
-        found["large"].ci_low,
-        found["large"].ci_high,
-    ] == pytest.approx(1_005_000.5 + np.array([-56.6, 56.6]), abs=10)
+    interval = [found["large"].ci_low, found["large"].ci_high]
+    assert interval == pytest.approx(1_005_000.5 + np.array([-56.6, 56.6]), abs=10)
     assert by_key(bootstrap_means(rows.repartition(5), "v", "g"), "g") == found
 
 
@@ -176,9 +168,8 @@ def test_the_joint_density_is_close_to_the_exact_one(spark, small):
     points = points[np.isfinite(points).all(axis=1)]
     kernel = np.cov(points.T) * len(points) ** (-1 / 3)
     gaps = grid[["x", "y"]].to_numpy()[:, None] - points
-    exact = np.exp(
-        -(gaps @ np.linalg.inv(kernel) * gaps).sum(axis=2) / 2
-    ).mean(axis=1) / (math.tau * np.linalg.det(kernel) ** 0.5)
+    squares = (gaps @ np.linalg.inv(kernel) * gaps).sum(axis=2)
+    exact = np.exp(-squares / 2).mean(axis=1) / (math.tau * np.linalg.det(kernel) ** 0.5)
     assert len(grid) == 200 * 200 and grid.density.min() >= 0
     assert np.abs(grid.density - exact).max() <= 0.001 * exact.max()
     assert grid[["x", "y"]].max().to_numpy() == pytest.approx(points.max(axis=0) + 3 * np.sqrt(np.diag(kernel)))
