@@ -14,6 +14,7 @@ from tabrisk.plans import (
     features,
     forms,
     ingest,
+    lifecycle,
     portfolio,
     quality,
     reports,
@@ -30,6 +31,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "load": ingest.load_credit_files,
     "validate": ingest.validate_files,
     "export": ingest.export_analytics,
+    "risk-report": ingest.report_delivered_risk,
     "quality-report": reports.report_quality,
     "eda-report": reports.report_exploration,
     "dictionary": quality.publish_dictionary,
@@ -38,6 +40,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "prepare": features.prepare_features,
     "tune": training.tune_models,
     "train": training.train_model,
+    "train-and-assess": lifecycle.train_and_assess,
+    "train-and-explain": lifecycle.train_and_explain,
+    "log-scores": lifecycle.log_candidate_scores,
     "performance-report": evaluation.report_performance,
     "score": scoring.score_applicants,
     "explain": scoring.report_explanations,

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 _STRING_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
 
 
-def constant(value: Sequence | Mapping, data_type: str) -> Column:
-    """A list or dict as one literal of ``data_type``, so that the plan stays small however many entries it has."""
+def constant(value: Sequence, data_type: str) -> Column:
+    """A list as one literal of ``data_type``, so that the plan stays small however many entries it has."""
     return F.expr(sql_constant(value, data_type))
 
 
 def lookup(mapping: Mapping[str, object], key: Column, value_type: str = "string") -> Column:
     """The entry of a small dict for ``key``, null if there is none."""
-    return F.try_element_at(constant(dict(mapping), f"map<string,{value_type}>"), key)
+    return F.try_element_at(F.expr(sql_map(mapping, value_type)), key)
 
 
 def sql_name(name: str) -> str:
@@ -29,9 +29,15 @@ def sql_text(value: str) -> str:
     return "'" + value.translate(_STRING_ESCAPES) + "'"
 
 
-def sql_constant(value: Sequence | Mapping, data_type: str) -> str:
-    """SQL for :func:`constant`; Spark folds it into a literal while planning."""
-    return f"from_json({sql_text(json.dumps(value))}, {sql_text(data_type)})"
+def sql_constant(value: Sequence, data_type: str) -> str:
+    """SQL for :func:`constant`. Spark folds it into a literal while planning, and fails if it is not of that type."""
+    return f"from_json({sql_text(json.dumps(value))}, {sql_text(data_type)}, map('mode', 'FAILFAST'))"
+
+
+def sql_map(mapping: Mapping[str, object], value_type: str) -> str:
+    """SQL for a constant map. Its keys travel as JSON values, because the parser limits the length of JSON keys."""
+    keys, values = list(mapping), list(mapping.values())
+    return f"map_from_arrays({sql_constant(keys, 'array<string>')}, {sql_constant(values, f'array<{value_type}>')})"
 
 
 def sql_let(name: str, value: str, body: str) -> str:

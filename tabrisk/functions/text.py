@@ -15,7 +15,7 @@ UNPADDED = f"(?s){VISIBLE}(?:.*{VISIBLE})?"
 # The English words that are dropped from token lists unless the caller names others.
 STOP_WORDS = tuple("a an and are as at be by for from in is it its of on or that the this to was with".split())
 
-_CASE_METHODS = ("lower", "upper", "casefold", "capitalize", "title", "swapcase")
+_CASE_METHODS = ("casefold", "capitalize", "title", "swapcase")
 _CASE_TESTS = ("islower", "isupper")
 
 
@@ -36,7 +36,7 @@ def letter_cases(text: Column) -> Column:
         methods = values.astype("string[python]").str
         return pd.DataFrame({name: getattr(methods, name)() for name in _CASE_METHODS + _CASE_TESTS})
 
-    return convert(text)
+    return convert(text).withField("lower", F.lower(text)).withField("upper", F.upper(text))
 
 
 def text_slice(text: Column, start: int, stop: int) -> Column:

@@ -1,7 +1,7 @@
 """Stored models.
 
 Training publishes a *bundle*; a model may also be deployed as the tables ``saved_model`` and ``tree_nodes``. Both load
-as a :class:`Bundle`, and both are refused if incomplete, unsafe or at odds with their metadata.
+as a :class:`Bundle`, and both are refused if incomplete, unsafe, at odds with their metadata or stale.
 """
 
 import json
@@ -15,17 +15,17 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from tabrisk.credit import BAD, GOOD, refuse_leaked, require_columns
 from tabrisk.errors import InputError, ModelError
 from tabrisk.models.classifiers import RiskModel, SparkModel
-from tabrisk.models.ensemble import Node, TreeEnsemble
+from tabrisk.models.ensemble import MAX_NODES, Node, TreeEnsemble
+from tabrisk.models.forest import StoredForest
 from tabrisk.models.logistic import LinearModel
 from tabrisk.models.preprocessing import Preprocessor
 from tabrisk.runtime import collect_bounded
-from tabrisk.sources.storage import child, current, exists, publishing, read_document, write_document
+from tabrisk.sources.storage import child, current, exists, is_superseded, publishing, read_document, write_document
 from tabrisk.sources.tables import read_table
 
 BUNDLE_FILE = "bundle.json"
 METADATA_FILE = "metadata.json"
 CLASSIFIER_FOLDER = "classifier"
-MAX_NODES = 200_000
 
 TARGET_MAPPING = {"good": {"credit_risk": GOOD, "class": 0}, "bad": {"credit_risk": BAD, "class": 1}}
 
@@ -49,26 +49,38 @@ class Bundle:
 
     def save(self, spark: SparkSession, destination: str) -> None:
         """Replace the model at ``destination``, together with its metadata, in one step."""
+        with publishing(spark, destination) as folder:
+            self.write(spark, folder)
+
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Put the model's files into a folder that is about to be published, perhaps with more."""
         shared = {"features": self.features, "target_mapping": TARGET_MAPPING}
         shared["input_checksum"] = self.metadata.get("input_checksum")
         bundle = {"model_name": self.name, "threshold": self.threshold, "classes": [0, 1], **shared}
         metadata = {"trained_at_utc": datetime.now(UTC).isoformat(timespec="seconds"), **self.metadata}
         metadata |= {"final_model_name": self.name, "selected_threshold": self.threshold, **shared}
-        with publishing(spark, destination) as folder:
-            write_document(spark, child(folder, BUNDLE_FILE), {**bundle, "model": _store(self.model, folder)})
-            write_document(spark, child(folder, METADATA_FILE), metadata)
+        write_document(spark, child(folder, BUNDLE_FILE), {**bundle, "model": _store(self.model, folder)})
+        write_document(spark, child(folder, METADATA_FILE), metadata)
+
+
+def model_folder(spark: SparkSession, location: str) -> str:
+    """The folder with the files of the model at ``location``; a version that is no longer published is refused."""
+    folder = current(spark, location, "The model")
+    if is_superseded(spark, folder):
+        raise ModelError(f"The model in {folder} is stale: its location publishes another")
+    return folder
 
 
 def load_model(spark: SparkSession, location: str) -> Bundle:
     """The model at ``location``, from its files alone."""
-    folder = current(spark, location, "The model")
+    folder = model_folder(spark, location)
     read = _read_bundle if exists(spark, child(folder, BUNDLE_FILE)) else _read_tables
     return _checked(*read(spark, folder))
 
 
 def load_metadata(spark: SparkSession, location: str) -> dict:
     """Only the metadata of the model at ``location``."""
-    folder = current(spark, location, "The model")
+    folder = model_folder(spark, location)
     if exists(spark, child(folder, BUNDLE_FILE)):
         return read_document(spark, child(folder, METADATA_FILE), "The model metadata")
     return _read_model_row(spark, folder)[1]
@@ -86,25 +98,30 @@ def _checked(bundle: Bundle, classes: Iterable[int]) -> Bundle:
 
 
 def _store(model: RiskModel, folder: str) -> dict:
-    """The model as a document. A Spark ML model goes into a folder of its own, in Spark's format."""
+    """The model as a document. The trees of a forest, or a Spark ML model, go into a folder of their own."""
     if isinstance(model, TreeEnsemble):
         return {"kind": "trees", **asdict(model)}
     preprocessor = model.preprocessor.as_document()
     if isinstance(model, LinearModel):
         return {"kind": "linear", "intercept": model.intercept, "weights": model.weights, "preprocessor": preprocessor}
+    if isinstance(model, StoredForest):
+        model.copy_to(child(folder, CLASSIFIER_FOLDER))
+        return {"kind": "forest", "edges": model.edges, "trees": model.trees, "preprocessor": preprocessor}
     PipelineModel([model.fitted]).save(child(folder, CLASSIFIER_FOLDER))
     return {"kind": "spark_ml", "preprocessor": preprocessor}
 
 
 def _restore(spark: SparkSession, document: dict, folder: str) -> RiskModel:
     if document["kind"] == "trees":
-        nodes = [Node(*node) for node in document["nodes"]]
-        return TreeEnsemble(document["base_margin"], document["fill_values"], nodes, document["importances"])
+        entries = {name: document[name] for name in ("base_margin", "fill_values", "importances", "unit")}
+        return TreeEnsemble(nodes=[Node(*node) for node in document["nodes"]], **entries)
     preprocessor = Preprocessor.from_document(document["preprocessor"])
     if document["kind"] == "linear":
         return LinearModel(preprocessor, document["intercept"], document["weights"])
     if not exists(spark, child(folder, CLASSIFIER_FOLDER)):
         raise ModelError(f"The model bundle lacks: {CLASSIFIER_FOLDER}")
+    if document["kind"] == "forest":
+        return StoredForest(preprocessor, document["edges"], document["trees"], child(folder, CLASSIFIER_FOLDER))
     return SparkModel(preprocessor, PipelineModel.load(child(folder, CLASSIFIER_FOLDER)).stages[0])
 
 

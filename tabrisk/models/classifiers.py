@@ -1,25 +1,20 @@
-"""What learners and models have in common, and the learners that are plain Spark ML estimators."""
+"""What learners and models have in common, and the learner that wraps any Spark ML classifier."""
 
-import math
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 from typing import Protocol
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.credit import LABEL, PROBABILITY
+from tabrisk.errors import ModelError
+from tabrisk.models.additive import AdditiveModel
 from tabrisk.models.preprocessing import Preprocessor
-from tabrisk.models.training_set import BALANCING_WEIGHT, FEATURES, TrainingSet, vectorised
-from tabrisk.operators.sampling import SEED
-
-# Spark ML grows no deeper trees than this.
-MAX_DEPTH = 30
-MAX_GROVE_NODES = 1_600_000
+from tabrisk.models.training_set import FEATURES, TrainingSet, vectorised
 
 
 class RiskModel(Protocol):
@@ -32,6 +27,9 @@ class RiskModel(Protocol):
     def score(self, frame: DataFrame) -> DataFrame:
         """Add the probability of bad risk."""
 
+    def explainer(self) -> AdditiveModel:
+        """The same model as a sum of contributions; raises a ``ModelError`` that says why if there is none."""
+
 
 class Learner(Protocol):
     """A family of models with one choice of its settings."""
@@ -43,12 +41,18 @@ class Learner(Protocol):
         """The model of these rows."""
 
 
+def settings_of(learner: Learner, unless_default: Sequence[str] = ()) -> dict:
+    """The fields of a learner, without those of ``unless_default`` that were left alone."""
+    usual = {name: getattr(type(learner), name) for name in unless_default}
+    return {name: value for name, value in asdict(learner).items() if name not in usual or value != usual[name]}
+
+
 @dataclass(frozen=True)
 class SparkModel:
-    """Any fitted Spark ML model that gives a probability of class 1, or predicts that probability directly."""
+    """Any fitted Spark ML model that gives a probability of class 1."""
 
     preprocessor: Preprocessor
-    fitted: Model
+    fitted: ProbabilisticClassificationModel
 
     importance_type = "impurity_importance"
 
@@ -63,92 +67,15 @@ class SparkModel:
             return {}
         return dict(zip(self.preprocessor.feature_names, shares.toArray().tolist(), strict=True))
 
-    def score(self, frame: DataFrame, leaf_column: str = "") -> DataFrame:
-        """Add the probability of bad risk and, for a tree if asked, the number of the row's leaf."""
-        if isinstance(self.fitted, ProbabilisticClassificationModel):
-            outputs = {"predictionCol": "", "rawPredictionCol": "", "probabilityCol": "_output"}
-            probability = vector_to_array(F.col("_output"))[1]
-        else:
-            outputs = {"predictionCol": "_output"}
-            probability = F.expr("least(greatest(_output, 0), 1)")
-        if leaf_column:
-            outputs["leafCol"] = leaf_column
+    def score(self, frame: DataFrame) -> DataFrame:
+        """Add the probability of bad risk."""
+        outputs = {"predictionCol": "", "rawPredictionCol": "", "probabilityCol": "_output"}
         parameters = {self.fitted.getParam(name): column for name, column in outputs.items()}
         scored = self.fitted.transform(vectorised(frame, self.preprocessor), parameters)
-        return scored.withColumn(PROBABILITY, probability).drop(FEATURES, "_output")
-
-
-def _fit(estimator: Estimator, training: TrainingSet, scaled: bool = False) -> SparkModel:
-    fitted = estimator.setFeaturesCol(FEATURES).setLabelCol(LABEL).fit(training.vectors(scaled))
-    return SparkModel(training.preprocessor if scaled else training.preprocessor.unscaled(), fitted)
+        return scored.withColumn(PROBABILITY, vector_to_array(F.col("_output"))[1]).drop(FEATURES, "_output")
 
-
-# Trees and forests are grown as regressions of the 0/1 outcome. Its variance is half the Gini impurity, so the splits
-# are the same and each leaf holds its bad share. Spark's classification trees would merge leaves that predict the same
-# class, which throws away most of the ranking among good risks.
-
-
-@dataclass(frozen=True)
-class Tree:
-    """The learner for one tree, split by Gini impurity."""
-
-    depth: int = 5
-
-    name = "decision_tree"
-
-    @property
-    def settings(self) -> dict:
-        return asdict(self)
-
-    def fit(self, training: TrainingSet) -> SparkModel:
-        return _fit(DecisionTreeRegressor(maxDepth=self.depth, seed=SEED), training)
-
-
-@dataclass(frozen=True)
-class Forest:
-    """The learner for Gini trees on resampled rows; ``features`` is how many are tried per node: a share, or 'sqrt'."""
-
-    trees: int = 300
-    depth: int | str = "unlimited"
-    min_leaf: int = 1
-    features: float | str = "sqrt"
-    class_weight: str = "none"
-    seed: int = SEED
-
-    name = "random_forest"
-
-    @property
-    def settings(self) -> dict:
-        return {name: value for name, value in asdict(self).items() if name != "seed"}
-
-    @property
-    def _levels(self) -> int:
-        return MAX_DEPTH if self.depth == "unlimited" else self.depth
-
-    def fit(self, training: TrainingSet) -> SparkModel:
-        estimator = RandomForestRegressor(
-            numTrees=self.trees,
-            maxDepth=self._levels,
-            minInstancesPerNode=self.min_leaf,
-            featureSubsetStrategy=str(self.features),
-            cacheNodeIds=self._levels > 5,
-            seed=self.seed,
-        )
-        if self.class_weight == "balanced":
-            estimator.setWeightCol(BALANCING_WEIGHT)
-        return _fit(estimator, training)
-
-    def groves(self, rows: int) -> list["Forest"]:
-        """Independent smaller forests that together make this one, each with a bounded number of nodes if possible.
-
-        Spark ML holds a forest on one machine, and deep trees grow with the table.
-        """
-        nodes_per_tree = 2 * min(2**self._levels, math.ceil(rows / self.min_leaf))
-        step = max(MAX_GROVE_NODES // nodes_per_tree, 1)
-        return [
-            replace(self, trees=min(step, self.trees - at), seed=self.seed + (at << 32))
-            for at in range(0, self.trees, step)
-        ]
+    def explainer(self) -> AdditiveModel:
+        raise ModelError(f"A {type(self.fitted).__name__} cannot be explained")
 
 
 @dataclass(frozen=True)
@@ -167,7 +94,8 @@ class SparkClassifier:
         return {parameter.name: value for parameter, value in self.estimator.extractParamMap().items()}
 
     def fit(self, training: TrainingSet) -> SparkModel:
-        return _fit(self.estimator.copy(), training, self.scaled)
+        fitted = self.estimator.copy().setFeaturesCol(FEATURES).setLabelCol(LABEL).fit(training.vectors(self.scaled))
+        return SparkModel(training.preprocessor if self.scaled else training.preprocessor.unscaled(), fitted)
 
 
 def top_features(model: RiskModel, count: int = 20) -> list[dict]:

@@ -1,44 +1,21 @@
-"""Boosted trees as a model that scores and explains.
+"""Trees whose leaf values add up, as a model that scores and explains."""
 
-The trees are broadcast as lookup tables, behind a size check. Scoring and explaining are then column expressions
-without any shuffle, so they work on streams too.
-"""
-
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tabrisk.credit import PROBABILITY, require_columns
-from tabrisk.errors import ModelError, SizeLimitError
-from tabrisk.functions.literals import sql_double, sql_name, sql_text
-from tabrisk.functions.vectors import as_lists, as_matrix
-from tabrisk.models.shapley import Leaf, LeafTables, Step, Test, expected_value, sigmoid, table_entries
-from tabrisk.runtime import broadcast_object
+from tabrisk.errors import ModelError
+from tabrisk.models.additive import LOG_ODDS, AdditiveModel, ModelInput
+from tabrisk.models.shapley import Leaf, LeafPaths, LeafTables, Step, Test, expected_value, table_entries
 
+# The most nodes that are read into one model, and the most numbers in the lookup tables that are broadcast for it.
+MAX_NODES = 250_000
 MAX_TABLE_ENTRIES = 100_000_000
 
-# Contributions no further from 0 than this are not reported as factors.
-NEGLIGIBLE = 1e-8
-
-_FACTORS = "array<struct<input:int, contribution:double, is_set:boolean>>"
-
-
-class ModelInput(NamedTuple):
-    """A measure's value or, with a ``code``, the indicator that a coded field has that code."""
-
-    feature: str
-    code: str | None = None
-
-    @property
-    def name(self) -> str:
-        return self.feature if self.code is None else f"{self.feature}_{self.code}"
-
 
 class Node(NamedTuple):
     """A leaf, or a node that tests the input ``feature`` and ``code``.
@@ -57,13 +34,14 @@ class Node(NamedTuple):
 
 
 @dataclass(frozen=True)
-class TreeEnsemble:
-    """Trees whose leaf values add up to log-odds, with a stand-in for each missing predictor."""
+class TreeEnsemble(AdditiveModel):
+    """Boosted trees add up to log-odds; a single tree or a forest adds up to the probability itself."""
 
     base_margin: float
     fill_values: Mapping[str, str]
     nodes: Sequence[Node]
     importances: Mapping[str, float] = field(default_factory=dict)
+    unit: str = LOG_ODDS
 
     importance_type = "impurity_importance"
 
@@ -72,10 +50,6 @@ class TreeEnsemble:
         if unlisted:
             raise ModelError(f"The trees test predictors that the model does not list: {', '.join(unlisted)}")
 
-    @property
-    def columns(self) -> list[str]:
-        return list(self.fill_values)
-
     @cached_property
     def inputs(self) -> list[ModelInput]:
         """The inputs that some node tests, by name."""
@@ -84,76 +58,30 @@ class TreeEnsemble:
 
     @property
     def base_value(self) -> float:
-        """The log-odds of an applicant about whom nothing is known."""
-        return self.base_margin + expected_value(list(self._leaves()))
-
-    def score(self, frame: DataFrame) -> DataFrame:
-        """Add the probability of bad risk."""
-
-        def probability(tables: LeafTables, inputs: np.ndarray) -> pa.Array:
-            return pa.array(sigmoid(tables.margins(inputs)))
-
-        return frame.withColumn(PROBABILITY, self._per_batch(frame, probability, "double", explaining=False))
-
-    def with_contributions(self, frame: DataFrame) -> DataFrame:
-        """Add ``contributions``: the exact Shapley value, in log-odds, of each of :attr:`inputs`."""
-
-        def contributions(tables: LeafTables, inputs: np.ndarray) -> pa.Array:
-            _, values = tables.explain(inputs)
-            return as_lists(values.T.ravel(), np.full(values.shape[1], len(values)))
-
-        return frame.withColumn("contributions", self._per_batch(frame, contributions, "array<double>"))
-
-    def with_factors(self, frame: DataFrame, count: int) -> DataFrame:
-        """Add the probability and the ``count`` inputs that raise it most and that lower it most, ties by name.
-
-        A factor has the index of its ``input``, its ``contribution`` and whether the input ``is_set``, that is, not 0.
-        """
-        names = [PROBABILITY, "risk_factors", "protective_factors"]
-
-        def explanation(tables: LeafTables, inputs: np.ndarray) -> pa.Array:
-            margins, values = tables.explain(inputs)
-            factors = [_strongest(values.T, inputs.T, sign, count) for sign in (1, -1)]
-            return pa.StructArray.from_arrays([sigmoid(margins), *factors], names)
-
-        schema = f"{names[0]} double, {names[1]} {_FACTORS}, {names[2]} {_FACTORS}"
-        explained = frame.withColumn("_explanation", self._per_batch(frame, explanation, schema))
-        return explained.withColumns({name: F.col("_explanation")[name] for name in names}).drop("_explanation")
-
-    def _per_batch(
-        self,
-        frame: DataFrame,
-        work: Callable[[LeafTables, np.ndarray], pa.Array],
-        result_type: str,
-        explaining: bool = True,
-    ) -> Column:
-        """``work`` applied to the model inputs of each Arrow batch.
-
-        A code travels as its position among the tested codes, which is far less to transfer than text or indicators.
-        """
-        require_columns(frame, self.columns)
-        codes = {name: [each.code for each in self.inputs if each.feature == name] for name in self.columns}
-        sources = [self.columns.index(each.feature) for each in self.inputs]
-        positions = np.array(
-            [0 if each.code is None else codes[each.feature].index(each.code) + 1 for each in self.inputs]
-        )
-        tables = broadcast_object(frame.sparkSession, self._tables(explaining))
-
-        @F.arrow_udf(result_type)
-        def apply_trees(rows: pa.Array) -> pa.Array:
-            values = np.ascontiguousarray(as_matrix(rows).T)[sources]
-            return work(tables.value, np.where(positions[:, None] > 0, values == positions[:, None], values))
-
-        numbers = [_as_number(name, fill, codes[name]) for name, fill in self.fill_values.items()]
-        return apply_trees(F.expr(f"array({', '.join(numbers)})"))
-
-    def _tables(self, explaining: bool) -> LeafTables:
-        leaves = list(self._leaves())
-        if table_entries(leaves) > MAX_TABLE_ENTRIES:
-            raise SizeLimitError("The trees are too many or too deep to be tabulated")
-        return LeafTables(leaves, self.base_margin, explaining)
-
-    def _leaves(self) -> Iterator[Leaf]:
+        """The margin of an applicant about whom nothing is known."""
+        return self.base_margin + expected_value(self._leaves)
+
+    def explainer(self) -> "TreeEnsemble":
+        """The model itself, unless its tables would be too large."""
+        if table_entries(self._leaves) > MAX_TABLE_ENTRIES:
+            raise ModelError("The trees are too many or too deep to be explained")
+        return self
+
+    def terms(self, explaining: bool) -> LeafTables | LeafPaths:
+        """Lookup tables; trees too deep for those can still be scored, path by path."""
+        if explaining or table_entries(self._leaves) <= MAX_TABLE_ENTRIES:
+            return LeafTables(self.explainer()._leaves, self.base_margin, explaining)
+        return LeafPaths(self._leaves, self.base_margin)
+
+    def with_leaf(self, frame: DataFrame, name: str, tree_id: int = 0) -> DataFrame:
+        """Add the number of the leaf that each row reaches in one tree."""
+        nodes = [node._replace(leaf_value=node.node_no) for node in self.nodes if node.tree_id == tree_id]
+        numbered = replace(self, base_margin=0.0, nodes=nodes)
+        leaf = numbered._per_row(frame, lambda terms, inputs: pa.array(terms.margins(inputs)), "double", False)
+        return frame.withColumn(name, leaf.cast("int"))
+
+    @cached_property
+    def _leaves(self) -> list[Leaf]:
         by_number = {(node.tree_id, node.node_no): node for node in self.nodes}
         indexes = {each: index for index, each in enumerate(self.inputs)}
 
@@ -171,24 +99,5 @@ class TreeEnsemble:
                 below = node_at(node.tree_id, 2 * node.node_no + exceeds)
                 yield from descend(below, (*path, Step(test, exceeds, below.cover / node.cover)))
 
-        for tree in sorted({node.tree_id for node in self.nodes}):
-            yield from descend(node_at(tree, 1), ())
-
-
-def _as_number(name: str, fill: str, tested: Sequence[str | None]) -> str:
-    """SQL for a filled predictor: a measure's value, or a code's position among the ``tested`` ones, else 0."""
-    if not tested:
-        return "0D"
-    if tested == [None]:
-        return f"coalesce(nanvl(double({sql_name(name)}), NULL), {sql_double(float(fill))})"
-    filled = f"coalesce({sql_name(name)}, {sql_text(fill)})"
-    return f"double(array_position(array({', '.join(map(sql_text, tested))}), {filled}))"
-
-
-def _strongest(contributions: np.ndarray, inputs: np.ndarray, sign: int, count: int) -> pa.ListArray:
-    """Per row, the inputs that push furthest in the direction ``sign``. Inputs are in name order, which breaks ties."""
-    order = np.argsort(-sign * contributions, axis=1, kind="stable")[:, :count]
-    values = np.take_along_axis(contributions, order, axis=1)
-    kept = sign * values > NEGLIGIBLE
-    fields = [order[kept].astype(np.int32), values[kept], np.take_along_axis(inputs, order, axis=1)[kept] != 0]
-    return as_lists(pa.StructArray.from_arrays(fields, ["input", "contribution", "is_set"]), kept.sum(axis=1))
+        trees = sorted({node.tree_id for node in self.nodes})
+        return [leaf for tree in trees for leaf in descend(node_at(tree, 1), ())]

@@ -7,6 +7,8 @@ unchanged.
 """
 
 from dataclasses import asdict, dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -14,13 +16,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.credit import LABEL, PROBABILITY
-from tabrisk.functions.literals import sql_constant, sql_double, sql_let
+from tabrisk.functions.literals import sql_constant, sql_double, sql_let, sql_map
+from tabrisk.models.additive import LOG_ODDS, AdditiveModel, ModelInput
 from tabrisk.models.preprocessing import CodedField, Preprocessor
 from tabrisk.models.training_set import BALANCING_WEIGHT, FEATURES, TrainingSet
 
 
+class _LinearTerms(NamedTuple):
+    """An input contributes its slope times its distance from its training mean."""
+
+    base_value: float
+    slopes: np.ndarray
+    means: np.ndarray
+
+    def margins(self, inputs: np.ndarray) -> np.ndarray:
+        return self.base_value - self.slopes @ self.means + (self.slopes[:, None] * inputs).cumsum(axis=0)[-1]
+
+    def explain(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self.margins(inputs), self.slopes[:, None] * (inputs - self.means[:, None])
+
+
 @dataclass(frozen=True)
-class LinearModel:
+class LinearModel(AdditiveModel):
     """An intercept and weights by feature name. It scores with a plain column expression, without feature vectors."""
 
     preprocessor: Preprocessor
@@ -28,10 +45,35 @@ class LinearModel:
     weights: dict[str, float]
 
     importance_type = "absolute_coefficient"
+    unit = LOG_ODDS
 
     @property
-    def columns(self) -> list[str]:
-        return self.preprocessor.columns
+    def fill_values(self) -> dict[str, str]:
+        return self.preprocessor.fill_values
+
+    @cached_property
+    def _lines(self) -> dict[ModelInput, tuple[float, float]]:
+        """Each input's weight per unit of its own scale, and its training mean."""
+        lines = {}
+        for measure in self.preprocessor.measures:
+            lines[ModelInput(measure.name)] = self.weights[measure.name] / measure.scale.unit, measure.scale.origin
+        for coded in self.preprocessor.coded:
+            for code, share in zip(coded.by_frequency, coded.shares, strict=True):
+                lines[ModelInput(coded.name, code)] = self.weights[f"{coded.name}_{code}"], share
+        return lines
+
+    @cached_property
+    def inputs(self) -> list[ModelInput]:
+        return sorted(self._lines, key=lambda each: each.name)
+
+    @property
+    def base_value(self) -> float:
+        """The log-odds at the training means, where every standardised measure is 0."""
+        indicators = (line for each, line in self._lines.items() if each.code is not None)
+        return self.intercept + sum(weight * share for weight, share in indicators)
+
+    def terms(self, explaining: bool) -> _LinearTerms:
+        return _LinearTerms(self.base_value, *np.array([self._lines[each] for each in self.inputs]).T)
 
     @property
     def importances(self) -> dict[str, float]:
@@ -43,7 +85,7 @@ class LinearModel:
         terms += [f"{sql_double(self.weights[each.name])} * {each.sql}" for each in self.preprocessor.measures]
         for coded in self.preprocessor.coded:
             weights = {code: self.weights[f"{coded.name}_{code}"] for code in coded.by_frequency}
-            terms.append(f"coalesce(try_element_at({sql_constant(weights, 'map<string,double>')}, {coded.sql}), 0)")
+            terms.append(f"coalesce(try_element_at({sql_map(weights, 'double')}, {coded.sql}), 0)")
         return self.preprocessor.inputs(frame).withColumn(PROBABILITY, F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))"))
 
 

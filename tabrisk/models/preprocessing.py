@@ -56,10 +56,14 @@ class Measure:
 
 @dataclass(frozen=True)
 class CodedField:
-    """A coded predictor and its training codes, from the commonest down; the commonest stands in for null."""
+    """A coded predictor and its training codes, from the commonest down; the commonest stands in for null.
+
+    ``shares`` are the means of their indicators over the training rows.
+    """
 
     name: str
     by_frequency: list[str]
+    shares: list[float]
 
     @property
     def fill(self) -> str:
@@ -122,6 +126,12 @@ class Preprocessor:
         """The predictors that are used."""
         return [each.name for each in (*self.measures, *self.coded)]
 
+    @property
+    def fill_values(self) -> dict[str, str]:
+        """What stands in for each missing predictor, as text."""
+        fills = {measure.name: repr(measure.fill).removesuffix(".0") for measure in self.measures}
+        return fills | {coded.name: coded.fill for coded in self.coded}
+
     @property
     def feature_names(self) -> list[str]:
         """The name of each feature, such as ``age_years`` or ``purpose_A43``."""
@@ -153,7 +163,7 @@ def _from_counts(counts: DataFrame, predictors: Predictors, fits: Sequence[int])
     return {
         fit: Preprocessor(
             [_measure(summaries[fit, n], gaps.get((fit, n), 0)) for n in predictors.measures if (fit, n) in summaries],
-            [_coded_field(name, codes[fit, name]) for name in predictors.coded if (fit, name) in codes],
+            [_coded_field(n, codes[fit, n], gaps.get((fit, n), 0)) for n in predictors.coded if (fit, n) in codes],
         )
         for fit in fits
     }
@@ -167,5 +177,6 @@ def _measure(seen: Row, gaps: int) -> Measure:
     return Measure(seen.feature, seen.median, Scale(seen.mean + shift * gaps / rows, math.sqrt(squares / rows) or 1.0))
 
 
-def _coded_field(name: str, counts: dict[str, int]) -> CodedField:
-    return CodedField(name, sorted(counts, key=lambda code: (-counts[code], code)))
+def _coded_field(name: str, counts: dict[str, int], gaps: int) -> CodedField:
+    codes, rows = sorted(counts, key=lambda code: (-counts[code], code)), sum(counts.values()) + gaps
+    return CodedField(name, codes, [(counts[code] + gaps * (code == codes[0])) / rows for code in codes])

@@ -53,6 +53,23 @@ def expected_value(leaves: Sequence[Leaf]) -> float:
     return sum(leaf.value * math.prod(step.share for step in leaf.path) for leaf in leaves)
 
 
+class LeafPaths(NamedTuple):
+    """Margins without tables, which is slower but works at any depth."""
+
+    leaves: Sequence[Leaf]
+    base_margin: float
+
+    def margins(self, inputs: np.ndarray) -> np.ndarray:
+        """The margin of each applicant."""
+        margins = np.full(inputs.shape[1], self.base_margin)
+        for leaf in self.leaves:
+            rows = np.arange(len(margins))
+            for (index, cut), exceeds, _ in leaf.path:
+                rows = rows[(inputs[index, rows] > cut) == exceeds]
+            margins[rows] += leaf.value
+        return margins
+
+
 class LeafTables:
     """The lookup tables of an ensemble. Batches have one row per model input and one column per applicant.
 
@@ -69,22 +86,19 @@ class LeafTables:
         self.base_value = base_margin + expected_value(leaves)
 
     def margins(self, inputs: np.ndarray) -> np.ndarray:
-        """The log-odds of each applicant."""
+        """The margin of each applicant."""
         margins = np.full(inputs.shape[1], self.base_margin)
         for table, case in self._cases(inputs):
             margins += table.margins.take(case)
         return margins
 
     def explain(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The margins and every input's contribution; fails unless these reproduce each margin and probability."""
+        """The margins, and every input's contribution to them."""
         margins, contributions = np.full(inputs.shape[1], self.base_margin), np.zeros(inputs.shape)
         for table, case in self._cases(inputs):
             margins += table.margins.take(case)
             for index, values in table.contributions.items():
                 contributions[index] += values.take(case)
-        rebuilt = self.base_value + contributions.sum(axis=0)
-        if not np.allclose([rebuilt, sigmoid(rebuilt)], [margins, sigmoid(margins)], rtol=1e-5, atol=1e-6):
-            raise ArithmeticError("Contributions do not add up to the model's margin")
         return margins, contributions
 
     def _cases(self, inputs: np.ndarray) -> Iterator[tuple[_Table, np.ndarray]]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.credit import LABEL, class_sizes
-from tabrisk.models.preprocessing import CREDIT_PREDICTORS, CodedField, Coding, Predictors, Preprocessor
+from tabrisk.models.preprocessing import ALL_ROWS, CREDIT_PREDICTORS, CodedField, Coding, Predictors, Preprocessor
 from tabrisk.runtime import materialize, stable_layout
 
 FEATURES = "_features"
@@ -22,12 +22,18 @@ def vectorised(frame: DataFrame, preprocessor: Preprocessor, coding: Coding = Co
 
 
 class TrainingSet:
-    """What any number of fits share. Both classes must occur."""
+    """What any number of fits share: the ``rows`` of a ``pool``, less any fold that is held out.
 
-    def __init__(self, examples: DataFrame, keys: Sequence[str], preprocessor: Preprocessor):
-        self.examples, self.keys, self.preprocessor = examples, list(keys), preprocessor
-        self.class_sizes = class_sizes(examples)
+    Both classes must occur.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], preprocessor: Preprocessor, held_out: int | None = None):
+        self.keys, self.preprocessor, self.held_out = list(keys), preprocessor, held_out or ALL_ROWS
+        self.pool = rows.withColumn("fold", F.lit(1)) if held_out is None else rows
+        self.examples = rows if held_out is None else rows.where(F.col("fold") != held_out)
+        self.class_sizes = class_sizes(self.examples)
         self.size = sum(self.class_sizes.values())
+        self.balancing_weights = tuple(self.size / (2 * self.class_sizes[label]) for label in (0, 1))
         self.log_odds = math.log(self.class_sizes[1] / self.class_sizes[0])
         self._vectors: dict[tuple[bool, Coding], DataFrame] = {}
         self._lock = threading.Lock()
@@ -42,7 +48,7 @@ class TrainingSet:
         with self._lock:
             if (scaled, coding) not in self._vectors:
                 preprocessor = self.preprocessor if scaled else self.preprocessor.unscaled()
-                good, bad = (self.size / (2 * self.class_sizes[label]) for label in (0, 1))
+                good, bad = self.balancing_weights
                 encoded = vectorised(stable_layout(self.examples, self.keys, self.size), preprocessor, coding)
                 weight = F.when(F.col(LABEL) == 1, bad).otherwise(good).alias(BALANCING_WEIGHT)
                 self._vectors[scaled, coding] = materialize(encoded.select(FEATURES, LABEL, weight))

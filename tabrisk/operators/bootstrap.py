@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.operators.cleaning import complete_rows
+from tabrisk.operators.joins import join_groups
 from tabrisk.runtime import materialize, parallelism
 
 SHARD_VALUES = 2_048
@@ -35,7 +36,8 @@ def bootstrap_means(
         F.expr("max(value) AS high"),
         F.expr(f"least(ceil(count(*) / {SHARD_VALUES}), {MAX_SHARDS}) AS shards"),
     )
-    sharded = counts.join(groups, "key").selectExpr("key", "pmod(xxhash64(value), shards) AS shard", "value", "count")
+    sized = join_groups(counts, groups.select("key", "shards"), ["key"])
+    sharded = sized.selectExpr("key", "pmod(xxhash64(value), shards) AS shard", "value", "count")
     sums = _resampled_sums(sharded, resamples, seed).select("key", F.posexplode("sums").alias("resample", "part"))
     totals = sums.groupBy("key", "resample").agg(F.sum("part").alias("total"))
     ends = totals.groupBy("key").agg(F.percentile("total", [(1 - level) / 2, (1 + level) / 2]).alias("ends"))

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.functions.probability import student_two_sided
+from tabrisk.operators.joins import lookup_join
 from tabrisk.operators.ordering import running_totals
 from tabrisk.operators.reshape import missing_as_null, name_pairs, stack_pairs
-from tabrisk.runtime import materialize
+from tabrisk.runtime import counted, materialize
 
 
 def pearson(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -41,14 +42,14 @@ def spearman_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     Rows collapse to joint value counts at once. Ranks are worked out on the margins of those counts and joined back.
     """
     pairs = list(combinations(sorted(columns), 2))
-    joint = materialize(stack_pairs(missing_as_null(frame), pairs).groupBy("pair", "x", "y").count())
+    joint, rows = counted(stack_pairs(missing_as_null(frame), pairs).groupBy("pair", "x", "y").count())
     sides = joint.selectExpr("pair", "count", "inline(array(('x' AS side, x AS value), ('y' AS side, y AS value)))")
     margins = materialize(sides.groupBy("pair", "side", "value").agg(F.sum("count").alias("n")))
     ranked = running_totals(margins, ["value"], ["n"], ["pair", "side"])
     ranks = materialize(ranked.selectExpr("pair", "side", "value", "n_through - (n + n_total) / 2 AS centred_rank"))
-    for side in "xy":
+    for side, other in ("xy", "yx"):
         of_side = ranks.where(F.col("side") == side).selectExpr("pair", f"value AS {side}", f"centred_rank AS r{side}")
-        joint = joint.join(of_side, ["pair", side])
+        joint = lookup_join(joint, of_side, ["pair", side], spread_by=other, fact_rows=rows)
     coefficient = "try_divide(sum(count * rx * ry), sqrt(sum(count * rx * rx) * sum(count * ry * ry)))"
     figures = joint.groupBy("pair").agg(F.sum("count").alias("n"), F.expr(f"{coefficient} AS rho"))
     defined = figures.withColumn("rho", F.expr("IF(n < 3, NULL, IF(abs(rho) > 1, sign(rho), rho))"))

@@ -6,6 +6,9 @@ only if that product still matters, which keeps common words out of the join wit
 
 A tighter test then runs inside the join, before any pair is shuffled. The terms after the meeting point are dealt into
 a few lanes, each summed up by its length and a bit mask of its terms; a lane counts only if the two masks overlap.
+
+With a fixed threshold, short texts do better still. Unless one term is heavy enough by itself, a similar pair shares
+two, so these texts meet at pairs of terms, which stay rare long after the single terms have become common.
 """
 
 from pyspark.sql import DataFrame
@@ -32,11 +35,18 @@ _LEVELS = 10
 # A first estimate of a text's best matches comes from this many of the heaviest postings of each of its terms.
 _SEEDS_PER_TERM = 5
 
+# Texts with up to this many terms that others have too meet at pairs of terms.
+_PAIRED_TERMS = 96
+
 
 def cosine_pairs(frame: DataFrame, key: str, text: str, threshold: float) -> DataFrame:
     """All pairs ``id_a`` < ``id_b`` whose ``similarity`` is at least the positive ``threshold``."""
     profiles, vectors, postings = _index(frame, key, text)
-    candidates = _candidates(postings.withColumn("needed", F.lit(threshold - _SLACK)), postings, "profile < other")
+    needed = threshold - _SLACK
+    probes = postings.where((F.col("terms") > _PAIRED_TERMS) | (F.col("weight") >= needed))
+    singly = _candidates(probes.withColumn("needed", F.lit(needed)), postings, "profile != other")
+    ordered = singly.select(F.least("profile", "other").alias("profile"), F.greatest("profile", "other").alias("other"))
+    candidates = ordered.union(_sharing_two_terms(postings.where(F.col("terms") <= _PAIRED_TERMS), needed)).distinct()
     pairs = _similarities(candidates.union(profiles.self_pairs()), vectors)
     return profiles.text_pairs(pairs.where(F.round("similarity", DIGITS) >= threshold))
 
@@ -62,14 +72,14 @@ def _index(frame: DataFrame, key: str, text: str) -> tuple[Profiles, DataFrame,
     spread = profiles.distinct.repartition(parallelism(frame.sparkSession), "profile")
     vectors = spread.select("profile", "entries", "private", raw.alias("raw")).withColumn("length", length)
 
-    terms = vectors.selectExpr("profile", "length", "inline(arrays_zip(entries, raw))")
-    weights = terms.selectExpr("profile", "entries.df", "entries.term_id", "raw / length AS weight")
+    terms = vectors.selectExpr("profile", "length", "size(entries) AS terms", "inline(arrays_zip(entries, raw))")
+    weights = terms.selectExpr("profile", "terms", "entries.df", "entries.term_id", "raw / length AS weight")
     units = vectors.selectExpr("profile", "entries.term_id AS terms", "raw", "length")
     return profiles, materialize(units), materialize(_with_remainders(weights))
 
 
 def _with_remainders(weights: DataFrame) -> DataFrame:
-    """Add to each posting its ``rest`` and, for the terms after it, each lane's ``length`` and ``mask``."""
+    """Add to each posting its text's ``terms``, its ``rest`` and each later lane's ``length`` and ``mask``."""
     placed = weights.selectExpr(
         "*", f"pmod(hash(term_id), {_LANES}) AS lane", "shiftleft(1L, int(pmod(xxhash64(term_id), 64))) AS bit"
     )
@@ -82,6 +92,23 @@ def _with_remainders(weights: DataFrame) -> DataFrame:
     return placed.selectExpr(*weights.columns, *remainders)
 
 
+def _sharing_two_terms(postings: DataFrame, needed: float) -> DataFrame:
+    """The pairs that may reach ``needed``, judged at their two rarest shared terms."""
+    entries = F.sort_array(F.collect_list(F.struct("df", "term_id", "weight", "rest"))).alias("entries")
+    firsts = postings.groupBy("profile").agg(entries).selectExpr("*", "posexplode(entries) AS (at, one)")
+    both = firsts.where(F.col("one.rest") >= needed).selectExpr(
+        "profile", "one", "explode(slice(entries, at + 2, size(entries))) AS two"
+    )
+    signed = materialize(
+        both.where(F.hypot("one.weight", "two.rest") >= needed).selectExpr(
+            "profile", "xxhash64(one.term_id, two.term_id) AS signature", "one.weight", "two.rest"
+        )
+    )
+    met = pairing_join(signed, as_other(signed, "signature"), ["signature"], spread_by="profile")
+    promising = met.where(f"profile < other AND weight * other_weight + rest * other_rest >= {needed}D")
+    return promising.select("profile", "other")
+
+
 def _lower_bounds(postings: DataFrame, count: int) -> DataFrame:
     """For each profile a similarity that ``count`` others are known to reach, where that many were found."""
     heaviest = top_per_group(postings, ["term_id"], [F.desc("weight"), "profile"], max(_SEEDS_PER_TERM, count + 1))

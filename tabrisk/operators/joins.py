@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabrisk.runtime import local_frame, parallelism
+from tabrisk.functions.literals import sql_name
+from tabrisk.runtime import counted, local_frame, materialize, parallelism
 
 SALT = "_salt"
 
@@ -13,12 +14,15 @@ SALT = "_salt"
 LOOKUP_ROWS = 1_000_000
 PAIRING_ROWS = 1_000
 
-# Only this many of the heaviest keys are split, which bounds the broadcast. Others are joined whole, just as exactly.
-MAX_HOT_KEYS = 100_000
+# The list of hot keys is broadcast up to this length; a longer one is joined through a shuffle.
+BROADCAST_HOT_KEYS = 100_000
+
+# One row per group is broadcast up to this measured size.
+BROADCAST_BYTES = 32 << 20
 
 
 def salt_hot_keys(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str, piece_rows: int
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: Column | str, piece_rows: int
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides and the columns to match them on: ``keys``, and :data:`SALT` if a key is hot. No result changes.
 
@@ -27,10 +31,14 @@ def salt_hot_keys(
     """
     fingerprint = F.xxhash64(*keys).alias("_key")
     sizes = left.groupBy(fingerprint).agg(F.ceil(F.count("*") / piece_rows).alias("_pieces"))
-    hot = sizes.where("_pieces > 1").orderBy(F.desc("_pieces"), "_key").take(MAX_HOT_KEYS)
-    if not hot:
+    hot = sizes.where("_pieces > 1").withColumn("_pieces", F.col("_pieces").cast("int"))
+    listed = hot.orderBy("_key").take(BROADCAST_HOT_KEYS + 1)
+    if not listed:
         return left, right, list(keys)
-    pieces = F.broadcast(local_frame(left.sparkSession, hot, "_key bigint, _pieces int"))
+    if len(listed) <= BROADCAST_HOT_KEYS:
+        pieces = F.broadcast(local_frame(left.sparkSession, listed, "_key bigint, _pieces int"))
+    else:
+        pieces = materialize(hot)
     count = F.coalesce("_pieces", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -40,9 +48,22 @@ def salt_hot_keys(
     return salted(left, one_piece), salted(right, every_piece), [*keys, SALT]
 
 
-def lookup_join(facts: DataFrame, details: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Inner or left join of ``facts``, where a key may be very frequent, with ``details``, which has few rows a key."""
-    left, right, on = salt_hot_keys(facts, details, [key], spread_by, LOOKUP_ROWS)
+def lookup_join(
+    facts: DataFrame,
+    details: DataFrame,
+    key: str | Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    fact_rows: int | None = None,
+) -> DataFrame:
+    """Inner or left join of ``facts``, where a key may be very frequent, with ``details``, which has few rows a key.
+
+    Knowing ``fact_rows`` saves counting the keys where all rows together would not make one hot.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    if fact_rows is not None and fact_rows <= LOOKUP_ROWS:
+        return facts.join(details, keys, how)
+    left, right, on = salt_hot_keys(facts, details, keys, spread_by, LOOKUP_ROWS)
     return left.join(right, on, how).drop(SALT)
 
 
@@ -59,9 +80,15 @@ def pairing_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left join on grouping ``keys``, where null is a value like any other.
 
-    It is meant for aggregated rows that meet one row per group. Adaptive execution measures the right side and
-    broadcasts it if it is small, and otherwise splits the skewed partitions of the left.
+    ``right`` has few rows per group. It is stored and measured, and broadcast if it is small; otherwise the large
+    groups of ``left`` are salted.
     """
+    texts = [name for name, kind in right.dtypes if kind in ("string", "binary")]
+    row_bytes = " + ".join([str(8 * len(right.columns)), *(f"coalesce(octet_length({sql_name(n)}), 0)" for n in texts)])
+    right, size = counted(right, F.expr(row_bytes))
+    if size > BROADCAST_BYTES:
+        left, right, keys = salt_hot_keys(left, right, keys, F.struct(*map(sql_name, left.columns)), LOOKUP_ROWS)
     renamed = {key: f"_right_{index}" for index, key in enumerate(keys)}
     same = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+    groups = right.withColumnsRenamed(renamed)
+    return left.join(groups if size > BROADCAST_BYTES else F.broadcast(groups), same, how).drop(*renamed.values(), SALT)

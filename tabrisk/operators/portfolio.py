@@ -24,12 +24,16 @@ def decode(frame: DataFrame, codebook: Codebook, columns: Sequence[str], keep_un
     return frame.withColumns({name: meaning(name) for name in columns})
 
 
-def bad_rates(labelled: DataFrame, by: Sequence[str], digits: int | None = None) -> DataFrame:
-    """Applicants, bad risks and their percentage per group, optionally rounded half up."""
-    counts = labelled.groupBy(*by).agg(F.count("*").alias("applicants"), F.sum(LABEL).alias("bad_risk_count"))
+def bad_rates(
+    labelled: DataFrame, by: Sequence[str], digits: int | None = None, averaged: Sequence[str] = ()
+) -> DataFrame:
+    """Per group: applicants, bad risks, their percentage, optionally rounded half up, and the means asked for."""
+    means = {f"average_{name}": F.avg(name) for name in averaged}
+    figures = {"applicants": F.count("*"), "bad_risk_count": F.sum(LABEL), **means}
+    counts = labelled.groupBy(*by).agg(*[figure.alias(name) for name, figure in figures.items()])
     bad, size = F.col("bad_risk_count"), F.col("applicants")
     rate = percent(bad, size) if digits is None else rounded_ratio(100 * bad, size, digits)
-    return counts.withColumn("bad_risk_percent", rate)
+    return counts.select(*by, size, bad, rate.alias("bad_risk_percent"), *means)
 
 
 def bad_rates_per_value(labelled: DataFrame, columns: Sequence[str], digits: int | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabrisk.functions.literals import lookup, sql_name, sql_text
 from tabrisk.functions.numbers import DECIMAL_NUMBER, WHOLE_NUMBER, percent
+from tabrisk.operators.joins import join_groups
 from tabrisk.operators.reshape import for_every, missing_as_null, stack_columns
 from tabrisk.runtime import materialize
 
@@ -100,18 +101,18 @@ def with_inferred_types(texts: DataFrame, kinds: DataFrame) -> DataFrame:
 
 def value_shares(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count and percentage of every non-null value of each categorical column."""
-    counts = _text_counts(frame, columns).where("value IS NOT NULL")
+    counts = materialize(_text_counts(frame, columns).where("value IS NOT NULL"))
     totals = counts.groupBy("feature").agg(F.sum("n").alias("total"))
-    return counts.join(totals, "feature").select(
+    return join_groups(counts, totals, ["feature"]).select(
         "feature", "value", "n", percent(F.col("n"), F.col("total")).alias("percent")
     )
 
 
 def crosstab(frame: DataFrame, rows: str, columns: str) -> DataFrame:
     """Count per pair of non-null categories, with its percentage of the ``rows`` category and of all pairs."""
-    counts = frame.dropna(subset=[rows, columns]).groupBy(rows, columns).agg(F.count("*").alias("n"))
+    counts = materialize(frame.dropna(subset=[rows, columns]).groupBy(rows, columns).agg(F.count("*").alias("n")))
     totals = counts.groupBy(rows).agg(F.sum("n").alias("total"))
-    return counts.join(totals, rows).select(
+    return join_groups(counts, totals, [rows]).select(
         rows,
         columns,
         "n",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabrisk.functions.text import index_terms
 from tabrisk.operators.joins import lookup_join, pairing_join
-from tabrisk.runtime import materialize, parallelism
+from tabrisk.runtime import counted, materialize, parallelism
 
 
 def term_counts(frame: DataFrame, key: str, terms: Column) -> DataFrame:
@@ -77,8 +77,13 @@ class Profiles(NamedTuple):
 
 
 def with_both_sides(pairs: DataFrame, details: DataFrame) -> DataFrame:
-    """Add the ``details`` of ``profile`` to each pair, and those of ``other`` under the prefix ``other_``."""
-    return pairs.join(as_other(details), "other").join(details, "profile")
+    """Add the ``details`` of ``profile`` to each pair, and those of ``other`` under the prefix ``other_``.
+
+    A text that is in very many pairs is salted on either side.
+    """
+    pairs, rows = counted(pairs)
+    halves = lookup_join(pairs, as_other(details), "other", spread_by="profile", fact_rows=rows)
+    return lookup_join(halves, details, "profile", spread_by="other", fact_rows=rows)
 
 
 def as_other(frame: DataFrame, *shared: str) -> DataFrame:

@@ -17,6 +17,14 @@ def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.histogram(loans, "credit_amount", 35, _BY_CLASS).withColumnRenamed("n", "applicants")
 
 
+def fixed_range_histogram(
+    spark: SparkSession, data_dir: str, span: tuple[float, float] = (0, 100), bins: int = 10
+) -> DataFrame:
+    """The ages of all applicants in equal bins over ``span``; ages outside it are not counted."""
+    ages = distributions.histogram(read_table(spark, data_dir, "applicants"), "age_years", bins, span=span)
+    return ages.withColumnRenamed("n", "applicants")
+
+
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plots of age, amount and term for good and bad risks."""
     boxes = describe(labelled(read_table(spark, data_dir, "applicants")), COMPARED_MEASURES, _BY_CLASS)

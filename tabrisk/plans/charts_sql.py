@@ -16,6 +16,14 @@ SELECT credit_risk_label, bin::INT AS bin_no, lo + bin * (hi - lo) / 35 AS bin_s
 FROM (SELECT *, unnest(range(35)) AS bin FROM binned) GROUP BY ALL
 """
 
+AGE_HISTOGRAM = """
+SELECT bin::INT AS bin_no, 10 * bin::DOUBLE AS bin_start, 10 * bin::DOUBLE + 10 AS bin_end,
+       count(age_years) AS applicants
+FROM range(10) AS bins(bin)
+LEFT JOIN (SELECT age_years FROM applicants WHERE age_years BETWEEN 0 AND 100) ON least(age_years // 10, 9) = bin
+GROUP BY bin
+"""
+
 BOX_STATS = f"""
 WITH {LABELLED},
 numbers AS (SELECT * FROM ({stacked("labelled", _SHOWN, "{0}::DOUBLE", keep="credit_risk_label")})

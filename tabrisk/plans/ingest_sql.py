@@ -52,3 +52,17 @@ SELECT row_number() OVER (ORDER BY file_id, line_no) AS applicant_id,
        if(credit_risk = 2, 'bad', 'good') AS credit_risk_label, (credit_risk - 1)::BIGINT AS is_bad_risk
 FROM sound
 """
+
+DELIVERED_RISK = f"""
+WITH {RAW_RECORDS},
+accepted AS (
+    SELECT file_id FROM split_lines LEFT JOIN sound USING (file_id, line_no) JOIN raw_files USING (file_id)
+    WHERE len(fields) > 0 AND file_id IN (SELECT file_id FROM ({FILE_STATUS}) WHERE status = 'verified')
+    GROUP BY file_id, expected_rows
+    HAVING count(credit_risk) = count(*) AND count(DISTINCT credit_risk) = 2
+       AND coalesce(expected_rows = count(*), true))
+SELECT savings_status, employment_duration, count(*) AS applicants, count(*) FILTER (credit_risk = 2) AS bad_risk_count,
+       (20000 * bad_risk_count + applicants) // (2 * applicants) / 100 AS bad_risk_percent,
+       avg(credit_amount) AS average_credit_amount, avg(duration_months) AS average_duration_months
+FROM sound JOIN accepted USING (file_id) GROUP BY savings_status, employment_duration
+"""

@@ -20,7 +20,7 @@ from tabrisk.runtime import materialize, run_folder, use_all_cores
 from tabrisk.sources import raw_text
 from tabrisk.sources.codebook import read_codebook
 from tabrisk.sources.json_lines import write_json
-from tabrisk.sources.storage import child, publishing, refuse_inside, write_document
+from tabrisk.sources.storage import child, publishing, refuse_inside, write_document, write_table
 from tabrisk.sources.tables import table_path
 
 # The measures whose means are compared between good and bad risks.
@@ -139,14 +139,14 @@ def report_quality(
 ) -> DataFrame:
     """Profile all parsed lines and publish ``quality_report``; with ``strict``, stop first if a line is not sound."""
     refuse_inside(spark, output_dir, raw_path)
-    lines = raw_text.read_raw_lines(spark, raw_path)
-    unsound = materialize(raw_text.unsound_lines(lines, read_codebook(spark, data_dir)))
+    lines = use_all_cores(raw_text.read_raw_lines(spark, raw_path))
+    examined = write_table(raw_text.examined_lines(lines, read_codebook(spark, data_dir)), run_folder(spark, "lines"))
+    unsound = examined.where("reason IS NOT NULL").select(*lines.columns, "reason", "parsed")
     errors = lines_verdict(unsound)
     if strict:
         errors.enforce()
-    quarantine(unsound.where(~raw_text.is_parsed()), output_dir, "quality")
-    records = raw_text.parsed_records(use_all_cores(lines))
-    figures = materialize(quality_figures(records, unsound.where(raw_text.is_parsed()).count()))
+    quarantine(unsound.where("NOT parsed").drop("parsed"), output_dir, "quality")
+    figures = materialize(quality_figures(examined.where("parsed"), unsound.where("parsed").count()))
     duplicates = int(figures.where("section = 'overview' AND item = 'duplicate_rows'").first().figure)
     verdict = Verdict(errors.errors, (f"{duplicates} rows repeat an earlier one",) if duplicates else ())
     _publish_report(figures, F.round("figure", 2), verdict, child(output_dir, "quality_report"))

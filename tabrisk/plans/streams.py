@@ -87,7 +87,7 @@ def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one answer that the stream gave to each form."""
-    return _replay_forms(spark, data_dir, jobs.answer_forms)
+    return _replay_forms(spark, data_dir, jobs.answer_forms).select(*jobs.ANSWER)
 
 
 def stream_last_assessment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,13 +20,6 @@ SELECT id AS submission_id, errors IS NULL AS accepted, p AS bad_risk_probabilit
 FROM verdicts LEFT JOIN scores USING (id)
 """
 
-LAST_ASSESSMENTS = f"""
-WITH {_SCORED_FORMS}
-SELECT session_id, id AS submission_id, submitted_at, p AS bad_risk_probability, {band("p")} AS risk_band
-FROM verdicts JOIN scores USING (id) WHERE session_id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY submitted_at DESC, id DESC) = 1
-"""
-
 DAILY_BANDS = f"""
 WITH {_SCORED_FORMS}
 SELECT submitted_at::DATE AS submitted_on, coalesce({band("p")}, 'REJECTED') AS outcome, count(*) AS forms,

@@ -1,6 +1,7 @@
 """Session set-up and the few execution helpers that all jobs share."""
 
 import math
+import os
 import pickle
 import tempfile
 import uuid
@@ -10,7 +11,8 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,6 +32,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PROBED_FOLDERS: set[str] = set()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults; ``settings`` take precedence."""
@@ -37,10 +41,33 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def _seen_by_executors(spark: SparkSession, path: str) -> bool:
+    probes = 2 * spark.sparkContext.defaultParallelism
+    return all(spark.sparkContext.parallelize([path] * probes, probes).map(os.path.exists).collect())
+
+
+def require_shared(spark: SparkSession, folder: str) -> None:
+    """Refuse a ``file:`` folder on a cluster, unless executors see a file that is put there, as on a common mount."""
+    if _on_one_machine(spark) or folder in _PROBED_FOLDERS:
+        return
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    uri = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri()
+    if uri.getScheme() == "file":
+        os.makedirs(uri.getPath(), exist_ok=True)
+        with tempfile.NamedTemporaryFile(prefix=".probe-", dir=uri.getPath()) as probe:
+            if not _seen_by_executors(spark, probe.name):
+                raise DestinationError(f"{folder} is local to each machine; name a folder that all executors share")
+    _PROBED_FOLDERS.add(folder)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a session in a single process may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -48,6 +75,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise DestinationError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tabrisk-")
+    require_shared(spark, folder)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -64,6 +92,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def counted(frame: DataFrame, weight: Column | None = None) -> tuple[DataFrame, int]:
+    """``frame`` materialized, and its rows or the sum of their ``weight``, which retried tasks can only raise."""
+    tally = Observation()
+    stored = materialize(frame.observe(tally, F.sum(F.lit(1) if weight is None else weight).alias("total")))
+    return stored, tally.get["total"] or 0
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a frame that must be small; fails instead of truncating when there are more than ``limit``."""
     rows = frame.take(limit + 1)
@@ -99,11 +134,14 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def use_all_cores(frame: DataFrame) -> DataFrame:
-    """Spread a stored table with fewer splits than cores before costly per-row work; large ones are left alone."""
+def use_all_cores(frame: DataFrame, share: float = 1.0) -> DataFrame:
+    """Spread a stored table with few splits over its ``share`` of the cores before costly per-row work.
+
+    Large tables are left alone.
+    """
     if frame.isStreaming:
         return frame
-    cores = frame.sparkSession.sparkContext.defaultParallelism
+    cores = math.ceil(share * frame.sparkSession.sparkContext.defaultParallelism)
     return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() <= cores else frame
 
 
@@ -122,8 +160,10 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]], w
 def stable_layout(frame: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
     """Put ``frame``, which has ``rows`` rows, into partitions and an order that depend on its unique ``keys`` alone.
 
-    Spark ML seeds its random draws per partition, so this makes a fit repeatable however the input was stored, also
-    when tasks are retried. Iterative fits pay for every task many times over, so small tables get few partitions.
+    Spark ML seeds its random draws per partition, so this makes a fit repeatable on one cluster however the input was
+    stored, also when tasks are retried. Iterative fits pay for every task many times over, so a task gets a few
+    thousand rows at least.
     """
-    partitions = max(1, min(rows // 10_000, math.isqrt(rows // 1_200)), rows // 2_000_000)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    partitions = max(min(math.ceil(rows / 4_000), cores), rows // 2_000_000)
     return frame.repartition(partitions, *keys).sortWithinPartitions(*keys)

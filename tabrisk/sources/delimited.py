@@ -32,8 +32,12 @@ def publish_csv(frame: DataFrame, destination: str) -> str:
 
 
 def read_csv(spark: SparkSession, location: str, schema: str | None = None, required: Sequence[str] = ()) -> DataFrame:
-    """A CSV table. With a ``schema`` its header must agree; without one the header names columns of text."""
-    reader = spark.read.options(**READ_OPTIONS, enforceSchema=False, mode="FAILFAST")
+    """A CSV table. With a ``schema`` its header must agree.
+
+    Without one the header names columns of text, in which exactly the empty fields are null.
+    """
+    options = READ_OPTIONS if schema else {**READ_OPTIONS, "nullValue": ""}
+    reader = spark.read.options(**options, enforceSchema=False, mode="FAILFAST")
     try:
         frame = reader.csv(current(spark, location, "The CSV data"), schema=schema)
     except AnalysisException as error:

@@ -2,20 +2,23 @@
 
 A job writes each output into a new version folder below its destination and then points the destination's
 ``_CURRENT`` file at it. Readers therefore see the old output or the new one, never a mixture, and a run that stops
-halfway changes nothing. Earlier versions are never deleted; expiring them is left to the storage's retention rules.
+halfway changes nothing. A job never deletes what an earlier run wrote; that is left to the storage's retention rules.
 """
 
 import json
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabrisk.errors import DestinationError, InputError
+from tabrisk.runtime import require_shared
 
 _POINTER = "_CURRENT"
+_VERSION = re.compile(r"v\d{8}T\d{6}-[0-9a-f]{12}")
 
 
 def child(folder: str, *names: str) -> str:
@@ -93,9 +96,29 @@ def new_version() -> str:
     return f"v{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
+class OwnFolders:
+    """Hands out new version folders below ``parent``, and removes none but those."""
+
+    def __init__(self, parent: str):
+        self.parent, self._made = parent, set()
+
+    def new(self) -> str:
+        """The name of a folder that nobody has used."""
+        self._made.add(name := new_version())
+        return name
+
+    def keep_only(self, spark: SparkSession, names: Iterable[str]) -> None:
+        """Remove the folders that were handed out here and are not among ``names``."""
+        for name in self._made - set(names):
+            system, path = _locate(spark, child(self.parent, name))
+            system.delete(path, True)
+            self._made.remove(name)
+
+
 @contextmanager
 def publishing(spark: SparkSession, destination: str) -> Iterator[str]:
     """Yield an unused folder; if the block succeeds, its content replaces what ``destination`` published before."""
+    require_shared(spark, destination)
     version = new_version()
     yield child(destination, version)
     write_document(spark, child(destination, _POINTER), {"version": version})
@@ -110,6 +133,14 @@ def current(spark: SparkSession, location: str, what: str = "The input") -> str:
     return location
 
 
+def is_superseded(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` is a version of a destination that publishes another one."""
+    destination, _, name = qualified(spark, folder).rpartition("/")
+    if not _VERSION.fullmatch(name) or not exists(spark, child(destination, _POINTER)):
+        return False
+    return current(spark, destination) != child(destination, name)
+
+
 def write_table(frame: DataFrame, folder: str) -> DataFrame:
     """Write Parquet into the new ``folder`` and return the stored rows."""
     frame.write.parquet(folder)

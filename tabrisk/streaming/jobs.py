@@ -1,7 +1,7 @@
 """The streaming jobs. Each takes a stream and an output folder, starts its queries and returns them.
 
-Rows count however late they come, so no job sets a watermark. State is one entry per key; with many keys, choose
-Spark's RocksDB state store.
+Rows count however late they come, so no job sets a watermark. The jobs on forms keep one entry of state per
+submission or session for good, and so keep it in RocksDB rather than on the heap.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,7 +19,9 @@ from tabrisk.operators.forms import FormRules, first_deliveries
 from tabrisk.sources import raw_text
 from tabrisk.sources.codebook import Codebook
 from tabrisk.sources.storage import child
-from tabrisk.streaming.sinks import Output, append_to, upsert_into
+from tabrisk.streaming.sinks import Output, append_to, state_on_disk, upsert_into
+
+ANSWER = ("submission_id", "accepted", PROBABILITY, "predicted_class", "risk_score", "risk_band")
 
 
 def ingest_lines(lines: DataFrame, codebook: Codebook, output_dir: str, every: str | None = None) -> list[Output]:
@@ -40,26 +42,29 @@ def _once_each(deliveries: DataFrame) -> DataFrame:
     return first_deliveries(deliveries.mapInArrow(thin, deliveries.schema))
 
 
-def _scored_forms(submissions: DataFrame, rules: FormRules, model: Bundle) -> DataFrame:
-    """Every delivery with whether it is ``accepted`` and, if so, its probability.
+def _scored_forms(checked: DataFrame, rules: FormRules, model: Bundle, *keep: str) -> DataFrame:
+    """Each submission once, with whether it is ``accepted``, if so its probability, and the columns to ``keep``.
 
     Scoring comes before any stateful step, so that only these few columns are shuffled.
     """
-    scored = model.score(rules.typed(submissions.withColumn("accepted", rules.is_valid())))
     probability = f"IF(accepted, {PROBABILITY}, NULL) AS {PROBABILITY}"
-    return scored.selectExpr("submission_id", "submitted_at", "accepted", probability)
+    return _once_each(model.score(rules.typed(checked)).selectExpr("submission_id", "accepted", probability, *keep))
 
 
 def answer_forms(
     submissions: DataFrame, rules: FormRules, model: Bundle, output_dir: str, every: str | None = None
 ) -> list[Output]:
-    """Append one row per submission to ``answers``, and each invalid form with its messages to ``quarantine``."""
-    verdicts = with_verdict(_once_each(_scored_forms(submissions, rules, model)), model.threshold)
-    answers = verdicts.select("submission_id", "accepted", PROBABILITY, "predicted_class", "risk_score", "risk_band")
-    return [
-        append_to(answers, child(output_dir, "answers"), every),
-        append_to(_once_each(rules.rejected(submissions)), child(output_dir, "quarantine"), every),
-    ]
+    """Append one row per submission to ``answers``, reading and checking each delivery once.
+
+    The table's partition ``accepted=false`` is the quarantine: its rows have their ``errors`` and the ``form`` as it
+    was received.
+    """
+    checked = submissions.withColumn("errors", rules.errors()).withColumn("accepted", F.col("errors").isNull())
+    as_received = checked.withColumn("form", F.when(~F.col("accepted"), F.struct(*submissions.columns)))
+    verdicts = with_verdict(_scored_forms(as_received, rules, model, "errors", "form"), model.threshold)
+    answers = verdicts.select(*ANSWER, "errors", "form")
+    with state_on_disk(submissions.sparkSession):
+        return [append_to(answers, child(output_dir, "answers"), every, ["accepted"])]
 
 
 def track_sessions(
@@ -72,19 +77,22 @@ def track_sessions(
     )
     assessments = with_band(latest.select("session_id", "form.*"))
     shown = assessments.select("session_id", "submission_id", "submitted_at", PROBABILITY, "risk_band")
-    return [upsert_into(shown, child(output_dir, "last_assessments"), ["session_id"], every)]
+    with state_on_disk(submissions.sparkSession):
+        return [upsert_into(shown, child(output_dir, "last_assessments"), ["session_id"], every)]
 
 
 def count_daily_bands(
     submissions: DataFrame, rules: FormRules, model: Bundle, output_dir: str, every: str | None = None
 ) -> list[Output]:
     """Keep ``daily_bands`` at the number of forms per day that were rejected or fell into each band."""
-    outcomes = with_band(_once_each(_scored_forms(submissions, rules, model))).selectExpr(
+    checked = submissions.withColumn("accepted", rules.is_valid())
+    outcomes = with_band(_scored_forms(checked, rules, model, "submitted_at")).selectExpr(
         "date(submitted_at) AS submitted_on", "IF(accepted, risk_band, 'REJECTED') AS outcome", PROBABILITY
     )
     keys = ["submitted_on", "outcome"]
     figures = outcomes.groupBy(*keys).agg(F.count("*").alias("forms"), F.avg(PROBABILITY).alias("mean_probability"))
-    return [upsert_into(figures, child(output_dir, "daily_bands"), keys, every)]
+    with state_on_disk(submissions.sparkSession):
+        return [upsert_into(figures, child(output_dir, "daily_bands"), keys, every)]
 
 
 def track_branches(applications: DataFrame, output_dir: str, every: str | None = None) -> list[Output]:

@@ -1,6 +1,8 @@
 """Tables that streams write to. Each keeps its stream's checkpoint beside it, so a restart resumes where it stopped."""
 
-from collections.abc import Iterable, Sequence
+import threading
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,27 +11,51 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tabrisk.operators.ordering import top_per_group
-from tabrisk.runtime import local_frame
-from tabrisk.sources.storage import child, exists, new_version, read_document, write_document
+from tabrisk.runtime import local_frame, require_shared
+from tabrisk.sources.storage import OwnFolders, child, exists, read_document, write_document
 
 # A keyed table is rewritten in one piece once it consists of this many.
 MAX_PIECES = 16
 
 _INDEX = "_pieces.json"
 
-
-def upsert(changes: DataFrame, table: str, keys: Sequence[str]) -> None:
+# State that grows with the rows is kept on disk, and a batch uploads only its own changes to it.
+_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = threading.RLock()
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start inside the block keep their state in RocksDB, unless the session names a store of its own."""
+    with _STARTING:
+        unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_ON_DISK[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
+def upsert(changes: DataFrame, folders: OwnFolders, keys: Sequence[str]) -> None:
     """Insert or replace rows by key; ``changes`` has one row per key. Applying the same changes twice does no harm.
 
-    A batch writes only its own rows, as a new piece, and becomes visible in one step when the index is replaced.
+    A batch writes only its own rows, as a new piece, and becomes visible in one step when the index is replaced. The
+    pieces that one rewrite supersedes are left to their readers until the next, which removes those of this run.
     """
-    spark = changes.sparkSession
+    spark, table = changes.sparkSession, folders.parent
     index = _read_index(spark, table) or {"keys": list(keys), "revision": 0, "pieces": []}
-    revision, pieces, piece = index["revision"] + 1, index["pieces"], new_version()
+    revision, pieces = index["revision"] + 1, index["pieces"]
     rows = changes.withColumn("_revision", F.lit(revision))
     if len(pieces) >= MAX_PIECES:
+        folders.keep_only(spark, pieces)
         rows, pieces = _newest(_read_pieces(spark, table, pieces).unionByName(rows), keys), []
-    rows.write.parquet(child(table, piece))
+    rows.write.parquet(child(table, piece := folders.new()))
     write_document(spark, child(table, _INDEX), {**index, "revision": revision, "pieces": [*pieces, piece]})
 
 
@@ -69,18 +95,21 @@ class Output:
 
 
 def _start(rows: DataFrame, writer: DataStreamWriter, table: str, every: str | None) -> Output:
+    require_shared(rows.sparkSession, table)
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return Output(triggered.start(checkpointLocation=f"{table.rstrip('/')}.checkpoint"), table, rows.schema)
 
 
-def append_to(rows: DataFrame, table: str, every: str | None = None) -> Output:
+def append_to(rows: DataFrame, table: str, every: str | None = None, partition_by: Sequence[str] = ()) -> Output:
     """Append a stream to a Parquet table exactly once. Without ``every`` it stops when it has caught up."""
-    return _start(rows, rows.writeStream.format("parquet").option("path", table), table, every)
+    writer = rows.writeStream.format("parquet").partitionBy(list(partition_by)).option("path", table)
+    return _start(rows, writer, table, every)
 
 
 def upsert_into(figures: DataFrame, table: str, keys: Sequence[str], every: str | None = None) -> Output:
     """Keep a keyed table equal to a streaming aggregate. Without ``every`` it stops when it has caught up."""
-    writer = figures.writeStream.outputMode("update").foreachBatch(lambda changes, _: upsert(changes, table, keys))
+    folders = OwnFolders(table)
+    writer = figures.writeStream.outputMode("update").foreachBatch(lambda changes, _: upsert(changes, folders, keys))
     return _start(figures, writer, table, every)
 
 

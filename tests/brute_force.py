@@ -1,9 +1,15 @@
 """Slow, direct versions of the model arithmetic, for comparison on small data."""
 
+import math
+import re
+from collections.abc import Iterator
+from itertools import permutations
+
 import numpy as np
 import pandas as pd
 
-from tabrisk.credit import CODED_FIELDS, MEASURES
+from tabrisk.credit import CODED_FIELDS, FORBIDDEN_PREDICTORS, MEASURES
+from tests.support import load
 
 
 def encode(training: pd.DataFrame, rows: pd.DataFrame, scale: bool = True) -> pd.DataFrame:
@@ -40,6 +46,80 @@ def logistic_probabilities(training: pd.DataFrame, rows: pd.DataFrame, C: float,
     return (1 / (1 + np.exp(-weights["intercept"] - encode(training, rows) @ weights[1:]))).to_numpy()
 
 
+def greedy_leaves(splits, targets, depth, min_leaf=1, copies=1, weights=1, node=None) -> list[np.ndarray]:
+    """The leaves, as masks, of the tree that always takes the split with the least weighted squared error."""
+    node = np.ones(len(targets), bool) if node is None else node
+
+    def explained(side: np.ndarray) -> float:
+        return (side * copies * weights * targets).sum() ** 2 / (side * copies * weights).sum()
+
+    halves = [(node & ~right, node & right) for right in splits]
+    allowed = [pair for pair in halves if min((side * copies).sum() for side in pair) >= min_leaf]
+    best = max(allowed, key=lambda pair: sum(map(explained, pair)), default=None)
+    if not depth or best is None or sum(map(explained, best)) <= explained(node) + 1e-12:
+        return [node]
+    left, right = (greedy_leaves(splits, targets, depth - 1, min_leaf, copies, weights, side) for side in best)
+    return left + right
+
+
+def _deployed_leaves(data_dir: str, rows: pd.DataFrame) -> Iterator[tuple[float, dict, dict]]:
+    """Each leaf's value and, for every input on its path, which rows and what share of the cover follow it."""
+    fills = {entry["feature"]: entry["fill_value"] for entry in load(data_dir, "saved_model").features[0]}
+    filled = rows.fillna({name: float(fill) if name in MEASURES else fill for name, fill in fills.items()})
+    nodes = {(node.tree_id, node.node_no): node for node in load(data_dir, "tree_nodes").itertuples()}
+    for (tree, number), leaf in nodes.items():
+        follows, shares = {}, {}
+        while leaf.is_leaf and number > 1:
+            test = nodes[tree, number // 2]
+            name, values = "_".join(filter(None, [test.feature, test.code])), filled[test.feature].to_numpy()
+            goes_right = (values == test.code if test.code else values) > test.cut
+            follows[name] = follows.get(name, 1) * (goes_right == number % 2)
+            shares[name] = shares.get(name, 1) * nodes[tree, number].cover / test.cover
+            number //= 2
+        if leaf.is_leaf:
+            yield leaf.leaf_value, follows, shares
+
+
+def deployed_probabilities(data_dir: str, rows: pd.DataFrame) -> np.ndarray:
+    """The probability of each row under the deployed model."""
+    margins = sum(value * math.prod(follows.values()) for value, follows, _ in _deployed_leaves(data_dir, rows))
+    return 1 / (1 + np.exp(-load(data_dir, "saved_model").base_margin[0] - margins))
+
+
+def deployed_contributions(data_dir: str, rows: pd.DataFrame) -> pd.DataFrame:
+    """Every input's Shapley value for each row: its mean gain over all orders in which a leaf's inputs become known."""
+    totals = {}
+    for value, follows, shares in _deployed_leaves(data_dir, rows):
+        for order in permutations(follows):
+            factors = dict(shares)
+            for name in order:
+                before, factors[name] = math.prod(factors.values()), follows[name]
+                gain = value * (math.prod(factors.values()) - before) / math.factorial(len(order))
+                totals[name] = totals.get(name, 0) + gain
+    return pd.DataFrame(totals)
+
+
+def checked_forms(data_dir: str, forms: pd.DataFrame | None = None) -> pd.DataFrame:
+    """Each submission once, with whether it is ``valid`` and, if so, its ``probability`` and ``band``."""
+    forms = (load(data_dir, "submissions") if forms is None else forms).drop_duplicates("submission_id")
+    codebook = load(data_dir, "codebook")
+    valid = forms.extra_fields.map(lambda names: names is None or not set(names) & set(FORBIDDEN_PREDICTORS))
+    for field in load(data_dir, "field_specs").query("kind != 'target'").itertuples():
+        typed = forms[field.feature].fillna("").str.strip()
+        if field.kind == "coded":
+            valid &= typed.isin(codebook.code[codebook.feature == field.feature])
+        else:
+            typed = typed.map(lambda text: float(text) if re.fullmatch("[+-]?[0-9]+", text) else np.nan)
+            valid &= typed.between(field.min_value, field.max_value)
+        forms[field.feature] = typed
+    probability = pd.Series(deployed_probabilities(data_dir, forms), forms.index).where(valid)
+    return forms.assign(valid=valid, probability=probability, band=bands(probability))
+
+
+def bands(probabilities: pd.Series) -> pd.Series:
+    return pd.cut(100 * probabilities, [0, 30, 60, 101], right=False, labels=["LOW", "MODERATE", "HIGH"]).astype(object)
+
+
 def auc(labels: pd.Series, probabilities: pd.Series) -> float:
     """The share of bad-good pairs in which the bad scores higher, ties counting half."""
     gaps = np.subtract.outer(probabilities[labels == 1].to_numpy(), probabilities[labels == 0].to_numpy())

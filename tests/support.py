@@ -11,15 +11,20 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tabrisk.credit import CREDIT_COLUMNS, MEASURES, PREDICTORS
 
 SOUND_LINE = "A11 6 A34 A43 1200 A65 A75 4 A93 A101 4 A121 40 A143 A152 2 A173 1 A192 A201 1"
 
+_RESULTS: dict[tuple[Callable, str], Future] = {}
+
 
 def data_folder(scale: str) -> str:
     """One of the shared data folders below ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=2)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -37,11 +42,17 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 @contextmanager
 def running(request, spark: SparkSession, data_dir: str) -> Iterator[dict[Callable, Future]]:
-    """Start every selected ``query`` of a test module; small jobs mostly wait, so they are far quicker side by side."""
+    """Start every selected ``query`` of a test module; small jobs mostly wait, so they are far quicker side by side.
+
+    A query runs once per folder, however many modules look at its result.
+    """
     tests = [item for item in request.session.items if item.module is request.module and "query" in item.fixturenames]
     queries = dict.fromkeys(item.callspec.params["query"] for item in tests)
     with ThreadPoolExecutor(6) as pool:
-        yield {query: pool.submit(lambda each: each(spark, data_dir).toArrow(), query) for query in queries}
+        for query in queries:
+            if (query, data_dir) not in _RESULTS:
+                _RESULTS[query, data_dir] = pool.submit(lambda each: each(spark, data_dir).toArrow(), query)
+        yield {query: _RESULTS[query, data_dir] for query in queries}
 
 
 def assert_same_rows(found: pa.Table, expected: duckdb.DuckDBPyRelation, tolerance: float = 1e-9) -> None:

@@ -9,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tabrisk.functions import dates, numbers, probability, risk, text
-from tabrisk.functions.literals import lookup, sql_text
+from tabrisk.functions.literals import constant, lookup, sql_text
 
 NAMES = ["", "a", "Große STRAßE", "o'neil-SMITH 3rd", "ǆemal ΟΔΟΣ", " İstanbul ", "ŉﬁ", "123", "😀 AA", "x" * 70]
 
@@ -73,6 +73,12 @@ def test_any_text_survives_as_a_constant(spark):
     assert tuple(row) == (strange, "found")
 
 
+def test_a_very_long_key_is_found_and_a_constant_of_the_wrong_type_fails(spark):
+    assert spark.range(1).select(lookup({"x" * 60_000: "long", "a": "short"}, F.lit("a"))).first()[0] == "short"
+    with pytest.raises(Exception, match="JsonToStructs"):
+        spark.range(1).select(constant(["one"], "array<double>")).collect()
+
+
 def _student_tail_by_integration(t: float, freedom: int) -> float:
     nodes, weights = np.polynomial.legendre.leggauss(400)
 

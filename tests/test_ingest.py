@@ -6,6 +6,7 @@ import math
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 
 from tabrisk.credit import CODED_FIELDS, CREDIT_COLUMNS
 from tabrisk.errors import DestinationError, InputError, ValidationError
@@ -74,6 +75,36 @@ def test_a_corrupted_copy_is_reported_and_force_repairs_it(acquire, tmp_path):
     assert (tmp_path / "out" / "1.data").read_bytes() == _content(ODD_LINES)
 
 
+def test_a_file_that_no_longer_matches_its_checksum_is_never_loaded(spark, acquire, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "SECTION_BYTES", 300)
+    acquire()
+    landed = raw_text.read_raw_lines(spark, str(tmp_path / "out"))
+    assert sorted(landed.collect()) == [(1, number, text) for number, text in enumerate(ODD_LINES, 1)]
+    for damaged in (_content([*ODD_LINES, SOUND_LINE]), _content(ODD_LINES).replace(b"1200", b"9999")):
+        (tmp_path / "out" / "1.data").write_bytes(damaged)
+        with pytest.raises(PythonException, match="no longer matches its checksum"):
+            raw_text.read_raw_lines(spark, str(tmp_path / "out")).collect()
+    with pytest.raises(ValidationError):
+        acquire()
+    assert ingest.load_credit_files(spark, str(tmp_path / "out"), str(tmp_path / "loaded")).count() == 0
+
+
+def test_only_whole_files_that_pass_every_check_reach_the_risk_report(spark, raw_folder, data_with, tmp_path):
+    files = dict.fromkeys((1, 2, 3, 4, 5), [*BOTH_CLASSES, ""]) | {6: BOTH_CLASSES[:1], 7: [*BOTH_CLASSES, "cut"]}
+    pins = {key: hashlib.sha256(_content(texts)).hexdigest() for key, texts in files.items() if key != 5}
+    pins |= {4: None, 8: "0"}
+    counts = {1: 3, 3: 4}
+    data = data_with(raw_files=[{"file_id": k, "pinned_sha256": pins[k], "expected_rows": counts.get(k)} for k in pins])
+    folders = raw_folder(files), data, str(tmp_path / "landed"), str(tmp_path / "out")
+    assert ingest.report_delivered_risk(spark, *folders).collect() == [("A65", "A75", 6, 2, 33.33, 1133.0, 6.0)]
+    (tmp_path / "landed" / "2.data").write_bytes(_content(BOTH_CLASSES))
+    assert ingest.report_delivered_risk(spark, *folders).first().applicants == 3
+    assert spark.table("credit_analytics.deliveries").count() == 3
+    refused = {row["file_id"]: row["reasons"] for row in _json_rows(current(spark, str(tmp_path / "out" / "refused")))}
+    words = dict(enumerate(["no longer", "number", "pinned", "not declared", "outcomes", "parsed", "not delivered"], 2))
+    assert refused.keys() == words.keys() and all(word in refused[key][0] for key, word in words.items())
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, raw_folder, setting):
     setting("spark.sql.files.maxPartitionBytes", 700)
     files = {7: [f"line {number}\r" * (number % 4) for number in range(600)], 8: ["only"]}

@@ -5,12 +5,15 @@ from itertools import accumulate
 
 import pytest
 
+from tabrisk.credit import LABEL, PROBABILITY
 from tabrisk.models.assessment import assess
 from tabrisk.models.bundle import load_model
 from tabrisk.operators import joins, ordering
+from tabrisk.operators.evaluation import holdout_performance, score_levels
 from tabrisk.plans import (
     cleaning,
     evaluation,
+    evaluation_sql,
     features,
     films,
     films_sql,
@@ -19,6 +22,8 @@ from tabrisk.plans import (
     portfolio,
     similarity,
     similarity_sql,
+    statistics,
+    statistics_sql,
 )
 from tabrisk.sources.tables import read_table
 from tests.awkward_rows import awkward_tables
@@ -40,6 +45,9 @@ def test_a_hot_key_is_cut_into_even_pieces(spark):
         (films.jaccard_pairs, films_sql.JACCARD_PAIRS),
         (similarity.hamming_pairs, similarity_sql.MISTYPED_CARDS),
         (forms.what_if_rescoring, forms_sql.WHAT_IF_COMPARISONS),
+        (statistics.describe_measures, statistics_sql.MEASURE_SUMMARIES),
+        (statistics.crosstab, statistics_sql.CROSSTAB),
+        (evaluation.model_performance_report, evaluation_sql.HOLDOUT_PERFORMANCE),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
@@ -48,6 +56,8 @@ def test_results_are_whole_with_salting_and_without_broadcasts(
 ):
     monkeypatch.setattr(joins, "LOOKUP_ROWS", 3)
     monkeypatch.setattr(joins, "PAIRING_ROWS", 3)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "BROADCAST_HOT_KEYS", 5)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     data_dir = data_with(**awkward_tables())
     assert_same_rows(query(spark, data_dir).toArrow(), duck(data_dir).sql(statement))
@@ -91,6 +101,15 @@ def test_assessing_and_splitting_shuffle_nothing(spark, small, codebook):
     assert "Exchange" not in plan_of(features.stratified_split(spark, small))
 
 
+def test_score_levels_meet_their_thresholds_without_a_shuffle(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    columns = "'m' AS model_name", "id % 3 AS fold", f"id / 99 AS {PROBABILITY}", f"id % 2 AS {LABEL}"
+    scores = spark.range(99).selectExpr(*columns)
+    plan = plan_of(holdout_performance(score_levels(scores, ["model_name", "fold"])))
+    (join,) = [line for line in plan.splitlines() if "LeftOuter" in line]
+    assert "BroadcastHashJoin" in join
+
+
 def test_a_hot_key_is_reduced_before_the_shuffle(spark, small):
     assert "row_number(), 1, Partial" in plan_of(cleaning.dedup_by_key(spark, small))
 

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tabrisk import cli
+from tabrisk import cli, runtime
 from tabrisk.errors import DestinationError, InputError, SizeLimitError
 from tabrisk.plans import cleaning, portfolio, quality
 from tabrisk.runtime import collect_bounded, run_folder
@@ -38,6 +38,17 @@ def test_run_folders_are_fresh_and_shared(spark):
     assert storage.is_inside(spark, spark.sparkContext.getCheckpointDir(), str(Path(second).parent))
 
 
+def test_a_cluster_refuses_local_folders_that_its_executors_cannot_see(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    assert storage.publish_table(spark.range(1), str(tmp_path / "mounted")).count() == 1
+    monkeypatch.setattr(runtime, "_seen_by_executors", lambda *_: False)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: f"file:{tmp_path}/checkpoints")
+    with pytest.raises(DestinationError, match="local to each machine"):
+        storage.publish_table(spark.range(1), f"file:{tmp_path}/table")
+    with pytest.raises(DestinationError, match="local to each machine"):
+        runtime.materialize(spark.range(1))
+
+
 def test_a_bounded_collect_fails_rather_than_truncates(spark):
     assert len(collect_bounded(spark.range(3), 3, "The list")) == 3
     with pytest.raises(SizeLimitError):
@@ -75,6 +86,12 @@ def test_unknown_csv_is_typed_by_all_its_rows_and_counted_by_value(spark, tmp_pa
     assert tuple(typed.first()) == (7, 1.0, "1", None)
 
 
+def test_no_text_in_unknown_csv_counts_as_empty(spark, tmp_path):
+    (tmp_path / "data.csv").write_text('id,note\n1,\uffff\n2,\n3,""\n4,null\n')
+    note = by_key(quality.open_unknown_csv(spark, str(tmp_path))[1], "column_name")["note"]
+    assert (note.filled_rows, note.empty_rows, note.distinct_values) == (2, 2, 2)
+
+
 def test_registering_again_shows_the_latest_data(spark, tmp_path):
     for rows in (2, 5):
         publish_csv(spark.range(rows).repartition(2), str(tmp_path))

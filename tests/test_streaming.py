@@ -5,7 +5,10 @@ from datetime import date, datetime
 import pytest
 
 from tabrisk.plans import streams
+from tabrisk.sources.storage import OwnFolders
 from tabrisk.streaming import sinks
+from tests import brute_force
+from tests.awkward_rows import awkward_tables
 from tests.support import SOUND_LINE, form, line, record, write_rows
 
 
@@ -52,6 +55,27 @@ def test_forms_count_once_across_restarts_however_late(spark, small, deliver, tm
     assert sorted(result.selectExpr(*columns).collect()) == expected
 
 
+@pytest.mark.parametrize("awkward", [False, True])
+def test_each_session_shows_its_latest_valid_form(spark, small, data_with, awkward):
+    data_dir = data_with(**awkward_tables()) if awkward else small
+    forms = brute_force.checked_forms(data_dir).query("valid").sort_values(["submitted_at", "submission_id"])
+    expected = forms.groupby("session_id", as_index=False).last()
+    found = streams.stream_last_assessment(spark, data_dir).toPandas().sort_values("session_id")
+    columns = ["session_id", "submission_id", "submitted_at"]
+    assert found[[*columns, "risk_band"]].to_numpy().tolist() == expected[[*columns, "band"]].to_numpy().tolist() != []
+    assert list(found.bad_risk_probability) == pytest.approx(list(expected.probability), abs=1e-12)
+
+
+def test_one_stream_answers_and_quarantines_with_its_state_on_disk(spark, small, deliver, tmp_path):
+    inbox = deliver("submissions", [_sent(1, 1), _sent(2, 1, age_years=" 17")])
+    streams.watch_forms(spark, inbox, small, small, str(tmp_path / "out"))
+    (rejected,) = spark.read.parquet(str(tmp_path / "out" / "answers" / "accepted=false")).collect()
+    assert rejected.form.age_years == " 17" and rejected.errors.endswith("must be between 18 and 100")
+    (checkpoint,) = (tmp_path / "out").glob("*.checkpoint")
+    assert list(checkpoint.glob("state/**/*.changelog")) and not list(checkpoint.glob("state/**/*.delta"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_batch_that_fails_after_its_upsert_is_replayed_harmlessly(spark, deliver, tmp_path, monkeypatch):
     def upsert_and_crash(*arguments, upsert=sinks.upsert):
         upsert(*arguments)
@@ -67,10 +91,13 @@ def test_a_batch_that_fails_after_its_upsert_is_replayed_harmlessly(spark, deliv
     assert figures.collect() == [(None, date(2024, 5, 1), 2, 2, 1, 50.0, 1200.0)]
 
 
-def test_a_keyed_table_keeps_the_latest_rows_through_compaction(spark, table, tmp_path, monkeypatch):
+def test_a_keyed_table_keeps_the_latest_rows_and_removes_only_its_own_old_pieces(spark, table, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "MAX_PIECES", 2)
-    expected = {}
-    for changes in ({None: 1, "a": 1}, {"b": 2}, {"a": 3}, {None: 4}, {"c": 5}):
-        sinks.upsert(table(changes.items(), "key string, value int"), str(tmp_path), ["key"])
+    expected, folders = {None: 1, "a": 1}, OwnFolders(str(tmp_path))
+    sinks.upsert(table(expected.items(), "key string, value int"), OwnFolders(str(tmp_path)), ["key"])
+    (of_earlier_run,) = tmp_path.glob("v*")
+    for changes in ({"b": 2}, {"a": 3}, {None: 4}, {"c": 5}, {"b": 6}, {"d": 7}):
+        sinks.upsert(table(changes.items(), "key string, value int"), folders, ["key"])
         expected |= changes
     assert sorted(sinks.read_stream_table(spark, str(tmp_path)).collect(), key=str) == sorted(expected.items(), key=str)
+    assert of_earlier_run.exists() and len(list(tmp_path.glob("v*"))) == 4
