@@ -2,21 +2,22 @@
 
 A field's indicators sum to 1 on every row, so only the penalty tells their common level from the intercept. That
 direction grows flatter with every row and costs the optimiser hundreds of passes. At the optimum each field's weights
-sum to 0, so the fit runs on orthonormal (Helmert) contrasts, which span just those weights and leave the penalty
-unchanged.
+sum to 0, so the fit runs on orthonormal contrasts, which span just those weights and leave the penalty unchanged.
 """
 
+import math
 from dataclasses import asdict, dataclass
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.credit import LABEL, PROBABILITY
-from tabrisk.functions.literals import sql_constant, sql_double, sql_let, sql_map
+from tabrisk.functions.literals import sql_double, sql_map
 from tabrisk.models.additive import LOG_ODDS, AdditiveModel, ModelInput
 from tabrisk.models.preprocessing import CodedField, Preprocessor
 from tabrisk.models.training_set import BALANCING_WEIGHT, FEATURES, TrainingSet
@@ -112,23 +113,29 @@ class Logistic:
         preprocessor, remaining = training.preprocessor, iter(fitted.coefficients.toArray().tolist())
         weights = {measure.name: next(remaining) for measure in preprocessor.measures}
         for coded in preprocessor.coded:
-            by_code = _code_weights(np.array([next(remaining) for _ in coded.by_frequency[1:]]))
-            weights |= zip([f"{coded.name}_{code}" for code in coded.by_frequency], by_code.tolist(), strict=True)
+            own = [next(remaining) for _ in coded.by_frequency[1:]]
+            for code, entries in zip(coded.by_frequency, _contrasts(coded), strict=True):
+                weights[f"{coded.name}_{code}"] = math.fsum(own[at] * value for at, value in entries)
         return LinearModel(preprocessor, fitted.intercept, weights)
 
 
-def _contrast_units(count: int) -> np.ndarray:
-    """Contrast j is its unit for each of the j commonest codes, -j units for the next code and 0 for rarer ones."""
-    return 1 / np.sqrt(np.arange(1, count + 1) * np.arange(2, count + 2))
-
-
-def _contrasts(field: CodedField) -> Column:
-    units = sql_constant(_contrast_units(len(field.by_frequency) - 1).tolist(), "array<double>")
-    rank = f"array_position({sql_constant(field.by_frequency, 'array<string>')}, {field.sql}) - 1"
-    multiple = "CASE WHEN rank <= at THEN 1 WHEN rank = at + 1 THEN -rank ELSE 0 END"
-    return F.expr(sql_let("rank", rank, f"transform({units}, (unit, at) -> unit * {multiple})"))
-
-
-def _code_weights(contrast_weights: np.ndarray) -> np.ndarray:
-    effects = np.append(0.0, contrast_weights * _contrast_units(len(contrast_weights)))
-    return effects.sum() - effects.cumsum() - np.arange(len(effects)) * effects
+def _contrasts(field: CodedField) -> list[list[tuple[int, float]]]:
+    """Each contrast sets one stretch of the codes against the next, and every code is in only a few.
+
+    Codes form tiers of about equal frequency. A tier is set against all commoner ones, and halved again and again
+    within itself. So no rare code hides behind a common one, which would slow the optimiser down.
+    """
+    tiers = [math.frexp(share)[1] for share in field.shares]
+    borders = [rank for rank in range(1, len(tiers)) if tiers[rank] != tiers[rank - 1]] + [len(tiers)]
+    splits, spans = [(0, *tier) for tier in pairwise(borders)], list(pairwise([0, *borders]))
+    while spans:
+        start, stop = spans.pop()
+        if (middle := (start + stop) // 2) > start:
+            splits.append((start, middle, stop))
+            spans += [(start, middle), (middle, stop)]
+    entries = [[] for _ in tiers]
+    for at, (start, middle, stop) in enumerate(splits):
+        length = math.sqrt(1 / (middle - start) + 1 / (stop - middle))
+        for rank in range(start, stop):
+            entries[rank].append((at, 1 / (middle - (start if rank < middle else stop)) / length))
+    return entries

@@ -6,10 +6,10 @@ kept per fold, the same pass serves all folds of a cross-validation.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabrisk.credit import CODED_FIELDS, MEASURES, refuse_leaked, require_columns
@@ -78,14 +78,6 @@ class CodedField:
         """The filled code."""
         return f"coalesce({sql_name(self.name)}, {sql_text(self.fill)})"
 
-    def indicators(self) -> Column:
-        """One 0 or 1 for each of :attr:`codes`."""
-        return indicator_array(self.sql, self.codes, "double")
-
-
-# Turns a coded field into an array of numbers.
-Coding = Callable[[CodedField], Column]
-
 
 @dataclass(frozen=True)
 class Preprocessor:
@@ -143,10 +135,11 @@ class Preprocessor:
         require_columns(frame, self.columns)
         return missing_as_null(frame)
 
-    def transform(self, frame: DataFrame, name: str = "features", coding: Coding = CodedField.indicators) -> DataFrame:
+    def transform(self, frame: DataFrame, name: str = "features") -> DataFrame:
         """Add the features as an array of doubles."""
         measures = F.expr(f"array({', '.join(measure.sql for measure in self.measures)})")
-        return self.inputs(frame).withColumn(name, F.concat(measures, *map(coding, self.coded)))
+        indicators = [indicator_array(coded.sql, coded.codes, "double") for coded in self.coded]
+        return self.inputs(frame).withColumn(name, F.concat(measures, *indicators))
 
 
 def _from_counts(counts: DataFrame, predictors: Predictors, fits: Sequence[int]) -> dict[int, Preprocessor]:

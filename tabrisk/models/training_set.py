@@ -2,23 +2,47 @@
 
 import math
 import threading
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabrisk.credit import LABEL, class_sizes
-from tabrisk.models.preprocessing import ALL_ROWS, CREDIT_PREDICTORS, CodedField, Coding, Predictors, Preprocessor
+from tabrisk.functions.literals import sql_map
+from tabrisk.models.preprocessing import ALL_ROWS, CREDIT_PREDICTORS, CodedField, Predictors, Preprocessor
 from tabrisk.runtime import materialize, stable_layout
 
 FEATURES = "_features"
 BALANCING_WEIGHT = "_balancing_weight"
 
+# For each code of a field, from the commonest down, its features that are not 0 as rising (position, value) pairs.
+Coding = Callable[[CodedField], list[list[tuple[int, float]]]]
 
-def vectorised(frame: DataFrame, preprocessor: Preprocessor, coding: Coding = CodedField.indicators) -> DataFrame:
-    """Add the features as the vector that Spark ML expects."""
-    return preprocessor.transform(frame, FEATURES, coding).withColumn(FEATURES, array_to_vector(F.col(FEATURES)))
+_ENTRIES = "array<struct<at: int, value: double>>"
+
+
+def one_hot(field: CodedField) -> list[list[tuple[int, float]]]:
+    """One indicator per code, in the order of the codes."""
+    positions = {code: at for at, code in enumerate(field.codes)}
+    return [[(positions[code], 1.0)] for code in field.by_frequency]
+
+
+def vectorised(frame: DataFrame, preprocessor: Preprocessor, coding: Coding = one_hot) -> DataFrame:
+    """Add the features as a sparse Spark ML vector, so that a row does not grow with the number of stray codes."""
+    measures = ", ".join(f"({at} AS at, {each.sql} AS value)" for at, each in enumerate(preprocessor.measures))
+    parts, size = [f"CAST(array({measures}) AS {_ENTRIES})"], len(preprocessor.measures)
+    for field in preprocessor.coded:
+        entries = [[{"at": size + at, "value": value} for at, value in own] for own in coding(field)]
+        table = sql_map(dict(zip(field.by_frequency, entries, strict=True)), _ENTRIES)
+        parts.append(f"coalesce(try_element_at({table}, {field.sql}), array())")
+        size = max((entry["at"] + 1 for own in entries for entry in own), default=size)
+    listed = preprocessor.inputs(frame).withColumn(FEATURES, F.expr(f"concat({', '.join(parts)})"))
+    # Parsing its stored form is the one way to make a sparse vector in a column expression.
+    stored = F.expr(f"to_json((0 AS type, {size} AS size, {FEATURES}.at AS indices, {FEATURES}.value AS values))")
+    parsed = F.from_json(F.format_string('{"vector": %s}', stored), StructType().add("vector", VectorUDT()))
+    return listed.withColumn(FEATURES, parsed["vector"])
 
 
 class TrainingSet:
@@ -43,7 +67,7 @@ class TrainingSet:
         """``examples`` with preprocessing fitted on all of them."""
         return cls(examples, keys, Preprocessor.fit(examples, predictors))
 
-    def vectors(self, scaled: bool, coding: Coding = CodedField.indicators) -> DataFrame:
+    def vectors(self, scaled: bool, coding: Coding = one_hot) -> DataFrame:
         """The rows as Spark ML input, stored on first use."""
         with self._lock:
             if (scaled, coding) not in self._vectors:

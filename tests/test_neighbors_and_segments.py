@@ -22,7 +22,9 @@ def _distances(points, others):
     return np.linalg.norm(np.asarray(points)[:, None] - np.asarray(others), axis=2)
 
 
-def test_neighbors_are_exact_with_ties_a_hot_location_and_remote_queries(table, monkeypatch):
+@pytest.mark.parametrize("piece_rows", [10_000, 25])
+def test_neighbors_are_exact_with_ties_a_hot_location_and_remote_queries(table, monkeypatch, piece_rows):
+    monkeypatch.setattr(neighbors, "PIECE_ROWS", piece_rows)
     monkeypatch.setattr(neighbors, "CELL_ROWS", 200)
     chance = np.random.default_rng(1)
     points = np.vstack([chance.integers(0, 12, (1300, 3)), np.full((700, 3), 5), chance.integers(900, 999, (100, 3))])
