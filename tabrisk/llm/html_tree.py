@@ -55,6 +55,7 @@ class Element:
 
     tag: str
     parent: int
+    attributes: str = ""
     is_furniture: bool = False
 
 
@@ -117,7 +118,7 @@ class _Builder:
             tag, attributes, self._deepest(("article", "main")) > 0
         )
         if is_block or is_furniture or tag == "a":
-            self.page.elements.append(Element(tag, element, is_furniture))
+            self.page.elements.append(Element(tag, element, attributes, is_furniture))
             element = len(self.page.elements) - 1
         self.depths[tag].append(len(self.open))
         if is_block:

@@ -4,8 +4,9 @@ Content has many characters per tag and few links. Every element gets that link-
 children's. The element with the largest sum is content. The lowest density on its path to the body is the threshold
 that other parts of the page have to reach, and within each of those the largest sum is content too.
 
-Density cannot tell a long notice or a reader's comment from an article. So whatever a page itself declares to be
-furniture counts as link text and is never returned, and an ``article`` around the largest sum bounds the content.
+Density alone cannot tell a long notice or a reader's comment from an article, so three rules are added. Whatever a page
+itself declares to be furniture counts as link text and is never returned. A further dense part must be substantial or
+continue the first. And an ``article`` element around the largest sum, or around the title, bounds the content.
 """
 
 import math
@@ -16,10 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.llm.corpus import map_slices, whole_text
-from tabrisk.llm.html_tree import HEADINGS, Page, parse
+from tabrisk.llm.html_tree import HEADINGS, Element, Page, parse
 
-# Inside the content, a container is a menu if it has this many links and they hold this share of its text.
-_MENU_LINKS = 3
+# A further dense part is substantial if it has this share of both the sum and the density of the first.
+_SUBSTANTIAL = 1 / 3
+
+# Elements that hold blocks rather than being one. Such a box is a menu if links hold this share of its text.
+_CONTAINERS = frozenset("article center div dl figure main ol section table tbody td tr ul".split())
 _MENU_SHARE = 0.7
 
 
@@ -58,6 +62,11 @@ class _Measures:
         share = self.link_chars[0] / (self.chars[0] or 1)
         counts = zip(self.chars, below, self.link_chars, self.links, strict=True)
         self.density = [composite_density(*each, share) for each in counts]
+        sums = [0.0] * len(own)
+        for parent, density in zip(self.parents[1:], self.density[1:], strict=True):
+            sums[parent] += density
+        # Text that stands directly in an element has no child to speak for it.
+        self.sums = list(map(max, sums, self.density))
 
     def _totals(self, values: list) -> list[int]:
         totals = list(values)
@@ -74,11 +83,7 @@ class _Measures:
 
     def largest_sums(self) -> list[int]:
         """For each element, the one in its subtree whose children's densities add up highest; the outermost on ties."""
-        sums, largest = [0.0] * len(self.tags), list(range(len(self.tags)))
-        for node in range(1, len(sums)):
-            sums[self.parents[node]] += self.density[node]
-        # Text that stands directly in an element has no child to speak for it.
-        sums = list(map(max, sums, self.density))
+        sums, largest = self.sums, list(range(len(self.sums)))
         for node in range(len(sums) - 1, 0, -1):
             parent = self.parents[node]
             if (sums[largest[node]], -largest[node]) > (sums[largest[parent]], -largest[parent]):
@@ -86,30 +91,51 @@ class _Measures:
         return largest
 
     def is_menu(self, node: int) -> bool:
-        """Whether the element is a list of links."""
-        mostly_links = self.link_chars[node] > _MENU_SHARE * self.chars[node]
-        return self.links[node] >= _MENU_LINKS and mostly_links and self.tags[node] != "p"
+        """Whether the element is a box of links. A table is judged whole, because a cell may well be just a link."""
+        is_box = self.tags[node] in _CONTAINERS and self.tags[node] not in ("td", "tr")
+        return is_box and self.link_chars[node] > _MENU_SHARE * self.chars[node]
+
+    def path(self, node: int) -> list[int]:
+        """The element and all around it, up to the body."""
+        path = [node]
+        while path[-1]:
+            path.append(self.parents[path[-1]])
+        return path
+
+
+def _continues(element: Element, first: Element) -> bool:
+    """Whether an element stands beside the first part of the content, as a paragraph or as a box of the same kind."""
+    is_marked = bool(first.attributes.strip()) or first.tag == "section"
+    is_alike = is_marked and (element.tag, element.attributes) == (first.tag, first.attributes)
+    return element.parent == first.parent and (element.tag not in _CONTAINERS or is_alike)
+
+
+def _dense_parts(page: Page, measures: _Measures) -> tuple[int, set[int]]:
+    """The element with the largest sum, and the roots of all parts of the page that are content by their density."""
+    largest, nodes = measures.largest_sums(), range(len(page.elements))
+    first = largest[0]
+    threshold = min(measures.density[node] for node in measures.path(first))
+    too_thin = measures.inherited([density < threshold or not density for density in measures.density])
+    roots = {
+        root
+        for root in {largest[node] for node in nodes if not too_thin[node]}
+        if all(figure[root] >= _SUBSTANTIAL * figure[first] for figure in (measures.sums, measures.density))
+        or _continues(page.elements[root], page.elements[first])
+    }
+    # Headings are too short to be dense; those that stand beside content belong to it.
+    holders = {measures.parents[root] for root in roots}
+    headings = (node for node in nodes if measures.tags[node] in HEADINGS and measures.density[node])
+    return first, roots | {node for node in headings if measures.parents[node] in holders}
 
 
 def _content(page: Page) -> list[bool]:
     """For each element, whether its own text is main text."""
-    measures = _Measures(page)
-    nodes, tags, parents = range(len(page.elements)), measures.tags, measures.parents
-    largest = measures.largest_sums()
-    path = [largest[0]]
-    while path[-1]:
-        path.append(parents[path[-1]])
-    threshold = min(measures.density[node] for node in path)
-    too_thin = measures.inherited([density < threshold or not density for density in measures.density])
-    roots = {largest[node] for node in nodes if not too_thin[node]}
-    if articles := [node for node in path if tags[node] == "article"]:
-        roots = {articles[0]}
-    else:
-        # Headings are too short to be dense; those that stand beside content belong to it.
-        holders = {parents[root] for root in roots}
-        headings = (node for node in nodes if tags[node] in HEADINGS and measures.density[node])
-        roots.update(node for node in headings if parents[node] in holders)
-    chosen, around = measures.inherited([node in roots for node in nodes]), set(path)
+    measures, nodes = _Measures(page), range(len(page.elements))
+    first, roots = _dense_parts(page, measures)
+    title = next((node for node in nodes if measures.tags[node] == "h1" and measures.density[node]), first)
+    around = dict.fromkeys(measures.path(first) + measures.path(title))
+    roots = [node for node in around if measures.tags[node] == "article"][:1] or roots
+    chosen = measures.inherited([node in roots for node in nodes])
     menus = measures.inherited([node not in around and measures.is_menu(node) for node in nodes])
     return [chosen[node] and not menus[node] and not measures.is_furniture[node] for node in nodes]
 

@@ -34,6 +34,13 @@ def test_density_alone_finds_the_story_among_anonymous_boxes():
     assert main_text(f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>{foot}</table>") == STORY_TEXT
 
 
+def test_unmarked_notices_and_comments_are_too_slight_but_the_rest_of_a_story_is_not():
+    comments = "".join(f'<div><a href="/u">reader</a><p>{prose(seed, 25)}</p></div>' for seed in range(8))
+    parts = f'<div class="k">{STORY}<div><a href="/buy">Buy now</a></div></div><div class="k"><p>{THIRD[:150]}</div>'
+    page = f"<ul>{LINKS}</ul><div>{NOISE[:150]}</div><div><p>{THIRD[-150:]}</p>{parts}<div>{comments}</div></div>"
+    assert main_text(page) == f"{THIRD[-150:].strip()}\n\n{STORY_TEXT}\n\n{THIRD[:150].strip()}"
+
+
 def test_a_second_dense_part_passes_the_threshold():
     page = f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><div><ul>{LINKS}</ul></div><div><p>{THIRD}<p>{NOISE}</div>"
     assert main_text(page) == f"{STORY_TEXT}\n\n{THIRD}\n\n{NOISE}"
@@ -53,7 +60,7 @@ def test_declared_furniture_is_left_out_however_dense(container):
 
 def test_an_article_bounds_the_content_and_keeps_its_own_header():
     story = f"<article><header><h1>A title</h1></header><div><p>{FIRST}<p>Short.<p>{SECOND}</div></article>"
-    assert main_text(f"{story}<div><p>{NOISE}</p></div>") == STORY_TEXT
+    assert {main_text(f"{story}<div>{f'<p>{NOISE}' * count}</div>") for count in (1, 5)} == {STORY_TEXT}
 
 
 def test_a_wrapper_around_the_whole_page_is_not_furniture():
@@ -97,3 +104,4 @@ def test_the_shared_pages_give_exactly_their_articles(spark, medium):
         pieces = re.split("<[^>]*>", re.search("<article>(.*)</article>", page.html, re.DOTALL)[1])
         blocks = (" ".join(html.unescape(piece).split()) for piece in pieces)
         assert found[page.page_id].text == "\n\n".join(filter(None, blocks))
+        assert main_text(page.html.replace("article>", "div>")) == found[page.page_id].text
