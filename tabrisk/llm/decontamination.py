@@ -9,7 +9,7 @@ goes to the documents, which are never shuffled. A benchmark too large for one b
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import cached_property, reduce
 
 import numpy as np
@@ -26,7 +26,8 @@ from tabrisk.runtime import broadcast_object, materialize
 
 SHARD_WORDS = 1_000_000
 
-_LEAKS = "array<struct<item_id: bigint, score: double, overlap: double, question_overlap: double, answer_overlap: double>>"
+_LEAK = "struct<item_id: bigint, score: double, overlap: double, question_overlap: double, answer_overlap: double>"
+_LEAKS = f"array<{_LEAK}>"
 
 
 @dataclass(frozen=True)
@@ -35,19 +36,19 @@ class LeakRule:
 
     A passage has twice ``stride`` terms of ``term_words`` words, and retrieves the entries for which it reaches
     ``min_score`` of their own BM25 score. An item's word is *found* if it lies in a run of ``match_words`` words, or a
-    whole shorter question or answer, that the document has too. The item has leaked if the share ``min_overlap`` is
-    found of all its words, or of a question or an answer that has ``telling_words`` words by itself.
+    whole shorter question or answer, that the document has too. The item has leaked if the share ``min_overlap`` of
+    its words is found, or if the document has ``telling_words`` words in a row of its question or its answer.
     """
 
     term_words: int = 3
     stride: int = 64
-    min_score: float = 0.3
+    min_score: float = 0.15
     match_words: int = 4
     min_overlap: float = 0.5
-    telling_words: int = 16
+    telling_words: int = 13
 
     def __post_init__(self):
-        if min(self.term_words, self.stride, self.min_score, self.match_words, self.min_overlap) <= 0:
+        if min(astuple(self)) <= 0:
             raise ValueError("All settings of a leak rule must be positive")
 
     def entries(self, question: np.ndarray, answer: np.ndarray) -> list[np.ndarray]:
@@ -61,16 +62,21 @@ class LeakRule:
         """How many words of a question or answer are found in ``text``."""
         if not (length := min(self.match_words, len(part))):
             return 0
-        shared = np.isin(run_hashes(part, length), run_hashes(text, length))
-        return np.count_nonzero(np.convolve(shared, np.ones(length)))
+        return np.count_nonzero(np.convolve(_shared_runs(part, text, length), np.ones(length)))
 
     def overlaps(self, question: np.ndarray, answer: np.ndarray, text: np.ndarray) -> tuple | None:
         """The shares found of the item, its question and its answer, or None if it has not leaked into ``text``."""
         found = [self.words_found(part, text) for part in (question, answer)]
         whole = sum(found) / (len(question) + len(answer))
-        parts = [(count / len(part) if len(part) else None, part) for count, part in zip(found, (question, answer))]
-        telling = [share for share, part in parts if share and len(part) >= self.telling_words]
-        return (whole, *(share for share, _ in parts)) if max([whole, *telling]) >= self.min_overlap else None
+        shares = [count / len(part) if len(part) else None for count, part in zip(found, (question, answer))]
+        is_quoted = any(_shared_runs(part, text, self.telling_words).any() for part in (question, answer))
+        return (whole, *shares) if whole >= self.min_overlap or is_quoted else None
+
+
+def _shared_runs(part: np.ndarray, text: np.ndarray, length: int) -> np.ndarray:
+    """For each run of ``length`` words in ``part``, whether ``text`` has it too."""
+    known = set(run_hashes(text, length).tolist())
+    return np.array([run in known for run in run_hashes(part, length).tolist()], bool)
 
 
 class _Shard:

@@ -57,7 +57,8 @@ def test_items_are_found_at_every_offset(table, term_words, shard_words):
 
 def test_question_and_answer_are_verified_apart(table):
     question, answer = prose(1, 30), prose(2, 40)
-    reworded = " ".join("other" if place % 10 == 9 else word for place, word in enumerate(f"{question} {answer}".split()))
+    words = f"{question} {answer}".split()
+    reworded = " ".join("other" if place % 10 == 9 else word for place, word in enumerate(words))
     threes = " x ".join(" ".join(question.split()[first : first + 3]) for first in range(28))
     texts = [f"{question.upper().replace(' ', ',  ')}?\n{answer}", question, answer, reworded, question[:60], threes]
     found = by_key(find_contamination(table(numbered(texts), DOCS), table([(5, question, answer)], ITEMS)), "doc_id")
@@ -66,6 +67,14 @@ def test_question_and_answer_are_verified_apart(table):
     assert (found[0].leaks[0].score, found[1].overlap, found[5].overlap) == pytest.approx((1, 3 / 7, 0))
 
 
+def test_thirteen_words_in_a_row_are_a_leak_and_twelve_are_not(table):
+    words = prose(1, 60).split()
+    quotes = [" ".join(words[first : first + length]) for length in (13, 12) for first in range(47)]
+    texts = [f"{prose(100 + at, at)} {quote} {prose(300 + at, 70)}" for at, quote in enumerate(quotes)]
+    found = find_contamination(table(numbered(texts), DOCS), table([(5, " ".join(words), "")], ITEMS))
+    assert leaked(found) == dict.fromkeys(range(47), [5])
+
+
 def test_odd_rows_and_empty_tables(table):
     one, other = prose(1, 20), prose(2, 20)
     items = table([(1, one, None), (1, one, None), (None, None, other), (3, "one", ""), (4, None, None)], ITEMS)
