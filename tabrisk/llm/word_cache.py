@@ -1,8 +1,9 @@
 """Encoding with the ``tokenizers`` library, which is asked about each distinct word only once."""
 
 import json
+import string
 from functools import cached_property
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,21 +13,30 @@ from tabrisk.errors import InputError
 from tabrisk.llm.corpus import binary_array, byte_view, offsets_of
 from tabrisk.llm.vocabularies import read_vocabulary, safe_pieces
 
-# A worker remembers at most this many words of at most this many bytes.
+# A worker remembers at most this many words of at most this many bytes. A full cache keeps the half that came first,
+# which has the common words.
 CACHE_WORDS = 1_000_000
 _LONGEST_CACHED = 32
 
 _CALL_BYTES = 1 << 14
 
-# First bytes of the UTF-8 characters that are certainly not white space.
-_STARTS_VISIBLE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+# Kinds of bytes: ASCII white space, ASCII punctuation, ASCII letters and digits, and the first bytes of all other
+# characters that are certainly not white space.
+_BLANK, _MARK, _ALPHANUMERIC, _VISIBLE = 1, 2, 4, 8
+_KINDS = bytes(
+    _BLANK * (chr(byte) in string.whitespace)
+    | _MARK * (chr(byte) in string.punctuation)
+    | _ALPHANUMERIC * bytes([byte]).isalnum()
+    | _VISIBLE * (byte > 0xC2 and byte not in (0xE1, 0xE2, 0xE3))
+    for byte in range(256)
+)
 
 
 class CachingTokenizer:
     """A byte-level BPE tokenizer that gives the ids which the library gives for whole texts.
 
-    A space before a visible character always starts a new token, so the stretches between such spaces can be encoded
-    alone and remembered. The strings of special tokens are ordinary text.
+    Some neighbouring bytes always belong to different tokens, so the *words* between such places can be encoded alone
+    and remembered. The strings of special tokens are ordinary text.
     """
 
     def __init__(self, path: str):
@@ -55,9 +65,9 @@ class CachingTokenizer:
         return lengths
 
     def _ask_library(self, words: pa.Array) -> list[bytes]:
-        """The packed ids of each word. Words with a leading space share a call, and their ids are parted by length."""
+        """The packed ids of each word. Words that stay apart when joined share a call, and lengths part their ids."""
         content, borders = byte_view(words)
-        alone = ~np.isin(borders[:-1], _word_starts(content))
+        alone = ~_word_borders(content)[borders[:-1]]
         calls = np.flatnonzero(alone | (np.diff(borders[:-1] // _CALL_BYTES, prepend=-1) > 0))
         texts = (content[start:end].tobytes().decode() for start, end in pairwise([*borders[calls], len(content)]))
         encodings = (
@@ -75,8 +85,8 @@ class CachingTokenizer:
         words = distinct.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self.known.get, words))
         if missing := [index for index, ids in enumerate(packed) if ids is None]:
-            if len(self.known) + len(missing) > CACHE_WORDS:
-                self.known.clear()
+            if len(self.known) > (room := max(CACHE_WORDS - len(missing), 0)):
+                self.known = dict(islice(self.known.items(), room // 2))
             for index, ids in zip(missing, self._ask_library(distinct.take(missing)), strict=True):
                 packed[index] = ids
                 if len(words[index]) <= _LONGEST_CACHED:
@@ -86,14 +96,20 @@ class CachingTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and the position at which those of each start followed by their number."""
         content, text_borders = byte_view(texts)
-        is_border = np.zeros(len(content) + 1, bool)
-        is_border[text_borders] = is_border[_word_starts(content)] = True
+        is_border = _word_borders(content)
+        is_border[text_borders] = True
         borders = np.flatnonzero(is_border)
         words = binary_array(content, borders).dictionary_encode()
         packed, offsets = byte_view(self._look_up(words.dictionary).take(words.indices))
         return packed.view("<u4"), offsets[np.searchsorted(borders, text_borders)] // 4
 
 
-def _word_starts(content: np.ndarray) -> np.ndarray:
-    spaces = np.flatnonzero(content[:-1] == 0x20)
-    return spaces[_STARTS_VISIBLE[content[spaces + 1]]]
+def _word_borders(content: np.ndarray) -> np.ndarray:
+    """For each place before, between and after the bytes, whether cutting there is certain to change no token."""
+    kinds = np.frombuffer(content.tobytes().translate(_KINDS), np.uint8)
+    before, after = kinds[:-1], kinds[1:]
+    is_border = np.zeros(len(content) + 1, bool)
+    is_border[1:-1] = (before == _ALPHANUMERIC) & (after == _MARK)
+    is_border[1:-1] |= (before & (_ALPHANUMERIC | _MARK) > 0) & (after == _BLANK)
+    is_border[:-2] |= (content[:-1] == ord(" ")) & (after > _BLANK)
+    return is_border
