@@ -5,8 +5,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tabrisk.llm.corpus import counted
-from tabrisk.operators.joins import LOOKUP_ROWS, lookup_join
-from tabrisk.runtime import materialize
+from tabrisk.operators.joins import LOOKUP_ROWS, salt_hot_keys
+from tabrisk.runtime import materialize, parallelism
+
+# A node is salted if it has more links than a task should get, but never for fewer than these.
+LEAST_HUB_LINKS = 128
 
 
 def local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -30,18 +33,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = F.greatest("left", "right").alias("node"), F.least("left", "right").alias("parent")
     edges, count = counted(links.select(*ends).where("node <> parent"))
-    changes = count
+    changes, hub_links = count, min(max(count // parallelism(links.sparkSession), LEAST_HUB_LINKS), LOOKUP_ROWS)
     while changes:
         smallest = edges.groupBy(F.col("node").alias("via")).agg(F.min("parent").alias("target"))
         handed_over = edges.select(F.col("parent").alias("node"), F.col("node").alias("via"))
-        moves = handed_over.union(smallest.select("via", "target"))
-        if count > LOOKUP_ROWS:
-            moved = lookup_join(moves, smallest, "via", spread_by="node", how="left")
-        else:
-            moved = moves.join(smallest, "via", "left")
+        moves, keys = handed_over.union(smallest.select("via", "target")), ["via"]
+        if count > hub_links:
+            moves, smallest, keys = salt_hot_keys(moves, smallest, keys, "node", hub_links)
         tally = Observation()
         edges = materialize(
-            moved.withColumn("parent", F.coalesce("target", "via"))
+            moves.join(smallest, keys, "left")
+            .withColumn("parent", F.coalesce("target", "via"))
             .where("node <> parent")
             .observe(tally, F.count("target").alias("changes"))
             .select("node", "parent")

@@ -17,7 +17,7 @@ from tabrisk.runtime import materialize
 SLICE_BYTES = 1 << 21
 _ROW_BYTES = 256
 
-# The size of the id filter in 64-bit words, and so the most rows that its broadcast can have.
+# The size of the key filter in 64-bit words, and so the most rows that its broadcast can have.
 _FILTER_WORDS = 1 << 19
 
 
@@ -90,24 +90,24 @@ def counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored, tally.get["rows"]
 
 
-def possibly_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is in ``wanted``, and some others, so that a join need not shuffle all texts.
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted``, and some others, so that a join need not shuffle them all.
 
-    The filter is a bitmap of fixed size. The more ids are wanted, the more other rows pass it.
+    The filter is a bitmap of fixed size. The more keys are wanted, the more other rows pass it.
     """
-    code = F.xxhash64("doc_id")
+    code = F.xxhash64(key)
     word = F.pmod(F.shiftright(code, 6), F.lit(_FILTER_WORDS)).alias("_word")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63).cast("int"))
     bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
-    marked = texts.select("*", word).join(F.broadcast(bitmap), "_word")
-    return marked.where(F.col("_bits").bitwiseAND(bit) != 0).select(texts.columns)
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "_word")
+    return marked.where(F.col("_bits").bitwiseAND(bit) != 0).select(rows.columns)
 
 
-def edit_texts(docs: DataFrame, kept: DataFrame, spans_to_cut: Callable[[str, list[int]], list]) -> DataFrame:
+def edit_texts(docs: DataFrame, decisions: DataFrame, spans_to_cut: Callable[[str, list[int]], list]) -> DataFrame:
     """``docs`` with parts cut out of ``text``, the ``removed`` spans and their sum ``removed_chars``.
 
-    ``kept`` holds the ``doc_id`` and ``unit`` number of the parts that stay. ``spans_to_cut`` gets a text with its
-    numbers and returns ordered, disjoint (start, end) offsets in code points, counted from 0 with the end excluded.
+    ``decisions`` holds a ``doc_id`` and a ``unit`` number per row. ``spans_to_cut`` gets a text with its numbers and
+    returns ordered, disjoint (start, end) offsets in code points, counted from 0 with the end excluded.
     """
     schema = "text string, removed array<struct<start: bigint, end: bigint>>, removed_chars bigint"
     target = arrow_schema(schema)
@@ -126,7 +126,7 @@ def edit_texts(docs: DataFrame, kept: DataFrame, spans_to_cut: Callable[[str, li
 
     taken = {name.lower() for name in docs.columns}
     extra = "_" * (1 + max(map(len, taken)))
-    lists = kept.groupBy("doc_id").agg(F.collect_list("unit").alias(extra))
+    lists = decisions.groupBy("doc_id").agg(F.collect_list("unit").alias(extra))
     joined = identified(docs).join(lists.hint("merge"), "doc_id", "left")
     result = joined.withColumn(extra, edited.asNondeterministic()(whole_text(), extra))
     return result.withColumns({name: F.col(extra)[name] for name in target.names}).drop(extra)

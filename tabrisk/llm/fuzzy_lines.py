@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.llm.components import connected_components
-from tabrisk.llm.corpus import edit_texts, map_slices, offsets_of, possibly_among, texts_of
+from tabrisk.llm.corpus import edit_texts, map_slices, possibly_among, texts_of
 from tabrisk.llm.edit_distance import is_similar
 from tabrisk.llm.hamming import BUCKET_ROWS, HammingSearch, map_buckets
 from tabrisk.llm.normalize import folded_lines
@@ -78,12 +78,13 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, nodes: DataFrame, search: HammingSearch) -> DataFrame:
-    """The nodes that have another within reach, with their ``line`` and the first node of their fingerprint."""
+    """The nodes that have another within reach, each with its normalised ``line``."""
     prints = materialize(nodes.groupBy("fingerprint").count())
     links = search.spanning_links(prints.select("fingerprint"), "fingerprint")
     shared = prints.where("count > 1").select("fingerprint")
-    reached = shared.union(links.select(F.explode(F.array("left", "right")))).distinct()
-    wanted = materialize(lookup_join(nodes, reached, "fingerprint", spread_by="node").select("node.*", "fingerprint"))
+    reached = materialize(shared.union(links.select(F.explode(F.array("left", "right")))).distinct())
+    found = lookup_join(materialize(possibly_among(nodes, reached, "fingerprint")), reached, "fingerprint", "node")
+    wanted = materialize(found.select("node.*", "fingerprint"))
 
     def fetch(batch: pa.RecordBatch) -> tuple:
         split = [folded_lines(text) for text in batch["text"].to_pylist()]
@@ -96,7 +97,7 @@ def _candidates(texts: DataFrame, nodes: DataFrame, search: HammingSearch) -> Da
         return [each.filter(is_meant) for each in (node, fingerprints, pa.array(lines, pa.string()))]
 
     lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("unit", "fingerprint")).alias("wanted"))
-    holders = possibly_among(texts, wanted).join(lists.hint("merge"), "doc_id")
+    holders = possibly_among(texts, wanted, "doc_id").join(lists.hint("merge"), "doc_id")
     return materialize(map_slices(holders, fetch, f"node {_NODE}, fingerprint bigint, line string"))
 
 
@@ -124,7 +125,7 @@ def _verified(rows: DataFrame, search: HammingSearch, min_similarity: float) ->
     def verify(batch: pa.RecordBatch) -> pa.RecordBatch:
         nodes = list(zip(*(field.to_pylist() for field in batch["node"].flatten()), strict=True))
         lines, sizes = batch["line"].to_pylist(), batch["class"].field("size").to_pylist()
-        parents, links, doubts = {}, [], []
+        parents, doubts, row_of = {}, [], {node: row for row, node in enumerate(nodes)}
 
         def root(row: int) -> tuple:
             node = nodes[row]
@@ -136,10 +137,11 @@ def _verified(rows: DataFrame, search: HammingSearch, min_similarity: float) ->
             if root(left) == root(right):
                 continue
             if lines[left] and lines[right] and is_similar(lines[left], lines[right], min_similarity):
-                parents[root(left)] = root(right)
-                links.append((left, right))
+                earlier, later = sorted([root(left), root(right)])
+                parents[later] = earlier
             elif sizes[left] + sizes[right] > 2:
                 doubts.append((left, right))
+        links = [(row_of[node], row_of[root(row_of[node])]) for node in parents]
         pairs = np.array(links + [pair for pair in doubts if root(pair[0]) != root(pair[1])], np.int64).reshape(-1, 2)
         classes = pa.ListArray.from_arrays(2 * np.arange(len(pairs) + 1), batch["class"].take(pairs.ravel()))
         doubt = classes.take(pa.array(np.arange(len(pairs)), mask=np.arange(len(pairs)) < len(links)))
@@ -196,11 +198,13 @@ def _links(members: DataFrame, search: HammingSearch, min_similarity: float) ->
     doubts = found.where("doubt IS NOT NULL").select("doubt").union(among_strays)
     if doubts.isEmpty():
         return links
-    return links.union(_verified(_tiles(members, doubts, search.bucket_rows // 2), search, min_similarity).drop("doubt"))
+    tiles = _tiles(members, doubts, search.bucket_rows // 2)
+    return links.union(_verified(tiles, search, min_similarity).drop("doubt"))
 
 
-def _removed_lines(text: str, kept: list[int]) -> list[tuple[int, int]]:
-    lines, stays = text.split("\n"), set(kept)
+def _removed_lines(text: str, marks: list[int]) -> list[tuple[int, int]]:
+    """``marks`` has the number n of each line that is a node, and ``~n`` too if an earlier node is linked to it."""
+    lines, stays = text.split("\n"), set(marks) - {~mark for mark in marks}
     goes = [number not in stays and bool(folded_lines(line)[0]) for number, line in enumerate(lines)]
     last_kept = max((number for number, gone in enumerate(goes) if not gone), default=-1)
     spans, start = [], 0
@@ -228,4 +232,5 @@ def remove_fuzzy_lines(
     nodes = _distinct_lines(texts)
     members = _classes(_candidates(texts, nodes, search), min_similarity)
     followers = connected_components(_links(members, search, min_similarity))
-    return edit_texts(docs, nodes.join(followers, "node", "left_anti").select("node.*"), _removed_lines)
+    marks = nodes.select("node.*").union(followers.select("node.doc_id", F.bitwise_not("node.unit")))
+    return edit_texts(docs, marks, _removed_lines)
