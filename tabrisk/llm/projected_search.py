@@ -2,7 +2,7 @@
 
 One extra coordinate lifts all vectors onto a sphere, where a larger inner product is a smaller distance. A Gaussian,
 that is 2-stable, projection takes them to a few dimensions, in which the squared distance of a pair over its true
-squared distance follows a chi-square law. A query walks a kd-tree of the projections outward, leaf by leaf, and
+squared distance follows a chi-square law. A query walks a kd-tree of the projections outward, nearest leaves first, and
 verifies the points it meets on their original vectors. It stops once a point that beat its k-th best would, with the
 chosen confidence, have been met already. So each true neighbour is found with at least that probability.
 
@@ -12,6 +12,7 @@ on the data: where the k-th neighbour is hardly nearer than any other row, most
 """
 
 import math
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,7 +31,7 @@ CELL_ROWS = 8192
 SAMPLE_ROWS = 131_072
 
 _LEAF_ROWS = 64
-_QUERIES_AT_ONCE = 64
+_QUERIES_AT_ONCE = 256
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -85,18 +86,17 @@ class _Projection:
 
         return rows.withColumn("point", projected("vector"))
 
-    def reach(self, vectors: np.ndarray, scores: np.ndarray, quantile: float) -> np.ndarray:
+    def reach(self, norms: np.ndarray, scores: np.ndarray, quantile: float) -> np.ndarray:
         """The stopping test: the squared projected distance beyond which no row is expected to beat ``scores``."""
-        scale = self.radius * np.linalg.norm(vectors, axis=1)
-        cosines = np.divide(scores, scale, out=np.full(len(scores), -np.inf), where=scale > 0)
+        cosines = scores / np.maximum(self.radius * norms, sys.float_info.min)
         return quantile * np.maximum(2 - 2 * cosines, 0) + 1e-9
 
 
 class _Piece:
-    """The kd-tree over the rows of one task. Leaves are padded to equal size with points that are never within reach."""
+    """The kd-tree over the rows of one task. Leaves are padded to equal size with points that nothing reaches."""
 
-    def __init__(self, rows: pa.Table, projection: _Projection):
-        self.projection, self.ids = projection, rows["id"].to_numpy()
+    def __init__(self, rows: pa.Table, projection: _Projection, count: int, quantile: float):
+        self.projection, self.count, self.quantile, self.ids = projection, count, quantile, rows["id"].to_numpy()
         self.vectors = _matrix(rows["vector"].combine_chunks(), projection.width)
         points = _matrix(rows["point"].combine_chunks(), projection.dimensions)
         _, leaves = KdTree.build(points, len(points) / _LEAF_ROWS)
@@ -104,33 +104,34 @@ class _Piece:
         for padded, leaf in zip(self.leaves, leaves, strict=True):
             padded[: len(leaf)] = leaf
         self.points = np.vstack([points, np.full(projection.dimensions, np.nan)])[self.leaves]
+        self.squares = (self.points**2).sum(axis=2)
         self.lows, self.highs = np.nanmin(self.points, axis=1), np.nanmax(self.points, axis=1)
 
-    def search(self, queries: pa.RecordBatch, count: int, quantile: float) -> list[np.ndarray]:
-        """Up to ``count`` rows for each query that reach its ``floor``. All queries take their next leaf together."""
-        own_ids, needed = queries["query_id"].to_numpy(), queries["floor"].to_numpy().copy()
-        vectors, points = _matrix(queries["vector"], self.vectors.shape[1]), _matrix(queries["point"], len(self.lows.T))
-        distances = box_distances(points, self.lows, self.highs)
-        best_scores, best_ids = np.full((len(queries), count), -np.inf), np.zeros((len(queries), count), np.int64)
-        for leaves in np.argsort(distances, axis=1, kind="stable").T:
-            reach = self.projection.reach(vectors, needed, quantile)
-            active = np.flatnonzero(distances[np.arange(len(leaves)), leaves] <= reach)
-            if not len(active):
-                break
-            gaps, rows = self.points[leaves[active]] - points[active, None], self.leaves[leaves[active]]
-            within = np.einsum("qpd,qpd->qp", gaps, gaps) <= reach[active, None]
-            within &= self.ids[rows] != own_ids[active, None]
-            scores = np.full(rows.shape, -np.inf)
-            scores[within] = np.einsum("pd,pd->p", self.vectors[rows[within]], vectors[active[within.nonzero()[0]]])
-            gains = (within & (scores >= needed[active, None])).any(axis=1)
-            changed = active[gains]
-            scores = np.hstack([best_scores[changed], scores[gains]])
-            ids = np.hstack([best_ids[changed], self.ids[rows[gains]]])
-            top = np.lexsort((ids, -scores))[:, :count]
-            best_scores[changed], best_ids[changed] = (np.take_along_axis(each, top, 1) for each in (scores, ids))
-            needed = np.maximum(needed, best_scores[:, -1])
-        found = best_scores > -np.inf
-        return [own_ids[found.nonzero()[0]], best_ids[found], best_scores[found]]
+    def search(self, queries: pa.RecordBatch) -> list[np.ndarray]:
+        """For each query the best rows found that reach its ``floor``, as the columns of a result."""
+        own_ids, floors = queries["query_id"].to_numpy(), queries["floor"].to_numpy()
+        vectors = _matrix(queries["vector"], self.projection.width)
+        points = _matrix(queries["point"], self.projection.dimensions)
+        walks = zip(own_ids, floors, vectors, points, box_distances(points, self.lows, self.highs), strict=True)
+        ids, scores = zip(*(self._walk(*walk) for walk in walks), strict=True)
+        return [np.repeat(own_ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)]
+
+    def _walk(self, own_id: int, needed: float, vector: np.ndarray, point: np.ndarray, distances: np.ndarray) -> tuple:
+        """Take ever more leaves at a time, by their ``distances``, and verify their points that are within reach."""
+        ids, scores, norm = np.empty(0, np.int64), np.empty(0), np.linalg.norm(vector)
+        waiting, step = np.argsort(distances, kind="stable"), 1
+        while len(waiting) and distances[waiting[0]] <= (reach := self.projection.reach(norm, needed, self.quantile)):
+            leaves, waiting, step = waiting[:step][distances[waiting[:step]] <= reach], waiting[step:], 4 * step
+            products = self.points[leaves].reshape(-1, len(point)) @ point
+            rows = self.leaves[leaves].ravel()[self.squares[leaves].ravel() - 2 * products <= reach - point @ point]
+            exact = np.einsum("pd,d->p", self.vectors.take(rows, axis=0), vector)
+            if len(gains := np.flatnonzero(exact >= needed)):
+                gains = gains[self.ids[rows[gains]] != own_id]
+                ids, scores = np.append(ids, self.ids[rows[gains]]), np.append(scores, exact[gains])
+                top = np.lexsort((ids, -scores))[: self.count]
+                ids, scores = ids[top], scores[top]
+                needed = scores[-1] if len(top) == self.count else needed
+        return ids, scores
 
 
 def usable_vectors(table: DataFrame) -> DataFrame:
@@ -155,12 +156,12 @@ def _with_cell(rows: DataFrame, tree: Broadcast) -> DataFrame:
 class ProjectedIndex:
     """An index of every usable row of ``table``, which has the columns ``vec_id`` and ``embedding``.
 
-    Rows without id take no part, nor do vectors that are null, zero or hold a null or non-finite component. Of rows that
-    share an id the least vector counts. Shorter vectors are continued with zeros. Other columns are ignored.
+    Rows without id take no part, nor do vectors that are null, zero or hold a null or non-finite component. Of rows
+    that share an id the least vector counts. Shorter vectors are continued with zeros. Other columns are ignored.
 
     The cell borders come from at most ``sample_rows`` rows, which also bounds the number of cells and so all that is
-    collected or broadcast. A cell with more than ``cell_rows`` rows or queries, such as a heap of copies, is searched in
-    several pieces.
+    collected or broadcast. A cell with more than ``cell_rows`` rows or queries, such as a heap of copies, is searched
+    in several pieces.
     """
 
     def __init__(
@@ -172,7 +173,8 @@ class ProjectedIndex:
         seed: int = 42,
     ):
         self.spark, self.cell_rows = table.sparkSession, cell_rows
-        self.size, width, square = usable_vectors(table).selectExpr("count(*)", "max(size(vector))", "max(square)").first()
+        extent = usable_vectors(table).selectExpr("count(*)", "max(size(vector))", "max(square)")
+        self.size, width, square = extent.first()
         if not self.size:
             return
         self.projection = _Projection(width, math.sqrt(square), dimensions, seed)
@@ -192,8 +194,9 @@ class ProjectedIndex:
         def search(rows: pa.Table, queries: pa.Table) -> pa.Table:
             if not len(rows):
                 return schema.empty_table()
-            piece, batches = _Piece(rows.sort_by("id"), projection), filter(len, queries.to_batches(_QUERIES_AT_ONCE))
-            found = [pa.record_batch(piece.search(batch, count, quantile), schema=schema) for batch in batches]
+            piece = _Piece(rows.sort_by("id"), projection, count, quantile)
+            batches = filter(len, queries.to_batches(_QUERIES_AT_ONCE))
+            found = [pa.record_batch(piece.search(batch), schema=schema) for batch in batches]
             return pa.Table.from_batches(found, schema)
 
         visits = materialize(visits)
@@ -221,15 +224,16 @@ class ProjectedIndex:
             cells, lows, highs = boxes.value
             step = max(1, (1 << 16) // len(cells))
             for batch in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-                reach = projection.reach(_matrix(batch["vector"], projection.width), batch["floor"].to_numpy(), quantile)
+                norms = np.linalg.norm(_matrix(batch["vector"], projection.width), axis=1)
+                reach = projection.reach(norms, batch["floor"].to_numpy(), quantile)
                 within = box_distances(_matrix(batch["point"], projection.dimensions), lows, highs) <= reach[:, None]
                 rows, targets = np.nonzero(within & (cells != batch["cell"].to_numpy()[:, None]))
-                yield batch.take(rows).set_column(batch.schema.get_field_index("cell"), "cell", pa.array(cells[targets]))
+                yield batch.take(rows).set_column(batch.schema.names.index("cell"), "cell", pa.array(cells[targets]))
 
         return queries.mapInArrow(route, queries.schema)
 
     def search(self, queries: DataFrame, count: int, confidence: float = 0.97) -> DataFrame:
-        """``query_id``, ``rank``, ``vec_id`` and exact inner product ``score`` of each query's ``count`` best rows found.
+        """``query_id``, ``rank``, ``vec_id`` and exact inner product ``score`` of the ``count`` best rows found.
 
         ``queries`` has the columns and rules of the indexed table, and never finds the row with its own id. Ties go to
         the smaller id. A query gets all other rows if there are fewer than ``count``, so none from an empty index.
