@@ -145,6 +145,7 @@ def score_texts(docs: DataFrame, models: Sequence[CountModel], chunk_bytes: int
     spark, texts = docs.sparkSession, texts_of(docs)
     size = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     count = max(math.ceil(size / chunk_bytes), spark.sparkContext.defaultParallelism)
+    tasks = min(count, parallelism(spark))
     shards = max(count, *(math.ceil(model.rows / SHARD_ROWS) for model in models))
     scorers, widths = [model.scorer for model in models], [len(model.table.columns) for model in models]
     columns = {"doc_id": "bigint"} | {name: kind for scorer in scorers for name, kind in scorer.columns.items()}
@@ -164,7 +165,6 @@ def score_texts(docs: DataFrame, models: Sequence[CountModel], chunk_bytes: int
         return pa.Table.from_batches(batches, schema)
 
     chunk = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
-    chunks = texts.withColumn("chunk", chunk).repartition(parallelism(spark), "chunk")
-    replies = _replies(_requests(chunks, scorers, shards), models, shards)
-    replies = replies.repartition(parallelism(spark), "asker")
+    chunks = texts.withColumn("chunk", chunk).repartitionById(tasks, "chunk")
+    replies = _replies(_requests(chunks, scorers, shards), models, shards).repartitionById(tasks, "asker")
     return chunks.groupBy("chunk").cogroup(replies.groupBy("asker")).applyInArrow(score, result)
