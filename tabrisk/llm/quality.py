@@ -5,7 +5,6 @@ A document's *strength* is linear in its features, and one is preferred to anoth
 pairs. Strengths only rank, so the filter cuts at a quantile of the strengths of the whole corpus.
 """
 
-import math
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -45,7 +44,7 @@ class QualityModel:
 
 
 def fit_logistic(inputs: np.ndarray, targets: np.ndarray, penalty: float) -> np.ndarray:
-    """The weights with the least logistic loss plus ``penalty / 2`` times their squared norm, by damped Newton steps."""
+    """The weights with the least logistic loss plus ``penalty / 2`` times their squared norm, by Newton's method."""
 
     def loss(weights: np.ndarray) -> float:
         margins = inputs @ weights
@@ -129,7 +128,7 @@ def score_quality(
     """``doc_id``, ``strength``, a ``score`` from 0 to 1 and whether the row is ``accepted``, for every row.
 
     The weakest ``reject_share`` of all rows is rejected, by an exact quantile; equal strengths at the cut are all
-    accepted. By default the share is estimated from the corpus, as that of the rows which are more likely bad than good.
+    accepted. By default the share is estimated from the corpus, as that of the rows that are likelier bad than good.
     The score rises with the strength and is ``pass_mark`` at the cut. Empty texts are scored like any other.
     """
 

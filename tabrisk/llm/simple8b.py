@@ -1,8 +1,8 @@
 """Simple-8b word-aligned integer coding (Anh and Moffat, 2010), vectorised with NumPy.
 
 The top 4 bits of a 64-bit word select how many values share its other 60 bits. Selectors 0 and 1 stand for runs of
-zeros and need no payload. That leaves room for an *escape*: a word with selector 0 and a payload holds the top 4 bits of
-the value before it, so every 64-bit value can be coded. No word spans two blocks, so a block can be decoded alone.
+zeros and need no payload. That leaves room for an *escape*: a word with selector 0 and a payload holds the top 4 bits
+of the value before it, so every 64-bit value can be coded. No word spans two blocks, so a block can be decoded alone.
 """
 
 import numpy as np

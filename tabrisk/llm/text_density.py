@@ -46,15 +46,10 @@ class _Measures:
         for element, _, text in page.runs:
             own[element] += len(text.strip())
         self.chars = self._totals(own)
-        # Some sites wrap everything in a form, or name the wrapper after its sidebar.
         titles = self._totals([tag in ("h1", "main") for tag in self.tags])
-        wraps_page = [title and 2 * chars > self.chars[0] for title, chars in zip(titles, self.chars, strict=True)]
-        self.is_furniture = self.inherited(
-            [
-                element.is_furniture and (element.tag == "header" or not wraps)
-                for element, wraps in zip(page.elements, wraps_page, strict=True)
-            ]
-        )
+        declared = (element.is_furniture for element in page.elements)
+        believed = [flag and not (titles[node] and self._is_wrapper(node)) for node, flag in enumerate(declared)]
+        self.is_furniture = self.inherited(believed)
         is_link = [tag == "a" or furniture for tag, furniture in zip(self.tags, self.is_furniture, strict=True)]
         self.link_chars = self._totals([n * linked for n, linked in zip(own, self.inherited(is_link), strict=True)])
         self.links = [total - link for total, link in zip(self._totals(is_link), is_link, strict=True)]
@@ -68,6 +63,11 @@ class _Measures:
         # Text that stands directly in an element has no child to speak for it.
         self.sums = list(map(max, sums, self.density))
 
+    def _is_wrapper(self, node: int) -> bool:
+        """Some sites put the title and all the rest into a form, or name its wrapper after the sidebar or comments."""
+        holds_most = self.tags[node] != "header" and 2 * self.chars[node] > self.chars[0]
+        return holds_most or self.tags[node] in ("article", "main")
+
     def _totals(self, values: list) -> list[int]:
         totals = list(values)
         for node in range(len(totals) - 1, 0, -1):

@@ -17,9 +17,7 @@ PIECE_CHARS = 1 << 16
 
 # No match goes on from a visible character into white space, or from a letter or digit into punctuation. The classes
 # are spelled out (Latin, kana, Han) so that they do not depend on the Unicode version of a regular-expression engine.
-_LAST_OF_A_MATCH = re.compile(
-    r"\S(?=[ \t\r\n])|[0-9A-Za-zぁ-ゖ一-龥](?=[!-/:-@\[-`{-~、。，])"
-)
+_LAST_OF_A_MATCH = re.compile(r"\S(?=[ \t\r\n])|[0-9A-Za-zぁ-ゖ一-龥](?=[!-/:-@\[-`{-~、。，])")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:

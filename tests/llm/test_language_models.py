@@ -75,7 +75,8 @@ def test_odd_rows_score_as_in_the_plain_models(table, order):
     model, counts = PlainPpm(training, order), Counter(token for text in training for token in tokens(text))
     assert len(found) == len(rows)
     for row, (doc_id, text) in zip(found, sorted(rows, key=lambda each: each[0]), strict=True):
-        assert tuple(row) == pytest.approx((doc_id, *baseline(counts, text), len(model.events(text)), model.score(text)))
+        expected = doc_id, *baseline(counts, text), len(model.events(text)), model.score(text)
+        assert tuple(row) == pytest.approx(expected)
 
 
 def test_a_text_of_megabytes_is_scored_whole(table):

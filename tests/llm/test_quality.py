@@ -51,7 +51,8 @@ def test_ties_at_the_cut_are_accepted(table, model):
 
 def test_odd_rows_get_scores_that_depend_on_their_text_alone(table, model):
     rows = [*numbered([*ODD_TEXTS, prose(1, 300_000), GOOD[0], GOOD[0]]), (3, "one")]
-    scored = score_quality(table([(*row, 2.0) for row in [*rows, (None, "x")]], f"{DOCS}, strength double"), model).collect()
+    docs = table([(*row, 2.0) for row in [*rows, (None, "x")]], f"{DOCS}, strength double")
+    scored = score_quality(docs, model).collect()
     scores = {row.doc_id: row.score for row in scored}
     assert len(scored) == len(rows) and all(0 <= score <= 1 for score in scores.values())
     assert scores[0] == scores[1] and scores[len(rows) - 2] == scores[len(rows) - 3]

@@ -19,6 +19,8 @@ FIRST, SECOND, THIRD, NOISE = (prose(seed, 70) for seed in range(4))
 LINKS = "".join(f'<li><a href="/{word}">{word}</a></li>' for word in prose(9, 12).split())
 STORY = f"<h1>A title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
 STORY_TEXT = f"A title\n\n{FIRST}\n\nShort.\n\n{SECOND}"
+HOSTILE = ["<div>", "<b><p>", "</p>", "<!--", '<a x="', "<script>", "<", "&#9999999999", "<li>x"]
+SOUP = '<p> </p> <a> </a> <div> </div> <nav> <article> <li> <td> <h1> word &# < > "'.split()
 
 
 def test_the_density_formula_by_hand():
@@ -65,16 +67,18 @@ def test_an_article_bounds_the_content_and_keeps_its_own_header():
 
 def test_a_wrapper_around_the_whole_page_is_not_furniture():
     assert main_text(f'<form><div class="with-sidebar"><nav>{LINKS}</nav><div>{STORY}</div></div></form>') == STORY_TEXT
+    assert main_text(f'<article class="has-comments">{STORY}</article><aside>{NOISE * 5}</aside>') == STORY_TEXT
 
 
 def test_references_white_space_and_broken_markup():
     page = """<ARTICLE><h2>Fish &amp; chips &lt;b&gt;</h2><p title="a > b"><b>caf&eacute;\n\t au<br>lait &#x1F642;&#65;
-        <p>un<i>broken</i> <a href=/x>link</a>, 1 < 2</b></span><ul><li>one<li>two</ul>loose<pre> a\n b </pre></article>"""
+        <p>un<i>broken</i> <a href=/x>link</a>, 1 < 2</b></span>
+        <ul><li>one<li>two</ul>loose<pre> a\n b </pre></article>"""
     blocks = ["Fish & chips <b>", "café au lait 🙂A", "unbroken link, 1 < 2", "one", "two", "loose", "a b"]
     assert main_text(page) == "\n\n".join(blocks)
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<b><p>", "</p>", "<!--", '<a x="', "<script>", "<", "&#9999999999", "<li>x"])
+@pytest.mark.parametrize("piece", HOSTILE)
 def test_hostile_pages_take_linear_time(piece):
     began = time.process_time()
     assert main_text(f"<article><p>{FIRST}</p>{piece * 50_000}").startswith(FIRST)
@@ -82,7 +86,7 @@ def test_hostile_pages_take_linear_time(piece):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <a> </a> <div> </div> <nav> <article> <li> <td> <h1> word &# < > \"".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_blocks(pieces):
     assert all(block == " ".join(block.split()) for block in main_text(" ".join(pieces)).split("\n\n"))
 
