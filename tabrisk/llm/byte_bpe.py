@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabrisk.errors import InputError
-from tabrisk.llm.corpus import map_slices, offsets_of, texts_of
+from tabrisk.llm.corpus import binary_array, map_slices, offsets_of, texts_of
 from tabrisk.llm.vocabularies import PIECE_CHARS, SPLIT_PATTERN, read_vocabulary, safe_pieces
 from tabrisk.runtime import broadcast_object
 
@@ -39,7 +39,7 @@ class _Coder:
         return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
     @cached_property
-    def splitting(self) -> tiktoken.Encoding:
+    def _splitting(self) -> tiktoken.Encoding:
         return self._encoding(SPLIT_PATTERN)
 
     @cached_property
@@ -48,7 +48,7 @@ class _Coder:
 
     def _encode_piece(self, piece: str) -> np.ndarray:
         if len(piece) <= 2 * self.piece_chars:
-            return self.splitting.encode_to_numpy(piece, disallowed_special=())
+            return self._splitting.encode_to_numpy(piece, disallowed_special=())
         # The library's own matcher runs out of stack on a huge run of white space, so it is given the matches.
         matches = (match[0] for match in regex.finditer(SPLIT_PATTERN, piece))
         return np.fromiter((rank for match in matches for rank in self._unsplitting.encode_ordinary(match)), np.uint32)
@@ -56,6 +56,9 @@ class _Coder:
     def encode(self, text: str) -> np.ndarray:
         return np.concatenate([self._encode_piece(piece) for piece in safe_pieces(text, self.piece_chars)])
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        return self._splitting.decode_bytes(ids.tolist())
+
 
 class BytePairCodec:
     """Turns texts into the ids of the vocabulary in ``rank_file``, and ids back into bytes.
@@ -69,17 +72,23 @@ class BytePairCodec:
         self.vocabulary_size = len(parse_ranks(content))
         self._coder = broadcast_object(spark, _Coder(content, piece_chars))
 
-    def encode(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``n_tokens`` and ``ids`` for every row, repeated or not; an empty text has no ids."""
+    def encode(self, docs: DataFrame, as_bytes: bool = False, round_trip: bool = False) -> DataFrame:
+        """``doc_id``, ``n_tokens`` and ``ids`` for every row, repeated or not; an empty text has no ids.
+
+        ``ids`` is a list, or with ``as_bytes`` little-endian unsigned 32-bit integers. With ``round_trip`` the ids are
+        also ``decoded`` right away, which saves the second worker and vocabulary that :meth:`decode` needs in a task.
+        """
         coder = self._coder
 
-        def compute(batch: pa.RecordBatch) -> tuple:
+        def compute(batch: pa.RecordBatch) -> list:
             ids = [coder.value.encode(text) for text in batch["text"].to_pylist()]
-            offsets = offsets_of([len(each) for each in ids])
-            lists = pa.ListArray.from_arrays(offsets, np.concatenate(ids).view(np.int32))
-            return batch["doc_id"], np.diff(offsets), lists
+            offsets, joined = offsets_of([len(each) for each in ids]), np.concatenate(ids).astype("<i4")
+            column = binary_array(joined, 4 * offsets) if as_bytes else pa.ListArray.from_arrays(offsets, joined)
+            encoded = [batch["doc_id"], np.diff(offsets), column]
+            return [*encoded, list(map(coder.value.decode, ids))] if round_trip else encoded
 
-        return map_slices(texts_of(docs), compute, "doc_id bigint, n_tokens bigint, ids array<int>")
+        schema = f"doc_id bigint, n_tokens bigint, ids {'binary' if as_bytes else 'array<int>'}"
+        return map_slices(texts_of(docs), compute, f"{schema}, decoded binary" if round_trip else schema)
 
     def decode(self, ids: Column | str) -> Column:
         """The raw bytes of a list of ids, which may end inside a character; null if it or an id is null or unknown."""
@@ -89,7 +98,7 @@ class BytePairCodec:
             if not row.is_valid or row.values.null_count:
                 return None
             try:
-                return coder.value.splitting.decode_bytes(row.values.to_numpy().tolist())
+                return coder.value.decode(row.values.to_numpy())
             except (KeyError, OverflowError):
                 return None
 

@@ -43,6 +43,8 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
         cuts = np.flatnonzero(np.diff(ends // size)) + 1
         for start, stop in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, stop - start)
+    # Workers outlive their tasks, and would otherwise keep the most that any of them needed.
+    pa.default_memory_pool().release_unused()
 
 
 def arrow_schema(schema: str) -> pa.Schema:
