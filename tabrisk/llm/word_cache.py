@@ -3,10 +3,11 @@
 import json
 import string
 from functools import cached_property
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tabrisk.errors import InputError
@@ -17,6 +18,7 @@ from tabrisk.llm.vocabularies import read_vocabulary, safe_pieces
 # which has the common words.
 CACHE_WORDS = 1_000_000
 _LONGEST_CACHED = 32
+_MOST_CHUNKS = 256
 
 _CALL_BYTES = 1 << 14
 
@@ -41,7 +43,7 @@ class CachingTokenizer:
 
     def __init__(self, path: str):
         self.definition = read_vocabulary(path).decode()
-        self.known: dict[bytes, bytes] = {}
+        self.known = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()}).empty_table()
         settings = json.loads(self.definition)
         splitter = settings["pre_tokenizer"] or {}
         splits_at_spaces = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
@@ -64,7 +66,7 @@ class CachingTokenizer:
         lengths[list(vocabulary.values())] = list(map(len, vocabulary))
         return lengths
 
-    def _ask_library(self, words: pa.Array) -> list[bytes]:
+    def _ask_library(self, words: pa.Array) -> pa.Array:
         """The packed ids of each word. Words that stay apart when joined share a call, and lengths part their ids."""
         content, borders = byte_view(words)
         alone = ~_word_borders(content)[borders[:-1]]
@@ -75,23 +77,27 @@ class CachingTokenizer:
             for text in texts
             for piece in safe_pieces(text)
         )
-        ids = np.concatenate([np.array(encoding.ids, "<u4") for encoding in encodings])
+        ids = np.concatenate([np.empty(0, "<u4"), *(np.array(encoding.ids, "<u4") for encoding in encodings)])
         covered = offsets_of(self._token_bytes[ids])
         if covered[-1] != len(content):
             raise InputError("The tokenizer does not have a token for every byte")
-        return binary_array(ids, 4 * np.searchsorted(covered, borders)).to_numpy(zero_copy_only=False).tolist()
+        return binary_array(ids, 4 * np.searchsorted(covered, borders))
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self.known.get, words))
-        if missing := [index for index, ids in enumerate(packed) if ids is None]:
-            if len(self.known) > (room := max(CACHE_WORDS - len(missing), 0)):
-                self.known = dict(islice(self.known.items(), room // 2))
-            for index, ids in zip(missing, self._ask_library(distinct.take(missing)), strict=True):
-                packed[index] = ids
-                if len(words[index]) <= _LONGEST_CACHED:
-                    self.known[words[index]] = ids
-        return pa.array(packed, pa.large_binary())
+        """The packed ids of each word. The cache is an Arrow table, which is far smaller than a dictionary."""
+        places = pc.index_in(self.known["word"], distinct)
+        found, remembered = places.drop_null().to_numpy(), self.known["ids"].filter(places.is_valid())
+        missing = np.delete(np.arange(len(distinct)), found)
+        new = pa.table({"word": (words := distinct.take(missing)), "ids": self._ask_library(words)})
+        self._remember(new.filter(pc.less_equal(pc.binary_length(words), _LONGEST_CACHED)))
+        packed = pa.concat_arrays([*remembered.chunks, *new["ids"].chunks])
+        return packed.take(np.argsort(np.concatenate([found, missing])))
+
+    def _remember(self, new: pa.Table) -> None:
+        room = max(CACHE_WORDS - len(new), 0)
+        self.known = pa.concat_tables([self.known if len(self.known) <= room else self.known[: room // 2], new])
+        if self.known["word"].num_chunks > _MOST_CHUNKS:
+            self.known = self.known.combine_chunks()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and the position at which those of each start followed by their number."""
