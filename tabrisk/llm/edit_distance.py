@@ -9,13 +9,14 @@ _ANCHOR_REACH = 4096
 
 def edit_distance(left: str, right: str) -> int:
     """The fewest insertions, deletions and substitutions between two texts, by the bit vectors of Myers (1999)."""
-    places = defaultdict(int)
+    bitmaps = defaultdict(lambda: bytearray(len(left) // 8 + 1))
     for place, character in enumerate(left):
-        places[character] |= 1 << place
+        bitmaps[character][place >> 3] |= 1 << (place & 7)
+    places = {character: int.from_bytes(bitmap, "little") for character, bitmap in bitmaps.items()}
     everywhere = (1 << len(left)) - 1
     rising, falling = everywhere, 0
     for character in right:
-        equal = places[character] | falling
+        equal = places.get(character, 0) | falling
         level = (((equal & rising) + rising) ^ rising) | equal
         gained = (falling | ~(level | rising)) << 1 | 1
         lost = (rising & level) << 1
@@ -44,4 +45,6 @@ def is_similar(left: str, right: str, min_similarity: float) -> bool:
         return False
     if sum(max(map(len, gap)) for gap in _gaps(left, right)) <= budget:
         return True
-    return edit_distance(left, right) <= budget
+    # Cutting equally much off the ends of both never raises the distance, so unrelated texts fail on their starts.
+    cut = max(min(len(left), len(right)) - 3 * budget // 2, 0)
+    return all(edit_distance(left[: len(left) - each], right[: len(right) - each]) <= budget for each in (cut, 0))

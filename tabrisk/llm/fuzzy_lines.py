@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tabrisk.llm.components import connected_components
 from tabrisk.llm.corpus import edit_texts, map_slices, possibly_among, texts_of
 from tabrisk.llm.edit_distance import is_similar
-from tabrisk.llm.hamming import BUCKET_ROWS, HammingSearch, map_buckets
+from tabrisk.llm.hamming import HammingSearch, map_buckets
 from tabrisk.llm.normalize import folded_lines
 from tabrisk.llm.simhash import majority_bits
 from tabrisk.operators.joins import lookup_join
@@ -31,6 +31,9 @@ from tabrisk.runtime import materialize
 
 _NODE = "struct<doc_id: bigint, unit: int>"
 
+# Verifying a pair costs far more than comparing its fingerprints, so buckets of texts are split much sooner.
+VERIFIED_BUCKET_ROWS = 256
+
 # Lines are hashed in stretches of this many bytes, whose arrays stay in the processor's cache.
 _STRETCH_BYTES = 1 << 15
 
@@ -217,7 +220,7 @@ def _removed_lines(text: str, marks: list[int]) -> list[tuple[int, int]]:
 
 
 def remove_fuzzy_lines(
-    docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8, bucket_rows: int = BUCKET_ROWS
+    docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8, bucket_rows: int = VERIFIED_BUCKET_ROWS
 ) -> DataFrame:
     """``docs`` with one occurrence of each group of lines left, the ``removed`` spans and their sum ``removed_chars``.
 
@@ -230,7 +233,7 @@ def remove_fuzzy_lines(
     """
     texts, search = texts_of(docs), HammingSearch(max_distance, bucket_rows=bucket_rows)
     nodes = _distinct_lines(texts)
-    members = _classes(_candidates(texts, nodes, search), min_similarity)
+    members = _classes(_candidates(texts, nodes, HammingSearch(max_distance)), min_similarity)
     followers = connected_components(_links(members, search, min_similarity))
     marks = nodes.select("node.*").union(followers.select("node.doc_id", F.bitwise_not("node.unit")))
     return edit_texts(docs, marks, _removed_lines)

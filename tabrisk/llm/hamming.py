@@ -24,7 +24,7 @@ from tabrisk.llm.corpus import counted
 from tabrisk.operators.joins import lookup_join
 from tabrisk.runtime import materialize, parallelism
 
-BUCKET_ROWS = 1024
+BUCKET_ROWS = 4096
 
 # Up to this many crowded buckets are broadcast; more are joined through a shuffle.
 _BROADCAST_BUCKETS = 200_000
@@ -106,24 +106,32 @@ class HammingSearch:
             pending = materialize(dealt(marked.withColumn("mask", F.explode("masks")), "bucket"))
 
     def near_pairs(self, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """Inside a task: the row numbers of the near pairs that whole buckets are responsible for."""
-        buckets, starts = rows["bucket"].to_numpy(), rows["segment"].to_numpy()
-        prints, segments = rows["fingerprint"].to_numpy().view(np.uint64), self.segments
-        chains, chain = [], segments
+        """Inside a task: the row numbers of the near pairs that whole buckets are responsible for.
+
+        With the largest buckets first, the pairs that lie a given gap apart are those of two overlapping slices.
+        """
+        _, bucket_of, sizes = np.unique(rows["bucket"].to_numpy(), return_inverse=True, return_counts=True)
+        order = np.argsort(-sizes[bucket_of], kind="stable")
+        buckets, prints = bucket_of[order], rows["fingerprint"].to_numpy().view(np.uint64)[order]
+        (first_masks, first_budget), *later_tests = self._tests(rows["segment"].to_numpy()[order])
+        lefts, rights, gaps = [np.empty(0, np.int64)], [np.empty(0, np.int64)], np.arange(1, sizes.max())
+        for gap, end in zip(gaps.tolist(), np.searchsorted(-sizes[buckets], -gaps).tolist(), strict=True):
+            differences = prints[: end - gap] ^ prints[gap:end]
+            left = np.flatnonzero(np.bitwise_count(differences & first_masks[: end - gap]) <= first_budget)
+            for masks, budget in later_tests:
+                left = left[np.bitwise_count(differences[left] & masks[left]) <= budget]
+            lefts.append(left[buckets[left] == buckets[left + gap]])
+            rights.append(lefts[-1] + gap)
+        return order[np.concatenate(lefts)], order[np.concatenate(rights)]
+
+    def _tests(self, starts: np.ndarray) -> list[tuple[np.ndarray, int]]:
+        """The bits of ever longer chains from each of the segments ``starts``, then all bits, each with its budget."""
+        tests, segments = [], self.segments
+        chain = segments
         for length in range(2, min(self.chain_length, len(segments)) + 1):
             chain = chain | np.roll(segments, 1 - length)
-            chains.append((chain[starts], length * self.max_distance // len(segments)))
-        later = np.searchsorted(buckets, buckets, "right") - np.arange(len(rows)) - 1
-        active, lefts, rights = np.flatnonzero(later), [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for gap in range(1, later.max() + 1):
-            left, differences = active, prints[active] ^ prints[active + gap]
-            for masks, budget in chains:
-                viable = np.bitwise_count(differences & masks[left]) <= budget
-                left, differences = left[viable], differences[viable]
-            lefts.append(left[np.bitwise_count(differences) <= self.max_distance])
-            rights.append(lefts[-1] + gap)
-            active = active[later[active] > gap]
-        return np.concatenate(lefts), np.concatenate(rights)
+            tests.append((chain[starts], length * self.max_distance // len(segments)))
+        return [*tests, (np.full(len(starts), segments.sum()), self.max_distance)]
 
     def spanning_links(self, items: DataFrame, key: str) -> DataFrame:
         """Links between the whole numbers ``key`` that connect the same items as all near pairs would.
