@@ -1,8 +1,5 @@
 """Each operator applied to its whole table in a data folder, with the settings meant for production."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,18 +101,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again; report checksums of the ids and of the bytes."""
-
-    @F.arrow_udf("string")
-    def sha256(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
-
     codec = BytePairCodec(spark, vocabulary_path(RANK_FILE))
-    return codec.encode(_documents(spark, data_dir)).select(
-        "doc_id",
-        "n_tokens",
-        sha256("ids").alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
-    )
+    encoded = codec.encode(_documents(spark, data_dir), as_bytes=True, round_trip=True)
+    checksums = [F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded")]
+    return encoded.select("doc_id", "n_tokens", *checksums)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
