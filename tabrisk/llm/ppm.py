@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabrisk.llm.corpus import counted, offsets_of
+from tabrisk.llm.corpus import offsets_of
 from tabrisk.llm.count_models import CountModel, Fetch, count_keys
-from tabrisk.runtime import materialize
+from tabrisk.runtime import counted, materialize
 
 # A context and its byte have to fit into a 64-bit key.
 MAX_ORDER = 6

@@ -8,9 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabrisk.llm.corpus import counted, offsets_of
+from tabrisk.llm.corpus import offsets_of
 from tabrisk.llm.count_models import CountModel, Fetch, count_keys
 from tabrisk.llm.normalize import word_hashes
+from tabrisk.runtime import counted
 
 # No word holds white space, so this stands for the end of a text.
 _END = b" "
