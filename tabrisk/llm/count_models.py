@@ -145,7 +145,7 @@ def score_texts(docs: DataFrame, models: Sequence[CountModel], chunk_bytes: int
     spark, texts = docs.sparkSession, texts_of(docs)
     size = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     count = max(math.ceil(size / chunk_bytes), spark.sparkContext.defaultParallelism)
-    tasks = min(count, parallelism(spark))
+    tasks = min(count, 4 * parallelism(spark))
     shards = max(count, *(math.ceil(model.rows / SHARD_ROWS) for model in models))
     scorers, widths = [model.scorer for model in models], [len(model.table.columns) for model in models]
     columns = {"doc_id": "bigint"} | {name: kind for scorer in scorers for name, kind in scorer.columns.items()}
