@@ -37,6 +37,10 @@ VERIFIED_BUCKET_ROWS = 256
 # Lines are hashed in stretches of this many bytes, whose arrays stay in the processor's cache.
 _STRETCH_BYTES = 1 << 15
 
+# Lines that differ in just this share of digits are similar anyway, so their digits need not tell them apart.
+_INCIDENTAL_DIGITS = 0.15
+_DIGITS_AS_ZERO = bytes.maketrans(b"123456789", b"000000000")
+
 
 def _scramble(values: np.ndarray) -> np.ndarray:
     """Turn 64-bit values into well-mixed hashes, in place, with the multipliers of SplitMix64."""
@@ -46,13 +50,19 @@ def _scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def _template(line: bytes) -> bytes:
+    """The line with 0 for each digit, unless it has so many that unrelated rows of figures would become equal."""
+    masked = line.translate(_DIGITS_AS_ZERO)
+    return masked if masked == line or masked.count(b"0") <= _INCIDENTAL_DIGITS * len(line.decode()) else line
+
+
 def line_fingerprints(lines: list[bytes]) -> np.ndarray:
-    """The SimHash of the distinct four-byte shingles of each line, so that no repeated word outvotes the others."""
+    """The SimHash of each line's template. Distinct four-byte shingles vote, so no repeated word outvotes the rest."""
     sizes = np.array([len(line) + 3 for line in lines], np.int64)
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _STRETCH_BYTES)) + 1
     prints = []
     for start, stop in pairwise([0, *cuts, len(lines)]):
-        padded = b"   ".join([b"", *lines[start:stop], b""])
+        padded = b"   ".join([b"", *map(_template, lines[start:stop]), b""])
         owners = np.arange(stop - start + 1, dtype=np.uint64) << 32
         shingles = np.repeat(owners[:-1], sizes[start:stop])
         shingles |= np.ndarray(len(shingles), "<u4", padded, strides=(1,))
@@ -225,8 +235,11 @@ def remove_fuzzy_lines(
     """``docs`` with one occurrence of each group of lines left, the ``removed`` spans and their sum ``removed_chars``.
 
     Lines are compared without case, punctuation and spacing. They are linked if their fingerprints differ in at most
-    ``max_distance`` bits and one minus their edit distance over the greater length reaches ``min_similarity``. The
-    occurrence with the smallest ``doc_id`` and then position stays. Lines without letters or digits always stay, so
+    ``max_distance`` bits and one minus their edit distance over the greater length reaches ``min_similarity``. Where
+    digits are at most 15% of a line, only that similarity sees their values, so a changed year or counter hides no
+    copy. Other edits move the fingerprint the more the shorter the line is; a greater ``max_distance`` finds more.
+
+    The occurrence with the smallest ``doc_id`` and then position stays. Lines without letters or digits always stay, so
     such a text is unchanged, and a text that loses all its lines becomes empty. A span is a line and one line feed, as
     offsets into the original text. Rows that share an id are all returned and do not compete. ``bucket_rows`` never
     changes the result.
