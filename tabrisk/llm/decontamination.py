@@ -11,6 +11,7 @@ goes to the documents, which are never shuffled. A benchmark too large for one b
 import math
 from dataclasses import astuple, dataclass
 from functools import cached_property, reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabrisk.errors import SizeLimitError
 from tabrisk.llm.bm25 import InvertedIndex, term_weights
 from tabrisk.llm.corpus import identified, map_slices, offsets_of, texts_of, whole_text
 from tabrisk.llm.normalize import folded_words, run_hashes, word_hashes
@@ -26,6 +26,9 @@ from tabrisk.runtime import broadcast_object, materialize
 
 SHARD_WORDS = 1_000_000
 
+# Neighbouring passages share one verification, so that a text as long as an item needs about this many for it.
+_CHECKS_PER_ITEM = 4
+
 _LEAK = "struct<item_id: bigint, score: double, overlap: double, question_overlap: double, answer_overlap: double>"
 _LEAKS = f"array<{_LEAK}>"
 
@@ -37,7 +40,8 @@ class LeakRule:
     A passage has twice ``stride`` terms of ``term_words`` words, and retrieves the entries for which it reaches
     ``min_score`` of their own BM25 score. An item's word is *found* if it lies in a run of ``match_words`` words, or a
     whole shorter question or answer, that the document has too. The item has leaked if the share ``min_overlap`` of
-    its words is found, or if the document has ``telling_words`` words in a row of its question or its answer.
+    its words is found, or if the document has ``telling_words`` words in a row of its question or its answer. An item
+    of more than ``item_words`` words is judged and reported in equal parts, so that none outgrows a shard.
     """
 
     term_words: int = 3
@@ -46,11 +50,21 @@ class LeakRule:
     match_words: int = 4
     min_overlap: float = 0.5
     telling_words: int = 13
+    item_words: int = 100_000
 
     def __post_init__(self):
         if min(astuple(self)) <= 0:
             raise ValueError("All settings of a leak rule must be positive")
 
+    def parts(self, question: np.ndarray, answer: np.ndarray) -> list[list[np.ndarray]]:
+        """The question and answer words of each part of an item. Parts overlap, so no telling run is cut in two."""
+        words = np.concatenate([question, answer])
+        borders = np.linspace(0, len(words), math.ceil(len(words) / self.item_words) + 1, dtype=np.int64)
+        return [
+            np.split(words[start : stop + self.telling_words - 1], [max(len(question) - start, 0)])
+            for start, stop in pairwise(borders)
+        ]
+
     def entries(self, question: np.ndarray, answer: np.ndarray) -> list[np.ndarray]:
         """The terms of each piece under which an item is indexed."""
         apart = min(len(question), len(answer)) >= self.telling_words
@@ -87,6 +101,7 @@ class _Shard:
         self.question_words = items["question_words"].to_numpy()
         words, pieces = items["words"].combine_chunks(), items["entries"].combine_chunks()
         self.words, self.offsets = words.flatten().to_numpy().view(np.uint64), offsets_of(words.value_lengths())
+        self.stretches = rule.stride * -(-np.diff(self.offsets) // (_CHECKS_PER_ITEM * rule.stride))
         self.item_of = np.repeat(np.arange(len(items)), pieces.value_lengths())
         lengths = pieces.flatten().value_lengths().to_numpy()
         uses = pa.table({"entry": np.repeat(np.arange(len(lengths)), lengths), "term": pieces.flatten().flatten()})
@@ -109,18 +124,26 @@ class _Shard:
         passages = ((start, numbers[start : start + 2 * stride]) for start in starts.tolist())
         return [(start, np.unique(terms[terms >= 0])) for start, terms in passages]
 
-    def leaks(self, text: str) -> list[tuple]:
-        """The items that have leaked into ``text``, each with the figures of its best passage."""
-        words, best = word_hashes(folded_words(text)), {}
+    def _retrieved(self, words: np.ndarray) -> dict[tuple[int, int], float]:
+        """The best score of each item in each of its stretches of the text, by item and the stretch's first word."""
+        scores = {}
         for start, query in self._queries(words):
             for entry, score in self.index.search(query, self.rule.min_score):
                 item = self.item_of[entry]
-                own = self.words[self.offsets[item] : self.offsets[item + 1]]
-                reach = len(own) + self.rule.stride
-                around = words[max(start - reach, 0) : start + 2 * self.rule.stride + reach]
-                if shares := self.rule.overlaps(*np.split(own, [self.question_words[item]]), around):
-                    leak = (self.item_ids[item], score, *shares)
-                    best[item] = max(best.get(item, leak), leak, key=lambda each: (each[2], each[1]))
+                place = item, start - start % self.stretches[item]
+                scores[place] = max(scores.get(place, 0.0), score)
+        return scores
+
+    def leaks(self, text: str) -> list[tuple]:
+        """The items that have leaked into ``text``, each with the figures of its best stretch."""
+        words, best = word_hashes(folded_words(text)), {}
+        for (item, start), score in self._retrieved(words).items():
+            own = self.words[self.offsets[item] : self.offsets[item + 1]]
+            reach = len(own) + self.rule.stride
+            around = words[max(start - reach, 0) : start + self.stretches[item] + self.rule.stride + reach]
+            if shares := self.rule.overlaps(*np.split(own, [self.question_words[item]]), around):
+                leak = (self.item_ids[item], score, *shares)
+                best[item] = max(best.get(item, leak), leak, key=lambda each: (each[2], each[1]))
         return list(best.values())
 
 
@@ -136,9 +159,10 @@ def questions_and_answers(benchmark: DataFrame) -> DataFrame:
 def _hashed_items(items: DataFrame, rule: LeakRule) -> DataFrame:
     def compute(batch: pa.RecordBatch) -> tuple:
         sides = ([word_hashes(folded_words(text)) for text in batch[name].to_pylist()] for name in ("text", "answer"))
-        pairs = list(zip(*sides, strict=True))
+        items = list(map(rule.parts, *sides))
+        pairs = [pair for parts in items for pair in parts]
         return (
-            batch["item_id"],
+            batch["item_id"].take(np.repeat(np.arange(len(items)), list(map(len, items)))),
             [np.concatenate(pair).view(np.int64) for pair in pairs],
             [len(question) for question, _ in pairs],
             [[piece.view(np.int64) for piece in rule.entries(*pair)] for pair in pairs],
@@ -157,11 +181,9 @@ def _broadcast_shards(items: DataFrame, rule: LeakRule, shard_words: int) -> lis
     """The index in shards of about ``shard_words`` words, weighted by statistics of the whole benchmark."""
     hashed = _hashed_items(items, rule)
     sizes = F.size("words"), F.size("entries"), F.size(F.flatten("entries"))
-    words, entries, terms, longest = hashed.agg(*map(F.sum, sizes), F.max(sizes[0])).first()
+    words, entries, terms = hashed.agg(*map(F.sum, sizes)).first()
     if not words:
         return []
-    if longest > SHARD_WORDS:
-        raise SizeLimitError(f"A benchmark item has more than {SHARD_WORDS:,} words")
     count = math.ceil(words / shard_words)
     dealt = hashed.withColumn("shard", F.pmod(F.xxhash64("item_id", "words"), F.lit(count)))
     uses = dealt.select("shard", F.explode(F.flatten(F.transform("entries", F.array_distinct))).alias("term"))

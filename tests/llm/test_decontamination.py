@@ -75,6 +75,22 @@ def test_thirteen_words_in_a_row_are_a_leak_and_twelve_are_not(table):
     assert leaked(found) == dict.fromkeys(range(47), [5])
 
 
+def test_no_quotation_is_lost_between_the_parts_of_an_item(table):
+    question, answer = prose(1, 70).split(), prose(2, 50).split()
+    quotes = [" ".join(words[first : first + 13]) for words in (question, answer) for first in range(len(words) - 12)]
+    items = table([(5, " ".join(question), " ".join(answer))], ITEMS)
+    found = leaked(find_contamination(table(numbered([*quotes, prose(3, 200)]), DOCS), items, LeakRule(item_words=30)))
+    assert {doc_id: set(ids) for doc_id, ids in found.items()} == dict.fromkeys(range(len(quotes)), {5})
+
+
+def test_an_item_larger_than_a_shard_is_found_whole_and_by_its_end(table):
+    words = [f"w{number}" for number in range(120_000)]
+    docs = table(numbered([" ".join(words), " ".join(words[-13:]), prose(1, 200)]), DOCS)
+    found = find_contamination(docs, table([(5, " ".join(words), None)], ITEMS), shard_words=100_000)
+    overlaps = {row.doc_id: row.overlap for row in found.collect()}
+    assert overlaps == pytest.approx({0: 1, 1: 13 / 60_000, 2: 0})
+
+
 def test_odd_rows_and_empty_tables(table):
     one, other = prose(1, 20), prose(2, 20)
     items = table([(1, one, None), (1, one, None), (None, None, other), (3, "one", ""), (4, None, None)], ITEMS)
@@ -85,6 +101,7 @@ def test_odd_rows_and_empty_tables(table):
     assert found.count() == len(ODD_TEXTS) + 2
     assert sorted(map(tuple, drop_contaminated(docs, items).collect())) == [(*row, "x") for row in numbered(ODD_TEXTS)]
     assert leaked(find_contamination(docs, table([], ITEMS))) == {}
+    assert leaked(find_contamination(docs, table([(4, None, "")], ITEMS))) == {}
     assert find_contamination(table([], DOCS), items).collect() == []
 
 
