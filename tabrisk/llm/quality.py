@@ -2,9 +2,11 @@
 
 A document's *strength* is linear in its features, and one is preferred to another with the probability
 ``sigmoid(difference of strengths)``. The weights minimise that logistic loss on the feature differences of preference
-pairs. Strengths only rank, so the filter cuts at a quantile of the strengths of the whole corpus.
+pairs, which raters either give directly or imply by labelling documents good and bad. Strengths only rank, so the
+filter cuts at a quantile of the strengths of the whole corpus.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -14,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tabrisk.llm.corpus import map_slices, texts_of
 from tabrisk.llm.quality_features import FEATURES, describe_texts
+from tabrisk.operators.joins import lookup_join
 from tabrisk.operators.ordering import running_totals
-from tabrisk.runtime import materialize
+from tabrisk.runtime import local_frame, materialize
 
 MAX_EXAMPLES = 20_000
 
@@ -26,7 +29,7 @@ _KNOTS = (-1.0, 1.0)
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Strengths are scaled to be the log-odds of good quality among the training examples."""
+    """A strength is a log-odds: of good quality if learned from labels, else of beating the average example."""
 
     means: np.ndarray
     scales: np.ndarray
@@ -63,22 +66,51 @@ def fit_logistic(inputs: np.ndarray, targets: np.ndarray, penalty: float) -> np.
     return weights
 
 
-def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features and labels of at most ``limit`` labelled documents, chosen and ordered by a hash of their ids."""
-    valid = labels.where(F.col("quality").cast("int").isin(0, 1)).select("doc_id", F.col("quality").cast("int"))
-    agreed = valid.groupBy("doc_id").agg(F.avg("quality").alias("label")).where("label IN (0, 1)")
-    texts = texts_of(docs)
-    present = agreed.join(texts.select("doc_id"), "doc_id", "left_semi")
-    chosen = materialize(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+def _features_of(docs: DataFrame, ids: np.ndarray) -> np.ndarray:
+    """A row of features for each of the ascending ``ids``, which the caller has bounded and ``docs`` all has."""
 
     def describe(batch: pa.RecordBatch) -> tuple:
-        return batch["doc_id"], batch["label"], list(describe_texts(batch["text"]))
+        return batch["doc_id"], list(describe_texts(batch["text"]))
+
+    wanted = F.broadcast(local_frame(docs.sparkSession, zip(ids.tolist()), "doc_id bigint"))
+    described = map_slices(texts_of(docs).join(wanted, "doc_id"), describe, "doc_id bigint, features array<double>")
+    rows = described.groupBy("doc_id").agg(F.min("features").alias("features")).toArrow().sort_by("doc_id")
+    return rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
+
+
+def _indifferent_model() -> QualityModel:
+    return QualityModel(np.zeros(len(FEATURES)), np.ones(len(FEATURES)), np.zeros(len(FEATURES) * (1 + len(_KNOTS))))
+
+
+def _fit_pairs(features: np.ndarray, pairs: Sequence[np.ndarray], first_wins: np.ndarray) -> QualityModel:
+    """The model for ``pairs`` of rows of ``features``, given as two arrays, and the share that the first of each won.
 
-    schema = "doc_id bigint, label double, features array<double>"
-    described = map_slices(texts.join(F.broadcast(chosen), "doc_id"), describe, schema)
-    rows = described.groupBy("doc_id", "label").agg(F.min("features").alias("features")).toArrow().sort_by("doc_id")
-    features = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
-    return features, rows["label"].to_numpy() == 1
+    The penalty is the number of pairs for each row, so that comparing the same rows more often does not weaken it.
+    """
+    model = replace(_indifferent_model(), means=features.mean(axis=0), scales=np.maximum(features.std(axis=0), 0.05))
+    inputs = model.inputs(features)
+    weights = fit_logistic(inputs[pairs[0]] - inputs[pairs[1]], first_wins, penalty=len(first_wins) / len(features))
+    return replace(model, weights=weights, offset=-inputs.mean(axis=0) @ weights)
+
+
+def train_on_preferences(docs: DataFrame, preferences: DataFrame, max_pairs: int = MAX_EXAMPLES) -> QualityModel:
+    """Learn from ``preferences``, in each of which the document ``winner_id`` was judged better than ``loser_id``.
+
+    All judgements of the same two documents make one pair, with the share that each won. At most ``max_pairs`` pairs,
+    chosen by a hash of their ids, are used, which bounds what is collected. Judgements with a null or unknown id, or
+    the same id twice, are ignored. Without any pair all texts get the strength 0. Preferences do not say where good
+    ends, so name a ``reject_share`` when filtering with this model.
+    """
+    ids = [F.col(name).cast("bigint") for name in ("winner_id", "loser_id")]
+    judged = preferences.where(ids[0] != ids[1]).groupBy(F.least(*ids).alias("low"), F.greatest(*ids).alias("high"))
+    pairs, known = judged.agg(F.avg((ids[0] < ids[1]).cast("int")).alias("low_wins")), texts_of(docs).select("doc_id")
+    for side, other in (("low", "high"), ("high", "low")):
+        pairs = lookup_join(materialize(pairs), known.distinct().toDF(side), side, spread_by=other)
+    chosen = pairs.orderBy(F.xxhash64("low", "high"), "low", "high").limit(max_pairs).toArrow()
+    if not len(chosen):
+        return _indifferent_model()
+    compared, rows = np.unique(np.concatenate([chosen["low"], chosen["high"]]), return_inverse=True)
+    return _fit_pairs(_features_of(docs, compared), np.split(rows, 2), chosen["low_wins"].to_numpy())
 
 
 def train_quality_model(
@@ -86,23 +118,26 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn from ``labels`` (``doc_id``, ``quality``) that documents labelled 1 are preferred to those labelled 0.
 
-    At most ``max_examples`` labelled documents are used, which bounds what is collected. Labels that are null, neither
-    0 nor 1, contradictory or without a document are ignored. Without both labels there is no pair to learn from, and
-    all texts get the strength 0.
+    At most ``max_examples`` labelled documents, chosen by a hash of their ids, are used, which bounds what is
+    collected. Labels that are null, neither 0 nor 1, contradictory or without a document are ignored. Without both
+    labels there is no pair to learn from, and all texts get the strength 0.
     """
-    features, is_good = _examples(docs, labels, max_examples)
+    valid = labels.selectExpr("bigint(doc_id) AS doc_id", "int(quality) AS quality").where("quality IN (0, 1)")
+    agreed = valid.groupBy("doc_id").agg(F.avg("quality").alias("label")).where("label IN (0, 1)")
+    present = agreed.join(texts_of(docs).select("doc_id"), "doc_id", "left_semi")
+    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples).toArrow().sort_by("doc_id")
+    is_good = chosen["label"].to_numpy() == 1
     good, bad = np.flatnonzero(is_good), np.flatnonzero(~is_good)
-    untrained = np.zeros(len(FEATURES) * (1 + len(_KNOTS)))
     if not len(good) or not len(bad):
-        return QualityModel(np.zeros(len(FEATURES)), np.ones(len(FEATURES)), untrained)
-    model = QualityModel(features.mean(axis=0), np.maximum(features.std(axis=0), 0.05), untrained)
-    inputs, random, pairs = model.inputs(features), np.random.default_rng(seed), pairs_per_example * len(features)
-    winners, losers = (random.permutation(np.resize(side, pairs)) for side in (good, bad))
-    weights = fit_logistic(inputs[winners] - inputs[losers], np.ones(pairs), penalty=pairs_per_example)
+        return _indifferent_model()
+    features = _features_of(docs, chosen["doc_id"].to_numpy())
+    random, count = np.random.default_rng(seed), pairs_per_example * len(features)
+    model = _fit_pairs(features, [random.permutation(np.resize(side, count)) for side in (good, bad)], np.ones(count))
     # Platt's smoothed targets keep the scale finite when the strengths part the classes completely.
     targets = np.where(is_good, (len(good) + 1) / (len(good) + 2), 1 / (len(bad) + 2))
-    slope, offset = fit_logistic(np.column_stack([inputs @ weights, np.ones(len(inputs))]), targets, penalty=1e-6)
-    return replace(model, weights=max(slope, 1e-6) * weights, offset=offset)
+    ranking = np.column_stack([model.inputs(features) @ model.weights, np.ones(len(features))])
+    slope, offset = fit_logistic(ranking, targets, penalty=1e-6)
+    return replace(model, weights=max(slope, 1e-6) * model.weights, offset=offset)
 
 
 def _quantile_cut(strengths: DataFrame, share: float | None) -> float:

@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 
 from tabrisk.llm import queries
-from tabrisk.llm.quality import drop_low_quality, fit_logistic, score_quality, train_quality_model
+from tabrisk.llm.quality import drop_low_quality, fit_logistic, score_quality, train_on_preferences, train_quality_model
 from tests.llm.corpora import DOCS, ODD_TEXTS, numbered, prose
 from tests.support import load
 
 LABELS = "doc_id bigint, quality int"
+PREFERENCES = "winner_id bigint, loser_id bigint"
 GOOD = [prose(seed, 40 + seed) + "." for seed in range(30)]
 JUNK = [prose(seed, 40 + seed, 9).upper().replace(" ", "$$$ ") for seed in range(10)]
 
@@ -38,6 +39,25 @@ def test_junk_goes_whether_it_was_labelled_or_not(docs, model):
     assert sorted(map(tuple, drop_low_quality(docs, model).collect())) == numbered(GOOD)
 
 
+def test_noisy_preferences_rank_documents_that_were_never_compared(table):
+    def spoiled(doc_id):
+        words = prose(doc_id, 100).split()
+        return " ".join([f"{word.upper()}$$$" for word in words[: 20 * (doc_id % 5)]] + words[20 * (doc_id % 5) :])
+
+    docs, random = table([(doc_id, spoiled(doc_id)) for doc_id in range(100)], DOCS), np.random.default_rng(1)
+    drawn = random.integers(60, size=(900, 2)).tolist()
+    judgements = [sorted(pair, key=lambda doc_id: doc_id % 5 + random.gumbel()) for pair in drawn]
+    model = train_on_preferences(docs, table(judgements + [(4, 0)] * 500, PREFERENCES), max_pairs=600)
+    kept = drop_low_quality(docs.where("doc_id >= 60"), model, reject_share=0.4)
+    assert sorted(row.doc_id for row in kept.collect()) == [doc_id for doc_id in range(60, 100) if doc_id % 5 < 3]
+
+
+@pytest.mark.parametrize("judgements", [[], [(None, 1), (2, None), (3, 3), (99, 0), (0, -1)], [(0, 35), (35, 0)]])
+def test_absent_unusable_or_tied_preferences_accept_everything(table, docs, judgements):
+    scored = score_quality(docs, train_on_preferences(docs, table(judgements, PREFERENCES))).collect()
+    assert {(row.score, row.accepted) for row in scored} == {(0.7, True)}
+
+
 @pytest.mark.parametrize("share", [0.0, 0.1, 0.6, 1.0])
 def test_the_cut_is_an_exact_quantile(docs, model, share):
     ranked = sorted(score_quality(docs, model, reject_share=share).collect(), key=lambda row: row.strength)
