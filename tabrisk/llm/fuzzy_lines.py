@@ -29,6 +29,8 @@ from tabrisk.llm.simhash import majority_bits
 from tabrisk.operators.joins import lookup_join
 from tabrisk.runtime import materialize
 
+MIN_SIMILARITY = 0.8
+
 _NODE = "struct<doc_id: bigint, unit: int>"
 
 # Verifying a pair costs far more than comparing its fingerprints, so buckets of texts are split much sooner.
@@ -37,8 +39,8 @@ VERIFIED_BUCKET_ROWS = 256
 # Lines are hashed in stretches of this many bytes, whose arrays stay in the processor's cache.
 _STRETCH_BYTES = 1 << 15
 
-# Lines that differ in just this share of digits are similar anyway, so their digits need not tell them apart.
-_INCIDENTAL_DIGITS = 0.15
+# Digits are incidental if changing them all takes at most this share of the edits that leave a line similar.
+_INCIDENTAL_EDITS = 0.75
 _DIGITS_AS_ZERO = bytes.maketrans(b"123456789", b"000000000")
 
 
@@ -50,19 +52,20 @@ def _scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def _template(line: bytes) -> bytes:
+def _template(line: bytes, digit_share: float) -> bytes:
     """The line with 0 for each digit, unless it has so many that unrelated rows of figures would become equal."""
     masked = line.translate(_DIGITS_AS_ZERO)
-    return masked if masked == line or masked.count(b"0") <= _INCIDENTAL_DIGITS * len(line.decode()) else line
+    return masked if masked == line or masked.count(b"0") <= digit_share * len(line.decode()) else line
 
 
-def line_fingerprints(lines: list[bytes]) -> np.ndarray:
+def line_fingerprints(lines: list[bytes], min_similarity: float = MIN_SIMILARITY) -> np.ndarray:
     """The SimHash of each line's template. Distinct four-byte shingles vote, so no repeated word outvotes the rest."""
+    templates = [_template(line, _INCIDENTAL_EDITS * (1 - min_similarity)) for line in lines]
     sizes = np.array([len(line) + 3 for line in lines], np.int64)
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _STRETCH_BYTES)) + 1
     prints = []
     for start, stop in pairwise([0, *cuts, len(lines)]):
-        padded = b"   ".join([b"", *map(_template, lines[start:stop]), b""])
+        padded = b"   ".join([b"", *templates[start:stop], b""])
         owners = np.arange(stop - start + 1, dtype=np.uint64) << 32
         shingles = np.repeat(owners[:-1], sizes[start:stop])
         shingles |= np.ndarray(len(shingles), "<u4", padded, strides=(1,))
@@ -74,7 +77,7 @@ def line_fingerprints(lines: list[bytes]) -> np.ndarray:
     return np.concatenate(prints)
 
 
-def _distinct_lines(texts: DataFrame) -> DataFrame:
+def _distinct_lines(texts: DataFrame, min_similarity: float) -> DataFrame:
     """The ``fingerprint`` of each distinct line that has words, and its first occurrence as ``node``."""
 
     def compute(batch: pa.RecordBatch) -> tuple:
@@ -83,14 +86,14 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
         numbers = [number for lines in split for number, line in enumerate(lines) if line]
         worded = [line for lines in split for line in lines if line]
         digests = list(map(xxhash.xxh3_128_digest, worded))
-        return digests, line_fingerprints(worded), batch["doc_id"].to_numpy()[rows], numbers
+        return digests, line_fingerprints(worded, min_similarity), batch["doc_id"].to_numpy()[rows], numbers
 
     occurrences = map_slices(texts, compute, "digest binary, fingerprint bigint, doc_id bigint, unit int")
     first = F.min(F.struct("doc_id", "unit")).alias("node")
     return materialize(occurrences.groupBy("fingerprint", "digest").agg(first).drop("digest"))
 
 
-def _candidates(texts: DataFrame, nodes: DataFrame, search: HammingSearch) -> DataFrame:
+def _candidates(texts: DataFrame, nodes: DataFrame, search: HammingSearch, min_similarity: float) -> DataFrame:
     """The nodes that have another within reach, each with its normalised ``line``."""
     prints = materialize(nodes.groupBy("fingerprint").count())
     links = search.spanning_links(prints.select("fingerprint"), "fingerprint")
@@ -106,7 +109,7 @@ def _candidates(texts: DataFrame, nodes: DataFrame, search: HammingSearch) -> Da
         lines = [b"".join(split[row][unit : unit + 1]) for row, unit in zip(rows, units.to_pylist(), strict=True)]
         node = pa.StructArray.from_arrays([batch["doc_id"].take(rows), units], ["doc_id", "unit"])
         # Where different texts share an id, only one of them holds the line that was asked for.
-        is_meant = pa.array(line_fingerprints(lines) == fingerprints.to_numpy())
+        is_meant = pa.array(line_fingerprints(lines, min_similarity) == fingerprints.to_numpy())
         return [each.filter(is_meant) for each in (node, fingerprints, pa.array(lines, pa.string()))]
 
     lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("unit", "fingerprint")).alias("wanted"))
@@ -230,13 +233,16 @@ def _removed_lines(text: str, marks: list[int]) -> list[tuple[int, int]]:
 
 
 def remove_fuzzy_lines(
-    docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8, bucket_rows: int = VERIFIED_BUCKET_ROWS
+    docs: DataFrame,
+    max_distance: int = 3,
+    min_similarity: float = MIN_SIMILARITY,
+    bucket_rows: int = VERIFIED_BUCKET_ROWS,
 ) -> DataFrame:
     """``docs`` with one occurrence of each group of lines left, the ``removed`` spans and their sum ``removed_chars``.
 
     Lines are compared without case, punctuation and spacing. They are linked if their fingerprints differ in at most
     ``max_distance`` bits and one minus their edit distance over the greater length reaches ``min_similarity``. Where
-    digits are at most 15% of a line, only that similarity sees their values, so a changed year or counter hides no
+    digits are few, by default under 15% of a line, the fingerprint ignores their values, so a changed year hides no
     copy. Other edits move the fingerprint the more the shorter the line is; a greater ``max_distance`` finds more.
 
     The occurrence with the smallest ``doc_id`` and then position stays. Lines without letters or digits always stay, so
@@ -245,8 +251,8 @@ def remove_fuzzy_lines(
     changes the result.
     """
     texts, search = texts_of(docs), HammingSearch(max_distance, bucket_rows=bucket_rows)
-    nodes = _distinct_lines(texts)
-    members = _classes(_candidates(texts, nodes, HammingSearch(max_distance)), min_similarity)
+    nodes = _distinct_lines(texts, min_similarity)
+    members = _classes(_candidates(texts, nodes, HammingSearch(max_distance), min_similarity), min_similarity)
     followers = connected_components(_links(members, search, min_similarity))
     marks = nodes.select("node.*").union(followers.select("node.doc_id", F.bitwise_not("node.unit")))
     return edit_texts(docs, marks, _removed_lines)
