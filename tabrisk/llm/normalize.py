@@ -32,7 +32,10 @@ def folded_words(text: str) -> list[bytes]:
 
 def folded_lines(text: str) -> list[bytes]:
     """For each line, its folded words joined by single spaces."""
-    return [b" ".join(line.split()) for line in fold(text).encode().split(b"\n")]
+    folded = fold(text).encode()
+    while len(tighter := folded.replace(b"  ", b" ")) < len(folded):
+        folded = tighter
+    return [line.strip() for line in folded.split(b"\n")]
 
 
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
