@@ -3,9 +3,18 @@
 import math
 from collections import defaultdict
 
+import numpy as np
+
 _ANCHOR = 12
 _ANCHOR_REACH = 4096
 
+# Bounds merge all characters into this many symbols, which never raises a distance.
+_SYMBOLS = 61
+
+# Pairs of up to this many characters are bounded together, if there are enough of them to pay for the arrays.
+_BULK_CHARS = 1536
+_BULK_PAIRS = 24
+
 
 def edit_distance(left: str, right: str) -> int:
     """The fewest insertions, deletions and substitutions between two texts, by the bit vectors of Myers (1999)."""
@@ -48,3 +57,55 @@ def is_similar(left: str, right: str, min_similarity: float) -> bool:
     # Cutting equally much off the ends of both never raises the distance, so unrelated texts fail on their starts.
     cut = max(min(len(left), len(right)) - 3 * budget // 2, 0)
     return all(edit_distance(left[: len(left) - each], right[: len(right) - each]) <= budget for each in (cut, 0))
+
+
+class SimilarityBounds:
+    """Rules out many pairs of non-empty ``texts`` at once, and never a similar one."""
+
+    def __init__(self, texts: list[str], min_similarity: float):
+        self.sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        self.budgets = np.floor((1 - min_similarity) * self.sizes + 1e-9).astype(np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.symbols = (np.frombuffer("".join(texts).encode("utf-32-le"), "<u4") % _SYMBOLS).astype(np.uint8)
+        before = np.roll(self.symbols, 1).astype(np.uint32)
+        before[self.starts] = _SYMBOLS
+        places = ((before << 6 | self.symbols) * np.uint32(0x9E3779B1) >> 25).astype(np.uint8)
+        bits = np.uint64(1) << (places & 63)
+        self.bigrams = [np.bitwise_or.reduceat(bits * (places >> 6 == half), self.starts) for half in (0, 1)]
+
+    def share_bigrams(self, shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
+        """Whether each pair of text numbers has enough bigrams in common, given that an edit destroys at most two."""
+        low, high = (np.bitwise_count(bits[longer] & ~bits[shorter]) for bits in self.bigrams)
+        return low + high <= 2 * self.budgets[longer]
+
+    def may_be_similar(self, shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
+        """A dearer and much tighter test than :meth:`share_bigrams`."""
+        passed, blocks = np.ones(len(shorter), bool), -(-self.sizes[shorter] // 64)
+        for count in range(1, _BULK_CHARS // 64 + 1):
+            if len(own := np.flatnonzero(blocks == count)) >= _BULK_PAIRS * count:
+                passed[own] = self._distances(shorter[own], longer[own], count) <= self.budgets[longer[own]]
+        return passed
+
+    def _distances(self, left: np.ndarray, right: np.ndarray, blocks: int) -> np.ndarray:
+        """:func:`edit_distance` of the symbols of all pairs, for 64 places of the left texts at a time."""
+        texts, text_of = np.unique(left, return_inverse=True)
+        lengths, starts, rows = self.sizes[right], self.starts[right], _SYMBOLS * text_of
+        distances, carries = lengths.copy(), [(1, 0)] * lengths.max()
+        for first in range(0, 64 * blocks, 64):
+            places, own = np.zeros(len(texts) * _SYMBOLS, np.uint64), _SYMBOLS * np.arange(len(texts))
+            for place, at in enumerate(self.starts[texts] + np.arange(first, first + 64)[:, None]):
+                places[own + self.symbols.take(at, mode="clip")] |= np.uint64(1 << place)
+            rising, falling = ~np.zeros(len(left), np.uint64), np.zeros(len(left), np.uint64)
+            inside = rising >> np.maximum(first + 64 - self.sizes[left], 0).astype(np.uint64)
+            for step, (gained_before, lost_before) in enumerate(carries):
+                equal = places[rows + self.symbols.take(starts + step, mode="clip")] | falling | lost_before
+                level = (((equal & rising) + rising) ^ rising) | equal
+                gained, lost = falling | ~(level | rising), rising & level
+                if blocks > 1:
+                    carries[step] = (gained >> 63).astype(np.uint8), (lost >> 63).astype(np.uint8)
+                gained, lost = gained << 1 | gained_before, lost << 1 | lost_before
+                rising, falling = lost | ~(level | gained), gained & level
+                if len(ended := np.flatnonzero(lengths == step + 1)):
+                    distances[ended] += np.bitwise_count(rising[ended] & inside[ended])
+                    distances[ended] -= np.bitwise_count(falling[ended] & inside[ended])
+        return distances

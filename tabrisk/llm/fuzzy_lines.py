@@ -1,40 +1,46 @@
 """Removal of lines that repeat an earlier line exactly or nearly, anywhere in the corpus.
 
-Two normalised lines are linked if their SimHash fingerprints are near and their edit similarity is high, and each
-connected group keeps its earliest occurrence. The steps lose no link, yet a huge group costs no more than its size:
+Two normalised lines are linked if they share one of their many fingerprints and their edit similarity is high, and each
+connected group keeps its earliest occurrence. A huge group of near copies costs no more than its size:
 
 1. Equal lines collapse to their first occurrence, a *node*.
-2. A pigeonhole join on fingerprints alone finds the nodes that have any candidate. Only their texts are fetched.
-3. Nodes with the same fingerprint are verified against the earliest. Those that are similar form its *family*; the
-   rest, its *strays*, form a second class.
-4. The classes meet in pigeonhole buckets, where a family's first line stands for it and only pairs that are not yet
-   connected are verified.
-5. Where that leaves two near classes apart, their members are verified against each other in tiles of bounded size.
+2. A node's fingerprints are its SimHash and the smallest hashes of its shingles. Edits move a SimHash far, but leave
+   some shingles whole. Nodes that share a fingerprint form a *bucket*, and buckets of the same nodes count once.
+3. A pair is verified in the bucket of its smallest common fingerprint, unless it is connected there already.
+4. In a crowded bucket the nodes are first verified against one of them. Those that are similar form its *family*. The
+   rest, its *strays*, meet the family and each other in tiles of bounded size.
 """
 
+import math
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabrisk.llm.components import connected_components
-from tabrisk.llm.corpus import edit_texts, map_slices, possibly_among, texts_of
-from tabrisk.llm.edit_distance import is_similar
-from tabrisk.llm.hamming import HammingSearch, map_buckets
-from tabrisk.llm.normalize import folded_lines
+from tabrisk.llm.components import connected_components, local_roots
+from tabrisk.llm.corpus import edit_texts, map_slices, offsets_of, possibly_among, texts_of
+from tabrisk.llm.edit_distance import SimilarityBounds, is_similar
+from tabrisk.llm.hamming import BUCKET_ROWS, map_buckets
+from tabrisk.llm.normalize import folded_lines, run_hashes
 from tabrisk.llm.simhash import majority_bits
 from tabrisk.operators.joins import lookup_join
 from tabrisk.runtime import materialize
 
 MIN_SIMILARITY = 0.8
+SHINGLES = 32
 
 _NODE = "struct<doc_id: bigint, unit: int>"
 
-# Verifying a pair costs far more than comparing its fingerprints, so buckets of texts are split much sooner.
-VERIFIED_BUCKET_ROWS = 256
+# Lines fall into classes by the edits they allow. Longer ones keep longer stretches whole, and need wider shingles to
+# tell them from unrelated lines. The widths are multiples of the mean stretch between two edits.
+_CLASS_EDITS = (4, 8, 16, 32, 64)
+_CLASS_STRETCHES = (1, 2, 3, 4, 5, 6)
+
+# Pairs are verified about this many at a time; what they connect is skipped from then on.
+_VERIFIED_PAIRS = 1 << 13
 
 # Lines are hashed in stretches of this many bytes, whose arrays stay in the processor's cache.
 _STRETCH_BYTES = 1 << 15
@@ -77,145 +83,162 @@ def line_fingerprints(lines: list[bytes], min_similarity: float = MIN_SIMILARITY
     return np.concatenate(prints)
 
 
-def _distinct_lines(texts: DataFrame, min_similarity: float) -> DataFrame:
-    """The ``fingerprint`` of each distinct line that has words, and its first occurrence as ``node``."""
-
-    def compute(batch: pa.RecordBatch) -> tuple:
+def _smallest_shingles(lines: list[str], width: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Line numbers and the ``count`` smallest distinct shingle hashes of each line, closed to a ring by a line feed."""
+    rings = [f"{line}\n" + (f"{line[:width]}\n" * (width // len(line) + 1))[: width - 1] for line in lines]
+    codes = np.frombuffer("".join(rings).encode("utf-32-le"), "<u4").astype(np.uint64)
+    owners = np.repeat(np.arange(len(lines), dtype=np.uint64), list(map(len, rings)))
+    hashes = _scramble(run_hashes(codes, width))
+    is_whole = owners[: len(hashes)] == owners[width - 1 :]
+    ranked = np.sort((owners[: len(hashes)] << 48 | hashes >> 16)[is_whole])
+    ranked = ranked[np.append(True, ranked[1:] != ranked[:-1])]
+    is_small = np.ones(len(ranked), bool)
+    is_small[count:] = ranked[count:] >> 48 != ranked[:-count] >> 48
+    return (ranked[is_small] >> 48).view(np.int64), (ranked[is_small] & (1 << 48) - 1).view(np.int64)
+
+
+def line_keys(lines: list[str], min_similarity: float = MIN_SIMILARITY, shingles: int = SHINGLES) -> pa.Array:
+    """The fingerprints of each non-empty line, with shingles for its own class and those of longer similar lines."""
+    sizes, share = np.fromiter(map(len, lines), np.int64, len(lines)), 1 - min_similarity
+    longest = np.floor(sizes / min_similarity + 1e-6)
+    lowest, highest = (np.searchsorted(_CLASS_EDITS, share * each + 1e-9, "right") for each in (sizes, longest))
+    owners, keys = [np.arange(len(lines))], [line_fingerprints([line.encode() for line in lines], min_similarity)]
+    for number, stretches in enumerate(_CLASS_STRETCHES if share else ()):
+        stretch = min_similarity / share + 1e-9
+        width = max(math.floor(stretches * stretch), math.floor(stretch) + 1)
+        members = np.flatnonzero((lowest <= number) & (number <= highest) & (share * longest + 1e-9 >= 1))
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes[members] + width) // _STRETCH_BYTES)) + 1
+        for part in filter(len, np.split(members, cuts)):
+            rows, hashes = _smallest_shingles([lines[row] for row in part.tolist()], width, shingles)
+            owners.append(part[rows])
+            keys.append(hashes)
+    owners = np.concatenate(owners)
+    ordered = np.concatenate(keys)[np.argsort(owners, kind="stable")]
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(owners)), ordered)
+
+
+def _distinct_lines(texts: DataFrame, min_similarity: float, shingles: int) -> DataFrame:
+    """Each distinct ``line`` that has words, its first occurrence as ``node`` and its fingerprints as ``keys``."""
+
+    def split_lines(batch: pa.RecordBatch) -> tuple:
         split = [folded_lines(text) for text in batch["text"].to_pylist()]
         rows = [row for row, lines in enumerate(split) for line in lines if line]
         numbers = [number for lines in split for number, line in enumerate(lines) if line]
-        worded = [line for lines in split for line in lines if line]
-        digests = list(map(xxhash.xxh3_128_digest, worded))
-        return digests, line_fingerprints(worded, min_similarity), batch["doc_id"].to_numpy()[rows], numbers
+        return [line for lines in split for line in lines if line], batch["doc_id"].to_numpy()[rows], numbers
 
-    occurrences = map_slices(texts, compute, "digest binary, fingerprint bigint, doc_id bigint, unit int")
-    first = F.min(F.struct("doc_id", "unit")).alias("node")
-    return materialize(occurrences.groupBy("fingerprint", "digest").agg(first).drop("digest"))
+    def add_keys(batch: pa.RecordBatch) -> tuple:
+        return batch["node"], batch["text"], line_keys(batch["text"].to_pylist(), min_similarity, shingles)
 
+    occurrences = map_slices(texts, split_lines, "text string, doc_id bigint, unit int")
+    firsts = occurrences.groupBy("text").agg(F.min(F.struct("doc_id", "unit")).alias("node"))
+    return materialize(map_slices(firsts, add_keys, f"node {_NODE}, line string, keys array<bigint>"))
 
-def _candidates(texts: DataFrame, nodes: DataFrame, search: HammingSearch, min_similarity: float) -> DataFrame:
-    """The nodes that have another within reach, each with its normalised ``line``."""
-    prints = materialize(nodes.groupBy("fingerprint").count())
-    links = search.spanning_links(prints.select("fingerprint"), "fingerprint")
-    shared = prints.where("count > 1").select("fingerprint")
-    reached = materialize(shared.union(links.select(F.explode(F.array("left", "right")))).distinct())
-    found = lookup_join(materialize(possibly_among(nodes, reached, "fingerprint")), reached, "fingerprint", "node")
-    wanted = materialize(found.select("node.*", "fingerprint"))
-
-    def fetch(batch: pa.RecordBatch) -> tuple:
-        split = [folded_lines(text) for text in batch["text"].to_pylist()]
-        rows = np.repeat(np.arange(len(batch)), batch["wanted"].value_lengths())
-        units, fingerprints = batch["wanted"].flatten().flatten()
-        lines = [b"".join(split[row][unit : unit + 1]) for row, unit in zip(rows, units.to_pylist(), strict=True)]
-        node = pa.StructArray.from_arrays([batch["doc_id"].take(rows), units], ["doc_id", "unit"])
-        # Where different texts share an id, only one of them holds the line that was asked for.
-        is_meant = pa.array(line_fingerprints(lines, min_similarity) == fingerprints.to_numpy())
-        return [each.filter(is_meant) for each in (node, fingerprints, pa.array(lines, pa.string()))]
 
-    lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("unit", "fingerprint")).alias("wanted"))
-    holders = possibly_among(texts, wanted, "doc_id").join(lists.hint("merge"), "doc_id")
-    return materialize(map_slices(holders, fetch, f"node {_NODE}, fingerprint bigint, line string"))
+def _buckets(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``size`` of each ``bucket`` of several lines, and all lines, once for each ``key`` that they have."""
+    seats = nodes.select("node", "line", F.xxhash64("line").alias("digest"), "keys")
+    seats = seats.withColumn("key", F.explode("keys")).withColumn("bucket", F.col("key"))
+    # Nearly all keys are unique, so counting them before the shuffle would save nothing.
+    shared = materialize(seats.select("bucket").repartition("bucket").groupBy("bucket").count().where("count > 1"))
+    contents = possibly_among(seats.select("bucket", "digest"), shared, "bucket").groupBy("bucket")
+    contents = contents.agg(F.count("*").alias("size"), F.bit_xor("digest").alias("lines")).where("size > 1")
+    buckets = materialize(contents.groupBy("size", "lines").agg(F.min("bucket").alias("bucket")).drop("lines"))
+    return buckets, seats.drop("digest")
 
 
-def _classes(candidates: DataFrame, min_similarity: float) -> DataFrame:
-    """Add the first node of each line's fingerprint as ``head``, and whether the line is a ``stray`` from it."""
+def _likely_pairs(buckets: np.ndarray, bounds: SimilarityBounds, roots: np.ndarray) -> Iterator[np.ndarray]:
+    """Lots of the shorter and longer row of each pair in a bucket that ``roots`` still has apart and could be similar.
 
-    @F.arrow_udf("boolean")
-    def differs(lines: pa.Array, heads: pa.Array) -> pa.Array:
-        pairs = zip(lines.to_pylist(), heads.to_pylist(), strict=True)
-        return pa.array([line != head and not is_similar(line, head, min_similarity) for line, head in pairs])
+    The rows are ordered by bucket and length, so the partners of each stand directly before it.
+    """
+    places, longer = (buckets << 32) + bounds.sizes, np.arange(len(buckets))
+    partners, held, count = longer - np.searchsorted(places, places - bounds.budgets), [], 0
+    for gap in range(1, (last := partners.max()) + 1):
+        longer = longer[partners[longer] >= gap]
+        likely = longer[bounds.share_bigrams(longer - gap, longer)]
+        likely = likely[roots[likely - gap] != roots[likely]]
+        held.append(np.stack([likely - gap, likely]))
+        if (count := count + len(likely)) >= _VERIFIED_PAIRS or gap == last:
+            yield np.hstack(held)
+            held, count = [], 0
 
-    heads = candidates.groupBy("fingerprint").agg(F.min(F.struct("node", "line")).alias("first"))
-    joined = lookup_join(candidates, heads, "fingerprint", spread_by="node")
-    marks = {"head": F.col("first.node"), "stray": differs("line", "first.line")}
-    return materialize(joined.withColumns(marks).drop("first"))
 
+def _smaller_keys(rows: pa.RecordBatch) -> list[set[int]]:
+    """For each row, those of its ``keys`` that are below its ``key``."""
+    keys, owners = rows["keys"].flatten().to_numpy(), np.repeat(np.arange(len(rows)), rows["keys"].value_lengths())
+    is_smaller = keys < rows["key"].to_numpy()[owners]
+    smaller, borders = keys[is_smaller].tolist(), np.searchsorted(owners[is_smaller], np.arange(len(rows) + 1))
+    return [set(smaller[start:stop]) for start, stop in pairwise(borders.tolist())]
 
-def _verified(rows: DataFrame, search: HammingSearch, min_similarity: float) -> DataFrame:
-    """Links that connect all similar near lines of each bucket, and as ``doubt`` the pairs that it cannot decide.
 
-    A row stands for a ``class`` of ``size`` lines. A pair is in doubt if it stays apart although there are more lines
-    to either side than were compared.
-    """
+def _verified(rows: DataFrame, min_similarity: float) -> DataFrame:
+    """Links that connect the similar pairs that each bucket answers for. Its ``family`` is connected already."""
 
     def verify(batch: pa.RecordBatch) -> pa.RecordBatch:
-        nodes = list(zip(*(field.to_pylist() for field in batch["node"].flatten()), strict=True))
-        lines, sizes = batch["line"].to_pylist(), batch["class"].field("size").to_pylist()
-        parents, doubts, row_of = {}, [], {node: row for row, node in enumerate(nodes)}
-
-        def root(row: int) -> tuple:
-            node = nodes[row]
-            while node in parents:
-                parents[node] = node = parents.get(parents[node], parents[node])
-            return node
-
-        for left, right in zip(*search.near_pairs(batch), strict=True):
-            if root(left) == root(right):
-                continue
-            if lines[left] and lines[right] and is_similar(lines[left], lines[right], min_similarity):
-                earlier, later = sorted([root(left), root(right)])
-                parents[later] = earlier
-            elif sizes[left] + sizes[right] > 2:
-                doubts.append((left, right))
-        links = [(row_of[node], row_of[root(row_of[node])]) for node in parents]
-        pairs = np.array(links + [pair for pair in doubts if root(pair[0]) != root(pair[1])], np.int64).reshape(-1, 2)
-        classes = pa.ListArray.from_arrays(2 * np.arange(len(pairs) + 1), batch["class"].take(pairs.ravel()))
-        doubt = classes.take(pa.array(np.arange(len(pairs)), mask=np.arange(len(pairs)) < len(links)))
-        return pa.record_batch([*map(batch["node"].take, pairs.T), doubt], names=["left", "right", "doubt"])
-
-    kind = rows.schema["class"].dataType.simpleString()
-    return map_buckets(rows, verify, f"left {_NODE}, right {_NODE}, doubt array<{kind}>")
-
-
-def _tiles(members: DataFrame, doubts: DataFrame, piece_rows: int) -> DataFrame:
-    """For each pair of classes in doubt, one bucket for each piece of the one with each piece of the other."""
-
-    def pieces(side: Column) -> Column:
-        return F.ceil(side["size"] / piece_rows).cast("int")
-
-    def numbered(side: int) -> Column:
-        own = F.col("doubt")[side]
-        numbers = F.sequence(F.lit(0), pieces(own) - 1)
-        return F.explode(F.transform(numbers, lambda piece: F.xxhash64(own["fingerprint"], own["stray"], piece)))
-
-    tiles = doubts.withColumn("one", numbered(0)).withColumn("other", numbered(1))
-    sides = tiles.select(F.array_distinct(F.sort_array(F.array("one", "other"))).alias("sides")).distinct()
-    seats = sides.select(F.xxhash64("sides").alias("bucket"), F.explode("sides").alias("piece"))
-    involved = doubts.select(F.explode("doubt").alias("own")).distinct()
-    counts = involved.select(F.xxhash64("own.fingerprint", "own.stray").alias("key"), pieces(F.col("own")).alias("n"))
-    keyed = lookup_join(members.withColumn("key", F.xxhash64("fingerprint", "stray")), counts, "key", spread_by="node")
-    placed = keyed.withColumn("piece", F.xxhash64("fingerprint", "stray", F.pmod(F.hash("node"), F.col("n"))))
-    return placed.join(seats, "piece").select(
-        "bucket",
-        F.lit(0).alias("segment"),
-        "fingerprint",
-        F.when(F.col("stray"), F.col("node")).otherwise(F.col("head")).alias("node"),
-        "line",
-        F.struct(F.lit(1).alias("size")).alias("class"),
-    )
+        lines, buckets = batch["line"].to_pylist(), np.unique(batch["bucket"].to_numpy(), return_inverse=True)[1]
+        order = np.lexsort((list(map(len, lines)), buckets))
+        lines, buckets = [lines[row] for row in order.tolist()], buckets[order]
+        family = np.flatnonzero(batch["family"].to_numpy(zero_copy_only=False)[order])
+        known = local_roots(len(lines), family, family[np.searchsorted(buckets[family], buckets[family])])
+        roots, smaller, bounds = known.copy(), _smaller_keys(batch.take(order)), SimilarityBounds(lines, min_similarity)
+        for pairs in _likely_pairs(buckets, bounds, roots):
+            pairs = pairs[:, [smaller[left].isdisjoint(smaller[right]) for left, right in zip(*pairs.tolist())]]
+            pairs, parents = pairs[:, bounds.may_be_similar(*pairs)], {}
+            for left, right, *ends in np.vstack([pairs, roots[pairs]]).T.tolist():
+                earlier, later = sorted(_root(parents, end) for end in ends)
+                if earlier != later and is_similar(lines[left], lines[right], min_similarity):
+                    parents[later] = earlier
+            if parents:
+                roots[:] = local_roots(len(lines), *np.array(list(parents.items())).T)[roots]
+        linked = np.flatnonzero((roots != known) & (known == np.arange(len(lines))))
+        return pa.record_batch([batch["node"].take(order[end]) for end in (linked, roots[linked])], ["left", "right"])
+
+    needed = rows.select("bucket", "key", "keys", "node", "line", "family")
+    return map_buckets(needed, verify, f"left {_NODE}, right {_NODE}")
+
+
+def _root(parents: dict[int, int], row: int) -> int:
+    while row in parents:
+        parents[row] = row = parents.get(parents[row], parents[row])
+    return row
+
+
+def _families(members: DataFrame, min_similarity: float) -> DataFrame:
+    """Add a ``head`` for each bucket, likeliest one of its largest group, and whether a line is of its ``family``."""
+
+    @F.arrow_udf("boolean")
+    def resembles(lines: pa.Array, heads: pa.Array) -> pa.Array:
+        pairs = zip(lines.to_pylist(), heads.to_pylist(), strict=True)
+        return pa.array([is_similar(line, head, min_similarity) for line, head in pairs])
 
+    lot = F.struct(F.xxhash64("bucket", "line"), "node", "line")
+    joined = lookup_join(members, members.groupBy("bucket").agg(F.min(lot).alias("drawn")), "bucket", spread_by="node")
+    marks = {"head": F.col("drawn.node"), "family": resembles("line", "drawn.line")}
+    return materialize(joined.withColumns(marks).drop("drawn"))
 
-def _links(members: DataFrame, search: HammingSearch, min_similarity: float) -> DataFrame:
-    """Links between nodes that connect exactly what all similar near pairs would."""
-    first = F.min(F.struct("node", "line")).alias("first")
-    classes = materialize(
-        members.groupBy("fingerprint", "stray")
-        .agg(first, F.count("*").alias("size"))
-        .select(
-            "fingerprint",
-            "first.node",
-            F.expr("IF(stray AND size > 1, NULL, first.line)").alias("line"),
-            F.struct("fingerprint", "stray", "size").alias("class"),
-        )
+
+def _tiles(members: DataFrame, piece_rows: int) -> DataFrame:
+    """One bucket for each piece of a bucket's strays with itself, each later one and each piece of its family."""
+    strays, family = (F.ceil(F.count_if(F.col("family") == kind) / piece_rows) for kind in (False, True))
+    counts = members.groupBy("bucket").agg(strays.alias("strays"), (strays + family).alias("pieces"))
+    placed = lookup_join(members, counts.where("strays > 0"), "bucket", spread_by="node").withColumn(
+        "piece", F.expr("IF(family, strays + pmod(hash(node), pieces - strays), pmod(hash(node), strays))")
     )
-    found = materialize(_verified(search.buckets(classes), search, min_similarity))
-    links = found.where("doubt IS NULL").drop("doubt").union(members.where("NOT stray").select("node", "head"))
-    among_strays = classes.where("line IS NULL").select(F.array("class", "class"))
-    doubts = found.where("doubt IS NOT NULL").select("doubt").union(among_strays)
-    if doubts.isEmpty():
-        return links
-    tiles = _tiles(members, doubts, search.bucket_rows // 2)
-    return links.union(_verified(tiles, search, min_similarity).drop("doubt"))
+    seated = placed.withColumn("other", F.expr("explode(sequence(0L, IF(family, strays, pieces) - 1))"))
+    return seated.withColumn("bucket", F.xxhash64("bucket", F.least("piece", "other"), F.greatest("piece", "other")))
+
+
+def _links(nodes: DataFrame, min_similarity: float, bucket_rows: int) -> DataFrame:
+    """Links between nodes that connect exactly what all similar pairs with a common fingerprint would."""
+    buckets, seats = _buckets(nodes)
+    small, crowded = buckets.where(F.col("size") <= bucket_rows), buckets.where(F.col("size") > bucket_rows)
+    rows = possibly_among(seats, small, "bucket").join(small, "bucket").withColumn("family", F.lit(False))
+    if crowded.isEmpty():
+        return _verified(rows, min_similarity)
+    found = lookup_join(materialize(possibly_among(seats, crowded, "bucket")), crowded, "bucket", spread_by="node")
+    members = _families(materialize(found), min_similarity)
+    rows = rows.unionByName(_tiles(members, bucket_rows // 2).select(rows.columns))
+    return _verified(rows, min_similarity).union(members.where("family").select("node", "head"))
 
 
 def _removed_lines(text: str, marks: list[int]) -> list[tuple[int, int]]:
@@ -234,25 +257,27 @@ def _removed_lines(text: str, marks: list[int]) -> list[tuple[int, int]]:
 
 def remove_fuzzy_lines(
     docs: DataFrame,
-    max_distance: int = 3,
+    *,
+    shingles: int = SHINGLES,
     min_similarity: float = MIN_SIMILARITY,
-    bucket_rows: int = VERIFIED_BUCKET_ROWS,
+    bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
     """``docs`` with one occurrence of each group of lines left, the ``removed`` spans and their sum ``removed_chars``.
 
-    Lines are compared without case, punctuation and spacing. They are linked if their fingerprints differ in at most
-    ``max_distance`` bits and one minus their edit distance over the greater length reaches ``min_similarity``. Where
-    digits are few, by default under 15% of a line, the fingerprint ignores their values, so a changed year hides no
-    copy. Other edits move the fingerprint the more the shorter the line is; a greater ``max_distance`` finds more.
+    Lines are compared without case, punctuation and spacing. They are linked if they share a fingerprint and one minus
+    their edit distance over the greater length reaches ``min_similarity``, which also sets the width of the shingles.
+    By default all similar lines of under 20 characters share one. Longer ones can be missed if their edits are both
+    many and evenly spread; more ``shingles`` per line find more. Where digits are few, by default under 15% of a line,
+    one fingerprint ignores their values, so a changed year hides no copy.
 
     The occurrence with the smallest ``doc_id`` and then position stays. Lines without letters or digits always stay, so
     such a text is unchanged, and a text that loses all its lines becomes empty. A span is a line and one line feed, as
     offsets into the original text. Rows that share an id are all returned and do not compete. ``bucket_rows`` never
     changes the result.
     """
-    texts, search = texts_of(docs), HammingSearch(max_distance, bucket_rows=bucket_rows)
-    nodes = _distinct_lines(texts, min_similarity)
-    members = _classes(_candidates(texts, nodes, HammingSearch(max_distance), min_similarity), min_similarity)
-    followers = connected_components(_links(members, search, min_similarity))
+    if not 0 < min_similarity <= 1 or shingles < 1 or bucket_rows < 2:
+        raise ValueError("min_similarity must be above 0 and at most 1, shingles positive and bucket_rows at least 2")
+    nodes = _distinct_lines(texts_of(docs), min_similarity, shingles)
+    followers = connected_components(_links(nodes, min_similarity, bucket_rows).distinct())
     marks = nodes.select("node.*").union(followers.select("node.doc_id", F.bitwise_not("node.unit")))
     return edit_texts(docs, marks, _removed_lines)
