@@ -35,10 +35,15 @@ class InvertedIndex:
     block_last: np.ndarray
 
     @classmethod
-    def build(cls, terms: np.ndarray, entries: np.ndarray, weights: np.ndarray) -> "InvertedIndex":
-        """From at least one posting, each a distinct pair of term and entry number with its weight."""
+    def build(
+        cls, terms: np.ndarray, entries: np.ndarray, weights: np.ndarray, boosts: np.ndarray | float = 1.0
+    ) -> "InvertedIndex":
+        """From at least one posting, each a distinct pair of term and entry number with its weight.
+
+        The postings' impacts are multiplied by ``boosts``, which lets some entries reach a threshold sooner.
+        """
         order = np.lexsort((entries, terms))
-        impacts, entries = (weights / np.bincount(entries, weights)[entries])[order], entries[order]
+        impacts, entries = (boosts * weights / np.bincount(entries, weights)[entries])[order], entries[order]
         distinct, starts, sizes = np.unique(terms[order], return_index=True, return_counts=True)
         blocks = np.flatnonzero((np.arange(len(order)) - np.repeat(starts, sizes)) % BLOCK_POSTINGS == 0)
         block_sizes = np.diff(blocks, append=len(order))

@@ -3,6 +3,7 @@
 The items are indexed with BM25, and every passage of every document is a query. Passages overlap by half and long items
 are indexed in pieces of at most that half, so some passage holds each piece whole. All entries above the threshold are
 retrieved, and the item's question and answer are then verified word by word in the text around the passage.
+Pieces overlap so that each telling run of words lies whole in one, and no piece asks for more than its lightest run.
 
 Terms are runs of a few words: single words say too little about a passage of a hundred to prune anything. The index
 goes to the documents, which are never shuffled. A benchmark too large for one broadcast is searched shard by shard.
@@ -38,10 +39,11 @@ class LeakRule:
     """What is retrieved and what counts as a leak.
 
     A passage has twice ``stride`` terms of ``term_words`` words, and retrieves the entries for which it reaches
-    ``min_score`` of their own BM25 score. An item's word is *found* if it lies in a run of ``match_words`` words, or a
-    whole shorter question or answer, that the document has too. The item has leaked if the share ``min_overlap`` of
-    its words is found, or if the document has ``telling_words`` words in a row of its question or its answer. An item
-    of more than ``item_words`` words is judged and reported in equal parts, so that none outgrows a shard.
+    ``min_score`` of their own BM25 score, or the score of any ``telling_words`` words in a row. An item's word is
+    *found* if it lies in a run of ``match_words`` words, or a whole shorter question or answer, that the document has
+    too. The item has leaked if the share ``min_overlap`` of its words is found, or if the document has
+    ``telling_words`` words in a row of it, also from the question on into the answer. An item of more than
+    ``item_words`` words is judged and reported in equal parts, so that none outgrows a shard.
     """
 
     term_words: int = 3
@@ -55,6 +57,13 @@ class LeakRule:
     def __post_init__(self):
         if min(astuple(self)) <= 0:
             raise ValueError("All settings of a leak rule must be positive")
+        if self.telling_words < self.term_words:
+            raise ValueError("telling_words must be at least term_words")
+
+    @property
+    def telling_terms(self) -> int:
+        """How many terms in a row are sure to retrieve an item."""
+        return min(self.telling_words - self.term_words + 1, self.stride)
 
     def parts(self, question: np.ndarray, answer: np.ndarray) -> list[list[np.ndarray]]:
         """The question and answer words of each part of an item. Parts overlap, so no telling run is cut in two."""
@@ -66,11 +75,15 @@ class LeakRule:
         ]
 
     def entries(self, question: np.ndarray, answer: np.ndarray) -> list[np.ndarray]:
-        """The terms of each piece under which an item is indexed."""
+        """The terms of each piece under which an item is indexed. Every telling run lies whole in some piece."""
+        words, pieces, shared = np.concatenate([question, answer]), [], self.telling_terms - 1
         apart = min(len(question), len(answer)) >= self.telling_words
-        parts = (question, answer) if apart else (np.concatenate([question, answer]),)
-        runs = [terms for part in parts if len(terms := run_hashes(part, self.term_words))]
-        return [piece for terms in runs for piece in np.array_split(terms, math.ceil(len(terms) / self.stride))]
+        for part in (words[: len(question) + self.telling_words - 1], answer) if apart else (words,):
+            if len(terms := run_hashes(part, self.term_words)):
+                runs = max(len(terms) - shared, 1)
+                starts = np.array_split(np.arange(runs), math.ceil(runs / (self.stride - shared)))
+                pieces += [terms[own[0] : own[-1] + shared + 1] for own in starts]
+        return pieces
 
     def words_found(self, part: np.ndarray, text: np.ndarray) -> int:
         """How many words of a question or answer are found in ``text``."""
@@ -83,7 +96,7 @@ class LeakRule:
         found = [self.words_found(part, text) for part in (question, answer)]
         whole = sum(found) / (len(question) + len(answer))
         shares = [count / len(part) if len(part) else None for count, part in zip(found, (question, answer))]
-        is_quoted = any(_shared_runs(part, text, self.telling_words).any() for part in (question, answer))
+        is_quoted = _shared_runs(np.concatenate([question, answer]), text, self.telling_words).any()
         return (whole, *shares) if whole >= self.min_overlap or is_quoted else None
 
 
@@ -93,6 +106,24 @@ def _shared_runs(part: np.ndarray, text: np.ndarray, length: int) -> np.ndarray:
     return np.array([run in known for run in run_hashes(part, length).tolist()], bool)
 
 
+def _lightest_runs(postings: np.ndarray, entries: np.ndarray, weights: np.ndarray, length: int) -> np.ndarray:
+    """For each entry the least share of its weight that ``length`` terms in a row have, or 1 if it is shorter.
+
+    ``postings`` has the posting of each term of each entry, in text order. A query counts a repeated term once.
+    """
+    totals, owners = np.bincount(entries, weights), entries[postings]
+    starts = np.arange(len(postings) - length + 1)
+    starts = starts[owners[starts] == owners[starts + length - 1]]
+    sums, lightest = np.zeros(len(starts)), totals.copy()
+    is_new = np.ones(len(postings), bool)
+    for shift in range(length):
+        if shift:
+            is_new[shift:] &= postings[shift:] != postings[:-shift]
+        sums += weights[postings[starts + shift]] * is_new[starts + shift]
+    np.minimum.at(lightest, owners[starts], sums)
+    return lightest / totals
+
+
 class _Shard:
     """The index of some items, with their words for verification."""
 
@@ -108,7 +139,12 @@ class _Shard:
         postings = uses.group_by(["entry", "term"]).aggregate([([], "count_all")]).join(holders, "term")
         postings = postings.sort_by([("entry", "ascending"), ("term", "ascending")])
         entry, term, count, held = (postings[name].to_numpy() for name in ("entry", "term", "count_all", "count"))
-        self.index = InvertedIndex.build(term, entry, term_weights(count, lengths[entry], held, entries, mean_length))
+        weights = term_weights(count, lengths[entry], held, entries, mean_length)
+        posting_of = np.empty(len(uses), np.int64)
+        posting_of[np.lexsort((uses["term"].to_numpy(), uses["entry"].to_numpy()))] = np.arange(len(term)).repeat(count)
+        lightest = _lightest_runs(posting_of, entry, weights, rule.telling_terms)
+        self.boosts = np.maximum((1 + 1e-9) * rule.min_score / lightest, 1)
+        self.index = InvertedIndex.build(term, entry, weights, self.boosts[entry])
 
     @cached_property
     def _term_numbers(self) -> pd.Index:
@@ -131,7 +167,7 @@ class _Shard:
             for entry, score in self.index.search(query, self.rule.min_score):
                 item = self.item_of[entry]
                 place = item, start - start % self.stretches[item]
-                scores[place] = max(scores.get(place, 0.0), score)
+                scores[place] = max(scores.get(place, 0.0), score / self.boosts[entry])
         return scores
 
     def leaks(self, text: str) -> list[tuple]:

@@ -75,6 +75,21 @@ def test_thirteen_words_in_a_row_are_a_leak_and_twelve_are_not(table):
     assert leaked(found) == dict.fromkeys(range(47), [5])
 
 
+@pytest.mark.parametrize("question_words", [130, 124, 70])
+def test_thirteen_words_leak_across_the_borders_of_pieces_and_of_the_answer(table, question_words):
+    words = prose(1, 130).split()
+    quotes = [" ".join(words[first : first + length]) for length in (13, 12) for first in range(118)]
+    texts = [f"{prose(200 + at, at)} {quote} {prose(600 + at, 70)}" for at, quote in enumerate(quotes)]
+    items = table([(5, " ".join(words[:question_words]), " ".join(words[question_words:]))], ITEMS)
+    assert leaked(find_contamination(table(numbered(texts), DOCS), items)) == dict.fromkeys(range(118), [5])
+
+
+@pytest.mark.parametrize("quote", [prose(1, 13), "again " * 13])
+def test_thirteen_words_of_little_weight_leak_every_item_that_has_them(table, quote):
+    items = [(at, f"{prose(10 + at, 53)} {quote if at < 9 else prose(300 + at, 13)}", "") for at in range(200)]
+    assert leaked(find_contamination(table([(0, quote)], DOCS), table(items, ITEMS))) == {0: list(range(9))}
+
+
 def test_no_quotation_is_lost_between_the_parts_of_an_item(table):
     question, answer = prose(1, 70).split(), prose(2, 50).split()
     quotes = [" ".join(words[first : first + 13]) for words in (question, answer) for first in range(len(words) - 12)]
