@@ -4,9 +4,9 @@ Every unit is normalised and hashed, the digests are grouped over the whole corp
 occurrence. Only a minimum is taken per digest, which tasks do before the shuffle, so a unit that is in every document
 costs no more than a rare one. Each document then learns which of its units won and cuts the others out.
 
-A passage that was pasted into the middle of a line leaves no two lines equal. To catch it, a few windows of words are
-units too. Winnowing (Schleimer, Wilkerson and Aiken, 2003) picks them by their content, so all copies of a passage pick
-the same ones.
+A passage that was pasted into the middle of a line leaves no two lines equal. To catch it, all windows of words are
+units too. If only passages longer than a window must be found, winnowing (Schleimer, Wilkerson and Aiken, 2003) picks a
+few by their content, so all copies of a passage pick the same ones.
 """
 
 import re
@@ -85,7 +85,7 @@ def remove_repeated_units(
     docs: DataFrame,
     unit: str = "line",
     min_words: int = 40,
-    passage_words: int | None = 50,
+    passage_words: int | None = 40,
     rank: Column | None = None,
 ) -> DataFrame:
     """``docs`` without the text that occurred before, with the ``removed`` spans and their sum ``removed_chars``.
@@ -94,7 +94,7 @@ def remove_repeated_units(
     number ``rank`` (nulls last), then ``doc_id``, then position. Neighbouring repeats join into one span, which is cut
     if it has ``min_words`` words or is the whole text, so stock phrases stay; with 1 every repeat goes. A repeated
     passage of ``passage_words`` words is found wherever it starts, and loses all but at most
-    ``passage_words - min_words`` words at either end; None compares whole units only.
+    ``passage_words - min_words`` words at either end, by default none; None compares whole units only.
 
     Spans are offsets into the original text and reach up to the next word or unit. A text without words is unchanged,
     and one that only repeats becomes empty. Rows that share an id are all returned and do not compete.

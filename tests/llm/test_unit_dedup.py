@@ -49,6 +49,15 @@ def test_a_passage_is_found_wherever_it_was_pasted(table):
         assert all(cut in texts[doc_id - 30] and len(words(cut)) >= 40 for cut in cuts)
 
 
+def test_a_repeat_inside_a_line_is_cut_whole_from_forty_words_on(table):
+    lengths = range(38, 60)
+    first = [f"{prose(100 + size, 25)} {prose(size, size)} {prose(200 + size, 25)}" for size in lengths]
+    again = [f"{prose(300 + size, 25)} {prose(size, size)} {prose(400 + size, 25)}" for size in lengths]
+    rest = [f"{prose(300 + size, 25)} {prose(400 + size, 25)}" for size in lengths]
+    found = remove_repeated_units(table(numbered([*first, *again]), DOCS)).orderBy("doc_id").collect()
+    assert [row.text for row in found] == [*first, *again[:2], *rest[2:]]
+
+
 def test_stock_phrases_stay_but_short_lines_go_with_their_passage(table):
     passage = f"{prose(1, 25)}\nYes.\n{prose(2, 25)}\n"
     texts = [f"All rights reserved.\n{passage}", f"All rights reserved.\n{prose(3, 60)}\n{passage}The end"]
