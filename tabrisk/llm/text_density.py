@@ -6,7 +6,8 @@ that other parts of the page have to reach, and within each of those the largest
 
 Density alone cannot tell a long notice or a reader's comment from an article, so three rules are added. Whatever a page
 itself declares to be furniture counts as link text and is never returned. A further dense part must be substantial or
-continue the first. And an ``article`` element around the largest sum, or around the title, bounds the content.
+continue the first. And ``article`` elements that hold dense parts bound the content, if one of them holds the largest
+sum or stands apart from it with the title and substantial text. A mere teaser bounds nothing.
 """
 
 import math
@@ -128,13 +129,26 @@ def _dense_parts(page: Page, measures: _Measures) -> tuple[int, set[int]]:
     return first, roots | {node for node in headings if measures.parents[node] in holders}
 
 
+def _bounded_by_articles(measures: _Measures, first: int, title: int, roots: set[int]) -> set[int]:
+    """The articles that hold dense parts if the page's story is one of them, or else the parts as they are."""
+    articles = [None] * len(measures.tags)
+    for node in range(1, len(articles)):
+        articles[node] = node if measures.tags[node] == "article" else articles[measures.parents[node]]
+    dense = {articles[root] for root in roots if root == first or measures.tags[root] not in HEADINGS} - {None}
+    if articles[first]:
+        return dense
+    titled = articles[title]
+    is_story = titled and measures.chars[titled] >= _SUBSTANTIAL * measures.chars[first]
+    return dense | {titled} if is_story and first not in measures.path(title) else roots
+
+
 def _content(page: Page) -> list[bool]:
     """For each element, whether its own text is main text."""
     measures, nodes = _Measures(page), range(len(page.elements))
     first, roots = _dense_parts(page, measures)
     title = next((node for node in nodes if measures.tags[node] == "h1" and measures.density[node]), first)
     around = dict.fromkeys(measures.path(first) + measures.path(title))
-    roots = [node for node in around if measures.tags[node] == "article"][:1] or roots
+    roots = _bounded_by_articles(measures, first, title, roots)
     chosen = measures.inherited([node in roots for node in nodes])
     menus = measures.inherited([node not in around and measures.is_menu(node) for node in nodes])
     return [chosen[node] and not menus[node] and not measures.is_furniture[node] for node in nodes]

@@ -65,6 +65,18 @@ def test_an_article_bounds_the_content_and_keeps_its_own_header():
     assert {main_text(f"{story}<div>{f'<p>{NOISE}' * count}</div>") for count in (1, 5)} == {STORY_TEXT}
 
 
+def test_a_teaser_with_the_title_does_not_replace_the_story_beside_it():
+    teaser = "<article><h1>A title</h1><p>Read on.</p></article>"
+    assert main_text(f"<ul>{LINKS}</ul>{teaser}<div><p>{FIRST}<p>{SECOND}</div>") == f"{FIRST}\n\n{SECOND}"
+
+
+@pytest.mark.parametrize("count", [1, 6])
+def test_all_dense_sibling_articles_are_kept(count):
+    others = f"<article><p>{THIRD}</p><p>{FIRST}</p></article>" * count
+    page = f"<ul>{LINKS}</ul><div><article>{STORY}</article>{others}</div>"
+    assert main_text(page) == STORY_TEXT + f"\n\n{THIRD}\n\n{FIRST}" * count
+
+
 def test_a_wrapper_around_the_whole_page_is_not_furniture():
     assert main_text(f'<form><div class="with-sidebar"><nav>{LINKS}</nav><div>{STORY}</div></div></form>') == STORY_TEXT
     assert main_text(f'<article class="has-comments">{STORY}</article><aside>{NOISE * 5}</aside>') == STORY_TEXT
