@@ -3,9 +3,11 @@
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tabrisk.credit import KEY, MEASURES
+from tabrisk.functions.vectors import squared_distances
 from tabrisk.operators import clustering, neighbors
 from tabrisk.plans import segments, similarity
 from tabrisk.plans.segments import LOAN_SHAPE
@@ -125,3 +127,14 @@ def test_there_are_no_more_segments_than_distinct_points(spark, rows, expected):
     points = spark.range(rows).selectExpr("id", "id % 2 AS x", "7 AS y")
     assert len({row.segment for row in clustering.kmeans_segments(points, "id", "xy", 3, "x").collect()}) == expected
     assert len({row.segment_of_3 for row in clustering.ward_segments(points, "id", "xy", [3])[0].collect()}) == expected
+
+
+@pytest.mark.parametrize("reach", [np.inf, 0.3])
+def test_long_vectors_get_exact_neighbors_without_subtracting_all_pairs(monkeypatch, reach):
+    monkeypatch.setattr(neighbors, "squared_distances", None)
+    points = np.random.default_rng(2).integers(0, 2, (400, 64)) / 10 + 1e7 * (np.arange(400)[:, None] % 3 == 0)
+    rows = pa.table({"id": range(400), "point": points.tolist(), "reach": [reach] * 400, "tag": [0] * 400})
+    found = neighbors._search_cell(rows, rows, count=9)["found"].to_pylist()
+    for own, squares in zip(found, squared_distances(points, points), strict=True):
+        expected = [(squares[at], at) for at in squares.argsort(kind="stable")[:9] if squares[at] <= reach]
+        assert [(each["square"], each["neighbor_id"]) for each in own] == expected
