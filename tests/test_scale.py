@@ -25,6 +25,7 @@ from tabrisk.plans import (
     statistics,
     statistics_sql,
 )
+from tabrisk.runtime import stable_layout
 from tabrisk.sources.tables import read_table
 from tests.awkward_rows import awkward_tables
 from tests.support import assert_same_rows, duck, plan_of
@@ -118,3 +119,8 @@ def test_a_hot_key_is_reduced_before_the_shuffle(spark, small):
 def test_windows_over_rows_run_per_slice(spark, small, query):
     windows = [line for line in plan_of(query(spark, small)).splitlines() if "Window [" in line and "_is_data" in line]
     assert windows and all("_slice" in line for line in windows)
+
+
+def test_the_rows_of_a_fit_per_task_do_not_grow_with_the_table(spark):
+    for rows in (10_000_000, 60_000_000):
+        assert rows / stable_layout(spark.range(10), ["id"], rows).rdd.getNumPartitions() <= 250_000
