@@ -4,10 +4,9 @@ Rows count however late they come, so no job sets a watermark. The jobs on forms
 submission or session for good, and so keep it in RocksDB rather than on the heap.
 """
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,13 +32,18 @@ def ingest_lines(lines: DataFrame, codebook: Codebook, output_dir: str, every: s
 
 
 def _once_each(deliveries: DataFrame) -> DataFrame:
-    """Each submission once. A stream shuffles before it deduplicates, so a flood of copies is thinned first."""
+    """Each submission once. A stream shuffles before it deduplicates, so a flood of copies is thinned first.
+
+    The thinning is a function of the ids alone, which Spark runs in the same Python worker as the scoring.
+    """
 
-    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["submission_id"], return_index=True)[1])
+    @F.arrow_udf("boolean")
+    def first_in_batch(ids: pa.Array) -> pa.Array:
+        firsts = pc.index_in(ids.unique(), ids).to_numpy()
+        return pa.array(np.bincount(firsts, minlength=len(ids)) > 0)
 
-    return first_deliveries(deliveries.mapInArrow(thin, deliveries.schema))
+    marked = deliveries.withColumn("_is_first", first_in_batch.asNondeterministic()("submission_id"))
+    return first_deliveries(marked.where("_is_first").drop("_is_first"))
 
 
 def _scored_forms(checked: DataFrame, rules: FormRules, model: Bundle, *keep: str) -> DataFrame:

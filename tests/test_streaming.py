@@ -4,9 +4,12 @@ from datetime import date, datetime
 
 import pytest
 
+from tabrisk.models.bundle import load_model
+from tabrisk.operators.forms import FormRules
 from tabrisk.plans import streams
 from tabrisk.sources.storage import OwnFolders
-from tabrisk.streaming import sinks
+from tabrisk.streaming import jobs, sinks
+from tabrisk.streaming.arrivals import SUBMISSION_SCHEMA, read_arrivals
 from tests import brute_force
 from tests.awkward_rows import awkward_tables
 from tests.support import SOUND_LINE, form, line, record, write_rows
@@ -101,3 +104,13 @@ def test_a_keyed_table_keeps_the_latest_rows_and_removes_only_its_own_old_pieces
         expected |= changes
     assert sorted(sinks.read_stream_table(spark, str(tmp_path)).collect(), key=str) == sorted(expected.items(), key=str)
     assert of_earlier_run.exists() and len(list(tmp_path.glob("v*"))) == 4
+
+
+@pytest.mark.parametrize("job", [jobs.answer_forms, jobs.count_daily_bands])
+def test_a_task_scores_and_thins_forms_in_one_python_worker(spark, small, deliver, tmp_path, capsys, job):
+    forms = read_arrivals(spark, deliver("submissions", [_sent(1, 1), _sent(2, 2)] * 20), SUBMISSION_SCHEMA)
+    (output,) = job(forms, FormRules.read(spark, small), load_model(spark, small), str(tmp_path / "out"))
+    sinks.await_all([output])
+    output.query.explain()
+    assert capsys.readouterr().out.count("Arrow") == 1
+    assert output.read(spark).count() == 2
