@@ -1,9 +1,10 @@
 """How much the tree learners count for each row."""
 
 import numpy as np
+import pyarrow as pa
 
 from tabrisk.models import gini
-from tabrisk.models.bins import Bins
+from tabrisk.models.bins import UNSEEN, Bins
 from tabrisk.models.preprocessing import CodedField, Preprocessor
 
 
@@ -18,3 +19,16 @@ def test_a_tree_counts_only_the_smaller_side_of_its_splits(monkeypatch):
     leaves = gini.leaf_values(binned[drawn], tree.split, tree.child, np.arange(len(tree.split)), bins)
     assert (bincount(leaves)[leaves] == tree.cover[leaves]).all()
     np.testing.assert_allclose(bincount(leaves, labels[drawn])[leaves], (tree.value * tree.cover)[leaves])
+
+
+def test_nodes_weigh_only_the_features_that_they_try_and_still_part_all_their_rows(monkeypatch):
+    chance, weighed, bincount = np.random.default_rng(1), [], np.bincount
+    bins = Bins(Preprocessor([], [CodedField(f"field{at}", list("abcd"), [0.25] * 4) for at in range(20)]), {})
+    binned = bins.of(pa.table({name: chance.choice(list("abcd"), 2_000) for name in bins.columns}))
+    tree = gini.grow_tree(binned, chance.integers(2, size=2_000), bins, gini.TreeRule(30, 1, 1, np.ones(2)), chance)
+    assert set(tree.value[(tree.split == gini.LEAF) & (tree.cover < 4)]) == {0, 1}
+    monkeypatch.setattr(np, "bincount", lambda x, *more, **named: weighed.append(len(x)) or bincount(x, *more, **named))
+    gini._best_splits(np.full((2, 100, 80), 5), np.full((2, 100), 20), bins, gini.TreeRule(1, 1, 8, np.ones(2)), chance)
+    assert max(weighed) == 100 * 8
+    assert binned.itemsize == 1
+    assert (bins.of(pa.table({name: ["x"] for name in bins.columns})) == UNSEEN).all()
