@@ -9,6 +9,8 @@ a few lanes, each summed up by its length and a bit mask of its terms; a lane co
 
 With a fixed threshold, short texts do better still. Unless one term is heavy enough by itself, a similar pair shares
 two, so these texts meet at pairs of terms, which stay rare long after the single terms have become common.
+
+For a text's most similar others, a first estimate sets its own threshold and ``best_matches`` searches from there.
 """
 
 from pyspark.sql import DataFrame
@@ -16,15 +18,12 @@ from pyspark.sql import functions as F
 
 from tabrisk.functions.literals import constant
 from tabrisk.functions.text import index_terms
+from tabrisk.operators.best_matches import DIGITS, SLACK, best_matches
 from tabrisk.operators.joins import lookup_join, pairing_join
 from tabrisk.operators.ordering import top_per_group
 from tabrisk.operators.terms import Profiles, as_other, idf, with_both_sides
 from tabrisk.runtime import materialize, parallelism
 
-# Similarities are compared at this many decimals; bounds leave a little more room than that.
-DIGITS = 9
-_SLACK = 1e-8
-
 # More lanes leave fewer pairs to compare in full, but make every posting wider.
 _LANES = 8
 
@@ -41,8 +40,8 @@ _PAIRED_TERMS = 96
 
 def cosine_pairs(frame: DataFrame, key: str, text: str, threshold: float) -> DataFrame:
     """All pairs ``id_a`` < ``id_b`` whose ``similarity`` is at least the positive ``threshold``."""
-    profiles, vectors, postings = _index(frame, key, text)
-    needed = threshold - _SLACK
+    profiles, vectors, weights = _index(frame, key, text)
+    postings, needed = materialize(_with_remainders(weights)), threshold - SLACK
     probes = postings.where((F.col("terms") > _PAIRED_TERMS) | (F.col("weight") >= needed))
     singly = _candidates(probes.withColumn("needed", F.lit(needed)), postings, "profile != other")
     ordered = singly.select(F.least("profile", "other").alias("profile"), F.greatest("profile", "other").alias("other"))
@@ -56,10 +55,11 @@ def most_similar(frame: DataFrame, key: str, text: str, count: int) -> DataFrame
 
     Ties go to the lower id, so texts with similarity 0 fill lists that would be short.
     """
-    profiles, vectors, postings = _index(frame, key, text)
-    probes = postings.join(_lower_bounds(postings, count), "profile", "left").fillna(0.0, ["needed"])
-    candidates = _candidates(materialize(probes), postings, "profile != other")
-    pairs = _similarities(candidates.union(profiles.self_pairs()), vectors)
+    profiles, vectors, weights = _index(frame, key, text)
+    bounds = _lower_bounds(materialize(weights.select("profile", "term_id", "weight")), count)
+    units = vectors.selectExpr("profile", "terms", "dfs", "transform(raw, weight -> weight / length) AS weights")
+    matches = best_matches(units.join(bounds, "profile", "left").fillna(0.0, ["needed"]), count)
+    pairs = matches.union(_similarities(profiles.self_pairs(), vectors))
     return _lists_per_text(frame.select(F.col(key).alias("id")), profiles, pairs, count)
 
 
@@ -74,8 +74,8 @@ def _index(frame: DataFrame, key: str, text: str) -> tuple[Profiles, DataFrame,
 
     terms = vectors.selectExpr("profile", "length", "size(entries) AS terms", "inline(arrays_zip(entries, raw))")
     weights = terms.selectExpr("profile", "terms", "entries.df", "entries.term_id", "raw / length AS weight")
-    units = vectors.selectExpr("profile", "entries.term_id AS terms", "raw", "length")
-    return profiles, materialize(units), materialize(_with_remainders(weights))
+    units = vectors.selectExpr("profile", "entries.term_id AS terms", "entries.df AS dfs", "raw", "length")
+    return profiles, materialize(units), weights
 
 
 def _with_remainders(weights: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def _lower_bounds(postings: DataFrame, count: int) -> DataFrame:
     ranked = top_per_group(
         partial.agg(F.expr("sum(weight * other_weight) AS low")), ["profile"], [F.desc("low")], count
     )
-    return ranked.where(F.col("place") == count).select("profile", (F.col("low") - _SLACK).alias("needed"))
+    return ranked.where(F.col("place") == count).select("profile", (F.col("low") - SLACK).alias("needed"))
 
 
 def _candidates(probes: DataFrame, postings: DataFrame, wanted: str) -> DataFrame:
